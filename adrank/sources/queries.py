@@ -1,0 +1,34 @@
+"""Load-test data shaped like a data folder: its own advertisers, and as many events as it has."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adrank.operators.active import flag_active
+from adrank.operators.counts import complete
+from adrank.sources.synthetic import Workload
+from adrank.sources.tables import Tables
+
+
+def _advertisers(events: DataFrame) -> DataFrame:
+    return complete(events).select("advertiser_id").distinct()
+
+
+def _sized_like(events: DataFrame) -> Workload:
+    return Workload(events_per_advertiser=events.count() // max(_advertisers(events).count(), 1))
+
+
+def load_test_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An invented catalogue for every advertiser of the ad log, marked active or not."""
+    tables = Tables(spark, data_dir)
+    return Workload().catalog(flag_active(_advertisers(tables.ads), tables.active))
+
+
+def load_test_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An invented ad log as large as the real one, spread evenly over its advertisers."""
+    ads = Tables(spark, data_dir).ads
+    return _sized_like(ads).ad_events(_advertisers(ads))
+
+
+def load_test_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An invented view log as large as the real one, spread evenly over its advertisers."""
+    views = Tables(spark, data_dir).views
+    return _sized_like(views).product_views(_advertisers(views))
