@@ -3,19 +3,19 @@
 Each job publishes its whole change at once, so stopping it midway loses nothing.
 """
 
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import landed_late
 from adrank.functions.scores import ctr
-from adrank.models import MODELS, TOP_CTR, Model, stack
+from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, stack
 from adrank.operators.active import active_ids, flag_active, keep_active, scale_per_listing
 from adrank.operators.counts import click_rates, complete
 from adrank.operators.joins import join_lookup
 from adrank.operators.periods import distinct_dates
-from adrank.operators.rankings import cut_lists, top_product
+from adrank.operators.rankings import cut_lists, rank_events
 from adrank.schemas import LIST_KEY, PRODUCT_DAY_KEY
 from adrank.session import side_by_side
 from adrank.sources.dated_table import DatedTable
@@ -68,21 +68,30 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def sync_active_list(
-    table: DatedTable, views: DataFrame, active: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
-    """Bring a table of view lists in line with a changed active list.
+def backfill_store(store: ServingStore, ads: DataFrame, active: DataFrame) -> DataFrame:
+    """Run ``backfill_late_events`` on a file store, for the days that it holds."""
+    table = store.file_table(TOP_CTR)
+    with store.exclusive():
+        return backfill_late_events(table, _within_stored_days(ads, table), active)
+
+
+def _within_stored_days(rows: DataFrame, table: DatedTable) -> DataFrame:
+    """Keeps a correction from reviving expired days, or making an unloaded day look loaded."""
+    days = table.latest().dates
+    return rows.where(F.col("date").between(days[0], days[-1])) if days else rows.limit(0)
 
-    Advertisers who left lose their rows. Newcomers get their lists from ``first_day`` to
-    ``last_day``, which the daily load would never add. Everyone else's rows stay as they are.
-    Returns per advertiser what happened, with its rows before and after.
+
+def sync_active_list(table: DatedTable, ranking: DataFrame, active: DataFrame) -> DataFrame:
+    """Bring a table of lists in line with a changed active list.
+
+    Advertisers who left lose their rows. Newcomers get their past lists from ``ranking``, which the
+    daily load would never add. Everyone else's rows stay as they are. Returns per advertiser what
+    happened, with its rows before and after.
     """
     before = table.latest()
     stored = before.read()
     known = stored.select("advertiser_id").distinct()
-    newcomers = active_ids(active).join(known, "advertiser_id", "left_anti")
-    recent = views.where(F.col("date").between(first_day, last_day))
-    backfill = keep_active(top_product(recent), newcomers)
+    backfill = keep_active(ranking, active_ids(active).join(known, "advertiser_id", "left_anti"))
 
     stored_lists = flag_active(stored.select(*LIST_KEY).distinct(), active)
     days = distinct_dates(stored_lists.where(~F.col("active")))
@@ -97,16 +106,23 @@ def _sync_report(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.count_if(later) == 0, "removed")
         .otherwise("kept")
     )
-    return (
-        stack({"before": before, "after": after}, "stage")
-        .groupBy("advertiser_id")
-        .agg(
-            action.alias("action"),
-            F.count_if(~later).alias("rows_before"),
-            F.count_if(later).alias("rows_after"),
-            F.sum(F.when(later, F.col("count")).otherwise(0)).alias("views_after"),
-        )
-    )
+    figures = {"action": action, "rows_before": F.count_if(~later), "rows_after": F.count_if(later)}
+    if TOP_PRODUCT.score in after.columns:
+        figures["views_after"] = F.sum(F.when(later, F.col(TOP_PRODUCT.score)).otherwise(0))
+    by_advertiser = stack({"before": before, "after": after}, "stage").groupBy("advertiser_id")
+    return by_advertiser.agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def sync_store(store: ServingStore, logs: Mapping[str, DataFrame], active: DataFrame) -> DataFrame:
+    """Run ``sync_active_list`` on both tables of a file store, for the days that they hold."""
+
+    def sync(model: Model) -> DataFrame:
+        table = store.file_table(model)
+        ranking = rank_events(model, _within_stored_days(logs[model.feed], table), active)
+        return sync_active_list(table, ranking, active)
+
+    with store.exclusive():
+        return stack(dict(zip(MODELS, side_by_side(store.spark, sync, MODELS.values()))))
 
 
 def repaired(model: Model, rows: DataFrame) -> DataFrame:
@@ -127,7 +143,7 @@ def repair(store: ServingStore) -> None:
     """Replace both tables of a file store with their ``repaired`` rows."""
 
     def rewrite(model: Model) -> None:
-        version = store.tables[model.name].latest()
+        version = store.file_table(model).latest()
         version.commit(repaired(model, version.read()), drop=version.dates)
 
     with store.exclusive():

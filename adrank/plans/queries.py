@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import landed_late
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, ModelFrames, stack
 from adrank.operators import rankings
-from adrank.operators.active import keep_active, scale_per_listing
-from adrank.operators.counts import view_counts
+from adrank.operators.active import keep_active
 from adrank.operators.periods import first_retained
 from adrank.plans import archive, daily, exports, ingest, loading, maintenance
 from adrank.plans.spells import SpellHistory
@@ -120,9 +119,8 @@ def recommendation_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_counts_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the active advertisers' daily view counts, exported in one total order."""
-    tables = Tables(spark, data_dir)
-    counts = scale_per_listing(view_counts(tables.views), tables.active, ["count"])
-    return exports.export_view_counts(counts, f"{scratch_folder(spark, 'export')}/view_counts")
+    tables, path = Tables(spark, data_dir), f"{scratch_folder(spark, 'export')}/view_counts"
+    return exports.export_view_counts(tables.views, tables.active, path)
 
 
 def retention_sweep(spark: SparkSession, data_dir: str, as_of: date = date(2024, 5, 2)) -> DataFrame:
@@ -154,7 +152,7 @@ def active_list_sync(
     lists = rankings.top_product(tables.views.where(F.col("date").between(*week)))
     table = DatedTable(spark, scratch_folder(spark, "sync"), TOP_PRODUCT.schema)
     table.append(keep_active(lists, tables.read("serving_product")))
-    return maintenance.sync_active_list(table, tables.views, tables.active, *week)
+    return maintenance.sync_active_list(table, lists, tables.active)
 
 
 def recommendation_spells(

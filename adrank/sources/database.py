@@ -64,8 +64,9 @@ class DatabaseTable:
                 upperBound=str(newest + timedelta(days=1)),
                 numPartitions=min(self.database.connections, (newest - oldest).days + 1),
             )
-        # Some databases ignore trailing spaces or case when they compare text, so Spark filters.
-        rows = reader.options(pushDownPredicate=False, fetchsize=10_000).load()
+        # Other databases may ignore trailing spaces or case when they compare ids.
+        compares_exactly = self.database.url.startswith("jdbc:postgresql:")
+        rows = reader.options(pushDownPredicate=compares_exactly, fetchsize=10_000).load()
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
     def newest_date(self) -> date | None:
@@ -150,6 +151,10 @@ class DatabaseTable:
 
     def _connect(self) -> Any:
         java = self.spark._jvm.java
+        if "driver" in self.database.properties:
+            # A class that came with --jars is invisible to java.sql until Spark registers it.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.database.properties["driver"])
         properties = java.util.Properties()
         for key, value in self.database.properties.items():
             properties.setProperty(key, value)

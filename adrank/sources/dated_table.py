@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from adrank.schemas import TEXT, schema_of
 from adrank.sources.location import Location, OwnFolder
 
+WRITE_PREFIX = "write="
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was published."""
@@ -137,9 +139,9 @@ class DatedTable:
         """Delete the folders that this object wrote and the table no longer uses.
 
         Those of the ``spare`` versions before the newest stay, for readers that are under way.
-        Folders written by other runs are never deleted; ``leftovers`` names them.
+        Folders written by other runs are never deleted; ``unused_folders`` names them.
         """
-        used = self._used(spare)
+        used = self.used_parts(spare)
         for folder, days in list(self._own.items()):
             live = {day for day in days if (folder.name, day) in used}
             if live:
@@ -150,16 +152,15 @@ class DatedTable:
                 folder.delete()
                 del self._own[folder]
 
-    def leftovers(self) -> list[str]:
-        """Folders that the newest version does not use. Ask only while no job is writing."""
-        used = self._used(spare=0)
-        unused = []
-        for write in self._data.names():
-            days = self._days_in(self._data / write)
-            dead = [day for day in days if (write, day) not in used]
-            whole = [f"{self._data}/{write}"]
-            unused += whole if dead == days else [self._folder(write, day) for day in dead]
-        return unused
+    def used_parts(self, spare: int = 0) -> set[tuple[str, date]]:
+        """The pairs of write folder and day in the newest version and ``spare`` before it."""
+        newest = self.latest().number
+        return {
+            (write, day)
+            for number in range(max(newest - spare, 0), newest + 1)
+            for day, writes in self.version(number).writes.items()
+            for write in writes
+        }
 
     def scan(self, parts: Iterable[tuple[str, date]]) -> DataFrame:
         """Read pairs of write folder and day."""
@@ -172,13 +173,13 @@ class DatedTable:
 
     def write(self, rows: DataFrame) -> tuple[str, list[date]]:
         """Write rows to a new, unpublished folder. Returns its name and its days."""
-        folder = OwnFolder(self._data, "write=")
+        folder = OwnFolder(self._data, WRITE_PREFIX)
         days: list[date] = []
         try:
             # Rebalancing gives each day few files, and splits a large day over many tasks.
             arranged = rows.to(self.schema).hint("rebalance", self.by)
             arranged.write.partitionBy(self.by).parquet(str(folder))
-            days = self._days_in(folder)
+            days = list(_day_folders(folder))
         finally:
             self._own[folder] = set(days)
         return folder.name, days
@@ -199,15 +200,22 @@ class DatedTable:
     def _folder(self, write: str, day: date) -> str:
         return f"{self._data}/{write}/{self.by}={day}"
 
-    def _days_in(self, folder: Location) -> list[date]:
-        named = (name.partition("=") for name in folder.names())
-        return [date.fromisoformat(day) for column, _, day in named if column == self.by]
 
-    def _used(self, spare: int) -> set[tuple[str, date]]:
-        newest = self.latest().number
-        return {
-            (write, day)
-            for number in range(max(newest - spare, 0), newest + 1)
-            for day, writes in self.version(number).writes.items()
-            for write in writes
-        }
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """What a table holds of expired days, replaced days and failed writes.
+
+    The table's owner may delete these folders. Ask only while no job is writing to the table.
+    """
+    used = DatedTable(spark, path, StructType()).used_parts()
+    data = Location(spark, f"{path}/data")
+    unused = []
+    for write in (name for name in data.names() if name.startswith(WRITE_PREFIX)):
+        days = _day_folders(data / write)
+        dead = [folder for day, folder in days.items() if (write, day) not in used]
+        unused += dead if len(dead) < len(days) else [f"{data}/{write}"]
+    return unused
+
+
+def _day_folders(write: Location) -> dict[date, str]:
+    partitions = (name for name in write.names() if "=" in name)
+    return {date.fromisoformat(name.partition("=")[2]): f"{write}/{name}" for name in partitions}

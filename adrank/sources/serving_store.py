@@ -28,13 +28,21 @@ class ServingStore:
         table.create_if_missing()
         return table
 
+    def file_table(self, model: Model) -> DatedTable:
+        """A model's table for the jobs that rewrite stored days, which need a store in files."""
+        table = self.tables[model.name]
+        if not isinstance(table, DatedTable):
+            raise ValueError("this job needs serving tables in files, not in a database")
+        return table
+
     def read(self) -> dict[str, DataFrame]:
         """Each model's stored rows."""
         return {name: table.read() for name, table in self.tables.items()}
 
     def import_rows(self, dump: ModelFrames) -> None:
-        """Take over the rows of existing serving tables exactly as they are."""
-        side_by_side(self.spark, lambda name: self.tables[name].append(dump[name]), dump)
+        """Fill the tables that are still empty with the rows of a dump, exactly as they are."""
+        empty = [name for name in dump if self.tables[name].newest_date() is None]
+        side_by_side(self.spark, lambda name: self.tables[name].append(dump[name]), empty)
 
     def exclusive(self) -> AbstractContextManager[None]:
         """Guard a ``with`` block against other runs that change this store."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.draws import draw_key, index_below, token, uniform
 from adrank.schemas import ADS_FEED, EVENTS, VIEWS_FEED
+from adrank.sources.csv_tables import write_csv
 
 # An advertiser's events are drawn in blocks of this many, which spread over the cluster.
 BLOCK = 10_000
@@ -51,6 +52,13 @@ class Workload:
         kind = F.when(clicked, "click").otherwise("impression")
         return self._events(advertisers, ADS_FEED).withColumn("type", kind)[EVENTS[ADS_FEED].names]
 
+    def write_inputs(self, spark: SparkSession, raw_dir: str, active: int, inactive: int) -> None:
+        """Write the daily job's three CSV inputs, the logs in order of date."""
+        everyone = self.advertisers(spark, active, inactive)
+        write_csv(everyone.where("active").drop("active"), f"{raw_dir}/advertiser_ids.csv")
+        write_csv(self.ad_events(everyone).orderBy("date"), f"{raw_dir}/{ADS_FEED}.csv")
+        write_csv(self.product_views(everyone).orderBy("date"), f"{raw_dir}/{VIEWS_FEED}.csv")
+
     def _product_in(self, slot: Column) -> Column:
         key = draw_key(self.seed, "product", "advertiser_id", slot)
         return token(key, ascii_lowercase + digits, 6)

@@ -39,6 +39,17 @@ def start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQu
     return writer.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger).start()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def has_applied(version: Version, batch_id: int) -> bool:
     """Whether a table already holds a batch, which Spark offers again after a failure."""
     return version.notes.get("batch", -1) >= batch_id

@@ -1,14 +1,21 @@
+import os
+
 import pytest
 
 from adrank.session import build_session
 from tests.hostile import write_empty_tables, write_hostile_tables
 from tests.support import data_dir, settings
 
+# The folders of TEST_DATA_DIR that whole queries are checked on, separated by commas.
+SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
+
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -39,14 +46,24 @@ def without_broadcast(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "hostile", "empty"])
-def any_data(request, spark):
-    """A data folder. The hostile one is also run without broadcasts and far from UTC."""
-    if request.param == "sample":
-        yield data_dir("sf0.01")
-    elif request.param == "empty":
-        yield request.getfixturevalue("empty_dir")
-    else:
-        request.getfixturevalue("without_broadcast")
-        with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-            yield request.getfixturevalue("hostile_dir")
+@pytest.fixture
+def hostile_data(spark, hostile_dir, without_broadcast):
+    """The hostile data folder, run without broadcasts and in a time zone far from UTC."""
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        yield hostile_dir
+
+
+def _folder(request):
+    made_up = {"hostile": "hostile_data", "empty": "empty_dir"}
+    name = request.param
+    return request.getfixturevalue(made_up[name]) if name in made_up else data_dir(name)
+
+
+@pytest.fixture(params=[*SCALES, "hostile"])
+def filled_data(request):
+    return _folder(request)
+
+
+@pytest.fixture(params=[*SCALES, "hostile", "empty"])
+def any_data(request):
+    return _folder(request)

@@ -107,6 +107,18 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [description[0] for description in result.description], result.fetchall()
 
 
+def by_key(rows: Iterable[tuple], width: int) -> dict[tuple, tuple]:
+    """Rows as a mapping from their first ``width`` values, which must be unique, to the rest."""
+    rows = list(rows)
+    keyed = {tuple(row[:width]): tuple(row[width:]) for row in rows}
+    assert len(keyed) == len(rows), "a key occurs twice"
+    return keyed
+
+
+def sql_by_key(folder: str, sql: str, width: int) -> dict[tuple, tuple]:
+    return by_key(run_sql(folder, sql)[1], width)
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     names, expected = run_sql(folder, sql)
     assert result.columns == names
