@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adrank.functions.scores import ctr
 from adrank.models import TOP_CTR, TOP_PRODUCT
 from adrank.operators.active import keep_active
-from adrank.operators.counts import traffic, traffic_counts
+from adrank.operators.counts import ad_counts, traffic, traffic_counts, view_counts
 from adrank.operators.ordering import magnitude_band, running_totals, tie_total, top_k
 from adrank.operators.rankings import MODEL_LIST_KEY, as_arrays, ranked_lists, scored_products
 from adrank.policy import LIST_LENGTH
@@ -23,16 +23,19 @@ CORRELATION_NOISE = 1e-12
 
 def backtest(logs: Logs, active: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per model and advertiser, the share of next-day clicks and views that its lists caught."""
-    clicks = logs[ADS_FEED].where(F.col("type") == "click")
-    next_day = traffic_counts(clicks, logs[VIEWS_FEED]).withColumn("date", F.date_sub("date", 1))
-    available = next_day.groupBy(*LIST_KEY).agg(
-        F.sum("click").alias("click_total"), F.sum("views").alias("view_total")
+    clicks = ad_counts(logs[ADS_FEED].where(F.col("type") == "click"))
+    # These view counts are the ranking's own, so Spark reads that log once for both uses.
+    views = view_counts(logs[VIEWS_FEED])
+    outcomes = clicks.unionByName(views, allowMissingColumns=True)
+    available = outcomes.groupBy(*LIST_KEY).agg(
+        F.sum("click").alias("click_total"), F.sum("count").alias("view_total")
     )
     caught = (
         ranked_lists(logs, active, k)
-        .join(next_day, list(PRODUCT_DAY_KEY), "left")
+        .withColumn("date", F.date_add("date", 1))
+        .join(outcomes.hint("merge"), list(PRODUCT_DAY_KEY), "left")
         .groupBy(*MODEL_LIST_KEY)
-        .agg(F.sum("click").alias("click_hits"), F.sum("views").alias("view_hits"))
+        .agg(F.sum("click").alias("click_hits"), F.sum("count").alias("view_hits"))
     )
     counts = ("click_total", "click_hits", "view_total", "view_hits")
     return (

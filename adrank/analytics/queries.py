@@ -128,7 +128,7 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products per advertiser and trailing week, from stored daily sketches."""
-    path = f"{scratch_folder(spark, 'sketches')}/products"
+    path = scratch_folder(spark, "sketches")
     sketches.write_product_sketches(Tables(spark, data_dir).ads, path)
     return sketches.weekly_distinct_products(spark, path)
 
@@ -152,5 +152,4 @@ def approx_catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every click and a tenth of the impressions, and compare the sample with the log."""
-    path = f"{scratch_folder(spark, 'sample')}/events"
-    return sampling.write_sample(Tables(spark, data_dir).ads, path)
+    return sampling.write_sample(Tables(spark, data_dir).ads, scratch_folder(spark, "sample"))

@@ -29,11 +29,14 @@ def downsample(
     return kept.withColumn("weight", F.when(is_click, 1).otherwise(one_in))
 
 
-def write_sample(ads: DataFrame, path: str, one_in: int = KEEP_ONE_IN, seed: int = 0) -> DataFrame:
-    """Downsample a Parquet ad log to ``path``, replacing an earlier sample.
+def write_sample(
+    ads: DataFrame, out_dir: str, one_in: int = KEEP_ONE_IN, seed: int = 0
+) -> DataFrame:
+    """Downsample a Parquet ad log to ``<out_dir>/ads_sample``, replacing an earlier sample.
 
     Returns per advertiser the true counts next to what the written sample estimates.
     """
+    path = f"{out_dir}/ads_sample"
     sample = downsample(ads, place_in_files(), one_in, seed)
     sample.write.mode("overwrite").parquet(path)
     written = (

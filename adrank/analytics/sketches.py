@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 5_000
 
 
 def write_product_sketches(ads: DataFrame, path: str) -> None:
-    """Store a HyperLogLog sketch of each advertiser-day's products, replacing the days in ``ads``."""
+    """Store a HyperLogLog sketch of each advertiser-day's products, replacing just those days."""
     sketch = F.hll_sketch_agg("product_id", SKETCH_BITS).alias("sketch")
     sketches = complete(ads).groupBy(*LIST_KEY).agg(sketch).hint("rebalance", "date")
     writer = sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -11,13 +11,13 @@ from adrank.operators.sql import (
     view_scores_sql,
 )
 
-_SCORES = both_models_sql(f"({ctr_scores_sql('active_ads')})", f"({view_scores_sql('active_views')})")
-
 _WITH_LISTS = f"""{WITH_EVENTS},
+ctr_scores AS ({ctr_scores_sql("active_ads")}),
+view_scores AS ({view_scores_sql("active_views")}),
 candidates AS (
     SELECT model, date, advertiser_id, product_id, coalesce(ctr, count) AS score,
         {place_sql("model, date, advertiser_id", "coalesce(ctr, count)")} AS place
-    FROM ({_SCORES})),
+    FROM ({both_models_sql("ctr_scores", "view_scores")})),
 lists AS (SELECT * FROM candidates WHERE place <= 20)"""
 
 _TRAFFIC_COUNTS = f"{TYPE_COUNTS}, count(*) FILTER (feed = 'product_views') AS views"
@@ -44,7 +44,8 @@ SELECT feed, landed_at::DATE AS landed_date, count(*) AS events,
 FROM logs GROUP BY ALL"""
 
 INACTIVE_ADVERTISER_TRAFFIC = f"""{WITH_EVENTS},
-matches AS (SELECT {_FOLDED} AS folded, min(advertiser_id) AS near_match FROM advertiser_ids GROUP BY 1)
+matches AS (
+    SELECT {_FOLDED} AS folded, min(advertiser_id) AS near_match FROM advertiser_ids GROUP BY 1)
 SELECT advertiser_id, count(*) FILTER (feed = 'ads_views') AS ad_events,
     count(*) FILTER (feed = 'product_views') AS views,
     min(date) AS first_date, max(date) AS last_date, min(near_match) AS near_match
@@ -121,7 +122,8 @@ counts AS (SELECT advertiser_id, product_id, {TYPE_COUNTS} FROM active_ads GROUP
 scores AS (
     SELECT *, greatest(click, impression)::DOUBLE AS n, click / n AS p, 1.96::DOUBLE AS z,
         CASE WHEN click = 0 THEN 0 ELSE
-            (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+            (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)))
+            / (1 + z * z / n)
         END AS score
     FROM counts WHERE click + impression > 0)
 SELECT advertiser_id, {place_sql("advertiser_id", "score")} AS rank,

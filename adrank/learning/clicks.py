@@ -11,7 +11,7 @@ import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.scores import best_first
@@ -34,7 +34,7 @@ HALF_LIFE_DAYS = 5
 # Clicks beyond one plus this share of a day's impressions are taken for robots and not learnt.
 PLAUSIBLE_CLICK_SHARE = 0.3
 
-# Trials' worth of belief that an advertiser clicks like everyone, and a product like its advertiser.
+# Trials' worth of belief that an advertiser has the overall rate, and a product its advertiser's.
 ADVERTISER_PRIOR_TRIALS = 200
 PRODUCT_PRIOR_TRIALS = 60
 

@@ -14,6 +14,7 @@ from adrank.operators.counts import ad_counts, trial_counts
 from adrank.operators.ordering import top_k
 from adrank.policy import LIST_LENGTH
 from adrank.schemas import PRODUCT_KEY
+from adrank.sources.scratch import materialize
 
 # The range of both parameters of the prior.
 LOWEST, HIGHEST = 0.01, 10_000.0
@@ -27,7 +28,7 @@ SHIFT = 10
 
 def smoothed_rates(ads: DataFrame) -> DataFrame:
     """Each product's click rate, pulled towards the prior that best explains all products."""
-    products = trial_counts(ads, PRODUCT_KEY)
+    products = materialize(trial_counts(ads, PRODUCT_KEY), "trials")
     a, b = fit_beta_prior(products)
     rate = (F.col("click") + a) / (F.col("trials") + a + b)
     return products.withColumns({"alpha": F.lit(a), "beta": F.lit(b), "smoothed_rate": rate})

@@ -23,8 +23,11 @@ def active_ids(active: DataFrame) -> DataFrame:
 
 
 def keep_active(rows: DataFrame, active: DataFrame) -> DataFrame:
-    """The rows of active advertisers, once each."""
-    return join_lookup(rows, active_ids(active), ["advertiser_id"], "left_semi")
+    """The rows of active advertisers, once each.
+
+    The join is an inner one because Spark would move a semi join down to the single events.
+    """
+    return join_lookup(rows, active_ids(active), ["advertiser_id"])
 
 
 def flag_active(rows: DataFrame, active: DataFrame) -> DataFrame:

@@ -1,12 +1,24 @@
-"""Joining many rows to a table with few rows per key, when some keys are very frequent."""
+"""Joins that hold up when a few keys carry much of the left side.
+
+Both functions broadcast the right side if it is known to be small, and otherwise salt the key.
+The salt gives each side a shuffle of its own. So adaptive execution is free to split a bucket
+further, and no later step inherits a partitioning by the hot key. Inner, left, semi and anti joins
+are supported; the left side's columns come first.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT_BUCKETS = 16
 
+# ``join_skewed`` gives a key one bucket for every this many rows.
+ROWS_PER_BUCKET = 10_000
+
+# It salts at most this many keys, so any other key has less than a 10,000th of the rows.
+MOST_HOT_KEYS = 10_000
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size for a frame is within the session's broadcast threshold."""
@@ -17,18 +29,57 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that holds up when one key dominates ``facts``.
+    """Join a batch or a stream to a much smaller table, reading ``facts`` only once.
 
-    A lookup that is known to be small is broadcast. Otherwise each key's facts are dealt into
-    ``SALT_BUCKETS`` by a hash of their values, and meet a copy of the lookup row in each. The salt
-    also gives both sides a shuffle of their own, so adaptive execution is free to split a bucket
-    further, and no later step inherits a partitioning by the hot key.
+    Each key's facts are dealt into ``SALT_BUCKETS`` and meet a copy of the lookup's rows in each.
     """
     if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup), list(on), how)
-    else:
-        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALT_BUCKETS)))
-        copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-        joined = salted.join(copied, [*on, "salt"], how).drop("salt")
-    gained = [name for name in joined.columns if name not in facts.columns]
-    return joined.select(*facts.columns, *gained)
+        return _left_first(facts, facts.join(F.broadcast(lookup), list(on), how))
+    buckets = F.lit(SALT_BUCKETS)
+    joined = _dealt(facts, buckets).join(_copied(lookup, buckets), [*on, "salt"], how)
+    return _left_first(facts, joined.drop("salt"))
+
+
+def join_skewed(
+    facts: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Join to a table too large to copy whole, at the price of reading the keys of ``facts`` twice.
+
+    Only frequent keys are salted, each in proportion to its rows. Their hashes and bucket counts
+    are broadcast, which is at most ``MOST_HOT_KEYS`` pairs of numbers.
+    """
+    if fits_broadcast(other):
+        return join_lookup(facts, other, on, how)
+    key_hash = F.xxhash64(*on).alias("key_hash")
+    hot_keys = (
+        facts.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / rows_per_bucket).cast("int").alias("buckets"))
+        .where(F.col("buckets") > 1)
+        .orderBy(F.desc("buckets"), "key_hash")
+        .limit(MOST_HOT_KEYS)
+    )
+
+    def sized(side: DataFrame) -> DataFrame:
+        return side.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left")
+
+    buckets = F.coalesce("buckets", F.lit(1))
+    joined = _dealt(sized(facts), buckets).join(_copied(sized(other), buckets), [*on, "salt"], how)
+    return _left_first(facts, joined.drop("salt", "key_hash", "buckets"))
+
+
+def _dealt(rows: DataFrame, buckets: Column) -> DataFrame:
+    """The salt is a hash of the row's values, so a retried task deals as the lost one did."""
+    return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), buckets))
+
+
+def _copied(rows: DataFrame, buckets: Column) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+
+
+def _left_first(left: DataFrame, joined: DataFrame) -> DataFrame:
+    names = left.columns
+    return joined.select(*names, *[name for name in joined.columns if name not in names])

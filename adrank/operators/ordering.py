@@ -25,8 +25,10 @@ def top_k(frame: DataFrame, group: Sequence[str], order: Sequence[Column], k: in
         raise ValueError(f"a list needs at least one place, not {k}")
 
     def cut(rows: DataFrame, *slices: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group, *slices).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+        # Spark's sort looks at the first column before it compares whole rows, so a leading hash
+        # tells most groups apart without comparing their text.
+        window = Window.partitionBy(F.hash(*group), *group, *slices).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
     if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         frame = cut(frame, F.pmod(F.hash(*frame.columns), F.lit(PRESELECTION_SLICES))).drop("rank")
@@ -72,7 +74,8 @@ def with_position(frame: DataFrame, order: Sequence[Column], partitions: int) ->
     Each range is numbered by its own task, from an offset; only the ranges' sizes are collected.
     Range borders come from sampling, so the sorted rows are checkpointed before they are counted.
     """
-    ranges = freeze_layout(frame.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+    ordered = frame.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ranges = freeze_layout(ordered)
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(partitions - 1)), initial=1)
     start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")

@@ -42,6 +42,11 @@ def rank_events(
     return scale_per_listing(lists, active, counts)
 
 
+def rank_logs(logs: Mapping[str, DataFrame], active: DataFrame) -> dict[str, DataFrame]:
+    """``rank_events`` for each model, from the logs by feed."""
+    return {name: rank_events(model, logs[model.feed], active) for name, model in MODELS.items()}
+
+
 def top_ctr(ads: DataFrame, active: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
     """Per day and active advertiser, the ``k`` products with the most clicks per impression."""
     return rank_events(TOP_CTR, ads, active, k)

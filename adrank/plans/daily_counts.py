@@ -27,9 +27,9 @@ def merge_batch(table: DatedTable, batch: int, ads: DataFrame, views: DataFrame)
     applied = version.notes.get("batches", [])
     if batch in applied:
         return
-    events = traffic(ads, views)
-    days = distinct_dates(events)
-    numbered = events.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
+    days = distinct_dates(ads.select("date").union(views.select("date")))
+    numbers = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
+    numbered = traffic(ads, views).withColumns(numbers)
     merged = (
         version.read(days)
         .unionByName(numbered.select(*DAILY_COUNTS.names))

@@ -28,31 +28,38 @@ def route(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest(lines: DataFrame, path: str) -> None:
+def routed_folder(out_dir: str) -> str:
+    """Where the three tables of an ingest lie, as ``table=<name>``."""
+    return f"{out_dir}/ingested"
+
+
+def ingest(lines: DataFrame, out_dir: str) -> None:
     """Write judged lines to one table per feed and a quarantine, replacing an earlier ingest.
 
     The three tables are partitions of one write, so every line is parsed once.
     """
     writer = route(lines).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(path)
+    writer.partitionBy("table").parquet(routed_folder(out_dir))
+
+
+def _read_tables(spark: SparkSession, out_dir: str, *names: str) -> DataFrame:
+    routed = spark.read.schema(ROUTED).parquet(routed_folder(out_dir))
+    return routed.where(F.col("table").isin(*names))
 
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The accepted events of both feeds, each with its file_name and feed."""
-    routed = spark.read.schema(ROUTED).parquet(path)
-    return routed.where(F.col("table") != QUARANTINE).select("file_name", "feed", *EVENT_COLUMNS)
+    return _read_tables(spark, out_dir, *EVENTS).select("file_name", "feed", *EVENT_COLUMNS)
 
 
-def read_ingested_logs(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def read_ingested_logs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The accepted events as one log per feed."""
-    routed = spark.read.schema(ROUTED).parquet(path)
-    return {feed: routed.where(F.col("table") == feed)[EVENTS[feed].names] for feed in EVENTS}
+    return {feed: _read_tables(spark, out_dir, feed).select(*EVENTS[feed].names) for feed in EVENTS}
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines as (file_name, feed, reason, line)."""
-    routed = spark.read.schema(ROUTED).parquet(path)
-    return routed.where(F.col("table") == QUARANTINE).select("file_name", "feed", "reason", "line")
+    return _read_tables(spark, out_dir, QUARANTINE).select("file_name", "feed", "reason", "line")
 
 
 def validate(deliveries: DataFrame) -> DataFrame:

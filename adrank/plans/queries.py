@@ -67,7 +67,9 @@ def incremental_load(
     return stack(store.read())
 
 
-def daily_pipeline(spark: SparkSession, data_dir: str, as_of: date = date(2024, 5, 31)) -> DataFrame:
+def daily_pipeline(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 5, 31)
+) -> DataFrame:
     """Both serving tables after a first refresh straight from the logs, with no CSV stages."""
     tables, store = Tables(spark, data_dir), trial_store(spark)
     daily.refresh(store, tables.logs, tables.active, as_of)
@@ -98,7 +100,7 @@ def raw_csv_to_recommendations(
 ) -> DataFrame:
     """The whole way from unparsed deliveries, through the serving tables, to recommendations."""
     tables, store = Tables(spark, data_dir), trial_store(spark)
-    events = f"{scratch_folder(spark, 'ingest')}/events"
+    events = scratch_folder(spark, "ingest")
     ingest.ingest(judged_lines(tables.deliveries), events)
     daily.refresh(store, ingest.read_ingested_logs(spark, events), tables.active, as_of)
     return recommendations(store.read())
@@ -113,17 +115,18 @@ def event_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advertiser's ready-made JSON answer for each model, as exported."""
-    path = f"{scratch_folder(spark, 'export')}/answers"
-    return exports.export_answers(Tables(spark, data_dir).serving, path)
+    return exports.export_answers(Tables(spark, data_dir).serving, scratch_folder(spark, "export"))
 
 
 def view_counts_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the active advertisers' daily view counts, exported in one total order."""
-    tables, path = Tables(spark, data_dir), f"{scratch_folder(spark, 'export')}/view_counts"
-    return exports.export_view_counts(tables.views, tables.active, path)
+    tables = Tables(spark, data_dir)
+    return exports.export_view_counts(tables.views, tables.active, scratch_folder(spark, "export"))
 
 
-def retention_sweep(spark: SparkSession, data_dir: str, as_of: date = date(2024, 5, 2)) -> DataFrame:
+def retention_sweep(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 5, 2)
+) -> DataFrame:
     """Each stored day's rows before and after expiring old days."""
     return loading.sweep(trial_store(spark, Tables(spark, data_dir).serving), as_of)
 
@@ -158,9 +161,10 @@ def active_list_sync(
 def recommendation_spells(
     spark: SparkSession, data_dir: str, first_through: date = date(2024, 4, 25)
 ) -> DataFrame:
-    """When each product entered and left each list: built up to one day, then brought up to date."""
+    """When each product entered and left each list: built through one day, then extended."""
     lists = Tables(spark, data_dir).serving
     history = SpellHistory(spark, scratch_folder(spark, "spells"))
-    history.merge({name: rows.where(F.col("date") <= first_through) for name, rows in lists.items()})
+    early = F.col("date") <= first_through
+    history.merge({name: rows.where(early) for name, rows in lists.items()})
     history.merge(lists)
     return history.read()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from adrank.models import MODELS, ModelFrames, stack
 from adrank.operators.runs import merge_runs, single_days
-from adrank.schemas import DATE, INT, PRODUCT_DAY_KEY, PRODUCT_KEY, TEXT, schema_of
+from adrank.schemas import DATE, INT, PRODUCT, PRODUCT_DAY_KEY, PRODUCT_KEY, schema_of
 from adrank.session import side_by_side
 from adrank.sources.dated_table import DatedTable
 
-SPELLS = schema_of(advertiser_id=TEXT, product_id=TEXT, first_date=DATE, last_date=DATE, days=INT)
+SPELLS = schema_of(PRODUCT, first_date=DATE, last_date=DATE, days=INT)
 
 
 class SpellHistory:

@@ -17,8 +17,9 @@ from adrank.serving.sql import MODEL_OVERLAP_PRODUCTS
 
 
 def _rankings_sql(events: str) -> str:
-    ads, views = (f"(FROM {events} WHERE feed = '{feed}')" for feed in ("ads_views", "product_views"))
-    return both_models_sql(f"({ctr_lists_sql(ads)})", f"({view_lists_sql(views)})")
+    by_ctr = ctr_lists_sql(f"(FROM {events} WHERE feed = 'ads_views')")
+    by_views = view_lists_sql(f"(FROM {events} WHERE feed = 'product_views')")
+    return both_models_sql(f"({by_ctr})", f"({by_views})")
 
 
 TOP_CTR = f"{WITH_EVENTS} SELECT * FROM ctr_lists"
@@ -91,7 +92,8 @@ SELECT row_number() OVER (ORDER BY date, advertiser_id, count DESC, product_id)
 FROM ({view_scores_sql("listed_views")})"""
 
 RETENTION_SWEEP = f"""{WITH_STORED}
-SELECT model, date, count(*) AS rows_before, count(*) FILTER (date > DATE '2024-04-24') AS rows_after
+SELECT model, date, count(*) AS rows_before,
+    count(*) FILTER (date > DATE '2024-04-24') AS rows_after
 FROM stored GROUP BY ALL"""
 
 SERVING_TABLE_REPAIR = f"""{WITH_STORED},
@@ -118,7 +120,8 @@ lists AS (
         advertiser_id IN (FROM active) AS is_listed
     FROM ({view_lists_sql("views")}) WHERE date BETWEEN DATE '2024-05-24' AND DATE '2024-05-30')
 SELECT advertiser_id,
-    CASE WHEN NOT was_listed THEN 'added' WHEN NOT is_listed THEN 'removed' ELSE 'kept' END AS action,
+    CASE WHEN NOT was_listed THEN 'added' WHEN NOT is_listed THEN 'removed' ELSE 'kept' END
+        AS action,
     count(*) FILTER (was_listed) AS rows_before, count(*) FILTER (is_listed) AS rows_after,
     coalesce(sum(count) FILTER (is_listed), 0)::BIGINT AS views_after
 FROM lists WHERE was_listed OR is_listed GROUP BY ALL"""
@@ -191,13 +194,15 @@ SELECT * FROM stored WHERE advertiser_id IN (SELECT advertiser_id FROM api_reque
 
 TAGGED_PRODUCTS = f"{WITH_STORED} SELECT model, date, advertiser_id, product_id FROM stored"
 
-STORED_PRODUCTS = f"{WITH_STORED} SELECT DISTINCT advertiser_id, model, date, product_id FROM stored"
+STORED_PRODUCTS = f"""{WITH_STORED}
+SELECT DISTINCT advertiser_id, model, date, product_id FROM stored"""
 
 RECENT_ROWS = f"""{WITH_STORED}
 SELECT * FROM stored WHERE date BETWEEN DATE '2024-04-22' AND DATE '2024-04-29'"""
 
 HISTORY_WINDOWS = """
-SELECT DISTINCT request_id, requested_at::DATE - 8 AS first_date, requested_at::DATE - 1 AS last_date
+SELECT DISTINCT request_id,
+    requested_at::DATE - 8 AS first_date, requested_at::DATE - 1 AS last_date
 FROM api_requests WHERE endpoint = 'history'"""
 
 OVERLAP_COUNTS = f"""

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import format_day
 from adrank.functions.scores import best_first, ctr, slot_share, slot_share_text
-from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, stack
+from adrank.models import TOP_CTR, TOP_PRODUCT, stack
 from adrank.operators.active import active_ids, repeat_per_listing
 from adrank.operators.counts import ad_counts, click_rates, view_counts
 from adrank.operators.joins import join_lookup
 from adrank.operators.periods import finished_days, in_days_before, loaded_through, on_newest_date
-from adrank.operators.rankings import cut_lists, rank_events, top_product
+from adrank.operators.rankings import cut_lists, rank_logs, top_product
 from adrank.plans.exports import view_count_order
 from adrank.plans.loading import expire
 from adrank.plans.queries import trial_store
@@ -74,12 +74,12 @@ def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unloaded_rows(spark: SparkSession, data_dir: str, as_of: date = date(2024, 5, 31)) -> DataFrame:
     """The ranked rows of finished days that are newer than each serving table."""
     tables = Tables(spark, data_dir)
+    rankings = rank_logs(tables.logs, tables.active)
 
-    def unloaded(name: str, stored: DataFrame) -> DataFrame:
-        ranking = rank_events(MODELS[name], tables.read(MODELS[name].feed), tables.active)
+    def unloaded(ranking: DataFrame, stored: DataFrame) -> DataFrame:
         return finished_days(ranking, as_of).where(F.col("date") > loaded_through(stored).scalar())
 
-    return stack({name: unloaded(name, stored) for name, stored in tables.serving.items()})
+    return stack({name: unloaded(rankings[name], rows) for name, rows in tables.serving.items()})
 
 
 def imported_lists(spark: SparkSession, data_dir: str) -> DataFrame:

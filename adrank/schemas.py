@@ -47,6 +47,7 @@ REQUESTS = schema_of(
     request_id=LONG, requested_at=CLOCK, endpoint=TEXT, advertiser_id=TEXT, model=TEXT
 )
 
+PRODUCT = schema_of(advertiser_id=TEXT, product_id=TEXT)
 PRODUCT_DAY = schema_of(date=DATE, advertiser_id=TEXT, product_id=TEXT)
 CTR_LISTS = schema_of(PRODUCT_DAY, click=LONG, impression=LONG, ctr=DOUBLE)
 VIEW_LISTS = schema_of(PRODUCT_DAY, count=LONG)

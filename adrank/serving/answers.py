@@ -32,11 +32,15 @@ def recommendations(lists: ModelFrames) -> DataFrame:
     )
 
 
-def current_answers(lists: ModelFrames) -> DataFrame:
-    """The same lists as one row each: (model, advertiser_id, date, products)."""
+def packed(scored: DataFrame) -> DataFrame:
+    """Each stored list as the one row that is sent: (model, advertiser_id, date, products)."""
     products = F.sort_array(F.collect_list(best_first_key()))["product_id"]
-    by_list = current_rows(lists).groupBy("model", "advertiser_id", "date")
-    return by_list.agg(products.alias("products"))
+    return scored.groupBy("model", "advertiser_id", "date").agg(products.alias("products"))
+
+
+def current_answers(lists: ModelFrames) -> DataFrame:
+    """Every advertiser's current list from each model, ``packed``."""
+    return packed(current_rows(lists))
 
 
 def of_advertiser(rows: DataFrame, advertiser: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adrank.serving import answers, audit, requests
 from adrank.sources.tables import Tables
@@ -47,9 +46,8 @@ def answer_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFr
 def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged history request, one row per product or refusal."""
     tables = Tables(spark, data_dir)
-    answered = requests.answer_history(tables.requests, tables.serving)
-    product = F.explode_outer("products").alias("product_id")
-    return answered.select("request_id", "status", "model", "date", product)
+    answered = requests.answer_history(tables.requests, answers.stored_products(tables.serving))
+    return answered.select("request_id", "status", "model", "date", "product_id")
 
 
 def served_list_at_request(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,12 @@ Result = TypeVar("Result")
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The logs compress to a few bytes per event, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Counts per product and day overflow the small first-level hash map, which then only costs.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Join without sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a skewed join partition even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams remember request ids and file digests for good, which outgrows a heap.

@@ -47,9 +47,10 @@ def _typed(field: StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), failure))
 
 
-def write_csv(frame: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write a frame as a folder of CSV files, replacing an earlier output at ``path``.
+def write_csv(frame: DataFrame, path: str, replace: bool = False, rows_per_file: int = 0) -> None:
+    """Write a frame as a folder of CSV files. An existing one is an error, unless ``replace``.
 
     Each task writes one file, or several of at most ``rows_per_file`` rows if that is not 0.
     """
-    frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).mode("overwrite").csv(path)
+    writer = frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.mode("overwrite" if replace else "errorifexists").csv(path)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adrank.schemas import TEXT, schema_of
 from adrank.sources.dated_table import ConcurrentWriteError
+from adrank.sources.scratch import materialize
 
 # Spark type names and the SQL types they are stored as. The text length is Derby's maximum.
 SQL_TYPES = {
@@ -26,6 +26,8 @@ SQL_TYPES = {
     "double": "DOUBLE PRECISION",
 }
 
+STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -43,7 +45,6 @@ class DatabaseTable:
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
         self.spark, self.database, self.name, self.schema = spark, database, name, schema
         self._table = _quoted(name)
-        self._columns = ", ".join(map(_quoted, schema.names))
 
     def create_if_missing(self) -> None:
         with self._transaction() as statement:
@@ -75,8 +76,8 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows by column name, all or none. Nothing is updated or deduplicated."""
-        with self._staged(rows) as insert, self._transaction() as statement:
-            statement.execute(insert)
+        with self._staged(rows) as insert:
+            self._execute(insert)
 
     def extend(self, rows: DataFrame, floor: date) -> None:
         """Append the rows dated after the newest stored day, or after ``floor`` if empty."""
@@ -90,8 +91,7 @@ class DatabaseTable:
 
     def drop_before(self, first_kept: date) -> None:
         day = f"CAST('{first_kept.isoformat()}' AS DATE)"
-        with self._transaction() as statement:
-            statement.execute(f'DELETE FROM {self._table} WHERE "date" < {day}')
+        self._execute(f'DELETE FROM {self._table} WHERE "date" < {day}')
 
     def purge(self, spare: int = 0) -> None:
         """Nothing to do: the database reclaims the space of deleted rows itself."""
@@ -100,27 +100,33 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Write rows to a new side table in parallel, and yield the INSERT that takes them over.
 
-        Spark commits each task's rows on their own, and a retried task can commit them again. So
-        every row is tagged with a digest of its values and of which copy it is, and the INSERT
-        takes each tag once.
+        Spark commits each task's rows on their own. A task that is lost just after its commit runs
+        again and doubles them, so a side table with the wrong count is emptied and filled anew.
         """
-        staging = _quoted(f"staging_{uuid4().hex}")
-        names = self.schema.names
-        copies = rows.groupBy(*names).agg(F.count("*").alias("copies"))
-        numbered = copies.select(*names, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        tagged = numbered.select(*names, F.sha2(F.to_json(F.struct("*")), 256).alias("tag"))
-        with self._transaction() as statement:
-            statement.execute(_create_table(staging, schema_of(self.schema, tag=TEXT)))
+        rows = materialize(rows.to(self.schema), "staging")
+        expected, staging = rows.count(), _quoted(f"staging_{uuid4().hex}")
+        self._execute(_create_table(staging, self.schema))
         try:
-            writer = tagged.write.format("jdbc").options(**self._options(staging))
-            writer.option("batchsize", 10_000).mode("append").save()
-            yield (
-                f"INSERT INTO {self._table} ({self._columns}) SELECT {self._columns} "
-                f'FROM (SELECT DISTINCT "tag", {self._columns} FROM {staging}) AS staged'
-            )
+            if not any(self._fill(staging, rows) == expected for _ in range(STAGING_ATTEMPTS)):
+                raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
+            columns = ", ".join(map(_quoted, self.schema.names))
+            yield f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
         finally:
-            with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging}")
+
+    def _fill(self, staging: str, rows: DataFrame) -> int:
+        """Replace a side table's rows, and return how many it then holds."""
+        self._execute(f"DELETE FROM {staging}")
+        writer = rows.write.format("jdbc").options(**self._options(staging), batchsize=10_000)
+        writer.mode("append").save()
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+            result.next()
+            return result.getLong(1)
+
+    def _execute(self, sql: str) -> None:
+        with self._transaction() as statement:
+            statement.execute(sql)
 
     def _date_range(self, statement: Any) -> tuple[date | None, date | None]:
         result = statement.executeQuery(f'SELECT MIN("date"), MAX("date") FROM {self._table}')

@@ -19,6 +19,8 @@ VERDICTS = ("bad_header", "malformed", "missing_value", "bad_date", "accepted")
 
 EVENT_COLUMNS = EVENTS[ADS_FEED].names
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # Files up to this many bytes are parsed by one task; larger ones are split.
 WHOLE_FILE_LIMIT = 32 * 1024 * 1024
 
@@ -64,7 +66,7 @@ def judged_lines(deliveries: DataFrame) -> DataFrame:
 
 def _lines_of_bodies(deliveries: DataFrame) -> DataFrame:
     body = F.col("body")
-    text = F.when(body.startswith("﻿"), F.substr(body, F.lit(2))).otherwise(body)
+    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     lines = F.array_remove(F.split(text, r"\r?\n"), "")
     return (
         deliveries.where(F.col("feed").isin(*EVENTS))

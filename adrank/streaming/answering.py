@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
+from adrank.models import stack_scores
 from adrank.schemas import DATE, INT, REQUESTS, TEXT, schema_of
+from adrank.serving.answers import packed
 from adrank.serving.requests import answer_history, answer_recommendations
 from adrank.sources.dated_table import DatedTable, Version
 from adrank.sources.serving_store import ServingStore
@@ -31,8 +33,9 @@ def start_answering(
     def answer(batch: DataFrame, batch_id: int, answered: Version) -> Change:
         lists = store.read()
         current = answer_recommendations(batch, lists).drop("outcome")
-        answers = current.unionByName(answer_history(batch, lists))
-        return answers.withColumn("asked_on", F.col("requested_at").cast("date")), []
+        answers = current.unionByName(answer_history(batch, packed(stack_scores(lists))))
+        products, asked_on = F.coalesce("products", F.array()), F.col("requested_at").cast("date")
+        return answers.withColumns({"products": products, "asked_on": asked_on}), []
 
     table = answers_table(requests.sparkSession, path)
     first_copies = requests.dropDuplicates(["request_id"])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adrank.models import stack
 from adrank.operators.active import repeat_per_listing
-from adrank.plans.ingest import body_digest, route
+from adrank.plans.ingest import body_digest, route, routed_folder
 from adrank.schemas import LANDED_EVENTS
 from adrank.sources.deliveries import inbox_text, judged_lines
 from adrank.streaming.runtime import start
@@ -26,18 +26,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Ingest CSV files as they land in an inbox, skipping any whose content came before.
 
-    Events and rejected lines go to ``ingested_tables(path)``, which the readers in
-    ``adrank.plans.ingest`` open. The state is one digest per distinct file.
+    The readers in ``adrank.plans.ingest`` open the events and the rejected lines under ``path``.
+    The state is one digest per distinct file.
     """
     reader = spark.readStream.options(wholetext=True, maxBytesPerTrigger=bytes_per_batch)
-    files = inbox_text(spark, reader, inbox).select("file_name", "feed", F.col("value").alias("body"))
+    files = inbox_text(spark, reader, inbox).withColumnRenamed("value", "body")
     originals = files.withColumn("digest", body_digest()).dropDuplicates(["feed", "digest"])
     writer = route(judged_lines(originals)).writeStream.format("parquet").partitionBy("table")
-    return start(writer.option("path", ingested_tables(path)), path, every)
-
-
-def ingested_tables(path: str) -> str:
-    return f"{path}/tables"
+    return start(writer.option("path", routed_folder(path)), path, every)
 
 
 def ingest_summary(events: DataFrame) -> DataFrame:

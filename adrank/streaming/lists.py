@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adrank.functions.dates import landed_late
 from adrank.functions.scores import best_first, ctr, slot_share_text
-from adrank.models import TOP_CTR, TOP_PRODUCT, stack_scores
+from adrank.models import TOP_CTR, TOP_PRODUCT, Model
 from adrank.operators.active import keep_active, scale_per_listing
 from adrank.operators.counts import TRAFFIC, ad_counts, traffic, view_counts
 from adrank.operators.ordering import top_k
@@ -73,13 +73,9 @@ def start_model_overlap(
     counts = RunningCounts(ads.sparkSession, f"{path}/counts", TRAFFIC)
 
     def agreement(products: DataFrame) -> DataFrame:
-        candidates = {
-            TOP_CTR.name: products.where(F.col("ad_events") > 0).withColumn("ctr", ctr()),
-            TOP_PRODUCT.name: products.where(F.col("views") > 0).withColumn("count", F.col("views")),
-        }
         listed = F.collect_list("product_id")
         shared = (
-            top_k(stack_scores(candidates), MODEL_LIST_KEY, best_first(), k)
+            top_k(_candidates(products), MODEL_LIST_KEY, best_first(), k)
             .groupBy(*LIST_KEY)
             .agg((F.size(listed) - F.size(F.array_distinct(listed))).alias("shared"))
             .where(F.col("shared") > 0)
@@ -92,6 +88,17 @@ def start_model_overlap(
     return start_updating(traffic(ads, views), table, update, path, every)
 
 
+def _candidates(products: DataFrame) -> DataFrame:
+    """Each row of traffic counts once per model in whose log it has events, with that score."""
+
+    def entry(model: Model, events: str, score: Column) -> Column:
+        fields = F.lit(model.name).alias("model"), score.cast("double").alias("score")
+        return F.struct(*fields, F.col(events).alias("events"))
+
+    entries = entry(TOP_CTR, "ad_events", ctr()), entry(TOP_PRODUCT, "views", F.col("views"))
+    return products.select("*", F.inline(F.array(*entries))).where(F.col("events") > 0)
+
+
 def _revising(
     counts: RunningCounts,
     count: Callable[[DataFrame], DataFrame],
@@ -127,7 +134,7 @@ def start_closed_day_top_product(
 
     A day closes when any row has landed after the hour of the run that would load it. Time is read
     from ``landed_at`` only, so an event with a far-future date closes nothing. Views that come
-    after their day's closing time go to ``late_views_table``, and a closed day's counts are dropped.
+    after their day's closing time go to ``late_views_table``. A closed day's counts are dropped.
     """
     spark = views.sparkSession
     counts = open_view_counts(spark, path)

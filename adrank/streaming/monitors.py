@@ -16,6 +16,7 @@ from adrank.schemas import (
     CLOCK,
     DATE,
     LONG,
+    PRODUCT,
     PRODUCT_DAY,
     PRODUCT_DAY_KEY,
     PRODUCT_KEY,
@@ -30,9 +31,7 @@ WINDOW_COUNTS = schema_of(
     window_start=CLOCK, endpoint=TEXT, requests=LONG, unknown_model=LONG, unlisted_advertiser=LONG
 )
 ALERTS = schema_of(PRODUCT_DAY, alerted_at=CLOCK, click=LONG, impression=LONG)
-AD_RUNS = schema_of(
-    advertiser_id=TEXT, product_id=TEXT, first_date=DATE, last_date=DATE, impression=LONG, click=LONG
-)
+AD_RUNS = schema_of(PRODUCT, first_date=DATE, last_date=DATE, impression=LONG, click=LONG)
 
 AD_MEASURES = ("click", "impression")
 

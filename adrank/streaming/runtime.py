@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from adrank.operators.counts import totals
-from adrank.operators.joins import join_lookup
+from adrank.operators.joins import join_skewed
 from adrank.schemas import LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, schema_of
 from adrank.sources.dated_table import DatedTable, Version
 
@@ -114,4 +114,4 @@ class RunningCounts:
     def totals_for(self, version: Version, keys: DataFrame) -> DataFrame:
         """The totals of the rows that match ``keys``, among the days that ``version`` added to."""
         pieces = version.read(version.added_dates)
-        return self.summed(join_lookup(pieces, keys, keys.columns, "left_semi"))
+        return self.summed(join_skewed(pieces, keys, keys.columns, "left_semi"))

@@ -9,13 +9,15 @@ from pathlib import Path
 from adrank.sources.tables import TABLE_SCHEMAS
 from tests.support import INF, write_parquet
 
+BOM = "\N{BYTE ORDER MARK}"
+
 ADVERTISERS = ["HOT"] * 6 + ["A", "B", "TWICE", "a", " A", "É", "x' OR '1'='1", "GONE", "", None]
 LISTED = ["HOT", "A", "B", "TWICE", "TWICE", " GONE", "é", "x' OR '1'='1", "IDLE", "", None]
 
 ODD_PRODUCTS = [
     *["007301", "48e117", "NA", "null", "#1", " p01", "p01 ", " ", "P01", "x" * 4000],
     *['kit "duo", 2', '"', "a\\b", "a\\", "tab\there", "two\nlines", "cr\r\nlf"],
-    *["café", "café", "ｚｋ", "\U0001f6d2"],
+    *["café", "cafe\N{COMBINING ACUTE ACCENT}", "ｚｋ", "\U0001f6d2"],
 ]
 PRODUCTS = [f"p{number:02d}" for number in range(30)] + ["p00"] * 10 + ODD_PRODUCTS
 
@@ -28,7 +30,8 @@ DAYS = [
 WRONG_DAYS = [date(1970, 1, 1), date(2024, 4, 1), date(2025, 5, 9), None]
 
 WRITTEN_DAYS = ["2024-06-01"] * 6 + ["2024-06-02"] * 6 + ["2024-6-2", "2024-06-03", "2024-05-26"]
-WRITTEN_DAYS += ["2024-06-31", "01/06/2024", "NaT", "2024-06-01 10:00", " 2024-06-01", "2024-06", ""]
+WRITTEN_DAYS += ["2024-06-31", "01/06/2024", "NaT", "2024-06-01 10:00", " 2024-06-01"]
+WRITTEN_DAYS += ["2024-06", ""]
 
 
 def write_hostile_tables(folder: Path, seed: int = 1) -> None:
@@ -83,7 +86,7 @@ def _ctr_measures(draw: random.Random) -> tuple:
 def _deliveries(draw: random.Random) -> list[tuple]:
     files = [(feed, _body(draw, feed)) for feed in ["ads_views", "product_views"] * 14]
     files += [files[0], files[0], files[3], ("product_views", files[0][1])]
-    files += [("ads_views", body) for body in ("", "", "\n\n", "﻿", "advertiser_id,date\n")]
+    files += [("ads_views", body) for body in ("", "", "\n\n", BOM, "advertiser_id,date\n")]
     files += [("ads_views", '"advertiser_id,product_id,type,date\nA,p,click,2024-06-01')]
     files += [("another_feed", files[1][1])]
     names = [f"in box/{draw.random():.6f}+%20é_{number}.csv" for number in range(len(files))]
@@ -112,7 +115,7 @@ def _body(draw: random.Random, feed: str) -> str:
 
     lines = [""] * draw.randrange(2) + [record(header)] + [line() for _ in range(60)]
     ending = draw.choice(["\n", "\r\n"])
-    return draw.choice(["", "﻿"]) + ending.join(lines) + draw.choice(["", ending])
+    return draw.choice(["", BOM]) + ending.join(lines) + draw.choice(["", ending])
 
 
 def _requests(draw: random.Random) -> list[tuple]:

@@ -261,7 +261,8 @@ def test_forecast_beats_the_three_week_mean(spark, scale):
 
 def test_forecast_follows_the_weekly_rhythm_through_a_pause(spark):
     days = [may(day) for day in range(3, 24) if day not in (17, 18, 19)]
-    events = [row for day in days for row in view("p", day, times=300 if day.weekday() == 5 else 100)]
+    sizes = {day: 300 if day.weekday() == 5 else 100 for day in days}
+    events = [row for day, size in sizes.items() for row in view("p", day, times=size)]
     events += view("p", may(1), "DORMANT") + view("p", may(25), "NEW")
     active = active_frame(spark, "A", "DORMANT", "NEW")
     rows = by_key(forecast.view_forecast(views_frame(spark, events), active, CUTOFF).collect(), 2)

@@ -127,8 +127,9 @@ def test_one_archived_date_can_be_replaced_alone(spark, tmp_path):
 
 def test_ingest_sets_every_bad_line_aside(spark, tmp_path):
     # Deliberately damaged deliveries, made up for the test.
-    lines = ["date,product_id,advertiser_id", "2024-5-1,p,A", "2024-5-1,p", "2024-5-1,,A", "May,p,A"]
-    files = [("a", VIEWS_FEED, at(1), "\n".join(lines)), ("b", ADS_FEED, at(1), "\n".join(lines[:2]))]
+    sound = "date,product_id,advertiser_id\n2024-5-1,p,A\n"
+    damaged = sound + "2024-5-1,p\n2024-5-1,,A\nMay,p,A"
+    files = [("a", VIEWS_FEED, at(1), damaged), ("b", ADS_FEED, at(1), sound)]
     for _ in range(2):
         ingest.ingest(judged_lines(frame(spark, files, DELIVERIES)), str(tmp_path))
     logs = ingest.read_ingested_logs(spark, str(tmp_path))
@@ -146,7 +147,7 @@ def test_exported_answers_parse_back_to_the_ids(tables, tmp_path):
         exports.export_answers(tables.serving, str(tmp_path))
     exported = [
         (path.parent.name, answer["advertiser_id"], json.loads(answer["body"]))
-        for path in tmp_path.glob("model=*/*.json")
+        for path in tmp_path.glob("answers/model=*/*.json")
         for answer in map(json.loads, path.read_bytes().splitlines())
     ]
     expected = [
@@ -159,7 +160,7 @@ def test_exported_answers_parse_back_to_the_ids(tables, tmp_path):
 def test_export_files_hold_one_order_by_name(tables, tmp_path):
     for files in (12, 5):
         exports.export_view_counts(tables.views, tables.active, str(tmp_path), files)
-    paths, written = sorted(tmp_path.glob("*.csv")), []
+    paths, written = sorted(tmp_path.glob("view_counts/*.csv")), []
     for path in paths:
         with path.open(newline="", encoding="utf-8") as file:
             written += list(csv.reader(file))[1:]

@@ -1,6 +1,7 @@
 """Counting, ranking and joining, on hand-worked cases."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adrank.operators import ordering
 from adrank.operators.active import repeat_per_listing
-from adrank.operators.joins import SALT_BUCKETS, join_lookup
+from adrank.operators.joins import SALT_BUCKETS, join_lookup, join_skewed
 from adrank.operators.rankings import top_ctr, top_product
 from adrank.operators.runs import merge_runs
 from tests.support import (
@@ -87,7 +88,7 @@ def test_a_list_needs_a_place(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_both_ways_of_a_lookup_equal_a_plain_join(spark, skewed, how):
+def test_all_ways_of_joining_equal_a_plain_join(spark, skewed, how):
     lookup = spark.range(300).select((F.col("id") % 200).alias("key"), F.col("id").alias("found"))
     expected = bag(skewed.join(lookup, "key", how))
     broadcast = join_lookup(skewed, lookup, ["key"], how)
@@ -95,12 +96,14 @@ def test_both_ways_of_a_lookup_equal_a_plain_join(spark, skewed, how):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         salted = join_lookup(skewed, lookup, ["key"], how)
         assert "Broadcast" not in plan_of(salted) and bag(salted) == expected
+        assert bag(join_skewed(skewed, lookup, ["key"], how, rows_per_bucket=500)) == expected
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, skewed, without_broadcast):
+@pytest.mark.parametrize("join", [join_lookup, partial(join_skewed, rows_per_bucket=500)])
+def test_a_hot_key_is_spread_over_tasks(spark, skewed, without_broadcast, join):
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     with settings(spark, fixed):
-        joined = join_lookup(skewed, spark.range(500).toDF("key"), ["key"])
+        joined = join(skewed, spark.range(500).toDF("key"), ["key"])
         tasks = bag(joined.withColumn("task", F.spark_partition_id()), "key", "task")
     assert sum(key == 0 for key, _ in tasks) > SALT_BUCKETS / 2
 

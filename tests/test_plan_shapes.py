@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adrank.analytics import queries as analytics
 from adrank.commands import QUERIES
+from adrank.operators.joins import MOST_HOT_KEYS
 from adrank.operators.rankings import top_ctr, top_product
 from adrank.plans import archive
 from adrank.schemas import VIEWS_FEED
@@ -28,12 +29,10 @@ def tables(spark):
 
 
 def test_events_are_counted_and_lists_are_cut_before_each_shuffle(tables):
-    steps = re.findall(
-        r"Exchange hashpartitioning\((?=.*date)|WindowGroupLimit(?=.*Partial)|partial_sum(?=\(click)",
-        plan_of(top_ctr(tables.ads, tables.active)),
-    )
-    shuffle = "Exchange hashpartitioning("
-    assert steps[::-1] == ["partial_sum", shuffle, "WindowGroupLimit", shuffle]
+    count, cut, shuffle = r"partial_sum\(click", r"Limit .*Partial", r"Exchange hashpart.*date"
+    last_step_first = r"(?:.*\n)+?.*".join([shuffle, cut, shuffle, count])
+    plan = plan_of(top_ctr(tables.ads, tables.active))
+    assert re.search(last_step_first, plan) and len(re.findall(shuffle, plan)) == 2
 
 
 def test_a_ranking_does_not_read_arrival_times(tables):
@@ -55,6 +54,8 @@ def test_one_advertisers_id_reaches_the_scan(tables):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_broadcast_no_python_and_no_pairs(spark, without_broadcast, name):
+def test_reports_need_no_python_no_pairs_and_no_growing_broadcast(spark, without_broadcast, name):
     plan = plan_of(QUERIES[name](spark, data_dir("sf0.001")))
-    assert not re.search("Broadcast|Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
+    broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert all(f"TakeOrderedAndProject(limit={MOST_HOT_KEYS}," in source for source in broadcast)

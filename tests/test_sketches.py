@@ -66,7 +66,7 @@ def test_heavy_products(spark, any_data):
 
 def test_heavy_products_among_far_more_than_the_sketch_holds(spark):
     slot = F.col("product_id").cast("long") % 1000
-    product = F.when(slot < 20, "just in").when(slot < 29, "just out").otherwise(F.col("product_id"))
+    product = F.coalesce(F.when(slot < 20, "just in").when(slot < 29, "just out"), "product_id")
     views = numbered_events(spark, 0, 500_000).withColumn("product_id", product)
     (row,) = sketches.heavy_products(views, active_frame(spark, "A")).collect()
     assert (row.product_id, row.total_views) == ("just in", 500_000)

@@ -29,9 +29,12 @@ VIEW_EVENTS = EVENTS[VIEWS_FEED]
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     products = [*ODD_PRODUCTS, "\r", '""', "a,b"]
     rows = [(may(1), "A", p, 1, 3, ctr) for p in products for ctr in (INF, None, 1 / 3)]
-    write_csv(frame(spark, rows[:1], CTR_LISTS), str(tmp_path))
-    write_csv(frame(spark, rows, CTR_LISTS), str(tmp_path))
-    assert bag(read_csv(spark, str(tmp_path), CTR_LISTS)) == Counter(rows)
+    path = str(tmp_path / "lists")
+    write_csv(frame(spark, rows[:1], CTR_LISTS), path)
+    with pytest.raises(Exception, match="already exists"):
+        write_csv(frame(spark, rows, CTR_LISTS), path)
+    write_csv(frame(spark, rows, CTR_LISTS), path, replace=True)
+    assert bag(read_csv(spark, path, CTR_LISTS)) == Counter(rows)
 
 
 @pytest.mark.parametrize("multiline", [True, False])

@@ -97,7 +97,7 @@ def test_a_product_returns_to_its_list_with_its_full_counts(spark, ads, active,
     assert after(ad("q", times=9)) == {(may(1), "p", 1, 4, 0.25), other_day}
 
 
-def test_many_batches_in_any_order_equal_the_daily_lists(spark, ads, hostile_dir, path, monkeypatch):
+def test_batches_in_any_order_equal_the_daily_lists(spark, ads, hostile_dir, path, monkeypatch):
     monkeypatch.setattr(runtime, "MOST_PIECES_PER_DAY", 2)
     tables = Tables(spark, hostile_dir)
     events = tables.ads.collect()
@@ -209,9 +209,8 @@ def test_a_redelivered_file_is_skipped_after_a_restart(spark, path, tmp_path):
     for name, text in {"first": body, "again": body, "other": body + "\n"}.items():
         (inbox / VIEWS_FEED / f"{name}.csv").write_text(text)
         await_all(intake.start_ingest(spark, str(inbox), path))
-    tables = intake.ingested_tables(path)
-    assert bag(read_ingested(spark, tables), "file_name") == {("first.csv",): 2, ("other.csv",): 2}
-    assert bag(read_quarantine(spark, tables), "reason", "line") == {("malformed", "A,p"): 2}
+    assert bag(read_ingested(spark, path), "file_name") == {("first.csv",): 2, ("other.csv",): 2}
+    assert bag(read_quarantine(spark, path), "reason", "line") == {("malformed", "A,p"): 2}
 
 
 def test_filtered_streams_resume_where_they_stopped(spark, ads, views, path):
