@@ -1,7 +1,7 @@
 """Restricting rows to the list of active advertisers.
 
-Ids match exactly, and a null or empty id matches nothing. The list may name an advertiser twice.
-The serving tables then count each of its events twice, whereas the reports count it once.
+Ids match exactly, and a null id matches nothing. The list may name an advertiser twice. The
+serving tables then count each of its events twice, whereas the reports count it once.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ def _listed(active: DataFrame) -> DataFrame:
 
 
 def active_ids(active: DataFrame) -> DataFrame:
-    """The distinct usable ids of the list."""
+    """The distinct ids of the list that are neither null nor empty."""
     return _listed(active).distinct()
 
 
@@ -27,17 +27,17 @@ def keep_active(rows: DataFrame, active: DataFrame) -> DataFrame:
 
     The join is an inner one because Spark would move a semi join down to the single events.
     """
-    return join_lookup(rows, active_ids(active), ["advertiser_id"])
+    return join_lookup(rows, active.select("advertiser_id").distinct(), ["advertiser_id"])
 
 
 def flag_active(rows: DataFrame, active: DataFrame) -> DataFrame:
     """All rows, with a boolean column ``active``."""
-    flags = active_ids(active).withColumn("active", F.lit(True))
+    flags = active.select("advertiser_id").distinct().withColumn("active", F.lit(True))
     return join_lookup(rows, flags, ["advertiser_id"], "left").fillna({"active": False})
 
 
 def repeat_per_listing(events: DataFrame, active: DataFrame) -> DataFrame:
-    """Each event once for every time that the list names its advertiser."""
+    """Each event once for every time that the list names its advertiser, if that is not empty."""
     return join_lookup(events, _listed(active), ["advertiser_id"])
 
 

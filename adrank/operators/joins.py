@@ -6,6 +6,7 @@ further, and no later step inherits a partitioning by the hot key. Inner, left,
 are supported; the left side's columns come first.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -71,9 +72,18 @@ def join_skewed(
     return _left_first(facts, joined.drop("salt", "key_hash", "buckets"))
 
 
+def salt_of(rows: DataFrame, buckets: Column) -> Column:
+    """A bucket for each row that a retried task is sure to compute again.
+
+    Otherwise rows would be lost or doubled with an executor. So the salt is a hash of the row,
+    without doubles and arrays: their last digits and their order can depend on timing.
+    """
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float|array<|map<", kind)]
+    return F.pmod(F.hash(*exact), buckets)
+
+
 def _dealt(rows: DataFrame, buckets: Column) -> DataFrame:
-    """The salt is a hash of the row's values, so a retried task deals as the lost one did."""
-    return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), buckets))
+    return rows.withColumn("salt", salt_of(rows, buckets))
 
 
 def _copied(rows: DataFrame, buckets: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.operators.joins import salt_of
 from adrank.sources.scratch import freeze_layout
 
 # Slices in which a group is cut first when Spark would not cut it before the shuffle.
@@ -31,7 +32,7 @@ def top_k(frame: DataFrame, group: Sequence[str], order: Sequence[Column], k: in
         return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
     if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        frame = cut(frame, F.pmod(F.hash(*frame.columns), F.lit(PRESELECTION_SLICES))).drop("rank")
+        frame = cut(frame, salt_of(frame, F.lit(PRESELECTION_SLICES))).drop("rank")
     return cut(frame)
 
 

@@ -20,7 +20,7 @@ FROM ({MODEL_OVERLAP_PRODUCTS}) GROUP BY advertiser_id, date ORDER BY advertiser
 
 FALLBACK_RECOMMENDATIONS = f"""{WITH_STORED},
 newest AS (
-    SELECT * FROM scored JOIN active USING (advertiser_id)
+    SELECT * FROM scored WHERE advertiser_id IN (FROM advertiser_ids)
     QUALIFY {place_sql("model, advertiser_id, product_id", "date DESC, score")} = 1)
 SELECT model, advertiser_id, {place_sql("model, advertiser_id", "date DESC, score")} AS rank,
     product_id, date AS source_date, date < loaded_through AS stale
@@ -77,7 +77,9 @@ FROM numbered GROUP BY model, advertiser_id, date - n::INT"""
 
 SERVING_TABLE_AUDIT = f"""{WITH_STORED},
 checked AS (
-    SELECT *, {ctr_sql()} AS expected, advertiser_id IN (FROM active) AS listed FROM stored),
+    SELECT *, {ctr_sql()} AS expected,
+        coalesce(advertiser_id IN (FROM advertiser_ids), false) AS listed
+    FROM stored),
 counted AS (
     SELECT model, date, advertiser_id, count(*) - 20 AS too_long,
         count(*) - count(DISTINCT product_id) AS repeated_product,

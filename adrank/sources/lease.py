@@ -1,12 +1,20 @@
-"""One run at a time: a lease kept as small files beside the tables it guards."""
+"""One run at a time: a lease kept as small files beside the tables it guards.
 
+Run N claims the lease by creating ``claims/N``, which names a folder of its own. While it works it
+keeps adding expiry times to that folder, and when it ends it deletes the folder. The lease is held
+as long as the newest claim's folder has a time that lies ahead, so a killed run blocks its retry
+for one term at most.
+"""
+
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta, timezone
+from threading import Event, Thread
 
-from adrank.sources.location import Location
+from adrank.sources.location import Location, OwnFolder
 
-LEASE_TERM = timedelta(hours=6)
+TERM_SECONDS = 180
+RENEWALS_PER_TERM = 3
 
 
 class AlreadyRunningError(RuntimeError):
@@ -14,26 +22,37 @@ class AlreadyRunningError(RuntimeError):
 
 
 @contextmanager
-def lease(folder: Location, term: timedelta = LEASE_TERM) -> Iterator[None]:
-    """Hold the lease in ``folder`` for the length of a ``with`` block.
-
-    Run N writes ``N.taken`` with its expiry time, and ``N.released`` when it ends in any way. The
-    lease of a killed run lapses after ``term``; creating its ``N.released`` frees it sooner.
-    """
-    names = folder.names()
-    last = max((int(name.split(".")[0]) for name in names if name.endswith(".taken")), default=0)
-    now = datetime.now(timezone.utc)
-    if last and f"{last}.released" not in names:
-        expiry = datetime.fromisoformat((folder / f"{last}.taken").read_text())
-        if now < expiry:
-            raise AlreadyRunningError(f"{folder}/{last}.taken is held until {expiry:%F %T} UTC")
-    try:
-        (folder / f"{last + 1}.taken").publish_text((now + term).isoformat())
-    except FileExistsError as taken:
-        raise AlreadyRunningError(f"another run has just written {taken}") from None
+def lease(folder: Location, term: float = TERM_SECONDS) -> Iterator[None]:
+    """Hold the lease in ``folder`` for the length of a ``with`` block."""
+    own, ended = OwnFolder(folder, "run-"), Event()
+
+    def renew() -> None:
+        (own / str(time.time() + term)).publish_text("")
+
+    def keep_renewing() -> None:
+        while not ended.wait(term / RENEWALS_PER_TERM):
+            renew()
+
+    renew()
+    heartbeat = Thread(target=keep_renewing, daemon=True)
+    heartbeat.start()
     try:
+        _claim(folder, own.name)
         yield
     finally:
-        released = folder / f"{last + 1}.released"
-        if not released.exists():
-            released.publish_text("")
+        ended.set()
+        heartbeat.join()
+        own.delete()
+
+
+def _claim(folder: Location, holder: str) -> None:
+    claims = folder / "claims"
+    last = max((int(name) for name in claims.names() if name.isdigit()), default=0)
+    if last:
+        previous = folder / (claims / str(last)).read_text()
+        if any(name[0].isdigit() and float(name) > time.time() for name in previous.names()):
+            raise AlreadyRunningError(f"another run holds {previous}")
+    try:
+        (claims / str(last + 1)).publish_text(holder)
+    except FileExistsError as claim:
+        raise AlreadyRunningError(f"another run has just written {claim}") from None

@@ -1,8 +1,9 @@
 """Files and databases: what is written comes back, and changes are all or nothing."""
 
 import re
+import shutil
+import time
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -196,11 +197,24 @@ def test_purging_deletes_only_what_this_run_wrote(spark, tmp_path):
     assert [Path(path).name for path in unused_folders(spark, str(tmp_path))] == ["date=2024-05-01"]
 
 
-def test_a_lease_admits_one_run_at_a_time(spark, tmp_path):
+def test_a_lease_admits_one_run_at_a_time_however_long_it_takes(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
-    with pytest.raises(AlreadyRunningError), lease(folder), lease(folder):
+    with lease(folder, term=1.5):
+        time.sleep(2)
+        with pytest.raises(AlreadyRunningError), lease(folder):
+            pass
+    with lease(folder):
         pass
-    with lease(folder, term=timedelta(0)), lease(folder):
+
+
+def test_the_lease_of_a_killed_run_lapses(spark, tmp_path):
+    with lease(Location(spark, str(tmp_path / "live")), term=2):
+        shutil.copytree(tmp_path / "live", tmp_path / "killed")
+    killed = Location(spark, str(tmp_path / "killed"))
+    with pytest.raises(AlreadyRunningError), lease(killed):
+        pass
+    time.sleep(2)
+    with lease(killed):
         pass
 
 
