@@ -9,7 +9,7 @@ from adrank.functions.scores import ctr
 from adrank.models import TOP_CTR, TOP_PRODUCT
 from adrank.operators.active import keep_active
 from adrank.operators.counts import ad_counts, traffic, traffic_counts, view_counts
-from adrank.operators.ordering import magnitude_band, running_totals, tie_total, top_k
+from adrank.operators.ordering import magnitude_band, running_totals, top_k
 from adrank.operators.rankings import MODEL_LIST_KEY, as_arrays, ranked_lists, scored_products
 from adrank.policy import LIST_LENGTH
 from adrank.schemas import ADS_FEED, LIST_KEY, PRODUCT_DAY_KEY, PRODUCT_KEY, VIEWS_FEED
@@ -134,7 +134,8 @@ def _exact(whole_number: Column) -> Column:
 def _with_doubled_rank(cells: DataFrame, measure: str) -> DataFrame:
     band = magnitude_band(F.col(measure))
     summed = running_totals(cells, ["advertiser_id"], measure, band, {"through": "weight"})
-    doubled = 2 * F.col("through") - tie_total(["advertiser_id"], measure, "weight") + 1
+    tied = F.sum("weight").over(Window.partitionBy("advertiser_id", "band", measure))
+    doubled = 2 * F.col("through") - tied + 1
     return summed.withColumn(f"{measure}_rank", doubled).drop("band", "through")
 
 

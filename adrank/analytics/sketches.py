@@ -1,7 +1,6 @@
 """Approximate reports from mergeable summaries of bounded size.
 
-Every task summarises its own rows and only summaries are shuffled, so a huge advertiser costs a
-reducer no more than a small one.
+Every task summarises its own rows, and only the summaries are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,14 @@ PERCENTILES = (50, 90, 95, 99)
 # Quantiles are off by at most one place in this many.
 QUANTILE_ACCURACY = 5_000
 
+# A large advertiser occurs in every task of a scan. Its summaries are merged in this many lanes
+# first, so that no single task has to merge them all.
+MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
 
 def write_product_sketches(ads: DataFrame, path: str) -> None:
     """Store a HyperLogLog sketch of each advertiser-day's products, replacing just those days."""
@@ -51,13 +58,18 @@ def heavy_products(views: DataFrame, active: DataFrame, share: float = 0.02) ->
     products are reported from three quarters of it.
     """
     tracked, reportable = int(12 / share) + 1, int(2 / share) + 1
-    sketch = F.call_function("approx_top_k", "product_id", F.lit(reportable), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
     summaries = (
         complete(views)
+        .select("*", _lane())
+        .groupBy("advertiser_id", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("views"))
         .groupBy("advertiser_id")
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_views"))
+        .agg(merged.alias("sketch"), F.sum("views").alias("total_views"))
     )
-    unpacked = F.inline("frequent").alias("product_id", "estimated_views")
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(reportable))
+    unpacked = F.inline(frequent).alias("product_id", "estimated_views")
     return (
         keep_active(summaries, active)
         .select("advertiser_id", unpacked, "total_views")
@@ -93,8 +105,14 @@ def catalog_overlap(ads: DataFrame, views: DataFrame) -> DataFrame:
     """
 
     def sketched(events: DataFrame, name: str) -> DataFrame:
-        sketch = F.theta_sketch_agg("product_id", SKETCH_BITS)
-        return complete(events).groupBy("advertiser_id").agg(sketch.alias(name))
+        return (
+            complete(events)
+            .select("*", _lane())
+            .groupBy("advertiser_id", "lane")
+            .agg(F.theta_sketch_agg("product_id", SKETCH_BITS).alias("sketch"))
+            .groupBy("advertiser_id")
+            .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias(name))
+        )
 
     def size(sketch: Column) -> Column:
         return F.zeroifnull(F.theta_sketch_estimate(sketch))

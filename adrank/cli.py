@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank.commands import COMMANDS, QUERIES
 from adrank.models import MODELS
@@ -27,6 +29,7 @@ OPTIONS = {
     "work": {"help": "folder for the filtered logs and the rankings"},
     "multiline": {"action": "store_true", "help": "raw values may hold line breaks"},
     "archived": {"help": "read the logs from this archive instead of the data folder"},
+    "ingested": {"help": "read the logs from the output of an ingest instead"},
     "inbox": {"help": "folder of delivered CSV files, with one sub-folder per feed"},
     "source": {"help": "folder in which Parquet files arrive, with one sub-folder per table"},
     "out": {"help": "folder that the job writes"},
@@ -85,13 +88,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        for record in result.toJSON().toLocalIterator():
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        for (record,) in result.select(as_json).toLocalIterator():
             print(record)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns 0 on success, and 1 with a one-line reason for a refused request."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("adrank").setLevel(logging.INFO)
     try:
         run(build_session(f"adrank {arguments.command}"), arguments)
     except (LookupError, ValueError, AlreadyRunningError) as refusal:

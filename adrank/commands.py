@@ -81,10 +81,21 @@ def load_stage(store: ServingStore, work: str, as_of: date | None = None) -> Non
 
 @command
 def refresh(
-    store: ServingStore, data: Tables, archived: str | None = None, as_of: date | None = None
+    store: ServingStore,
+    data: Tables,
+    archived: str | None = None,
+    ingested: str | None = None,
+    as_of: date | None = None,
 ) -> None:
     """Run the daily job from Parquet logs, ranking only the days that are due."""
-    logs = archive.read_archive(data.spark, archived) if archived else data.logs
+    if archived and ingested:
+        raise ValueError("the logs come from an archive or from an ingest, not from both")
+    if archived:
+        logs = archive.read_archive(data.spark, archived)
+    elif ingested:
+        logs = ingest.read_ingested_logs(data.spark, ingested)
+    else:
+        logs = data.logs
     daily.refresh(store, logs, data.active, as_of)
 
 
@@ -182,6 +193,12 @@ def merge_counts(data: Tables, batch: int, out: str) -> None:
     daily_counts.merge_batch(table, batch, data.ads, data.views)
 
 
+@command
+def validate_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """Count the data lines of every delivered file by what is wrong with them."""
+    return ingest.count_verdicts(read_inbox(spark, inbox))
+
+
 @command
 def ingest_inbox(spark: SparkSession, inbox: str, out: str) -> DataFrame:
     """Turn delivered CSV files into event tables, and count the lines set aside."""

@@ -5,6 +5,7 @@ written out as pairs. What a product receives from a list is the running total o
 products below it hand out per vote, so an iteration is linear in the stored rows.
 """
 
+import math
 import sys
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adrank.models import ModelFrames, stack_scores
 from adrank.operators.joins import join_lookup
-from adrank.operators.ordering import magnitude_band, running_totals, tie_total
+from adrank.operators.ordering import magnitude_band, running_totals
 from adrank.operators.rankings import MODEL_LIST_KEY
 from adrank.schemas import DOUBLE, LONG, PRODUCT_KEY, TEXT, schema_of
 from adrank.sources.scratch import materialize
@@ -96,18 +97,17 @@ def _stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _on_cluster(entries: DataFrame, iterations: int) -> DataFrame:
-    entries = materialize(entries, "consensus")
-    band = F.coalesce(magnitude_band(F.col("value")), F.lit(float("-inf")))
-
-    def with_total_through(rows: DataFrame, measure: str) -> DataFrame:
-        return running_totals(rows, MODEL_LIST_KEY, "value", band, {"through": measure})
+    # A struct makes null an ordinary lowest value that can be joined on.
+    level = F.struct(F.isnotnull("value").alias("known"), F.zeroifnull("value").alias("value"))
+    entries = materialize(entries.withColumn("level", level).drop("value"), "consensus")
 
     lengths = entries.groupBy(*MODEL_LIST_KEY).agg(F.count("*").alias("length"))
-    placed = with_total_through(entries.withColumn("one", F.lit(1)), "one")
+    placed = _with_level_totals(entries.withColumn("amount", F.lit(1)))
+    higher = F.col("length") - F.col("below") - F.col("tied")
     voters = materialize(
         join_lookup(placed, lengths, MODEL_LIST_KEY)
         .groupBy(*PRODUCT_KEY)
-        .agg(F.count("*").alias("lists"), F.sum(F.col("length") - F.col("through")).alias("votes")),
+        .agg(F.count("*").alias("lists"), F.sum(higher).alias("votes")),
         "consensus",
     )
     sizes = voters.groupBy("advertiser_id").agg(F.count("*").alias("size"))
@@ -115,15 +115,13 @@ def _on_cluster(entries: DataFrame, iterations: int) -> DataFrame:
 
     per_vote = F.zeroifnull(F.try_divide("score", "votes"))
     unspent = F.sum(F.when(F.col("votes") == 0, F.col("score")).otherwise(0.0))
-    from_below = F.col("through") - tie_total(MODEL_LIST_KEY, "value", "per_vote")
     evenly = (1 - DAMPING + DAMPING * F.col("unspent")) / F.col("size")
     for _ in range(iterations):
-        handed = entries.join(scores.withColumn("per_vote", per_vote), list(PRODUCT_KEY))
+        handed = entries.join(scores.withColumn("amount", per_vote), list(PRODUCT_KEY))
         received = (
-            with_total_through(handed, "per_vote")
-            .withColumn("received", from_below)
+            _with_level_totals(handed)
             .groupBy(*PRODUCT_KEY, "lists", "votes", "size")
-            .agg(F.sum("received").alias("received"))
+            .agg(F.sum("below").alias("received"))
         )
         leftovers = scores.groupBy("advertiser_id").agg(unspent.alias("unspent"))
         scores = materialize(
@@ -133,3 +131,16 @@ def _on_cluster(entries: DataFrame, iterations: int) -> DataFrame:
             "consensus",
         )
     return scores.select(*CONSENSUS.names)
+
+
+def _with_level_totals(entries: DataFrame) -> DataFrame:
+    """Add the list's total ``amount`` on each entry's level (``tied``) and under it (``below``).
+
+    Most of a list ties, so levels are summed first and only their totals are accumulated.
+    """
+    key = [*MODEL_LIST_KEY, "level"]
+    band = F.when(F.col("level.known"), magnitude_band(F.col("level.value"))).otherwise(-math.inf)
+    levels = entries.groupBy(*key).agg(F.sum("amount").alias("tied"))
+    summed = running_totals(levels, MODEL_LIST_KEY, "level", band, {"through": "tied"})
+    below = (F.col("through") - F.col("tied")).alias("below")
+    return join_lookup(entries, summed.select(*key, "tied", below), key)

@@ -64,11 +64,6 @@ def running_totals(
     )
 
 
-def tie_total(group: Sequence[str], order: str, measure: str) -> Column:
-    """After ``running_totals``: the part of a total that comes from the row and its ties."""
-    return F.sum(measure).over(Window.partitionBy(*group, "band", order))
-
-
 def with_position(frame: DataFrame, order: Sequence[Column], partitions: int) -> DataFrame:
     """Sort a frame into ``partitions`` consecutive ranges and add ``position``, from 1.
 

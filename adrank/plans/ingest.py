@@ -62,24 +62,18 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_tables(spark, out_dir, QUARANTINE).select("file_name", "feed", "reason", "line")
 
 
-def validate(deliveries: DataFrame) -> DataFrame:
-    """Per file, its number of data lines and how many got each verdict. Empty files have zeros."""
-    key = ["file_name", "feed"]
-    files = deliveries.where(F.col("feed").isin(*EVENTS)).select(*key)
-    verdicts = judged_lines(deliveries).select(*key, "verdict")
-    per_verdict = verdicts.groupBy(*key, "verdict").agg(F.count("*").alias("lines"))
+def count_verdicts(lines: DataFrame) -> DataFrame:
+    """Per file with judged lines, their number and how many got each verdict."""
+    return lines.groupBy("file_name", "feed").agg(
+        F.count("*").alias("data_lines"),
+        *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],
+    )
 
-    def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
-    return (
-        per_verdict.unionByName(files, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            lines_where(F.col("verdict").isNotNull()).alias("data_lines"),
-            *[lines_where(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],
-        )
-    )
+def validate(deliveries: DataFrame) -> DataFrame:
+    """``count_verdicts`` for every delivery of a known feed, with zeros for one without lines."""
+    files = deliveries.where(F.col("feed").isin(*EVENTS)).select("file_name", "feed")
+    return files.join(count_verdicts(judged_lines(deliveries)), files.columns, "left").fillna(0)
 
 
 def body_digest() -> Column:

@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The logs compress to a few bytes per event, so even a small file is worth several tasks.
@@ -30,7 +35,7 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str = "adrank", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. ``conf`` and the cluster's settings win over ``SQL_DEFAULTS``."""
-    settings = {"spark.app.name": app_name, "spark.ui.enabled": "false", **(conf or {})}
+    settings = {**APPLICATION_SETTINGS, "spark.app.name": app_name, **(conf or {})}
     context = SparkContext.getOrCreate(SparkConf().setAll(list(settings.items())))
     given = context.getConf()
     defaults = {key: value for key, value in SQL_DEFAULTS.items() if not given.contains(key)}

@@ -14,7 +14,8 @@ another has published since it read the table.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from adrank.schemas import TEXT, schema_of
 from adrank.sources.location import Location, OwnFolder
 
+log = logging.getLogger(__name__)
+
 WRITE_PREFIX = "write="
 
 
@@ -80,14 +83,28 @@ class Version:
             return self
         successor = Version(self.table, self.number + 1, writes, {**self.notes, **notes}, added)
         self.table.publish(successor)
+        lost = self.writes.keys() - writes.keys()
+        log.info("%s: wrote %s, dropped %s", self.table.path, _span(days), _span(lost))
         return successor
 
 
 class DatedTable:
-    """The table at ``path``. A missing or emptied table reads as empty, with its schema."""
+    """The table at ``path``, partitioned by the date column ``by``, which must not be null.
+
+    Files are sorted by ``sorted_by``, so that a filter on it skips most of their row groups. A
+    missing or emptied table reads as empty, with its schema.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str = "date"):
-        self.spark, self.schema, self.by = spark, schema, by
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        by: str = "date",
+        sorted_by: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.by, self.sorted_by = by, sorted_by
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
         self._seen = Version(self)
@@ -177,7 +194,8 @@ class DatedTable:
         days: list[date] = []
         try:
             # Rebalancing gives each day few files, and splits a large day over many tasks.
-            arranged = rows.to(self.schema).hint("rebalance", self.by)
+            balanced = rows.to(self.schema).hint("rebalance", self.by)
+            arranged = balanced.sortWithinPartitions(self.by, *self.sorted_by)
             arranged.write.partitionBy(self.by).parquet(str(folder))
             days = list(_day_folders(folder))
         finally:
@@ -216,6 +234,10 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     return unused
 
 
+def _span(days: Collection[date]) -> str:
+    return f"{len(days)} day(s) from {min(days)} to {max(days)}" if days else "no days"
+
+
 def _day_folders(write: Location) -> dict[date, str]:
     partitions = (name for name in write.names() if "=" in name)
     return {date.fromisoformat(name.partition("=")[2]): f"{write}/{name}" for name in partitions}

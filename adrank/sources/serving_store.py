@@ -23,7 +23,8 @@ class ServingStore:
 
     def _open(self, model: Model) -> ServingTable:
         if self.database is None:
-            return DatedTable(self.spark, f"{self.path}/{model.name}", model.schema)
+            path = f"{self.path}/{model.name}"
+            return DatedTable(self.spark, path, model.schema, sorted_by=["advertiser_id"])
         table = DatabaseTable(self.spark, self.database, model.name, model.schema)
         table.create_if_missing()
         return table

@@ -1,8 +1,10 @@
 import os
+from uuid import uuid4
 
 import pytest
 
 from adrank.session import build_session
+from adrank.sources.database import Database
 from tests.hostile import write_empty_tables, write_hostile_tables
 from tests.support import data_dir, settings
 
@@ -39,6 +41,14 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def derby(spark):
+    """A database inside the test's own JVM."""
+    silent = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", silent)
+    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Makes every join take the path that it takes when no side is small."""

@@ -64,6 +64,27 @@ def test_looking_after_a_store(adrank):
     adrank("export-answers --store ~/store --out ~/answers")
 
 
+def test_from_deliveries_into_a_database(adrank, derby, tmp_path):
+    deliveries = {
+        "product_views": "advertiser_id,product_id,date\nA,p,2024-05-01\nA,,2024-05-01\n",
+        "ads_views": "advertiser_id,product_id,type,date\nA,q,hover,2024-05-01\n",
+    }
+    for feed, body in deliveries.items():
+        (tmp_path / "inbox" / feed).mkdir(parents=True)
+        (tmp_path / "inbox" / feed / "one.csv").write_text(body)
+    (tmp_path / "database.json").write_text(json.dumps({"url": derby.url}))
+    store = "--store ~/store --database ~/database.json"
+
+    assert sum(row["accepted"] for row in adrank("validate-inbox --inbox ~/inbox")) == 2
+    rejected = adrank("ingest-inbox --inbox ~/inbox --out ~/events")
+    assert rejected == [{"feed": "product_views", "reason": "missing_value", "count": 1}]
+    adrank(f"refresh {store} --data DATA --ingested ~/events --as-of 2024-05-02")
+    for model, product in {"top_ctr": "q", "top_product": "p"}.items():
+        answer = adrank(f"recommendations {store} --advertiser A --model {model}")
+        assert answer == [{"product_id": product}]
+    adrank(f"repair {store}", status=1)
+
+
 def test_a_query_can_be_dated_and_saved(spark, adrank, tmp_path):
     assert adrank("query --data DATA --name recommendation_history") == []
     adrank("query --data DATA --name recommendation_history --as-of 2024-04-23 --save ~/saved")
@@ -85,7 +106,6 @@ def test_a_saved_click_model_scores_later_days(adrank):
         "export-view-counts --data DATA",
         "sample-ads --data DATA",
         "sketch-products --data DATA",
-        "ingest-inbox --inbox ~/inbox",
         "stream-ingest --inbox ~/inbox",
         "stream-filter --data DATA --source ~/source",
         "stream-top-ctr --data DATA --source ~/source",

@@ -5,15 +5,15 @@ import shutil
 import time
 from collections import Counter
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adrank.schemas import CTR_LISTS, EVENTS, VIEW_LISTS, VIEWS_FEED
 from adrank.sources import queries
 from adrank.sources.csv_tables import read_csv, write_csv
-from adrank.sources.database import Database, DatabaseTable
+from adrank.sources.database import DatabaseTable
 from adrank.sources.dated_table import ConcurrentWriteError, DatedTable, unused_folders
 from adrank.sources.deliveries import judged_lines, read_inbox
 from adrank.sources.lease import AlreadyRunningError, lease
@@ -94,14 +94,6 @@ def failing_on(rows, day):
     return rows.repartition(4).withColumn("count", broken.otherwise(F.col("count")))
 
 
-@pytest.fixture
-def derby(spark):
-    """A database inside the test's own JVM."""
-    silent = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", silent)
-    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
-
-
 @pytest.fixture(params=["files", "database"])
 def table(request, spark, tmp_path):
     if request.param == "files":
@@ -157,6 +149,21 @@ def test_the_database_refusing_one_row_refuses_all(spark, derby):
     assert not connection.getMetaData().getTables(None, None, "staging%", None).next()
 
 
+def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, derby, monkeypatch):
+    save, calls = DataFrameWriter.save, []
+
+    def save_twice_at_first(writer):
+        calls.append(writer)
+        for _ in range(2 if len(calls) == 1 else 1):
+            save(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    table = DatabaseTable(spark, derby, "lists", VIEW_LISTS)
+    table.create_if_missing()
+    table.append(lists_on(spark, 1, 1, 2))
+    assert len(calls) == 2 and bag(table.read()) == bag(lists_on(spark, 1, 1, 2))
+
+
 def test_unpublished_files_are_invisible(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), VIEW_LISTS)
     table.append(lists_on(spark, 1))
