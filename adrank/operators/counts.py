@@ -12,8 +12,11 @@ from adrank.schemas import PRODUCT_DAY_KEY
 
 Grouping = Sequence[str | Column]
 
-# The measures of ``traffic``: ad events of the two ranked types and of any type, and page views.
-TRAFFIC = ("click", "impression", "ad_events", "views")
+# The two types of ad event that are ranked. Their counts carry the same names.
+AD_MEASURES = ("click", "impression")
+
+# The measures of ``traffic``: those two, ad events of any type, and page views.
+TRAFFIC = (*AD_MEASURES, "ad_events", "views")
 
 
 def complete(events: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def totals(*measures: str) -> list[Column]:
 
 
 def _type_indicators() -> list[Column]:
-    return [(F.col("type") == kind).cast("long").alias(kind) for kind in ("click", "impression")]
+    return [(F.col("type") == kind).cast("long").alias(kind) for kind in AD_MEASURES]
 
 
 def type_counts(ads: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def type_counts(ads: DataFrame) -> DataFrame:
 def ad_counts(ads: DataFrame, by: Grouping = PRODUCT_DAY_KEY) -> DataFrame:
     """``click`` and ``impression`` per group. A group with only other types has 0 of both."""
     marked = complete(ads).select("*", *_type_indicators())
-    return marked.groupBy(*by).agg(*totals("click", "impression"))
+    return marked.groupBy(*by).agg(*totals(*AD_MEASURES))
 
 
 def click_rates(ads: DataFrame, by: Grouping = PRODUCT_DAY_KEY) -> DataFrame:
@@ -50,7 +53,7 @@ def click_rates(ads: DataFrame, by: Grouping = PRODUCT_DAY_KEY) -> DataFrame:
 
 def trial_counts(ads: DataFrame, by: Grouping = PRODUCT_DAY_KEY) -> DataFrame:
     """``click`` and ``trials`` per group with a trial, which is a click or an impression."""
-    counts = ad_counts(ads.where(F.col("type").isin("click", "impression")), by)
+    counts = ad_counts(ads.where(F.col("type").isin(*AD_MEASURES)), by)
     return counts.withColumn("trials", F.col("click") + F.col("impression")).drop("impression")
 
 

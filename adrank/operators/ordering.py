@@ -49,6 +49,7 @@ def running_totals(
     Rows that tie on ``order`` all get the total that includes them. ``band`` is a non-null
     coarsening of ``order`` that never falls as it rises, and is kept as a column. Rows are summed
     within their band, and only one subtotal per band goes through a window over the whole group.
+    ``frame`` is read twice, so store it first if it is costly to compute.
     """
     banded = frame.withColumn("band", band)
     earlier = Window.partitionBy(*group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from adrank.functions.dates import landed_late
 from adrank.functions.scores import ctr
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, stack
 from adrank.operators.active import active_ids, flag_active, keep_active, scale_per_listing
-from adrank.operators.counts import click_rates, complete
+from adrank.operators.counts import AD_MEASURES, click_rates, complete
 from adrank.operators.joins import join_lookup
 from adrank.operators.periods import distinct_dates
 from adrank.operators.rankings import cut_lists, rank_events
@@ -22,8 +22,6 @@ from adrank.sources.dated_table import DatedTable
 from adrank.sources.scratch import materialize
 from adrank.sources.serving_store import ServingStore
 
-CTR_COUNTS = ("click", "impression")
-
 
 def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -> DataFrame:
     """Rerank the click-through lists that late events belong to, and merge in the differences.
@@ -34,7 +32,7 @@ def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -
     version = table.latest()
     affected = complete(ads).where(landed_late()).select(*LIST_KEY).distinct()
     recounted = join_lookup(click_rates(ads), affected, LIST_KEY, "left_semi")
-    new = scale_per_listing(cut_lists(TOP_CTR, recounted), active, CTR_COUNTS)
+    new = scale_per_listing(cut_lists(TOP_CTR, recounted), active, AD_MEASURES)
     old = join_lookup(version.read(), affected, LIST_KEY, "left_semi")
     changes = materialize(_differences(old, new), "backfill")
 
@@ -42,7 +40,7 @@ def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -
     untouched = version.read(days).join(changes, list(PRODUCT_DAY_KEY), "left_anti")
     corrected = (
         changes.where(F.col("change") != "delete")
-        .select(*PRODUCT_DAY_KEY, *[F.col(f"new_{name}").alias(name) for name in CTR_COUNTS])
+        .select(*PRODUCT_DAY_KEY, *[F.col(f"new_{name}").alias(name) for name in AD_MEASURES])
         .withColumn("ctr", ctr())
     )
     version.commit(untouched.unionByName(corrected), drop=days)
@@ -51,7 +49,7 @@ def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     def packed(lists: DataFrame, side: str) -> DataFrame:
-        return lists.select(*PRODUCT_DAY_KEY, F.struct(*CTR_COUNTS).alias(side))
+        return lists.select(*PRODUCT_DAY_KEY, F.struct(*AD_MEASURES).alias(side))
 
     change = (
         F.when(F.col("old").isNull(), "insert")
@@ -59,7 +57,7 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     sides = ("old", "new")
-    counts = [F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in CTR_COUNTS]
+    counts = [F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in AD_MEASURES]
     return (
         packed(old, "old")
         .join(packed(new, "new"), list(PRODUCT_DAY_KEY), "full")

@@ -9,9 +9,9 @@ from adrank.models import stack_scores
 from adrank.schemas import DATE, INT, REQUESTS, TEXT, schema_of
 from adrank.serving.answers import packed
 from adrank.serving.requests import answer_history, answer_recommendations
-from adrank.sources.dated_table import DatedTable, Version
+from adrank.sources.dated_table import DatedTable
 from adrank.sources.serving_store import ServingStore
-from adrank.streaming.runtime import Change, start_updating
+from adrank.streaming.runtime import Batch, Change, start_updating
 
 ANSWERS = schema_of(REQUESTS, status=INT, date=DATE, products=ArrayType(TEXT), asked_on=DATE)
 
@@ -30,13 +30,12 @@ def start_answering(
     the statistics all share one answer, ``overlap_stats``, which is not repeated here.
     """
 
-    def answer(batch: DataFrame, batch_id: int, answered: Version) -> Change:
-        lists = store.read()
-        current = answer_recommendations(batch, lists).drop("outcome")
-        answers = current.unionByName(answer_history(batch, packed(stack_scores(lists))))
+    def answer(batch: Batch) -> Change:
+        calls, lists = batch.cached(batch.rows), store.read()
+        current = answer_recommendations(calls, lists).drop("outcome")
+        answers = current.unionByName(answer_history(calls, packed(stack_scores(lists))))
         products, asked_on = F.coalesce("products", F.array()), F.col("requested_at").cast("date")
-        return answers.withColumns({"products": products, "asked_on": asked_on}), []
+        return Change(answers.withColumns({"products": products, "asked_on": asked_on}))
 
     table = answers_table(requests.sparkSession, path)
-    first_copies = requests.dropDuplicates(["request_id"])
-    return start_updating(first_copies, table, answer, path, every, cache_batches=True)
+    return start_updating(requests.dropDuplicates(["request_id"]), table, answer, path, every)

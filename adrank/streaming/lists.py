@@ -11,13 +11,15 @@ from adrank.functions.dates import landed_late
 from adrank.functions.scores import best_first, ctr, slot_share_text
 from adrank.models import TOP_CTR, TOP_PRODUCT, Model
 from adrank.operators.active import keep_active, scale_per_listing
-from adrank.operators.counts import TRAFFIC, ad_counts, traffic, view_counts
+from adrank.operators.counts import AD_MEASURES, TRAFFIC, ad_counts, traffic, view_counts
+from adrank.operators.joins import join_skewed
 from adrank.operators.ordering import top_k
 from adrank.operators.rankings import MODEL_LIST_KEY, cut_lists
 from adrank.policy import LIST_LENGTH, RUN_HOUR
 from adrank.schemas import DATE, INT, LANDED_EVENTS, LIST_KEY, TEXT, VIEWS_FEED, schema_of
 from adrank.sources.dated_table import DatedTable, Version
 from adrank.streaming.runtime import (
+    Batch,
     Change,
     RunningCounts,
     Update,
@@ -42,12 +44,11 @@ def start_top_ctr(
 
     All products' counts are kept, so one that fell out of a list can return with its full counts.
     """
-    measures = ("click", "impression")
-    counts = RunningCounts(ads.sparkSession, f"{path}/counts", measures)
+    counts = RunningCounts(ads.sparkSession, f"{path}/counts", AD_MEASURES)
 
     def rank(products: DataFrame) -> DataFrame:
         lists = cut_lists(TOP_CTR, products.withColumn("ctr", ctr()), k).drop("rank")
-        return scale_per_listing(lists, active, measures)
+        return scale_per_listing(lists, active, AD_MEASURES)
 
     update = _revising(counts, ad_counts, rank)
     return start_updating(ads, ctr_lists_table(ads.sparkSession, path), update, path, every)
@@ -106,11 +107,13 @@ def _revising(
 ) -> Update:
     """An update that counts a batch and derives anew the rows of the advertiser-days it touched."""
 
-    def update(batch: DataFrame, batch_id: int, stored: Version) -> Change:
-        counted = counts.add(count(batch), batch_id)
+    def update(batch: Batch) -> Change:
+        counted = counts.add(count(batch.rows), batch.id)
+        days = counted.added_dates
         touched = counted.read_added().select(*LIST_KEY).distinct()
-        others = stored.read(counted.added_dates).join(touched, list(LIST_KEY), "left_anti")
-        return others.unionByName(derive(counts.totals_for(counted, touched))), counted.added_dates
+        products = counts.summed(join_skewed(counted.read(days), touched, LIST_KEY, "left_semi"))
+        others = batch.stored.read(days).join(touched, list(LIST_KEY), "left_anti")
+        return Change(others.unionByName(derive(products)), days)
 
     return update
 

@@ -1,5 +1,6 @@
 """Live views of what is happening: request load, click bursts and advertising runs."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adrank.operators.active import flag_active, keep_active
-from adrank.operators.counts import ad_counts
+from adrank.operators.counts import AD_MEASURES, ad_counts
 from adrank.operators.joins import join_lookup
 from adrank.operators.ordering import running_totals
 from adrank.operators.periods import distinct_dates
@@ -24,8 +25,8 @@ from adrank.schemas import (
     schema_of,
 )
 from adrank.serving.requests import names_known_model
-from adrank.sources.dated_table import DatedTable, Version
-from adrank.streaming.runtime import Change, RunningCounts, start_updating
+from adrank.sources.dated_table import DatedTable
+from adrank.streaming.runtime import Batch, Change, RunningCounts, start_updating
 
 WINDOW_COUNTS = schema_of(
     window_start=CLOCK, endpoint=TEXT, requests=LONG, unknown_model=LONG, unlisted_advertiser=LONG
@@ -33,8 +34,6 @@ WINDOW_COUNTS = schema_of(
 ALERTS = schema_of(PRODUCT_DAY, alerted_at=CLOCK, click=LONG, impression=LONG)
 AD_RUNS = schema_of(PRODUCT, first_date=DATE, last_date=DATE, impression=LONG, click=LONG)
 
-AD_MEASURES = ("click", "impression")
-
 
 def request_windows_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, f"{path}/windows", schema_of(WINDOW_COUNTS, date=DATE))
@@ -63,13 +62,14 @@ def start_request_windows(
         .select(*WINDOW_COUNTS.names, F.col("window_start").cast("date").alias("date"))
     )
 
-    def upsert(changed: DataFrame, batch_id: int, stored: Version) -> Change:
+    def upsert(batch: Batch) -> Change:
+        changed = batch.cached(batch.rows)
         days = distinct_dates(changed)
-        others = stored.read(days).join(changed, ["window_start", "endpoint"], "left_anti")
-        return changed.unionByName(others), days
+        others = batch.stored.read(days).join(changed, ["window_start", "endpoint"], "left_anti")
+        return Change(changed.unionByName(others), days)
 
     table = request_windows_table(requests.sparkSession, path)
-    return start_updating(windows, table, upsert, path, every, cache_batches=True)
+    return start_updating(windows, table, upsert, path, every)
 
 
 def alerts_table(spark: SparkSession, path: str) -> DatedTable:
@@ -84,36 +84,38 @@ def start_click_burst_alerts(
     Running counts are judged at every distinct ``landed_at``, wherever batches happen to end, so
     the stream must arrive in that order. An alert is never repeated or withdrawn.
     """
-    key = list(PRODUCT_DAY_KEY)
     counts = RunningCounts(ads.sparkSession, f"{path}/counts", AD_MEASURES)
 
-    def new_alerts(batch: DataFrame, batch_id: int, alerted: Version) -> Change:
-        counted = counts.add(ad_counts(batch), batch_id)
-        # Only a click can set an alert off, so few product-days need their moments looked at.
-        clicked = counted.read_added().where(F.col("click") > 0)
-        before = [(F.col(f"{m}_total") - F.col(m)).alias(f"{m}_before") for m in AD_MEASURES]
+    def new_alerts(batch: Batch) -> Change:
+        counted = counts.add(ad_counts(batch.rows), batch.id)
+        days = counted.added_dates
+        # Few product-days have enough clicks, and only those need their moments looked at.
         suspects = (
-            counts.totals_for(counted, clicked.select(*key))
+            counts.summed(counted.read(days).where(F.col("click") > 0))
             .where(F.col("click") >= least_clicks)
-            .join(alerted.read(counted.added_dates), key, "left_anti")
-            .toDF(*key, "click_total", "impression_total")
-            .join(clicked, key)
-            .select(*key, *before)
+            .join(batch.stored.read(days), list(PRODUCT_DAY_KEY), "left_anti")
+            .select(*PRODUCT_DAY_KEY)
         )
-        moments = ad_counts(join_lookup(batch, suspects, key), [*suspects.columns, "landed_at"])
-        return _first_bursts(moments, least_clicks), []
+        earlier = counts.table.version(counted.number - 1).read(days)
+        opening = counts.summed(join_lookup(earlier, suspects, PRODUCT_DAY_KEY))
+        arrived = join_lookup(batch.rows, suspects, PRODUCT_DAY_KEY)
+        moments = ad_counts(arrived, [*PRODUCT_DAY_KEY, "landed_at"])
+        timelines = batch.cached(moments.unionByName(opening, allowMissingColumns=True))
+        return Change(_first_bursts(timelines, least_clicks))
 
     return start_updating(ads, alerts_table(ads.sparkSession, path), new_alerts, path, every)
 
 
-def _first_bursts(moments: DataFrame, least_clicks: int) -> DataFrame:
+def _first_bursts(timelines: DataFrame, least_clicks: int) -> DataFrame:
+    """From counts per product-day and ``landed_at``, in which null stands for earlier batches."""
     hour = F.unix_date(F.col("landed_at").cast("date")) * 24 + F.hour("landed_at")
+    band = F.coalesce(hour, F.lit(-math.inf))
     sums = {f"{name}_so_far": name for name in AD_MEASURES}
-    running = {name: F.col(f"{name}_before") + F.col(f"{name}_so_far") for name in AD_MEASURES}
     return (
-        running_totals(moments, PRODUCT_DAY_KEY, "landed_at", hour, sums)
-        .withColumns(running)
+        running_totals(timelines, PRODUCT_DAY_KEY, "landed_at", band, sums)
+        .withColumns({name: F.col(total) for total, name in sums.items()})
         .where((F.col("click") >= least_clicks) & (F.col("click") > F.col("impression")))
+        .where(F.col("landed_at").isNotNull())
         .groupBy(*PRODUCT_DAY_KEY)
         .agg(F.min(F.struct(F.col("landed_at").alias("alerted_at"), *AD_MEASURES)).alias("first"))
         .select(*PRODUCT_DAY_KEY, "first.*")
@@ -133,15 +135,18 @@ def start_ad_runs(
     partitions are rewritten that hold a run on or next to one of the batch's days.
     """
 
-    def extend(batch: DataFrame, batch_id: int, stored: Version) -> Change:
-        reach = {day + timedelta(days=step) for day in distinct_dates(batch) for step in (-1, 0, 1)}
+    def extend(batch: Batch) -> Change:
+        arrived = distinct_dates(batch.rows)
+        reach = sorted({day + timedelta(days=step) for day in arrived for step in (-1, 0, 1)})
         within_reach = F.exists(
-            F.lit(sorted(reach)).cast("array<date>"),
+            F.lit(reach).cast("array<date>"),
             lambda day: day.between(F.col("first_date"), F.col("last_date")),
         )
-        spans = stored.read().groupBy("last_date").agg(F.min("first_date").alias("first_date"))
-        days = distinct_dates(spans.where(within_reach), "last_date")
-        pieces = single_days(keep_active(ad_counts(batch), active)).unionByName(stored.read(days))
-        return merge_runs(pieces, PRODUCT_KEY, AD_MEASURES), days
+        earliest_start = F.min("first_date").alias("first_date")
+        partitions = batch.stored.read().groupBy("last_date").agg(earliest_start)
+        days = distinct_dates(partitions.where(within_reach), "last_date")
+        new_days = single_days(keep_active(ad_counts(batch.rows), active))
+        pieces = new_days.unionByName(batch.stored.read(days))
+        return Change(merge_runs(pieces, PRODUCT_KEY, AD_MEASURES), days)
 
     return start_updating(ads, ad_runs_table(ads.sparkSession, path), extend, path, every)

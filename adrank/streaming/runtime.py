@@ -1,26 +1,46 @@
 """What the streaming jobs share: the source, the triggers and exactly-once table updates."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from adrank.operators.counts import totals
-from adrank.operators.joins import join_skewed
 from adrank.schemas import LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, schema_of
 from adrank.sources.dated_table import DatedTable, Version
 
 # A day's counts are summed into one piece once batches have added this many.
 MOST_PIECES_PER_DAY = 16
 
-# The rows to add to a table, and the days that they replace.
-Change = tuple[DataFrame, list[date]]
 
-# From a batch, its id and the table's version to the change that the batch makes.
-Update = Callable[[DataFrame, int, Version], Change]
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a stream, with the version of the table that it is to change."""
+
+    id: int
+    rows: DataFrame
+    stored: Version
+    cleanup: ExitStack
+
+    def cached(self, frame: DataFrame) -> DataFrame:
+        """Keep a frame that is needed more than once, until this batch is done."""
+        self.cleanup.callback(frame.unpersist)
+        return frame.persist()
+
+
+class Change(NamedTuple):
+    """The rows that a batch adds to a table, and the days that they replace."""
+
+    rows: DataFrame
+    replaces: Sequence[date] = ()
+
+
+Update = Callable[[Batch], Change]
 
 
 def read_stream(
@@ -56,30 +76,22 @@ def has_applied(version: Version, batch_id: int) -> bool:
 
 
 def start_updating(
-    stream: DataFrame,
-    table: DatedTable,
-    update: Update,
-    path: str,
-    every: str | None,
-    cache_batches: bool = False,
+    stream: DataFrame, table: DatedTable, update: Update, path: str, every: str | None
 ) -> StreamingQuery:
     """Keep a table current from a stream, applying each batch exactly once.
 
-    The batch id is published together with the rows that ``update`` returns. Set ``cache_batches``
-    for a stateful stream, so that looking at a batch twice does not run its stateful steps twice.
+    The batch id is published together with the change that ``update`` returns.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(rows: DataFrame, batch_id: int) -> None:
         version = table.latest()
         if has_applied(version, batch_id):
             # Spark saves a stream's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
             return
-        try:
-            rows, days = update(batch.persist() if cache_batches else batch, batch_id, version)
-            version.commit(rows, drop=days, batch=batch_id)
-        finally:
-            batch.unpersist()
+        with ExitStack() as cleanup:
+            change = update(Batch(batch_id, rows, version, cleanup))
+            version.commit(change.rows, drop=change.replaces, batch=batch_id)
         table.purge(spare=1)
 
     return start(stream.writeStream.outputMode("update").foreachBatch(apply), path, every)
@@ -110,8 +122,3 @@ class RunningCounts:
 
     def summed(self, pieces: DataFrame) -> DataFrame:
         return pieces.groupBy(*PRODUCT_DAY_KEY).agg(*totals(*self.measures))
-
-    def totals_for(self, version: Version, keys: DataFrame) -> DataFrame:
-        """The totals of the rows that match ``keys``, among the days that ``version`` added to."""
-        pieces = version.read(version.added_dates)
-        return self.summed(join_skewed(pieces, keys, keys.columns, "left_semi"))
