@@ -154,7 +154,7 @@ SELECT date, advertiser_id, {place_sql("date, advertiser_id", "points")} AS rank
 FROM merged QUALIFY rank <= 20"""
 
 MODEL_BACKTEST = f"""{_WITH_LISTS},
-judged AS (SELECT model, date, advertiser_id, list(product_id) AS products FROM lists GROUP BY ALL)
+packed AS (SELECT model, date, advertiser_id, list(product_id) AS products FROM lists GROUP BY ALL)
 SELECT model, j.advertiser_id, count(DISTINCT j.date) AS lists,
     count(*) FILTER (type = 'click') AS click_total,
     count(*) FILTER (type = 'click' AND list_contains(products, product_id)) AS click_hits,
@@ -162,7 +162,7 @@ SELECT model, j.advertiser_id, count(DISTINCT j.date) AS lists,
     count(*) FILTER (feed = 'product_views' AND list_contains(products, product_id)) AS view_hits,
     click_hits / nullif(click_total, 0) AS click_recall,
     view_hits / nullif(view_total, 0) AS view_recall
-FROM judged j LEFT JOIN active_events e ON e.advertiser_id = j.advertiser_id AND e.date = j.date + 1
+FROM packed j LEFT JOIN active_events e ON e.advertiser_id = j.advertiser_id AND e.date = j.date + 1
 GROUP BY model, j.advertiser_id"""
 
 LIST_CHURN = f"""{_WITH_LISTS},

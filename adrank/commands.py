@@ -21,7 +21,7 @@ from adrank.schemas import ADS_FEED, VIEWS_FEED
 from adrank.serving import answers, audit
 from adrank.serving import queries as serving_queries
 from adrank.sources import queries as sources_queries
-from adrank.sources.dated_table import unused_folders
+from adrank.sources.dated_table import open_table
 from adrank.sources.deliveries import read_inbox
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.synthetic import Workload
@@ -173,10 +173,16 @@ def sync(store: ServingStore, data: Tables) -> DataFrame:
     return maintenance.sync_store(store, data.logs, data.active)
 
 
+@command
+def show(spark: SparkSession, table: str) -> DataFrame:
+    """Show the published rows of a serving table, or of a table that a merge or stream keeps."""
+    return open_table(spark, table).read()
+
+
 @command
 def leftovers(spark: SparkSession, table: str) -> None:
     """Print the folders that a table no longer uses, one per line."""
-    for folder in unused_folders(spark, table):
+    for folder in open_table(spark, table).unused_folders():
         print(folder)
 
 
@@ -196,7 +202,7 @@ def merge_counts(data: Tables, batch: int, out: str) -> None:
 @command
 def validate_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Count the data lines of every delivered file by what is wrong with them."""
-    return ingest.count_verdicts(read_inbox(spark, inbox))
+    return ingest.count_outcomes(read_inbox(spark, inbox))
 
 
 @command

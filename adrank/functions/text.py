@@ -30,7 +30,7 @@ def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, or null if its quoting is broken.
 
     Spark's ``from_csv`` repairs bad quoting silently and needs the columns in advance; deliveries
-    must be judged strictly, each against its own header.
+    must be checked strictly, each against its own header.
     """
 
     def unquote(field: Column) -> Column:

@@ -24,8 +24,8 @@ from adrank.sources.scratch import materialize
 
 DAMPING = 0.85
 
-# The most stored rows of one advertiser that a single task takes on.
-ROWS_PER_TASK = 500_000
+# The most stored rows of one advertiser that a single task takes on: a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
 
 CONSENSUS = schema_of(advertiser_id=TEXT, product_id=TEXT, lists=LONG, score=DOUBLE)
 

@@ -17,68 +17,66 @@ def click_rate_effects(ads: DataFrame, iterations: int = 10) -> DataFrame:
     to (1 + clicks) / (1 + clicks expected from the other two factors). Returns one row per
     product, whose ``adjusted_rate`` leaves the date factor out.
 
-    Each product is one row that carries its trials per day. Its factor follows from that row and
-    the other factors, so it is never stored: an iteration reads the products once and writes one
-    row per advertiser. The date factors are a short array.
+    The log is read once, into one row per product that carries its counts per day. A product's
+    factor follows from that row and the other factors, so it is never stored: an iteration reads
+    the products once and writes one row per advertiser. The date factors are a short array.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    days = sorted(trial_counts(ads, ["date"]).collect())
+    products = materialize(_pack_days(trial_counts(ads), *PRODUCT_KEY), "effects")
+    daily = products.select(F.inline("per_day")).groupBy("date").agg(*totals("click", "trials"))
+    days = sorted(daily.collect())
     day_clicks = np.array([day.click for day in days], dtype=float)
     base = float(day_clicks.sum()) / max(sum(day.trials for day in days), 1)
     calendar = F.lit([day.date for day in days]).cast("array<date>")
-    day_index = (F.array_position(calendar, F.col("date")) - 1).cast("int").alias("day")
-    per_day = F.collect_list(F.struct(day_index, F.col("trials").alias("weight"))).alias("per_day")
-    products = materialize(
-        trial_counts(ads).groupBy(*PRODUCT_KEY).agg(*totals("click", "trials"), per_day), "effects"
-    )
+
+    def expected_clicks(date_factors: np.ndarray) -> Column:
+        """A row's trials, each weighted by the base rate and the factor of its date."""
+        rates = F.map_from_arrays(calendar, F.lit(base * date_factors))
+        return F.aggregate("per_day", F.lit(0.0), lambda acc, on: acc + on.trials * rates[on.date])
 
     fitted = products.withColumn("product_factor", F.lit(1.0))
-    date_factors = np.ones(len(days))
+    expected = expected_clicks(np.ones(len(days)))
     for _ in range(iterations):
-        advertisers = materialize(_fit_advertisers(fitted, base * date_factors), "effects")
-        date_factors = (1 + day_clicks) / (1 + base * _weight_per_day(advertisers, len(days)))
-        fitted = _fit_products(products, advertisers, base * date_factors)
+        advertisers = materialize(_fit_advertisers(fitted, expected), "effects")
+        expected = expected_clicks((1 + day_clicks) / (1 + base * _weighted_trials(advertisers)))
+        fitted = _fit_products(products, advertisers, expected)
     adjusted = base * F.col("advertiser_factor") * F.col("product_factor")
     return fitted.drop("per_day").withColumn("adjusted_rate", adjusted)
 
 
-def _expected_clicks(day_rates: np.ndarray) -> Column:
-    """The sum over a row's ``per_day`` of each weight times that day's rate."""
-    rates = F.lit(day_rates)
-    return F.aggregate("per_day", F.lit(0.0), lambda total, on: total + on.weight * rates[on.day])
-
-
-def _fit_advertisers(products: DataFrame, day_rates: np.ndarray) -> DataFrame:
-    """Each advertiser's factor, and ``per_day`` its trials weighted by their product's factor."""
-    # A product's clicks are carried by the first of its days only.
-    clicks_once = F.when(F.col("place") == 0, F.col("click"))
-    return (
-        products.select("*", F.posexplode("per_day").alias("place", "on"))
-        .groupBy("advertiser_id", F.col("on.day").alias("day"))
-        .agg(
-            F.sum(F.col("on.weight") * F.col("product_factor")).alias("weight"),
-            F.sum(clicks_once).alias("click"),
-        )
-        .groupBy("advertiser_id")
-        .agg(*totals("click"), F.collect_list(F.struct("day", "weight")).alias("per_day"))
-        .withColumn("advertiser_factor", (1 + F.col("click")) / (1 + _expected_clicks(day_rates)))
+def _pack_days(daily: DataFrame, *key: str) -> DataFrame:
+    """One row per key, with its totals and an array ``per_day`` no longer than the calendar."""
+    per_day = F.collect_list(F.struct("date", "click", "trials")).alias("per_day")
+    return daily.groupBy(*key).agg(*totals("click", "trials"), per_day)
+
+
+def _factor(expected: Column) -> Column:
+    return (1 + F.col("click")) / (1 + expected)
+
+
+def _fit_advertisers(products: DataFrame, expected: Column) -> DataFrame:
+    """Each advertiser's factor, and its days with every trial weighted by its product's factor."""
+    daily = (
+        products.select("advertiser_id", "product_factor", F.inline("per_day"))
+        .withColumn("trials", F.col("trials") * F.col("product_factor"))
+        .groupBy("advertiser_id", "date")
+        .agg(*totals("click", "trials"))
     )
+    return _pack_days(daily, "advertiser_id").withColumn("advertiser_factor", _factor(expected))
 
 
-def _weight_per_day(advertisers: DataFrame, days: int) -> np.ndarray:
-    """Each day's trials, weighted by the factors of their advertiser and product."""
-    weights = (
+def _weighted_trials(advertisers: DataFrame) -> np.ndarray:
+    """In date order, each day's trials weighted by the factors of their advertiser and product."""
+    daily = (
         advertisers.select("advertiser_factor", F.inline("per_day"))
-        .groupBy("day")
-        .agg(F.sum(F.col("weight") * F.col("advertiser_factor")))
+        .groupBy("date")
+        .agg(F.sum(F.col("trials") * F.col("advertiser_factor")))
     )
-    by_day = dict(weights.collect())
-    return np.array([by_day[day] for day in range(days)], dtype=float)
+    return np.array([trials for _, trials in sorted(daily.collect())], dtype=float)
 
 
-def _fit_products(products: DataFrame, advertisers: DataFrame, day_rates: np.ndarray) -> DataFrame:
+def _fit_products(products: DataFrame, advertisers: DataFrame, expected: Column) -> DataFrame:
     factors = advertisers.select("advertiser_id", "advertiser_factor")
-    expected = F.col("advertiser_factor") * _expected_clicks(day_rates)
     joined = join_lookup(products, factors, ["advertiser_id"])
-    return joined.withColumn("product_factor", (1 + F.col("click")) / (1 + expected))
+    return joined.withColumn("product_factor", _factor(F.col("advertiser_factor") * expected))

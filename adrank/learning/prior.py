@@ -22,6 +22,9 @@ LOWEST, HIGHEST = 0.01, 10_000.0
 # Values of alpha + beta that are tried before the best is refined.
 GRID_POINTS = 40
 
+# A search ends at this relative width, or after this many steps.
+PRECISION, MOST_STEPS = 1e-12, 200
+
 # The gamma function's recurrence lifts arguments by this much, to where its series is accurate.
 SHIFT = 10
 
@@ -110,7 +113,7 @@ def _most_likely(clicks: _Histogram, misses: _Histogram, trials: _Histogram) ->
     best = max(range(GRID_POINTS), key=lambda index: likelihood(grid[index]))
     low, high = grid[max(best - 1, 0)], grid[min(best + 1, GRID_POINTS - 1)]
     # The slope jumps where a parameter meets its limit, so only its sign is used.
-    while high - low > 1e-12 * high:
+    while high - low > PRECISION * high:
         middle = (low + high) / 2
         low, high = (middle, high) if slope(middle) > 0 else (low, middle)
     return split(high)
@@ -122,7 +125,9 @@ def _summit(slope: Callable[[float], float], low: float, high: float) -> float:
     if at_low <= 0 or at_high >= 0:
         return low if at_low <= 0 else high
     anchor, at_anchor, guess, at_guess = low, at_low, high, at_high
-    while at_guess != 0 and abs(guess - anchor) > 1e-13 * guess:
+    for _ in range(MOST_STEPS):
+        if at_guess == 0 or abs(guess - anchor) <= PRECISION * guess:
+            break
         step = guess - at_guess * (guess - anchor) / (at_guess - at_anchor)
         at_step = slope(step)
         anchor, at_anchor = (guess, at_guess) if at_step * at_guess < 0 else (anchor, at_anchor / 2)

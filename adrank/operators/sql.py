@@ -80,7 +80,7 @@ scored AS (
         coalesce(CASE WHEN NOT isnan(ctr) THEN ctr END, count) AS score
     FROM stored JOIN marks USING (model))"""
 
-# ``judged`` is every data line of the deliveries, with its verdict and its event's columns.
+# ``checked`` is every data line of the deliveries, with its outcome and its event's columns.
 WITH_LINES = rf"""{WITH_EVENTS},
 files AS (
     SELECT file_name, feed, list_filter(
@@ -104,12 +104,12 @@ bound AS (
         CASE WHEN regexp_full_match(written, '\d{{4}}-\d\d?-\d\d?') AND written NOT LIKE '0000%'
             THEN try_cast(written AS DATE) END AS date
     FROM records r JOIN records h USING (file_name) WHERE h.place = 1 AND r.place > 1),
-judged AS (
+checked AS (
     SELECT file_name, feed, advertiser_id, product_id, type, date, CASE
         WHEN header IS NULL OR NOT list_has_all(header, ['advertiser_id', 'product_id', 'date'])
             OR (feed = 'ads_views' AND NOT list_contains(header, 'type')) THEN 'bad_header'
         WHEN fields IS NULL OR len(fields) <> len(header) THEN 'malformed'
         WHEN '' IN (advertiser_id, product_id, type, written) THEN 'missing_value'
         WHEN date IS NULL THEN 'bad_date'
-        ELSE 'accepted' END AS verdict
+        ELSE 'accepted' END AS outcome
     FROM bound)"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adrank.operators.joins import join_lookup
 from adrank.schemas import ADS_FEED, EVENTS, TEXT, schema_of
-from adrank.sources.deliveries import EVENT_COLUMNS, VERDICTS, judged_lines
+from adrank.sources.deliveries import EVENT_COLUMNS, OUTCOMES, checked_lines
 
 QUARANTINE = "quarantine"
 
@@ -16,13 +16,13 @@ ROUTED = schema_of(
 
 
 def route(lines: DataFrame) -> DataFrame:
-    """Judged lines as ``ROUTED``: an event if accepted, else the line as written and the reason."""
-    accepted = F.col("verdict") == "accepted"
+    """Checked lines as ``ROUTED``: an event if accepted, else the line itself and the reason."""
+    accepted = F.col("outcome") == "accepted"
     return lines.select(
         "file_name",
         "feed",
         *[F.when(accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS],
-        F.when(~accepted, F.col("verdict")).alias("reason"),
+        F.when(~accepted, F.col("outcome")).alias("reason"),
         F.when(~accepted, F.col("line")).alias("line"),
         F.when(accepted, F.col("feed")).otherwise(QUARANTINE).alias("table"),
     )
@@ -34,7 +34,7 @@ def routed_folder(out_dir: str) -> str:
 
 
 def ingest(lines: DataFrame, out_dir: str) -> None:
-    """Write judged lines to one table per feed and a quarantine, replacing an earlier ingest.
+    """Write checked lines to one table per feed and a quarantine, replacing an earlier ingest.
 
     The three tables are partitions of one write, so every line is parsed once.
     """
@@ -62,18 +62,18 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_tables(spark, out_dir, QUARANTINE).select("file_name", "feed", "reason", "line")
 
 
-def count_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file with judged lines, their number and how many got each verdict."""
+def count_outcomes(lines: DataFrame) -> DataFrame:
+    """Per file with checked lines, their number and how many got each outcome."""
     return lines.groupBy("file_name", "feed").agg(
         F.count("*").alias("data_lines"),
-        *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],
+        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES],
     )
 
 
 def validate(deliveries: DataFrame) -> DataFrame:
-    """``count_verdicts`` for every delivery of a known feed, with zeros for one without lines."""
+    """``count_outcomes`` for every delivery of a known feed, with zeros for one without lines."""
     files = deliveries.where(F.col("feed").isin(*EVENTS)).select("file_name", "feed")
-    return files.join(count_verdicts(judged_lines(deliveries)), files.columns, "left").fillna(0)
+    return files.join(count_outcomes(checked_lines(deliveries)), files.columns, "left").fillna(0)
 
 
 def body_digest() -> Column:

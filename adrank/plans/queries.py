@@ -21,7 +21,7 @@ from adrank.policy import RUN_HOUR
 from adrank.serving.answers import recommendations
 from adrank.session import side_by_side
 from adrank.sources.dated_table import DatedTable
-from adrank.sources.deliveries import judged_lines
+from adrank.sources.deliveries import checked_lines
 from adrank.sources.scratch import scratch_folder
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.tables import Tables
@@ -101,7 +101,7 @@ def raw_csv_to_recommendations(
     """The whole way from unparsed deliveries, through the serving tables, to recommendations."""
     tables, store = Tables(spark, data_dir), trial_store(spark)
     events = scratch_folder(spark, "ingest")
-    ingest.ingest(judged_lines(tables.deliveries), events)
+    ingest.ingest(checked_lines(tables.deliveries), events)
     daily.refresh(store, ingest.read_ingested_logs(spark, events), tables.active, as_of)
     return recommendations(store.read())
 

@@ -51,13 +51,13 @@ counted AS (SELECT * FROM events JOIN loads USING (feed, date) WHERE landed_at <
 {_rankings_sql("counted")}"""
 
 RAW_CSV_VALIDATION = f"""{WITH_LINES}
-SELECT file_name, feed, count(verdict) AS data_lines,
-    count(*) FILTER (verdict = 'bad_header') AS bad_header,
-    count(*) FILTER (verdict = 'malformed') AS malformed,
-    count(*) FILTER (verdict = 'missing_value') AS missing_value,
-    count(*) FILTER (verdict = 'bad_date') AS bad_date,
-    count(*) FILTER (verdict = 'accepted') AS accepted
-FROM (SELECT file_name, feed FROM files) LEFT JOIN judged USING (file_name, feed) GROUP BY ALL"""
+SELECT file_name, feed, count(outcome) AS data_lines,
+    count(*) FILTER (outcome = 'bad_header') AS bad_header,
+    count(*) FILTER (outcome = 'malformed') AS malformed,
+    count(*) FILTER (outcome = 'missing_value') AS missing_value,
+    count(*) FILTER (outcome = 'bad_date') AS bad_date,
+    count(*) FILTER (outcome = 'accepted') AS accepted
+FROM (SELECT file_name, feed FROM files) LEFT JOIN checked USING (file_name, feed) GROUP BY ALL"""
 
 REDELIVERED_FILES = """
 SELECT file_name, feed,
@@ -68,8 +68,8 @@ FROM raw_files QUALIFY file_name <> original_file"""
 
 RAW_CSV_TO_RECOMMENDATIONS = f"""{WITH_LINES},
 events AS (
-    SELECT * FROM judged JOIN advertiser_ids USING (advertiser_id)
-    WHERE verdict = 'accepted' AND date BETWEEN DATE '2024-05-27' AND DATE '2024-06-02'
+    SELECT * FROM checked JOIN advertiser_ids USING (advertiser_id)
+    WHERE outcome = 'accepted' AND date BETWEEN DATE '2024-05-27' AND DATE '2024-06-02'
     QUALIFY date = max(date) OVER (PARTITION BY feed))
 SELECT model, advertiser_id, date,
     {place_sql("model, advertiser_id", "coalesce(ctr, count)")} AS rank,
@@ -172,8 +172,8 @@ FROM serving_ctr"""
 RECOMPUTED_RATES = f"SELECT *, {ctr_sql()} AS recomputed_ctr FROM serving_ctr"
 
 DELIVERED_DAYS = f"""{WITH_LINES}
-SELECT feed, date, count(*) AS lines FROM judged
-WHERE verdict IN ('accepted', 'bad_date') GROUP BY ALL"""
+SELECT feed, date, count(*) AS lines FROM checked
+WHERE outcome IN ('accepted', 'bad_date') GROUP BY ALL"""
 
 STORED_DAYS = f"""{WITH_STORED}
 SELECT model, strftime(date, '%Y-%m-%d') AS day, count(*) AS row_count FROM stored GROUP BY ALL"""

@@ -24,7 +24,7 @@ from adrank.schemas import PRODUCT_DAY_KEY
 from adrank.serving import answers
 from adrank.serving.requests import calls_to
 from adrank.sources.csv_tables import read_csv, write_csv
-from adrank.sources.deliveries import judged_lines
+from adrank.sources.deliveries import checked_lines
 from adrank.sources.scratch import scratch_folder
 from adrank.sources.tables import Tables
 
@@ -117,8 +117,8 @@ def recomputed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Otherwise sound delivered lines per feed and parsed date; null if the date is unreadable."""
-    lines = judged_lines(Tables(spark, data_dir).deliveries)
-    dated = lines.where(F.col("verdict").isin("accepted", "bad_date"))
+    lines = checked_lines(Tables(spark, data_dir).deliveries)
+    dated = lines.where(F.col("outcome").isin("accepted", "bad_date"))
     return dated.groupBy("feed", "date").agg(F.count("*").alias("lines"))
 
 

@@ -105,8 +105,8 @@ class DatedTable:
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.by, self.sorted_by = by, sorted_by
-        self._data = Location(spark, f"{path}/data")
-        self._versions = Location(spark, f"{path}/versions")
+        self._root = Location(spark, path)
+        self._data = self._root / "data"
         self._seen = Version(self)
         self._own: dict[OwnFolder, set[date]] = {}
 
@@ -115,7 +115,7 @@ class DatedTable:
         # Versions are numbered without gaps, so a few probes replace listing all of them.
         number, stride = self._seen.number, 1
         while stride:
-            if self._manifest(number + stride).exists():
+            if _manifest_at(self._root, number + stride).exists():
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
@@ -129,7 +129,7 @@ class DatedTable:
             return seen
         if number == 0:
             return Version(self)
-        stored = json.loads(self._manifest(number).read_text())
+        stored = json.loads(_manifest_at(self._root, number).read_text())
         writes = {date.fromisoformat(day): names for day, names in stored["writes"].items()}
         return Version(self, number, writes, stored["notes"], stored["added"])
 
@@ -158,9 +158,9 @@ class DatedTable:
         Those of the ``spare`` versions before the newest stay, for readers that are under way.
         Folders written by other runs are never deleted; ``unused_folders`` names them.
         """
-        used = self.used_parts(spare)
+        used = self._used(spare)
         for folder, days in list(self._own.items()):
-            live = {day for day in days if (folder.name, day) in used}
+            live = used.get(folder.name)
             if live:
                 for day in days - live:
                     folder.delete(f"{self.by}={day}")
@@ -169,15 +169,19 @@ class DatedTable:
                 folder.delete()
                 del self._own[folder]
 
-    def used_parts(self, spare: int = 0) -> set[tuple[str, date]]:
-        """The pairs of write folder and day in the newest version and ``spare`` before it."""
-        newest = self.latest().number
-        return {
-            (write, day)
-            for number in range(max(newest - spare, 0), newest + 1)
-            for day, writes in self.version(number).writes.items()
-            for write in writes
-        }
+    def unused_folders(self) -> list[str]:
+        """What storage still holds of expired days, replaced days and failed writes.
+
+        The table's owner may delete these folders. Ask only while no job is writing to the table.
+        """
+        used, unused = self._used(spare=0), []
+        for write in self._data.names():
+            if write in used:
+                dead = set(self._days_in(self._data / write)) - used[write]
+                unused += [self._folder(write, day) for day in sorted(dead)]
+            elif write.startswith(WRITE_PREFIX):
+                unused.append(f"{self._data}/{write}")
+        return unused
 
     def scan(self, parts: Iterable[tuple[str, date]]) -> DataFrame:
         """Read pairs of write folder and day."""
@@ -197,47 +201,55 @@ class DatedTable:
             balanced = rows.to(self.schema).hint("rebalance", self.by)
             arranged = balanced.sortWithinPartitions(self.by, *self.sorted_by)
             arranged.write.partitionBy(self.by).parquet(str(folder))
-            days = list(_day_folders(folder))
+            days = self._days_in(folder)
         finally:
             self._own[folder] = set(days)
         return folder.name, days
 
     def publish(self, version: Version) -> None:
         """Make a version visible by writing its manifest."""
-        writes = {day.isoformat(): version.writes[day] for day in version.dates}
-        manifest = {"writes": writes, "notes": version.notes, "added": version.added}
+        manifest = {
+            "schema": self.schema.jsonValue(),
+            "by": self.by,
+            "writes": {day.isoformat(): version.writes[day] for day in version.dates},
+            "added": version.added,
+            "notes": version.notes,
+        }
         try:
-            self._manifest(version.number).publish_text(json.dumps(manifest))
+            _manifest_at(self._root, version.number).publish_text(json.dumps(manifest))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{taken} was published by another writer") from None
         self._seen = version
 
-    def _manifest(self, number: int) -> Location:
-        return self._versions / f"{number:08d}.json"
+    def _used(self, spare: int) -> dict[str, set[date]]:
+        """Each write folder's days that the newest version or the ``spare`` before it use."""
+        newest, used = self.latest().number, {}
+        for number in range(max(newest - spare, 0), newest + 1):
+            for day, writes in self.version(number).writes.items():
+                for write in writes:
+                    used.setdefault(write, set()).add(day)
+        return used
+
+    def _days_in(self, write: Location) -> list[date]:
+        named = (name.partition("=") for name in write.names())
+        return [date.fromisoformat(day) for column, _, day in named if column == self.by]
 
     def _folder(self, write: str, day: date) -> str:
         return f"{self._data}/{write}/{self.by}={day}"
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """What a table holds of expired days, replaced days and failed writes.
+def open_table(spark: SparkSession, path: str) -> DatedTable:
+    """An existing table, with the layout that its first manifest records."""
+    first = _manifest_at(Location(spark, path), 1)
+    if not first.exists():
+        raise LookupError(f"no table has been published at {path}")
+    stored = json.loads(first.read_text())
+    return DatedTable(spark, path, StructType.fromJson(stored["schema"]), stored["by"])
 
-    The table's owner may delete these folders. Ask only while no job is writing to the table.
-    """
-    used = DatedTable(spark, path, StructType()).used_parts()
-    data = Location(spark, f"{path}/data")
-    unused = []
-    for write in (name for name in data.names() if name.startswith(WRITE_PREFIX)):
-        days = _day_folders(data / write)
-        dead = [folder for day, folder in days.items() if (write, day) not in used]
-        unused += dead if len(dead) < len(days) else [f"{data}/{write}"]
-    return unused
+
+def _manifest_at(table: Location, number: int) -> Location:
+    return table / f"versions/{number:08d}.json"
 
 
 def _span(days: Collection[date]) -> str:
     return f"{len(days)} day(s) from {min(days)} to {max(days)}" if days else "no days"
-
-
-def _day_folders(write: Location) -> dict[date, str]:
-    partitions = (name for name in write.names() if "=" in name)
-    return {date.fromisoformat(name.partition("=")[2]): f"{write}/{name}" for name in partitions}

@@ -15,7 +15,7 @@ from adrank.schemas import ADS_FEED, EVENTS
 from adrank.sources.location import Location
 
 # What can be said of a data line, in the order in which it is checked.
-VERDICTS = ("bad_header", "malformed", "missing_value", "bad_date", "accepted")
+OUTCOMES = ("bad_header", "malformed", "missing_value", "bad_date", "accepted")
 
 EVENT_COLUMNS = EVENTS[ADS_FEED].names
 
@@ -46,33 +46,35 @@ def inbox_text(
 def read_inbox(
     spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT
 ) -> DataFrame:
-    """The judged data lines of all files in an inbox; see ``judged_lines``."""
+    """The checked data lines of all files in an inbox; see ``checked_lines``."""
     small = F.col("file_size") <= whole_file_limit
     whole = inbox_text(spark, spark.read.option("wholetext", True), inbox).where(small)
     split = inbox_text(spark, spark.read.option("lineSep", "\n"), inbox).where(~small)
     lines = _lines_of_bodies(whole.withColumnRenamed("value", "body"))
-    return _judge(lines.unionByName(_lines_of_splits(split)))
+    return _check(lines.unionByName(_lines_of_splits(split)))
 
 
-def judged_lines(deliveries: DataFrame) -> DataFrame:
+def checked_lines(deliveries: DataFrame) -> DataFrame:
     """One row per data line of (file_name, feed, body) rows, in a batch or a stream.
 
     Lines end in LF or CRLF; empty ones and a leading byte order mark are skipped. The first line
-    names the columns. The result has file_name, feed, line, one of ``VERDICTS`` and the event's
+    names the columns. The result has file_name, feed, line, one of ``OUTCOMES`` and the event's
     columns, which mean something only if the line is accepted. Nothing is shuffled.
     """
-    return _judge(_lines_of_bodies(deliveries))
+    return _check(_lines_of_bodies(deliveries))
 
 
 def _lines_of_bodies(deliveries: DataFrame) -> DataFrame:
     body = F.col("body")
     text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    lines = F.array_remove(F.split(text, r"\r?\n"), "")
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    # For a plain explode Spark would add an emptiness filter, which splits every body again.
+    each_line = F.posexplode_outer("lines").alias("place", "line")
     return (
         deliveries.where(F.col("feed").isin(*EVENTS))
         .select("file_name", "feed", lines.alias("lines"))
         .withColumn("layout", _layout(F.get("lines", 0)))
-        .select("file_name", "feed", "layout", F.posexplode("lines").alias("place", "line"))
+        .select("file_name", "feed", "layout", each_line)
         .where(F.col("place") > 0)
         .drop("place")
     )
@@ -104,7 +106,7 @@ def _layout(header: Column) -> Column:
     return F.struct(F.size(names).alias("width"), *places)
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _check(lines: DataFrame) -> DataFrame:
     def if_needed(name: str, value: Column) -> Column:
         return F.when(F.col("feed") == ADS_FEED, value) if name == "type" else value
 
@@ -114,12 +116,12 @@ def _judge(lines: DataFrame) -> DataFrame:
         .withColumns({name: F.get("fields", place - 1) for name, place in places.items()})
         .withColumn("day", try_parse_day(F.col("date")))
     )
-    verdict = (
+    outcome = (
         F.when(F.least(*places.values()) == 0, "bad_header")
         .when(~F.array_size("fields").eqNullSafe(F.col("layout.width")), "malformed")
         .when(F.least(*EVENT_COLUMNS) == "", "missing_value")
         .when(F.col("day").isNull(), "bad_date")
         .otherwise("accepted")
     )
-    judged = bound.withColumn("verdict", verdict).withColumn("date", F.col("day"))
-    return judged.select("file_name", "feed", "line", "verdict", *EVENT_COLUMNS)
+    checked = bound.withColumn("outcome", outcome).withColumn("date", F.col("day"))
+    return checked.select("file_name", "feed", "line", "outcome", *EVENT_COLUMNS)

@@ -10,8 +10,8 @@ from adrank.models import stack
 from adrank.operators.active import repeat_per_listing
 from adrank.plans.ingest import body_digest, route, routed_folder
 from adrank.schemas import LANDED_EVENTS
-from adrank.sources.deliveries import inbox_text, judged_lines
-from adrank.streaming.runtime import start
+from adrank.sources.deliveries import inbox_text, checked_lines
+from adrank.streaming.runtime import file_stream, start
 
 # Copies of a file meet in one task, so the size of a batch also bounds that task's input.
 BYTES_PER_BATCH = 32 * 1024**3
@@ -29,10 +29,10 @@ def start_ingest(
     The readers in ``adrank.plans.ingest`` open the events and the rejected lines under ``path``.
     The state is one digest per distinct file.
     """
-    reader = spark.readStream.options(wholetext=True, maxBytesPerTrigger=bytes_per_batch)
+    reader = file_stream(spark).options(wholetext=True, maxBytesPerTrigger=bytes_per_batch)
     files = inbox_text(spark, reader, inbox).withColumnRenamed("value", "body")
     originals = files.withColumn("digest", body_digest()).dropDuplicates(["feed", "digest"])
-    writer = route(judged_lines(originals)).writeStream.format("parquet").partitionBy("table")
+    writer = route(checked_lines(originals)).writeStream.format("parquet").partitionBy("table")
     return start(writer.option("path", routed_folder(path)), path, every)
 
 

@@ -81,7 +81,7 @@ def start_click_burst_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts_table`` the first moment that a product-day's clicks outrun impressions.
 
-    Running counts are judged at every distinct ``landed_at``, wherever batches happen to end, so
+    Running counts are checked at every distinct ``landed_at``, wherever batches happen to end, so
     the stream must arrive in that order. An alert is never repeated or withdrawn.
     """
     counts = RunningCounts(ads.sparkSession, f"{path}/counts", AD_MEASURES)
@@ -143,7 +143,8 @@ def start_ad_runs(
             lambda day: day.between(F.col("first_date"), F.col("last_date")),
         )
         earliest_start = F.min("first_date").alias("first_date")
-        partitions = batch.stored.read().groupBy("last_date").agg(earliest_start)
+        late_enough = [day for day in batch.stored.dates if reach and day >= reach[0]]
+        partitions = batch.stored.read(late_enough).groupBy("last_date").agg(earliest_start)
         days = distinct_dates(partitions.where(within_reach), "last_date")
         new_days = single_days(keep_active(ad_counts(batch.rows), active))
         pieces = new_days.unionByName(batch.stored.read(days))

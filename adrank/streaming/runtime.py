@@ -7,7 +7,7 @@ from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from adrank.operators.counts import totals
@@ -43,11 +43,16 @@ class Change(NamedTuple):
 Update = Callable[[Batch], Change]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those stamped over a week ago."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_stream(spark).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

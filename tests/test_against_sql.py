@@ -6,6 +6,7 @@ import pytest
 
 from adrank.analytics import queries as analytics
 from adrank.analytics import sql as analytics_sql
+from adrank.operators import sql as shared_sql
 from adrank.plans import queries as plans
 from adrank.plans import sql as plans_sql
 from adrank.plans import steps
@@ -23,6 +24,13 @@ CASES = [
 ]
 
 
+def test_every_statement_is_compared_with_a_query():
+    compared = {case.id.upper() for case in CASES}
+    for statements in STATED_IN.values():
+        names = {name for name in vars(statements) if name.isupper() and name[0] != "_"}
+        assert names - set(vars(shared_sql)) <= compared
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, any_data, query, sql):
     assert_matches_sql(query(spark, any_data), any_data, sql)

@@ -61,6 +61,8 @@ def test_looking_after_a_store(adrank):
     assert adrank(f"audit-lists {both}") == []
     assert adrank(f"availability {both}") and adrank(f"gaps {both} --as-of 2024-05-03")
     adrank("record-spells --store ~/store --out ~/spells")
+    assert all(row["days"] > 0 for row in adrank("show --table ~/spells/top_ctr"))
+    adrank("show --table ~/nowhere", status=1)
     adrank("export-answers --store ~/store --out ~/answers")
 
 

@@ -17,7 +17,7 @@ from adrank.schemas import ADS_FEED, DELIVERIES, VIEWS_FEED
 from adrank.serving.answers import current_answers
 from adrank.serving.audit import audit_lists
 from adrank.sources.dated_table import DatedTable
-from adrank.sources.deliveries import judged_lines
+from adrank.sources.deliveries import checked_lines
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.tables import Tables
 from tests.support import (
@@ -131,7 +131,7 @@ def test_ingest_sets_every_bad_line_aside(spark, tmp_path):
     damaged = sound + "2024-5-1,p\n2024-5-1,,A\nMay,p,A"
     files = [("a", VIEWS_FEED, at(1), damaged), ("b", ADS_FEED, at(1), sound)]
     for _ in range(2):
-        ingest.ingest(judged_lines(frame(spark, files, DELIVERIES)), str(tmp_path))
+        ingest.ingest(checked_lines(frame(spark, files, DELIVERIES)), str(tmp_path))
     logs = ingest.read_ingested_logs(spark, str(tmp_path))
     assert bag(logs[VIEWS_FEED]) == {("A", "p", may(1)): 1} and logs[ADS_FEED].isEmpty()
     assert sorted(ingest.read_quarantine(spark, str(tmp_path)).drop("feed").collect()) == [

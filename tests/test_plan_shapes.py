@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from adrank.analytics import queries as analytics
 from adrank.commands import QUERIES
+from adrank.operators.active import repeat_per_listing
 from adrank.operators.joins import MOST_HOT_KEYS
 from adrank.operators.rankings import top_ctr, top_product
 from adrank.plans import archive
-from adrank.schemas import VIEWS_FEED
+from adrank.schemas import PRODUCT_KEY, VIEWS_FEED
 from adrank.serving import queries as serving
 from adrank.serving.answers import history_for, recommendations_for
 from adrank.sources.tables import Tables
-from tests.support import data_dir, may, plan_of
+from tests.support import active_frame, column, data_dir, may, plan_of, settings
 
 REPORTS = [
     name
@@ -35,6 +36,24 @@ def test_events_are_counted_and_lists_are_cut_before_each_shuffle(tables):
     assert re.search(last_step_first, plan) and len(re.findall(shuffle, plan)) == 2
 
 
+def test_adaptive_execution_splits_a_salted_bucket_of_equal_events(spark, without_broadcast):
+    advertiser = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).cast("string")
+    product = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 7).cast("string"))
+    events = spark.range(300_000, numPartitions=8).select(advertiser, product).toDF(*PRODUCT_KEY)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        kept = repeat_per_listing(events, active_frame(spark, "0"))
+        lists = top_product(kept.withColumn("date", F.lit(may(1))))
+        assert max(column(lists, "count")) == 100_000
+        assert "skew=true" in plan_of(lists)
+
+
 def test_a_ranking_does_not_read_arrival_times(tables):
     assert "landed_at" not in plan_of(top_ctr(tables.ads, tables.active))
 

@@ -14,8 +14,8 @@ from adrank.schemas import CTR_LISTS, EVENTS, VIEW_LISTS, VIEWS_FEED
 from adrank.sources import queries
 from adrank.sources.csv_tables import read_csv, write_csv
 from adrank.sources.database import DatabaseTable
-from adrank.sources.dated_table import ConcurrentWriteError, DatedTable, unused_folders
-from adrank.sources.deliveries import judged_lines, read_inbox
+from adrank.sources.dated_table import ConcurrentWriteError, DatedTable
+from adrank.sources.deliveries import checked_lines, read_inbox
 from adrank.sources.lease import AlreadyRunningError, lease
 from adrank.sources.location import Location
 from adrank.sources.scratch import scratch_folder, shared_folder
@@ -28,7 +28,7 @@ VIEW_EVENTS = EVENTS[VIEWS_FEED]
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
-    products = [*ODD_PRODUCTS, "\r", '""', "a,b"]
+    products = [*ODD_PRODUCTS, "\r", '""', "a,b", "\0", "y" * 100_000]
     rows = [(may(1), "A", p, 1, 3, ctr) for p in products for ctr in (INF, None, 1 / 3)]
     path = str(tmp_path / "lists")
     write_csv(frame(spark, rows[:1], CTR_LISTS), path)
@@ -82,7 +82,7 @@ def test_an_inbox_reads_like_its_deliveries(spark, hostile_dir, tmp_path, whole_
         path.write_bytes(file.body.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = bag(read_inbox(spark, str(inbox), whole_file_limit))
-    assert lines == bag(judged_lines(deliveries))
+    assert lines == bag(checked_lines(deliveries))
 
 
 def lists_on(spark, *days, product="p"):
@@ -169,7 +169,7 @@ def test_unpublished_files_are_invisible(spark, tmp_path):
     table.append(lists_on(spark, 1))
     write, _ = table.write(lists_on(spark, 2))
     assert DatedTable(spark, str(tmp_path), VIEW_LISTS).latest().dates == [may(1)]
-    assert [Path(folder).name for folder in unused_folders(spark, str(tmp_path))] == [write]
+    assert [Path(folder).name for folder in table.unused_folders()] == [write]
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
@@ -201,7 +201,7 @@ def test_purging_deletes_only_what_this_run_wrote(spark, tmp_path):
     assert reader_under_way.count() == 4
     table.purge()
     assert days_on_disk(tmp_path) == [1, 8, 9]
-    assert [Path(path).name for path in unused_folders(spark, str(tmp_path))] == ["date=2024-05-01"]
+    assert [Path(path).name for path in table.unused_folders()] == ["date=2024-05-01"]
 
 
 def test_a_lease_admits_one_run_at_a_time_however_long_it_takes(spark, tmp_path):

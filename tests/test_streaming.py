@@ -18,6 +18,8 @@ from adrank.streaming import answering, intake, lists, monitors, runtime
 from adrank.streaming.runtime import await_all, read_stream
 from tests.support import INF, active_frame, ad, at, bag, frame, may, view, write_parquet
 
+LONG_AGO = 1_700_000_000
+
 
 class Source:
     """A folder in which one table's files arrive."""
@@ -30,7 +32,7 @@ class Source:
     def land(self, rows):
         number = next(self.numbers)
         write_parquet(self.folder / f"{number}.parquet", rows, self.schema)
-        os.utime(self.folder / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+        os.utime(self.folder / f"{number}.parquet", (LONG_AGO + number,) * 2)
 
     def stream(self):
         return read_stream(self.spark, str(self.folder), self.schema, files_per_batch=1)
@@ -208,6 +210,8 @@ def test_a_redelivered_file_is_skipped_after_a_restart(spark, path, tmp_path):
     body = "advertiser_id,product_id,date\nA,p,2024-05-01\nA,p,2024-05-01\nA,p"
     for name, text in {"first": body, "again": body, "other": body + "\n"}.items():
         (inbox / VIEWS_FEED / f"{name}.csv").write_text(text)
+        if name == "other":
+            os.utime(inbox / VIEWS_FEED / "other.csv", (LONG_AGO, LONG_AGO))
         await_all(intake.start_ingest(spark, str(inbox), path))
     assert bag(read_ingested(spark, path), "file_name") == {("first.csv",): 2, ("other.csv",): 2}
     assert bag(read_quarantine(spark, path), "reason", "line") == {("malformed", "A,p"): 2}
