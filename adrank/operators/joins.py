@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SALT_BUCKETS = 16
 
-# ``join_skewed`` gives a key one bucket for every this many rows.
+# ``join_skewed`` gives a key one bucket for every this many rows, up to one per partition.
 ROWS_PER_BUCKET = 10_000
 
 # It salts at most this many keys, so any other key has less than a 10,000th of the rows.
@@ -56,9 +56,11 @@ def join_skewed(
     if fits_broadcast(other):
         return join_lookup(facts, other, on, how)
     key_hash = F.xxhash64(*on).alias("key_hash")
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.count("*") / rows_per_bucket), F.lit(max(partitions, SALT_BUCKETS)))
     hot_keys = (
         facts.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_bucket).cast("int").alias("buckets"))
+        .agg(needed.cast("int").alias("buckets"))
         .where(F.col("buckets") > 1)
         .orderBy(F.desc("buckets"), "key_hash")
         .limit(MOST_HOT_KEYS)
