@@ -76,8 +76,15 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def has_applied(version: Version, batch_id: int) -> bool:
-    """Whether a table already holds a batch, which Spark offers again after a failure."""
-    return version.notes.get("batch", -1) >= batch_id
+    """Whether a table already holds a batch, which Spark offers again after a failure.
+
+    Spark only ever repeats its latest batch. An older id means that the checkpoint was lost or
+    replaced, and going on would silently skip new events.
+    """
+    applied = version.notes.get("batch", -1)
+    if applied > batch_id:
+        raise RuntimeError(f"{version.table.path} is ahead of the stream's checkpoint")
+    return applied == batch_id
 
 
 def start_updating(

@@ -5,6 +5,7 @@ import shutil
 import time
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -231,6 +232,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert len(folders) == 2 and all(folder.startswith(f"{shared}/") for folder in folders)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_invented_traffic_has_the_asked_shape(spark):
     workload = Workload(events_per_advertiser=12_000)
     advertisers = workload.advertisers(spark, active=4, inactive=1)

@@ -109,6 +109,13 @@ def test_batches_in_any_order_equal_the_daily_lists(spark, ads, hostile_dir, pat
     assert bag(lists.ctr_lists_table(spark, path).read()) == bag(top_ctr(tables.ads, tables.active))
 
 
+def test_a_lost_checkpoint_is_noticed(spark, ads, active, path):
+    lists.ctr_lists_table(spark, path).latest().commit(batch=7)
+    ads.land(ad("p"))
+    with pytest.raises(StreamingQueryException, match="ahead of the stream's checkpoint"):
+        await_all(lists.start_top_ctr(ads.stream(), active, path))
+
+
 def test_an_overlap_that_falls_to_zero_is_deleted(spark, ads, views, active, path, run):
     def after(source, rows):
         source.land(rows)
