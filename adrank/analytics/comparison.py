@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.scores import ctr
 from adrank.models import TOP_CTR, TOP_PRODUCT
-from adrank.operators.active import keep_active
+from adrank.operators.active import keep_active, skip_inactive_if_cheap
 from adrank.operators.counts import ad_counts, traffic, traffic_counts, view_counts
 from adrank.operators.ordering import magnitude_band, running_totals, top_k
 from adrank.operators.rankings import MODEL_LIST_KEY, as_arrays, ranked_lists, scored_products
@@ -25,7 +25,7 @@ def backtest(logs: Logs, active: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per model and advertiser, the share of next-day clicks and views that its lists caught."""
     clicks = ad_counts(logs[ADS_FEED].where(F.col("type") == "click"))
     # These view counts are the ranking's own, so Spark reads that log once for both uses.
-    views = view_counts(logs[VIEWS_FEED])
+    views = view_counts(skip_inactive_if_cheap(logs[VIEWS_FEED], active))
     outcomes = clicks.unionByName(views, allowMissingColumns=True)
     available = outcomes.groupBy(*LIST_KEY).agg(
         F.sum("click").alias("click_total"), F.sum("count").alias("view_total")
@@ -147,7 +147,7 @@ def cut_ties(logs: Logs, active: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """
     is_total = F.grouping("score") == 1
     levels = (
-        scored_products(logs)
+        scored_products(logs, active)
         .groupingSets([[*MODEL_LIST_KEY, "score"], MODEL_LIST_KEY], *MODEL_LIST_KEY, "score")
         .agg(F.count("*").alias("tied"), is_total.alias("is_total"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.scores import best_first, ctr, wilson_lower_bound
 from adrank.models import TOP_CTR, TOP_PRODUCT
-from adrank.operators.active import keep_active
+from adrank.operators.active import keep_active, skip_inactive_if_cheap
 from adrank.operators.counts import ad_counts, complete, totals, view_counts
 from adrank.operators.ordering import top_k
 from adrank.operators.periods import in_days_before, previous_days, spread_over_windows
@@ -25,8 +25,9 @@ def trailing_top_ctr(
     There is a list for every day on which the advertiser has an ad event. Daily counts are brought
     together by product before they are spread over the windows, so the copies are never shuffled.
     """
+    daily = ad_counts(skip_inactive_if_cheap(ads, active))
     windows = (
-        spread_over_windows(ad_counts(ads).repartition(*PRODUCT_KEY), days)
+        spread_over_windows(daily.repartition(*PRODUCT_KEY), days)
         .groupBy(*PRODUCT_DAY_KEY)
         .agg(*totals("click", "impression"))
         .withColumn("ctr", ctr())
@@ -86,7 +87,7 @@ def trending_products(
     """
     before = F.coalesce(F.sum("views").over(previous_days(PRODUCT_KEY, days)), F.lit(0))
     rising = (
-        view_counts(views, name="views")
+        view_counts(skip_inactive_if_cheap(views, active), name="views")
         .withColumn("prior_views", before)
         .withColumn("lift", days * (F.col("views") + 1) / (F.col("prior_views") + days))
         .where((F.col("views") >= least_views) & (F.col("lift") > 1))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.text import is_filled
-from adrank.operators.joins import join_lookup
+from adrank.operators.joins import fits_broadcast, join_lookup
 
 
 def _listed(active: DataFrame) -> DataFrame:
@@ -22,11 +22,19 @@ def active_ids(active: DataFrame) -> DataFrame:
     return _listed(active).distinct()
 
 
-def keep_active(rows: DataFrame, active: DataFrame) -> DataFrame:
-    """The rows of active advertisers, once each.
+def skip_inactive_if_cheap(events: DataFrame, active: DataFrame) -> DataFrame:
+    """Drop unlisted advertisers' events before they are counted, if that needs no shuffle.
 
-    The join is an inner one because Spark would move a semi join down to the single events.
+    This only saves work. With a list too large to broadcast, all events come back.
     """
+    ids = _listed(active)
+    if not fits_broadcast(ids):
+        return events
+    return join_lookup(events, ids, ["advertiser_id"], "left_semi")
+
+
+def keep_active(rows: DataFrame, active: DataFrame) -> DataFrame:
+    """The rows of active advertisers, once each."""
     return join_lookup(rows, active.select("advertiser_id").distinct(), ["advertiser_id"])
 
 

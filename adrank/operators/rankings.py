@@ -2,7 +2,8 @@
 
 Events are counted, the counts are cut to lists, and only then is the active list joined. Listing
 an advertiser twice doubles all its counts and so changes no order; joining last gives the same
-lists while the join sees at most ``k`` rows per advertiser and day.
+lists while the join sees at most ``k`` rows per advertiser and day. A list that is small enough to
+broadcast also filters the events at the scan.
 """
 
 from collections.abc import Mapping
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.scores import best_first
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, stack_scores
-from adrank.operators.active import keep_active, scale_per_listing
+from adrank.operators.active import keep_active, scale_per_listing, skip_inactive_if_cheap
 from adrank.operators.counts import click_rates, view_counts
 from adrank.operators.ordering import top_k
 from adrank.policy import LIST_LENGTH
@@ -35,9 +36,9 @@ def rank_events(
 
     Leave ``active`` out for a log that is already filtered.
     """
-    lists = cut_lists(model, SCORERS[model.name](events), k).select(*model.schema.names)
     if active is None:
-        return lists
+        return cut_lists(model, SCORERS[model.name](events), k).select(*model.schema.names)
+    lists = rank_events(model, skip_inactive_if_cheap(events, active), k=k)
     counts = [column.name for column in model.schema if column.dataType == LONG]
     return scale_per_listing(lists, active, counts)
 
@@ -59,16 +60,21 @@ def top_product(
     return rank_events(TOP_PRODUCT, views, active, k)
 
 
-def scored_products(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Every candidate of both models as (model, date, advertiser_id, product_id, score)."""
-    return stack_scores({name: SCORERS[name](logs[model.feed]) for name, model in MODELS.items()})
+def scored_products(logs: Mapping[str, DataFrame], active: DataFrame) -> DataFrame:
+    """Both models' candidates as (model, date, advertiser_id, product_id, score).
+
+    All of the active advertisers' are there, and possibly others.
+    """
+    events = {feed: skip_inactive_if_cheap(log, active) for feed, log in logs.items()}
+    return stack_scores({name: SCORERS[name](events[model.feed]) for name, model in MODELS.items()})
 
 
 def ranked_lists(
     logs: Mapping[str, DataFrame], active: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Both models' lists of active advertisers: ``scored_products`` cut to ``k``, with rank."""
-    return keep_active(top_k(scored_products(logs), MODEL_LIST_KEY, best_first(), k), active)
+    lists = top_k(scored_products(logs, active), MODEL_LIST_KEY, best_first(), k)
+    return keep_active(lists, active)
 
 
 def as_arrays(ranked: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import landed_late
 from adrank.functions.scores import ctr
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, stack
-from adrank.operators.active import active_ids, flag_active, keep_active, scale_per_listing
+from adrank.operators.active import flag_active, keep_active, scale_per_listing
 from adrank.operators.counts import AD_MEASURES, click_rates, complete
 from adrank.operators.joins import join_lookup
 from adrank.operators.periods import distinct_dates
@@ -79,17 +79,19 @@ def _within_stored_days(rows: DataFrame, table: DatedTable) -> DataFrame:
     return rows.where(F.col("date").between(days[0], days[-1])) if days else rows.limit(0)
 
 
-def sync_active_list(table: DatedTable, ranking: DataFrame, active: DataFrame) -> DataFrame:
+def sync_active_list(
+    table: DatedTable, model: Model, events: DataFrame, active: DataFrame
+) -> DataFrame:
     """Bring a table of lists in line with a changed active list.
 
-    Advertisers who left lose their rows. Newcomers get their past lists from ``ranking``, which the
+    Advertisers who left lose their rows. Newcomers get their past lists from ``events``, which the
     daily load would never add. Everyone else's rows stay as they are. Returns per advertiser what
     happened, with its rows before and after.
     """
     before = table.latest()
     stored = before.read()
     known = stored.select("advertiser_id").distinct()
-    backfill = keep_active(ranking, active_ids(active).join(known, "advertiser_id", "left_anti"))
+    backfill = rank_events(model, events, active.join(known, "advertiser_id", "left_anti"))
 
     stored_lists = flag_active(stored.select(*LIST_KEY).distinct(), active)
     days = distinct_dates(stored_lists.where(~F.col("active")))
@@ -116,8 +118,7 @@ def sync_store(store: ServingStore, logs: Mapping[str, DataFrame], active: DataF
 
     def sync(model: Model) -> DataFrame:
         table = store.file_table(model)
-        ranking = rank_events(model, _within_stored_days(logs[model.feed], table), active)
-        return sync_active_list(table, ranking, active)
+        return sync_active_list(table, model, _within_stored_days(logs[model.feed], table), active)
 
     with store.exclusive():
         return stack(dict(zip(MODELS, side_by_side(store.spark, sync, MODELS.values()))))

@@ -5,7 +5,7 @@ be looked at before it touches the live tables.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import landed_late
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, ModelFrames, stack
 from adrank.operators import rankings
-from adrank.operators.active import keep_active
-from adrank.operators.periods import first_retained
+from adrank.operators.active import active_ids
+from adrank.operators.periods import in_days_before
 from adrank.plans import archive, daily, exports, ingest, loading, maintenance
 from adrank.plans.spells import SpellHistory
-from adrank.policy import RUN_HOUR
+from adrank.policy import RETENTION_DAYS, RUN_HOUR
 from adrank.serving.answers import recommendations
 from adrank.session import side_by_side
 from adrank.sources.dated_table import DatedTable
@@ -151,11 +151,10 @@ def active_list_sync(
 ) -> DataFrame:
     """Move a week of view lists from the advertisers served so far to the active ones."""
     tables = Tables(spark, data_dir)
-    week = first_retained(as_of), as_of - timedelta(days=1)
-    lists = rankings.top_product(tables.views.where(F.col("date").between(*week)))
+    week = tables.views.where(in_days_before(F.lit(as_of), RETENTION_DAYS))
     table = DatedTable(spark, scratch_folder(spark, "sync"), TOP_PRODUCT.schema)
-    table.append(keep_active(lists, tables.read("serving_product")))
-    return maintenance.sync_active_list(table, lists, tables.active)
+    table.append(rankings.top_product(week, active_ids(tables.read("serving_product"))))
+    return maintenance.sync_active_list(table, TOP_PRODUCT, week, active_ids(tables.active))
 
 
 def recommendation_spells(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adrank.operators import ordering
 from adrank.operators.active import repeat_per_listing
-from adrank.operators.joins import SALT_BUCKETS, join_lookup, join_skewed
+from adrank.operators.joins import SALT_BUCKETS, join_lookup, join_skewed, salt_of
 from adrank.operators.rankings import top_ctr, top_product
 from adrank.operators.runs import merge_runs
 from tests.support import (
@@ -108,6 +108,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, without_broadcast, join):
     assert sum(key == 0 for key, _ in tasks) > SALT_BUCKETS / 2
 
 
+def test_a_salt_ignores_values_that_a_retry_may_compute_differently(spark):
+    rows = [("A", 0.1 + 0.2, [1, 2]), ("A", 0.3, [2, 1])]
+    twins = spark.createDataFrame(rows, "key string, total double, seen array<int>")
+    assert twins.select(salt_of(twins, F.lit(10**6))).distinct().count() == 1
+
+
 def test_running_totals_equal_one_window(spark, skewed):
     rows = skewed.withColumn("value", (F.hash("id") % 4000) / 7)
     band = ordering.magnitude_band(F.col("value"))

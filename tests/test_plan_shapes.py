@@ -54,6 +54,18 @@ def test_adaptive_execution_splits_a_salted_bucket_of_equal_events(spark, withou
         assert "skew=true" in plan_of(lists)
 
 
+def test_a_small_active_list_filters_events_before_they_are_counted(tables):
+    _, _, below_the_count = plan_of(top_ctr(tables.ads, tables.active)).partition("partial_sum")
+    assert "LeftSemi" in below_the_count.partition("FileScan")[0]
+
+
+def test_the_backtest_reads_the_view_log_once(spark):
+    result = analytics.model_backtest(spark, data_dir("sf0.001"))
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert executed.count("product_views.parquet") == 1
+
+
 def test_a_ranking_does_not_read_arrival_times(tables):
     assert "landed_at" not in plan_of(top_ctr(tables.ads, tables.active))
 
