@@ -40,11 +40,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It is never overwritten."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/_{uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:
