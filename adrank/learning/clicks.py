@@ -31,16 +31,10 @@ OUTCOME_DAYS = 7
 # Recent traffic is a sum in which a day's weight halves over this many days.
 HALF_LIFE_DAYS = 5
 
-# Clicks beyond one plus this share of a day's impressions are taken for robots and not learnt.
-PLAUSIBLE_CLICK_SHARE = 0.3
-
 # Trials' worth of belief that an advertiser has the overall rate, and a product its advertiser's.
 ADVERTISER_PRIOR_TRIALS = 200
 PRODUCT_PRIOR_TRIALS = 60
 
-# With fewer clicks in the outcome week, the first guess is used as it is.
-LEAST_CLICKS_TO_FIT = 100
-
 
 @dataclass(frozen=True)
 class History:
@@ -49,7 +43,6 @@ class History:
     products: DataFrame
     advertisers: DataFrame
     base_rate: float
-    can_fit: bool
 
     @classmethod
     def before(cls, cutoff: date, ads: DataFrame, views: DataFrame) -> History:
@@ -63,8 +56,7 @@ class History:
         overall = products.where("training").agg(*[F.zeroifnull(F.sum(m)) for m in measures])
         clicks, trials, next_clicks, next_trials = overall.first()
         base_rate = (clicks + next_clicks + 0.5) / (trials + next_trials + 1)
-        can_fit = min(next_clicks, next_trials - next_clicks, trials) >= LEAST_CLICKS_TO_FIT
-        return cls(products, advertisers, base_rate, can_fit)
+        return cls(products, advertisers, base_rate)
 
     def stage(self, training: bool) -> tuple[DataFrame, DataFrame]:
         """The products and the advertisers of one of the two descriptions."""
@@ -78,7 +70,7 @@ class History:
 
 
 def _describe_products(days: DataFrame, cutoff: date) -> DataFrame:
-    clicks = F.least("click", 1 + F.ceil(F.col("impression") * PLAUSIBLE_CLICK_SHARE))
+    clicks = F.col("click")
     trials = clicks + F.col("impression")
     age = F.datediff(F.lit(cutoff), "date") - F.when(F.col("training"), OUTCOME_DAYS).otherwise(0)
     known, fading = F.col("age") > 0, F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
@@ -137,13 +129,11 @@ def fit_click_model(ads: DataFrame, views: DataFrame, cutoff: date, path: str) -
     catalogue and are saved as tables; ``model.json`` is written last and marks a finished model.
     """
     history = History.before(cutoff, ads, views)
-    coefficients = {}
-    if history.can_fit:
-        tried = history.rated(training=True).where(F.col("next_trials") > 0)
-        examples = tried.withColumns(
-            {"label": F.col("next_clicks") / F.col("next_trials"), "weight": F.col("next_trials")}
-        )
-        coefficients = fit_correction(examples, "binomial", _log_odds("rate"), _rate_features())
+    tried = history.rated(training=True).where(F.col("next_trials") > 0)
+    examples = tried.withColumns(
+        {"label": F.col("next_clicks") / F.col("next_trials"), "weight": F.col("next_trials")}
+    )
+    coefficients = fit_correction(examples, "binomial", _log_odds("rate"), _rate_features())
 
     products, advertisers = history.stage(training=False)
     known = products.select(*PRODUCT_KEY, "past_clicks", "past_trials", "past_views")
@@ -185,11 +175,9 @@ def learned_lists(
         "idle_days": F.log("idle_days"),
         **{name: F.log1p(name) for name in ("recent_trials", "recent_views", "past_trials")},
     }
-    coefficients = {}
-    if history.can_fit:
-        outcomes = {"label": F.col("next_clicks"), "weight": F.lit(1.0)}
-        examples = history.rated(training=True).where(seen).withColumns(outcomes)
-        coefficients = fit_correction(examples, "poisson", first_guess, features)
+    outcomes = {"label": F.col("next_clicks"), "weight": F.lit(1.0)}
+    examples = history.rated(training=True).where(seen).withColumns(outcomes)
+    coefficients = fit_correction(examples, "poisson", first_guess, features)
 
     expected = F.exp(corrected(first_guess, features, coefficients))
     scored = history.rated(training=False).where(seen).select(*PRODUCT_KEY, expected.alias("score"))

@@ -1,5 +1,6 @@
 """Generalised linear models, fitted by Spark ML and applied as plain column expressions."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.feature import VectorAssembler
@@ -7,8 +8,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
+# The ridge penalty, and the further one that thin data gets: so many examples' worth in all.
+PENALTY, PRIOR_EXAMPLES = 0.01, 30
+
 
 def fit_correction(
     examples: DataFrame, family: str, offset: Column, features: Mapping[str, Column]
@@ -16,15 +22,22 @@ def fit_correction(
     """Learn what to add to ``offset``, a first guess on the scale of the family's link.
 
     ``examples`` has the columns ``label`` and ``weight``. A ridge penalty keeps the coefficients
-    near 0, and so the prediction near the first guess, where the data says little.
+    near 0, and so the prediction near the first guess, where the data says little. Only if
+    there is nothing to learn, because no example or every example is a success, are there no
+    coefficients, and a warning is logged.
     """
     columns = [feature.cast("double").alias(name) for name, feature in features.items()]
     table = examples.select("label", "weight", offset.alias("offset"), *columns)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
     training = vectors.drop(*features).persist()
     try:
+        least, most, weight = training.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
+        if not most or (family == "binomial" and least == 1):
+            log.warning("the examples do not differ in outcome, so the first guess stands")
+            return {}
+        penalty = PENALTY + PRIOR_EXAMPLES / weight
         model = GeneralizedLinearRegression(
-            family=family, weightCol="weight", offsetCol="offset", regParam=0.01, tol=1e-3
+            family=family, weightCol="weight", offsetCol="offset", regParam=penalty, tol=1e-3
         ).fit(training)
     finally:
         training.unpersist()

@@ -1,20 +1,26 @@
 """Grouping advertisers by the weekly rhythm of their ad traffic, with k-means."""
 
+import logging
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.active import keep_active
 from adrank.operators.counts import complete
+from adrank.session import side_by_side
 from adrank.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 WEEKDAYS = range(7)
 
-# A poor start is the main risk of k-means, so many are tried on at most this many profiles.
-TRIAL_PROFILES = 4_000
-TRIAL_STARTS = 40
+# A poor start is the main risk of k-means, so several get a few iterations each.
+TRIAL_STARTS, TRIAL_ITERATIONS = 12, 8
 
-MOST_ITERATIONS = 50
+MOST_ITERATIONS = 200
 
 # Centres that move less than this in every share have settled.
 SETTLED = 1e-4
@@ -25,8 +31,9 @@ def advertiser_segments(
 ) -> DataFrame:
     """Each active advertiser's ``events``, ``segment`` and ``distance`` to its segment's mean.
 
-    An advertiser's profile is the share of its ad events on each weekday. The best trial start is
-    refined over all advertisers, each iteration being one aggregation to ``segments`` rows.
+    An advertiser's profile is the share of its ad events on each weekday. All profiles take part in
+    the trial starts. The best is refined until it settles, each iteration being one aggregation to
+    ``segments`` rows; a warning is logged if it does not.
     """
     shares = [F.count_if(F.weekday("date") == day) / F.count("*") for day in WEEKDAYS]
     rhythms = (
@@ -35,20 +42,24 @@ def advertiser_segments(
         .agg(F.count("*").alias("events"), F.array(*shares).alias("profile"))
     )
     profiles = materialize(keep_active(rhythms, active), "profiles")
+    if profiles.isEmpty():
+        centres = means = np.zeros((1, len(WEEKDAYS)))
+    else:
+        centres, means = _refine(profiles, _starting_centres(profiles, segments, seed))
+    to_own_mean = _squared_distances(means)[F.col("segment")]
+    assigned = profiles.withColumn("segment", _nearest(centres))
+    return assigned.withColumn("distance", F.sqrt(to_own_mean)).drop("profile")
 
-    centres = _starting_centres(profiles, segments, seed)
+
+def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres that decide the segments, and the means of those segments."""
     means = _member_means(profiles, centres)
     for _ in range(MOST_ITERATIONS):
-        if means is None or np.abs(means - centres).max() < SETTLED:
-            break
-        following = _member_means(profiles, means)
-        if following is None:
-            break
-        centres, means = means, following
-
-    to_own_mean = _squared_distances(centres if means is None else means)[F.col("segment")]
-    assigned = profiles.withColumn("segment", _nearest(centres))
-    return assigned.withColumn("distance", F.sqrt(to_own_mean)).drop("profile")
+        if np.abs(means - centres).max() < SETTLED:
+            return centres, means
+        centres, means = means, _member_means(profiles, means)
+    log.warning("the segments have not settled after %d iterations", MOST_ITERATIONS)
+    return centres, means
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -64,47 +75,34 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(indexed)["1"]
 
 
-def _member_means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
-    """The mean profile of each centre's members, or None if a centre has none."""
+def _member_means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean profile of each centre's members. One without any moves to the remotest profile."""
     members = profiles.groupBy(_nearest(centres).alias("segment"))
-    rows = members.agg(*[F.avg(F.col("profile")[day]) for day in WEEKDAYS]).collect()
-    return np.array(sorted(rows))[:, 1:] if len(rows) == len(centres) else None
+    shares = [F.avg(F.col("profile")[day]) for day in WEEKDAYS]
+    means, empty = centres.copy(), set(range(len(centres)))
+    for segment, *mean in members.agg(*shares).collect():
+        means[segment] = mean
+        empty.remove(segment)
+    for segment in empty:
+        remoteness = F.struct(F.array_min(_squared_distances(means)), "profile")
+        means[segment] = profiles.agg(F.max(remoteness)["profile"]).first()[0]
+    return means
 
 
 def _starting_centres(profiles: DataFrame, segments: int, seed: int) -> np.ndarray:
-    distinct = profiles.groupBy("profile").count()
-    rows = distinct.orderBy(F.xxhash64(F.lit(seed), "profile")).take(TRIAL_PROFILES)
-    if not rows:
-        return np.zeros((1, len(WEEKDAYS)))
-    points = np.array([row["profile"] for row in rows])
-    weights = np.array([row["count"] for row in rows], dtype=float)
-    if len(points) <= segments:
-        return points
-    random = np.random.default_rng(seed)
-    trials = [_trial(points, weights, segments, random) for _ in range(TRIAL_STARTS)]
-    return min(trials, key=lambda centres: weights @ _gaps(points, centres).min(axis=1))
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> np.ndarray:
-    """One k-means++ start, improved for as long as every centre keeps members."""
-    centres, odds = points[:0], weights
-    for _ in range(segments):
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _gaps(points, centres).min(axis=1)
-    owner = _gaps(points, centres).argmin(axis=1)
-    for _ in range(MOST_ITERATIONS):
-        membership = (owner == np.arange(segments)[:, None]) * weights
-        means = membership @ points / membership.sum(axis=1, keepdims=True)
-        previous, owner = owner, _gaps(points, means).argmin(axis=1)
-        if len(np.unique(owner)) < segments:
-            break
-        centres = means
-        if (owner == previous).all():
-            break
-    return centres
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    """The best of several runs of k-means||, or all distinct profiles if they are that few."""
+    distinct = profiles.select("profile").distinct().sort("profile")
+    some = [row["profile"] for row in distinct.take(segments + 1)]
+    if len(some) <= segments or segments == 1:
+        return np.array(some[:segments])
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+
+    def trial(number: int) -> tuple[float, list[np.ndarray]]:
+        start = KMeans(k=segments, seed=seed * TRIAL_STARTS + number, maxIter=TRIAL_ITERATIONS)
+        model = start.fit(points)
+        return model.summary.trainingCost, model.clusterCenters()
+
+    trials = side_by_side(profiles.sparkSession, trial, range(TRIAL_STARTS))
+    _, centres = min(trials, key=lambda outcome: outcome[0])
+    # A run can end with too few centres. Repeats get no members, and so are moved.
+    return np.resize(centres, (segments, len(WEEKDAYS)))

@@ -1,5 +1,6 @@
 """The fitted models, against brute force or by their accuracy on held-out days."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from itertools import product as all_combinations
@@ -81,8 +82,8 @@ def test_consensus_matches_counting_every_pair(spark, any_data):
 
 def test_consensus_is_the_same_for_advertisers_too_large_for_a_task(spark, hostile_dir):
     lists = Tables(spark, hostile_dir).serving
-    result = consensus.consensus_ranking(lists, iterations=4, rows_per_task=80)
-    assert_same_rows(result.collect(), consensus_from_pairs(hostile_dir, 4))
+    result = consensus.consensus_ranking(lists, iterations=20, rows_per_task=80)
+    assert_same_rows(result.collect(), consensus_from_pairs(hostile_dir, 20))
 
 
 def beta_binomial_likelihood(counts, a, b):
@@ -205,6 +206,29 @@ def test_segments_with_fewer_profiles_than_segments(spark):
     assert segments.advertiser_segments(ads_frame(spark, []), active).collect() == []
 
 
+def test_segments_that_do_not_settle_are_reported(spark, hostile_dir, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "MOST_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "_starting_centres", lambda *_: np.zeros((4, 7)))
+    tables = Tables(spark, hostile_dir)
+    rows = segments.advertiser_segments(tables.ads, tables.active).collect()
+    assert "have not settled" in caplog.text and len({row.segment for row in rows}) > 1
+
+
+def test_a_click_model_is_fitted_to_all_clicks_however_few(spark, tmp_path):
+    tables = Tables(spark, data_dir("sf0.001"))
+    clicks.fit_click_model(tables.ads, tables.views, CUTOFF, str(tmp_path))
+    assert len(json.loads((tmp_path / "model.json").read_text())["coefficients"]) == 5
+    examples, _ = clicks.History.before(CUTOFF, tables.ads, tables.views).stage(training=True)
+    week = [row[3] for row in run_sql(tables.folder, DAILY_TRIALS)[1] if may(17) <= row[0] < CUTOFF]
+    assert examples.agg(F.sum("next_clicks")).first()[0] == sum(week)
+
+
+def test_a_click_model_says_so_when_it_has_no_click_to_learn_from(spark, tmp_path, caplog):
+    ads = ads_frame(spark, ad("p", day=may(1)) + ad("p", day=may(20)))
+    clicks.fit_click_model(ads, views_frame(spark, []), CUTOFF, str(tmp_path))
+    assert "the first guess stands" in caplog.text
+
+
 def test_click_model_beats_the_overall_rate(spark, filled_data):
     trials = run_sql(filled_data, DAILY_TRIALS)[1]
     earlier = [row for row in trials if row[0] < CUTOFF]
