@@ -2,8 +2,8 @@
 
 A long text is pre-tokenised as overlapping chunks in parallel. The split pattern never looks back,
 so once a chunk's scan meets a boundary of the true scan, the two agree from there on. The text is
-cut at such boundaries, and the pieces are encoded in parallel again. Ids are packed as little-endian
-unsigned 32-bit integers, ready to be written to a training file.
+cut at such boundaries, and the pieces are encoded in parallel again. Ids are packed as
+little-endian unsigned 32-bit integers, ready to be written to a training file.
 """
 
 import unicodedata

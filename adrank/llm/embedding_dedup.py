@@ -59,7 +59,8 @@ def find_similar_vectors(
     for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = nodes.where(F.size("vector") == length)
         sample = alike.select("vector").orderBy(F.xxhash64("vector")).limit(sample_size).toArrow()
-        quantiser = fit_quantiser(_units(sample["vector"].combine_chunks()), count, threshold, recall)
+        units = _units(sample["vector"].combine_chunks())
+        quantiser = fit_quantiser(units, count, threshold, recall)
         weight = cells.weight_of(F.lit(8 * length), cell_members)
         findings.append(_search(alike, quantiser, threshold, weight))
     found = store(reduce(DataFrame.union, findings), "vector-links")

@@ -67,7 +67,7 @@ def dedup_lines(
     lines = lines.select("line", "check", "size", F.struct(*DOCUMENT, "number").alias("item"))
     firsts = lines.groupBy("line", "check", "size").agg(F.min("item").alias("item"), F.count("*"))
     firsts = store(firsts.toDF(*lines.columns, "copies"), "first-lines")
-    repeated = firsts.where(F.col("copies") > 1).select("line", "check", F.col("item").alias("first"))
+    repeated = firsts.where("copies > 1").select("line", "check", F.col("item").alias("first"))
     later_copies = lines.join(repeated, ["line", "check"]).where(F.col("item") != F.col("first"))
 
     candidates = _candidates(texts.select("text"), exact, 1 << rarity_bits, cell_members)

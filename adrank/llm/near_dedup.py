@@ -54,7 +54,7 @@ def find_near_copies(
     sketched = store(map_batches(texts, partial(_sketch, width=shingle_words), schema), "sketches")
     linkable = F.col("id").isNotNull() & (F.col("size") > 0)
     firsts = sketched.where(linkable).groupBy("digest").agg(F.min("id").alias("node"))
-    folded = store(sketched.where(linkable).join(firsts, "digest").drop("digest"), "folded-sketches")
+    folded = store(sketched.where(linkable).join(firsts, "digest").drop("digest"), "folded")
     distinct = folded.where(F.col("id") == F.col("node"))
 
     linked = _linked(distinct, texts, threshold, shingle_words, cell_members)

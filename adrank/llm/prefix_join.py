@@ -1,9 +1,9 @@
 """The filters of an exact Jaccard self-join of lines (PPJoin; Xiao, Wang, Lin and Yu, 2008).
 
 With tokens in one global order, rarest first, two sets that are similar enough must share a token
-of their short prefixes. Each prefix token becomes a *posting*, and postings of one token meet. There
-the length filter and the positional filter apply, the latter sharpened by a 64-bit parity sketch of
-the tokens that follow. No filter ever rejects a similar pair.
+of their short prefixes. Each prefix token becomes a *posting*, and postings of one token meet.
+There the length filter and the positional filter apply, the latter sharpened by a 64-bit parity
+sketch of the tokens that follow. No filter ever rejects a similar pair.
 
 The sketch can only tell small sets apart. So the tokens of a long line are dealt by hash into
 *parts*, which are joined like lines: if two lines reach the threshold, so does one pair of parts.
@@ -202,7 +202,8 @@ def _link_similar(postings: np.ndarray, by_size: np.ndarray, threshold: Fraction
     while len(smaller := smaller[smaller + distance < end[smaller]]):
         larger = smaller + distance
         differing = np.bitwise_count(rest[smaller] ^ rest[larger]).astype(np.int64)
-        close = smaller[differing * may_differ.denominator <= allowance[smaller] + allowance[larger]]
+        allowed = allowance[smaller] + allowance[larger]
+        close = smaller[differing * may_differ.denominator <= allowed]
         close = close[line[close] != line[close + distance]]
         forest.unite(close, close + distance)
         distance += 1

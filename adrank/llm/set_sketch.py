@@ -78,7 +78,8 @@ def estimate_jaccard(
     def chance_to_lead(share_alone: np.ndarray) -> np.ndarray:
         return np.log1p(share_alone * (1 / BASE - 1)) / -math.log(BASE)
 
-    greater, less = chance_to_lead(own - other * similarity), chance_to_lead(other - own * similarity)
+    greater = chance_to_lead(own - other * similarity)
+    less = chance_to_lead(other - own * similarity)
     outcomes = (registers > others, registers < others, registers == others)
     likelihood = sum(
         seen.sum(axis=1, keepdims=True, dtype=np.float32) * np.log(np.maximum(chance, 1e-9))
@@ -92,9 +93,10 @@ def band_width(threshold: float, miss_chance: float) -> int:
 
     Registers agree at least as often as the sets' similarity says, so this is on the safe side.
     """
-    widths = range(1, REGISTERS + 1)
-    safe = (width for width in widths if (1 - threshold**width) ** (REGISTERS // width) <= miss_chance)
-    return max(safe, default=1)
+    for width in range(REGISTERS, 1, -1):
+        if (1 - threshold**width) ** (REGISTERS // width) <= miss_chance:
+            return width
+    return 1
 
 
 def least_plausible(threshold: float) -> float:

@@ -31,7 +31,7 @@ UNSTABLE_STARTS = 3
 REMEMBERED_WORDS, REMEMBERED_CHARS = 600_000, 32
 
 # The last UTF-8 bytes of all that is or once was white space; none lies beyond U+3000.
-_SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["᠎"]
+_SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e"]
 MAY_END_A_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
 
@@ -69,20 +69,27 @@ def count_tokens(
     return by_length(docs, text_column, chunk_chars, "n_tokens", counted, in_chunks)
 
 
+def _can_be_spliced(spec: dict) -> bool:
+    split = spec["pre_tokenizer"] or {}
+    if split.get("type") != "ByteLevel" or not split.get("use_regex", True):
+        return False
+    if spec["normalizer"] or split["add_prefix_space"] or spec["model"].get("dropout"):
+        return False
+    return all(
+        token["content"].split() == [token["content"]]
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        for token in spec["added_tokens"]
+    )
+
+
 class TokenCounter:
     """A tokenizer for which splicing is provably exact. Any other is refused."""
 
     def __init__(self, tokenizer_file: str):
         spec = json.loads(tokenizer_file)
-        split = spec["pre_tokenizer"] or {}
-        byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-        rewrites = spec["normalizer"] or split.get("add_prefix_space") or spec["model"].get("dropout")
-        specials = [token["content"] for token in spec["added_tokens"]]
-        spacing = any(special.split() != [special] for special in specials) or any(
-            token[rule] for token in spec["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")
-        )
-        if not byte_level or rewrites or spacing:
+        if not _can_be_spliced(spec):
             raise ValueError("only byte-level tokenizers that take a text as it is can be spliced")
+        specials = [token["content"] for token in spec["added_tokens"]]
         self._longest_special = max(map(len, specials), default=0)
         self._tokenizer = Tokenizer.from_str(tokenizer_file)
         self._tokenizer.no_truncation()

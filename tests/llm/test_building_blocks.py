@@ -28,8 +28,8 @@ def test_words_are_found_and_hashed_as_python_splits_them(texts):
 
 
 def test_a_long_word_is_hashed_whole_and_in_order():
-    blocks = ["a" * 8, "b" * 8, "c" * 8]
-    words = ["".join(order) + tail for order in product(blocks, repeat=3) for tail in ("", "x", "\0")]
+    orders = product(["a" * 8, "b" * 8, "c" * 8], repeat=3)
+    words = ["".join(order) + tail for order in orders for tail in ("", "x", "\0")]
     assert len(set(Words.of(pa.array([" ".join(words)])).hashes().tolist())) == len(words)
 
 

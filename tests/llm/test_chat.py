@@ -59,7 +59,8 @@ def observed(result):
 
 
 def test_each_speaker_is_the_assistant_once(spark):
-    rows = [(1, 0, "system", "Hi."), (1, 1, "Ann", "Tea?"), (1, 2, "Bo", "No."), (1, 3, "Cy", "Yes")]
+    rows = [(1, 0, "system", "Hi."), (1, 1, "Ann", "Tea?")]
+    rows += [(1, 2, "Bo", "No."), (1, 3, "Cy", "Yes")]
     rendered = observed(rotate_perspectives(table(spark, rows, SCHEMA)))
     assert set(rendered) == {(1, "Ann", 0), (1, "Bo", 0), (1, "Cy", 0)}
     text, masked, _ = rendered[1, "Bo", 0]

@@ -51,17 +51,19 @@ def test_recall_of_links_just_above_the_threshold(spark, length, lean):
     random = np.random.default_rng(3)
     first = random.standard_normal((1500, length)) + lean
     vectors = np.concatenate([first, turned(first, random.uniform(0.89, 0.91, 1500), random)])
-    found, true = ([row[1] for row in rows] for rows in (search(spark, vectors), by_brute_force(vectors)))
+    found = [row[1] for row in search(spark, vectors)]
+    true = [row[1] for row in by_brute_force(vectors)]
     assert all(got <= wanted for got, wanted in zip(found, true, strict=True))
     assert sum(found) >= 0.95 * sum(true) > 1000
 
 
 @pytest.mark.parametrize("cell_members", [40, 512])
-def test_crowds_of_copies_and_near_copies_are_counted_exactly(spark, without_broadcast, cell_members):
+def test_crowds_of_near_copies_are_counted_exactly(spark, without_broadcast, cell_members):
     random = np.random.default_rng(4)
     others = random.standard_normal((400, 64))
     near = turned(np.repeat(others[:2], 120, axis=0), np.full(240, 0.995), random)
-    vectors = random.permutation(np.concatenate([others, near, np.repeat(others[1:3], 150, axis=0)]))
+    equal = np.repeat(others[1:3], 150, axis=0)
+    vectors = random.permutation(np.concatenate([others, near, equal]))
     assert search(spark, vectors, cell_members=cell_members) == by_brute_force(vectors)
 
 

@@ -31,7 +31,7 @@ def test_a_table_compares_contents_and_stays_shut_once_full():
 
 def test_odd_rows(spark):
     long = "long " * 500_000
-    rows = [(1, None), (2, ""), (3, "a"), (4, "a "), (5, "A"), (6, "é"), (7, "é")]
+    rows = [(1, None), (2, ""), (3, "a"), (4, "a "), (5, "A"), (6, "é"), (7, "e\u0301")]
     rows += [(8, "twice"), (8, "twice"), (None, "twice"), (None, "nameless"), (None, "nameless")]
     rows += [(-9, long), (-10, long), (11, long + "!")]
     docs = with_clashes(documents(spark, rows), "kept", "keep_id")
@@ -45,7 +45,7 @@ def test_colliding_hashes_overflow_into_further_levels(spark):
 
 
 def test_a_text_with_a_third_of_the_rows_is_settled_in_shares(spark, without_broadcast):
-    rows = [(number, "hot" if number % 3 == 0 else f"text {number % 1000}") for number in range(3000)]
+    rows = [(at, "hot" if at % 3 == 0 else f"text {at % 1000}") for at in range(3000)]
     assert bag(find_copies(documents(spark, rows), table_bytes=20_000)) == by_hand(rows)
 
 

@@ -39,7 +39,8 @@ def candidate_groups(lines, threshold, crowd):
             buckets.setdefault(bucket, []).append(packed)
     groups = {}
     for packs in buckets.values():
-        for group, line in prefix_join.find_candidates([pa.record_batch({"postings": packs})], exact):
+        batches = [pa.record_batch({"postings": packs})]
+        for group, line in prefix_join.find_candidates(batches, exact):
             groups.setdefault(line, set()).add(group)
     fingerprints = prefix_join.LineSets.of(texts).fingerprints().tolist()
     return [groups.get(fingerprint, set()) for fingerprint in fingerprints], buckets

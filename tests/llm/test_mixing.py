@@ -46,7 +46,7 @@ def test_slots_are_equal_blocks_and_every_prefix_is_near_the_shares(spark):
     for slot, held in slots.items():
         (source,) = {piece.source for piece in held}
         seen[source] += 1
-        assert all(abs(seen[name] - (slot + 1) * weight / 4) < 3 for name, weight in WEIGHTS.items())
+        assert all(abs(seen[name] - (slot + 1) * WEIGHTS[name] / 4) < 3 for name in WEIGHTS)
         for piece in held:
             assert piece.first_word == read[piece.doc_id, piece.epoch]
             read[piece.doc_id, piece.epoch] += piece.words
@@ -73,8 +73,9 @@ def test_odd_rows(spark):
     rows += [(4, "same row", "a"), (4, "same row", "a"), (5, "long " * 300_000, "b")]
     docs = with_clashes(table(spark, rows, SCHEMA), "slot", "taken", "target")
     mix = mix_sources(docs, lambda sources: [1] * len(sources), budget=2)
-    sizes = Counter((doc_id, len(words_of(text)), 2 * len(words_of(text))) for doc_id, text, _ in rows)
-    assert bag(mix.usage(), "doc_id", "size", "taken") == sizes
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, _ in rows]
+    taken_twice = Counter((doc_id, size, 2 * size) for doc_id, size in sizes)
+    assert bag(mix.usage(), "doc_id", "size", "taken") == taken_twice
     assert mix.documents().columns == docs.columns
     assert bag(mix.documents(), "doc_id", "text", "source") == Counter(rows[2:] * 2)
 
@@ -87,7 +88,8 @@ def test_no_words(spark, rows):
 
 
 def test_sample_documents(spark, sample):
-    rows, sizes, taken = sample_rows(sample, "documents", "doc_id", "text", "source"), Counter(), Counter()
+    rows = sample_rows(sample, "documents", "doc_id", "text", "source")
+    sizes, taken = Counter(), Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     free = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))

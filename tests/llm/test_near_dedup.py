@@ -38,7 +38,8 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(40)]
     rows = [(size, " ".join(words[: size + 4])) for size in (14, 17, 20, 23, 28)]
     found = find_near_copies(documents(spark, rows), 0.85)
-    assert dict(bag(found, "doc_id", "component_id").keys()) == {14: 14, 17: 17, 20: 17, 23: 17, 28: 28}
+    components = dict(bag(found, "doc_id", "component_id").keys())
+    assert components == {14: 14, 17: 17, 20: 17, 23: 17, 28: 28}
 
 
 @pytest.mark.parametrize("cell_members", [4, 256])

@@ -23,6 +23,10 @@ def texts(docs):
     return list(bag(docs, "doc_id", "text").elements())
 
 
+def word_count(docs):
+    return sum(len(text.split()) for _, text in texts(docs))
+
+
 def assert_round_trip(mixed, encoded):
     digests = Counter((doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in texts(mixed))
     assert bag(encoded, "doc_id", "decoded_sha256") == digests
@@ -34,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     words = corpus.prose(random.Random(14), 60)
     rewrapped = [" ".join(words), " ".join(words[:30]) + "\n" + " ".join(words[30:])]
     planted = [(9000 + at, text, "en", "src0", len(text)) for at, text in enumerate(rewrapped)]
-    docs = queries.read_table(spark, folder, "documents").union(corpus.table(spark, planted, SCHEMA))
+    docs = queries.read_table(spark, folder, "documents")
+    docs = docs.union(corpus.table(spark, planted, SCHEMA))
     _, clean, trimmed, distinct, mixed, encoded = stage_results(spark, docs, folder)
 
     rejected = bag(queries.toxicity_scores(spark, folder).where("predicted = 1"), "doc_id")
@@ -49,8 +54,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert 9000 in leaders and 9001 not in leaders
 
     assert set(texts(mixed)) <= set(texts(distinct))
-    before, after = (sum(len(text.split()) for _, text in texts(rows)) for rows in (distinct, mixed))
-    assert 1.45 < after / before < 1.55
+    assert 1.45 < word_count(mixed) / word_count(distinct) < 1.55
     assert_round_trip(mixed, encoded)
 
 

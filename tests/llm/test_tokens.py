@@ -21,8 +21,8 @@ from tests.support import bag
 # Fragments whose pre-tokens depend on their neighbours.
 FRAGMENTS = [
     *["a", "the", "s", "re", "ll", "'", "'s", "'re", "7", "2024", ".", "!?", "<|", "|>"],
-    *[" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", " ", "　", "\x85", "\x1c"],
-    *["é", "é", "à", "я", "漢字", "🙂", "\U000323b0", "᠎", "\x00", "<|endoftext|>"],
+    *[" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2003", "\u3000", "\x85", "\x1c"],
+    *["é", "e\u0301", "à", "я", "漢字", "🙂", "\U000323b0", "\u180e", "\x00", "<|endoftext|>"],
 ]
 
 # Digits go in threes from the start of their run, so a chunk can stay out of step for long.
@@ -71,7 +71,7 @@ def token_count(text):
     "pattern, chunk, overlap",
     [(bpe.SPLIT_PATTERN, 32, 16), (bpe.SPLIT_PATTERN, 7, 7), (TRIPLES_PATTERN, 32, 16)],
 )
-def test_stitched_chunks_encode_like_the_whole_text_and_decode_to_it(spark, pattern, chunk, overlap):
+def test_stitched_chunks_encode_like_the_whole_text_and_decode(spark, pattern, chunk, overlap):
     rows, ranks = awkward_texts(400), tokenizer_path(queries.RANK_FILE)
     sizes = {"chunk_chars": chunk, "overlap_chars": overlap}
     encoded = bpe.encode(documents(spark, rows), ranks, pattern=pattern, **sizes)
@@ -104,7 +104,8 @@ def test_decoding_gives_raw_bytes_and_refuses_unknown_ids():
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_counting_word_by_word_equals_encoding_the_text(texts):
-    assert counter().count(pa.array(["cut", *texts])[1:]).to_pylist() == list(map(token_count, texts))
+    counts = counter().count(pa.array(["cut", *texts])[1:])
+    assert counts.to_pylist() == list(map(token_count, texts))
 
 
 @pytest.mark.parametrize("chunk, overlap", [(32, 32), (40, 4)])
