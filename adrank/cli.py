@@ -27,8 +27,10 @@ OPTIONS = {
     "data": {"help": "data folder with the input tables as <name>.parquet"},
     "raw": {"help": "folder with advertiser_ids.csv, ads_views.csv and product_views.csv"},
     "work": {"help": "folder for the filtered logs and the rankings"},
-    "multiline": {"action": "store_true", "help": "raw values may hold line breaks"},
-    "archived": {"help": "read the logs from this archive instead of the data folder"},
+    "multiline": {"action": "store_true", "help": "read each raw file in one task, unchecked"},
+    "archived": {"help": "add new events to this archive, and rank from it"},
+    "until": {"type": datetime.fromisoformat, "help": "leave events that landed after this (UTC)"},
+    "replace": {"action": "store_true", "help": "replace the logs' dates, not add to them"},
     "ingested": {"help": "read the logs from the output of an ingest instead"},
     "inbox": {"help": "folder of delivered CSV files, with one sub-folder per feed"},
     "source": {"help": "folder in which Parquet files arrive, with one sub-folder per table"},

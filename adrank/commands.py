@@ -20,28 +20,20 @@ from adrank.plans.spells import SpellHistory
 from adrank.schemas import ADS_FEED, VIEWS_FEED
 from adrank.serving import answers, audit
 from adrank.serving import queries as serving_queries
-from adrank.sources import queries as sources_queries
 from adrank.sources.dated_table import open_table
-from adrank.sources.deliveries import read_inbox
+from adrank.sources.deliveries import open_inbox
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.synthetic import Workload
 from adrank.sources.tables import TABLE_SCHEMAS, Tables
 from adrank.streaming import answering, intake, lists, monitors
-from adrank.streaming.runtime import await_all, read_stream
+from adrank.streaming.runtime import await_all, current_lists, read_stream
 
 COMMANDS: dict[str, Callable] = {}
 
 # Everything that runs on a data folder alone, by name.
 QUERIES = {
     name: function
-    for module in (
-        plans_queries,
-        serving_queries,
-        analytics_queries,
-        learning_queries,
-        sources_queries,
-        steps,
-    )
+    for module in (plans_queries, serving_queries, analytics_queries, learning_queries, steps)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if "data_dir" in inspect.signature(function).parameters
 }
@@ -91,12 +83,10 @@ def refresh(
     if archived and ingested:
         raise ValueError("the logs come from an archive or from an ingest, not from both")
     if archived:
-        logs = archive.read_archive(data.spark, archived)
-    elif ingested:
-        logs = ingest.read_ingested_logs(data.spark, ingested)
+        daily.refresh_from_archive(store, archived, data.logs, data.active, as_of)
     else:
-        logs = data.logs
-    daily.refresh(store, logs, data.active, as_of)
+        logs = ingest.read_ingested_logs(data.spark, ingested) if ingested else data.logs
+        daily.refresh(store, logs, data.active, as_of)
 
 
 @command
@@ -151,7 +141,7 @@ def import_lists(store: ServingStore, data: Tables) -> DataFrame:
 
 @command
 def sweep(store: ServingStore, as_of: date | None = None) -> DataFrame:
-    """Expire old days without loading any, and account for them."""
+    """Expire old days without loading any, account for them, and log the folders left behind."""
     return loading.sweep(store, as_of or today())
 
 
@@ -176,7 +166,7 @@ def sync(store: ServingStore, data: Tables) -> DataFrame:
 @command
 def show(spark: SparkSession, table: str) -> DataFrame:
     """Show the published rows of a serving table, or of a table that a merge or stream keeps."""
-    return open_table(spark, table).read()
+    return current_lists(open_table(spark, table).read())
 
 
 @command
@@ -202,20 +192,34 @@ def merge_counts(data: Tables, batch: int, out: str) -> None:
 @command
 def validate_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Count the data lines of every delivered file by what is wrong with them."""
-    return ingest.count_outcomes(read_inbox(spark, inbox))
+    delivered = open_inbox(spark, inbox)
+    return ingest.count_outcomes(delivered.files, delivered.lines())
 
 
 @command
 def ingest_inbox(spark: SparkSession, inbox: str, out: str) -> DataFrame:
-    """Turn delivered CSV files into event tables, and count the lines set aside."""
-    ingest.ingest(read_inbox(spark, inbox), out)
+    """Turn delivered CSV files into event tables, and count the lines and files set aside."""
+    ingest.ingest(open_inbox(spark, inbox).lines(), out)
     return ingest.read_quarantine(spark, out).groupBy("feed", "reason").count()
 
 
 @command
-def archive_logs(data: Tables, out: str) -> None:
-    """Store both logs by date, replacing the dates that they hold."""
-    archive.archive_logs(data.spark, data.logs, out)
+def archive_logs(
+    data: Tables, out: str, until: datetime | None = None, replace: bool = False
+) -> None:
+    """Add the newly landed events of both logs to an archive that is stored by date."""
+    if replace and until:
+        raise ValueError("a date is replaced by all of its events, whenever they landed")
+    if replace:
+        archive.replace_dates(data.spark, data.logs, out)
+    else:
+        archive.archive_logs(data.spark, data.logs, out, until)
+
+
+@command
+def sync_logs(spark: SparkSession, raw: str, out: str) -> DataFrame:
+    """Add to an archive what is new in CSV logs that were delivered again whole."""
+    return archive.sync_whole_logs(spark, raw, out)
 
 
 @command

@@ -21,9 +21,9 @@ def try_parse_day(text: Column) -> Column:
     return F.when(text.rlike(YEAR_MONTH_DAY), text.try_cast("date"))
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: Column, *context: Column) -> Column:
     """Like ``try_parse_day``, but text that is no real day fails the job. Null stays null."""
-    complaint = F.concat(F.lit("not a year-month-day date: "), text)
+    complaint = F.concat(F.lit("not a year-month-day date: "), text, *context)
     return F.when(text.isNotNull(), F.coalesce(try_parse_day(text), F.raise_error(complaint)))
 
 

@@ -33,10 +33,12 @@ def join_lookup(
     """Join a batch or a stream to a much smaller table, reading ``facts`` only once.
 
     Each key's facts are dealt into ``SALT_BUCKETS`` and meet a copy of the lookup's rows in each.
+    Where adaptive execution cannot split those further, there is a bucket for every partition.
     """
     if fits_broadcast(lookup):
         return _left_first(facts, facts.join(F.broadcast(lookup), list(on), how))
-    buckets = F.lit(SALT_BUCKETS)
+    adaptive = facts.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    buckets = F.lit(SALT_BUCKETS if adaptive and not facts.isStreaming else _most_buckets(facts))
     joined = _dealt(facts, buckets).join(_copied(lookup, buckets), [*on, "salt"], how)
     return _left_first(facts, joined.drop("salt"))
 
@@ -56,8 +58,7 @@ def join_skewed(
     if fits_broadcast(other):
         return join_lookup(facts, other, on, how)
     key_hash = F.xxhash64(*on).alias("key_hash")
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = F.least(F.ceil(F.count("*") / rows_per_bucket), F.lit(max(partitions, SALT_BUCKETS)))
+    needed = F.least(F.ceil(F.count("*") / rows_per_bucket), F.lit(_most_buckets(facts)))
     hot_keys = (
         facts.groupBy(key_hash)
         .agg(needed.cast("int").alias("buckets"))
@@ -84,6 +85,10 @@ def salt_of(rows: DataFrame, buckets: Column) -> Column:
     return F.pmod(F.hash(*exact), buckets)
 
 
+def _most_buckets(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), SALT_BUCKETS)
+
+
 def _dealt(rows: DataFrame, buckets: Column) -> DataFrame:
     return rows.withColumn("salt", salt_of(rows, buckets))
 

@@ -84,7 +84,7 @@ scored AS (
 WITH_LINES = rf"""{WITH_EVENTS},
 files AS (
     SELECT file_name, feed, list_filter(
-        string_split_regex(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n'),
+        string_split_regex(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n|\r$'),
         lambda line: line <> '') AS lines
     FROM raw_files WHERE feed IN ('ads_views', 'product_views')),
 records AS (

@@ -1,45 +1,133 @@
 """The event logs stored by date, so that a daily run reads only the days it needs.
 
-Layout::
-
-    <path>/<feed>/section=events/date=2024-05-01/
-    <path>/<feed>/section=quarantine/               events without a date
+Each feed is one table at ``<path>/<feed>``. New events are found either by the time at which they
+landed or, in logs that are delivered again whole, by counting.
 """
 
 from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from adrank.functions.dates import clock_time
 from adrank.models import stack
-from adrank.schemas import LANDED_EVENTS, TEXT, schema_of
+from adrank.operators.periods import distinct_dates
+from adrank.schemas import EVENTS, FLAG, LANDED_EVENTS, schema_of
 from adrank.session import side_by_side
+from adrank.sources.csv_tables import read_csv
+from adrank.sources.dated_table import DatedTable
+from adrank.sources.scratch import materialize
+
+# Events without a date are flagged and filed under this day, so one commit covers them too.
+QUARANTINE_DAY = date.min
+
+# The copies of a very frequent event are written in lots of this many, by different tasks.
+COPIES_PER_LOT = 100_000
+
+
+def _open(spark: SparkSession, path: str, feed: str, schema: StructType) -> DatedTable:
+    return DatedTable(spark, f"{path}/{feed}", schema_of(schema, undated=FLAG))
+
 
-DATED, UNDATED = "events", "quarantine"
+def _filed(events: DataFrame) -> DataFrame:
+    day = F.coalesce("date", F.lit(str(QUARANTINE_DAY)).cast("date"))
+    return events.withColumns({"date": day, "undated": F.col("date").isNull()})
 
 
-def archive_logs(spark: SparkSession, logs: Mapping[str, DataFrame], path: str) -> None:
-    """Store every event unchanged. Dates present in ``logs`` are replaced; all others stay."""
-    section = F.when(F.col("date").isNull(), UNDATED).otherwise(DATED)
+def _unfiled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date", F.when(~F.col("undated"), F.col("date"))).drop("undated")
+
+
+def archive_logs(
+    spark: SparkSession, logs: Mapping[str, DataFrame], path: str, until: datetime | None = None
+) -> None:
+    """Append, unchanged, the events that had landed by ``until`` and are not yet archived.
+
+    The logs may be whole, or any part that has all events from its first landing time to its last.
+    Those spans are published with the rows. So parts may overlap, repeat and come in any order, and
+    a late event is added to its day without rewriting it.
+    """
 
     def archive(feed: str) -> None:
-        # Rebalancing gives each day few files, and splits a large day over many tasks.
-        events = logs[feed].hint("rebalance", "date").withColumn("section", section)
-        writer = events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("section", "date").parquet(f"{path}/{feed}")
+        version, landed = _open(spark, path, feed, LANDED_EVENTS[feed]).latest(), F.col("landed_at")
+        offered = logs[feed].where(landed <= clock_time(until)) if until else logs[feed]
+        first, last = offered.agg(F.min(landed), F.max(landed)).first()
+        if first is None:
+            return
+        spans = [tuple(map(datetime.fromisoformat, s)) for s in version.notes.get("spans", [])]
+        new = offered.where(landed.between(clock_time(first), clock_time(last)))
+        for start, end in [span for span in spans if span[0] <= last and first <= span[1]]:
+            if start <= first and last <= end:
+                return
+            new = new.where(~landed.between(clock_time(start), clock_time(end)))
+            spans.remove((start, end))
+            first, last = min(first, start), max(last, end)
+        spans = [list(map(datetime.isoformat, span)) for span in sorted([*spans, (first, last)])]
+        version.commit(_filed(new), spans=spans)
 
     side_by_side(spark, archive, logs)
 
 
-def read_archive(spark: SparkSession, path: str, section: str = DATED) -> dict[str, DataFrame]:
-    """The archived logs by feed: their dated events, or with ``UNDATED`` those set aside."""
+def replace_dates(spark: SparkSession, logs: Mapping[str, DataFrame], path: str) -> None:
+    """Correct an archive: the dates that occur in ``logs`` get exactly those events."""
+
+    def replace(feed: str) -> None:
+        table, filed = _open(spark, path, feed, LANDED_EVENTS[feed]), _filed(logs[feed])
+        table.latest().commit(filed, drop=distinct_dates(filed))
+
+    side_by_side(spark, replace, logs)
+
+
+def read_archive(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The dated events of the archived logs, by feed."""
+    return {
+        feed: _open(spark, path, feed, schema).read().where(~F.col("undated")).drop("undated")
+        for feed, schema in LANDED_EVENTS.items()
+    }
+
+
+def read_quarantine(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The events without a date, by feed."""
 
     def read(feed: str) -> DataFrame:
-        schema = LANDED_EVENTS[feed]
-        stored = spark.read.schema(schema_of(schema, section=TEXT)).parquet(f"{path}/{feed}")
-        return stored.where(F.col("section") == section).select(*schema.names)
+        version = _open(spark, path, feed, LANDED_EVENTS[feed]).latest()
+        return _unfiled(version.read([QUARANTINE_DAY]).where("undated"))
+
+    return {feed: read(feed) for feed in LANDED_EVENTS}
+
+
+def sync_whole_logs(spark: SparkSession, raw_dir: str, path: str) -> DataFrame:
+    """Append what ``<raw_dir>/<feed>.csv``, a log delivered again whole, has beyond the stored one.
+
+    Events have neither ids nor landing times here, so equal ones are counted: one that is stored
+    twice and delivered five times is added three times. Nothing is ever removed. Returns each event
+    that gained copies, with ``stored_before`` and ``added``.
+    """
+
+    def sync(feed: str) -> DataFrame:
+        version = _open(spark, path, feed, EVENTS[feed]).latest()
+        delivered = _filed(read_csv(spark, f"{raw_dir}/{feed}.csv", EVENTS[feed]))
+        stored, offered = (F.count_if(F.col("side") == side) for side in ("stored", "delivered"))
+        gains = (
+            stack({"stored": version.read(), "delivered": delivered}, "side")
+            .groupBy(*delivered.columns)
+            .agg(stored.alias("stored_before"), (offered - stored).alias("added"))
+        )
+        gains = materialize(gains.where(F.col("added") > 0), "new-events")
+        version.commit(_copies(gains).select(*delivered.columns))
+        return _unfiled(gains)
+
+    return stack(dict(zip(EVENTS, side_by_side(spark, sync, EVENTS))), "feed")
+
 
-    return dict(zip(LANDED_EVENTS, side_by_side(spark, read, LANDED_EVENTS)))
+def _copies(gains: DataFrame) -> DataFrame:
+    """Each row as often as its ``added`` says."""
+    lots = F.sequence(F.lit(0), F.col("added") - 1, F.lit(COPIES_PER_LOT))
+    size = F.least(F.col("added") - F.col("lot"), F.lit(COPIES_PER_LOT))
+    dealt = gains.withColumn("lot", F.explode(lots)).repartition(*gains.columns, "lot")
+    return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
 
 
 def manifest(logs: Mapping[str, DataFrame]) -> DataFrame:

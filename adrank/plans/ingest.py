@@ -1,11 +1,11 @@
 """Turning delivered CSV files into event tables, and checking deliveries beforehand."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.operators.joins import join_lookup
 from adrank.schemas import ADS_FEED, EVENTS, TEXT, schema_of
-from adrank.sources.deliveries import EVENT_COLUMNS, OUTCOMES, checked_lines
+from adrank.sources.deliveries import EVENT_COLUMNS, FILE, OUTCOMES, checked_lines
 
 QUARANTINE = "quarantine"
 
@@ -62,35 +62,32 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_tables(spark, out_dir, QUARANTINE).select("file_name", "feed", "reason", "line")
 
 
-def count_outcomes(lines: DataFrame) -> DataFrame:
-    """Per file with checked lines, their number and how many got each outcome."""
-    return lines.groupBy("file_name", "feed").agg(
-        F.count("*").alias("data_lines"),
+def count_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each of ``files`` with its number of checked lines and how many got each outcome."""
+    counts = lines.groupBy(FILE).agg(
+        F.count("line").alias("data_lines"),
         *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES],
     )
+    return files.join(counts, FILE, "left").fillna(0)
 
 
 def validate(deliveries: DataFrame) -> DataFrame:
-    """``count_outcomes`` for every delivery of a known feed, with zeros for one without lines."""
-    files = deliveries.where(F.col("feed").isin(*EVENTS)).select("file_name", "feed")
-    return files.join(count_outcomes(checked_lines(deliveries)), files.columns, "left").fillna(0)
-
-
-def body_digest() -> Column:
-    """What stands for a file's content, so that comparing files does not shuffle their bodies."""
-    return F.sha2("body", 256)
+    """``count_outcomes`` for every delivery of a known feed."""
+    files = deliveries.where(F.col("feed").isin(*EVENTS)).select(FILE)
+    return count_outcomes(files, checked_lines(deliveries))
 
 
 def redeliveries(deliveries: DataFrame) -> DataFrame:
     """The files whose feed and body equal an earlier file's, each with that original's name.
 
-    Events have no id, so a repeated file is the only sign that they would be counted twice.
+    Events have no id, so a repeated file is the only sign that they would be counted twice. Only
+    digests are shuffled.
     """
     files = deliveries.select(
         "file_name",
         "feed",
         "landed_at",
-        body_digest().alias("digest"),
+        F.sha2("body", 256).alias("digest"),
         F.octet_length("body").cast("long").alias("body_bytes"),
     )
     earliest = F.min(F.struct("landed_at", "file_name"))["file_name"]

@@ -12,7 +12,7 @@ from adrank.functions.dates import landed_late
 from adrank.functions.scores import ctr
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, stack
 from adrank.operators.active import flag_active, keep_active, scale_per_listing
-from adrank.operators.counts import AD_MEASURES, click_rates, complete
+from adrank.operators.counts import AD_MEASURES, complete
 from adrank.operators.joins import join_lookup
 from adrank.operators.periods import distinct_dates
 from adrank.operators.rankings import cut_lists, rank_events
@@ -30,11 +30,9 @@ def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -
     and new counts. Lists without late events are left alone.
     """
     version = table.latest()
-    affected = complete(ads).where(landed_late()).select(*LIST_KEY).distinct()
-    recounted = join_lookup(click_rates(ads), affected, LIST_KEY, "left_semi")
-    new = scale_per_listing(cut_lists(TOP_CTR, recounted), active, AD_MEASURES)
-    old = join_lookup(version.read(), affected, LIST_KEY, "left_semi")
-    changes = materialize(_differences(old, new), "backfill")
+    late_lists = complete(ads).where(landed_late()).select(*LIST_KEY).distinct()
+    affected = materialize(keep_active(late_lists, active), "late-lists")
+    changes = materialize(list_changes(version.read(), ads, active, affected), "backfill")
 
     days = distinct_dates(changes)
     untouched = version.read(days).join(changes, list(PRODUCT_DAY_KEY), "left_anti")
@@ -44,9 +42,23 @@ def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -
         .withColumn("ctr", ctr())
     )
     version.commit(untouched.unionByName(corrected), drop=days)
+    table.purge(spare=1)
     return changes
 
 
+def list_changes(
+    stored: DataFrame, ads: DataFrame, active: DataFrame, affected: DataFrame
+) -> DataFrame:
+    """How the ``affected`` lists differ from a recount. No other events are counted."""
+    on_affected_day = F.col("date").isin(distinct_dates(affected))
+    old, events = (
+        join_lookup(rows.where(on_affected_day), affected, LIST_KEY, "left_semi")
+        for rows in (stored, ads.drop("landed_at"))
+    )
+    new = scale_per_listing(rank_events(TOP_CTR, events), active, AD_MEASURES)
+    return _differences(old, new)
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     def packed(lists: DataFrame, side: str) -> DataFrame:
         return lists.select(*PRODUCT_DAY_KEY, F.struct(*AD_MEASURES).alias(side))
@@ -96,6 +108,7 @@ def sync_active_list(
     stored_lists = flag_active(stored.select(*LIST_KEY).distinct(), active)
     days = distinct_dates(stored_lists.where(~F.col("active")))
     after = before.commit(keep_active(before.read(days), active).unionByName(backfill), drop=days)
+    table.purge(spare=1)
     return _sync_report(stored, after.read())
 
 
@@ -144,6 +157,7 @@ def repair(store: ServingStore) -> None:
     def rewrite(model: Model) -> None:
         version = store.file_table(model).latest()
         version.commit(repaired(model, version.read()), drop=version.dates)
+        version.table.purge(spare=1)
 
     with store.exclusive():
         side_by_side(store.spark, rewrite, MODELS.values())

@@ -29,6 +29,8 @@ from adrank.sources.tables import Tables
 # A schedule in which two daily runs were missed.
 RUNS_WITH_A_GAP = tuple(datetime(2024, 5, day, RUN_HOUR) for day in (24, 25, 28, 29))
 
+RUNS_WEEKS_APART = (date(2024, 5, 2), date(2024, 5, 30), date(2024, 5, 31))
+
 
 def trial_store(spark: SparkSession, dump: ModelFrames | None = None) -> ServingStore:
     """A serving store in scratch space, empty or holding a copy of existing tables."""
@@ -61,8 +63,9 @@ def incremental_load(
 ) -> DataFrame:
     """Both serving tables after they gained the days they lacked and expired old ones."""
     tables, work_dir = Tables(spark, data_dir), scratch_folder(spark, "ranking")
-    side_by_side(spark, lambda model: _write_ranking(tables, model, work_dir), MODELS.values())
     store = trial_store(spark, tables.serving)
+    due = daily.due_rankings(store, tables.logs, tables.active, as_of)
+    side_by_side(spark, lambda name: daily.write_ranking(due[name], work_dir, MODELS[name]), due)
     daily.load_stage(store, work_dir, as_of)
     return stack(store.read())
 
@@ -85,6 +88,19 @@ def daily_refresh_schedule(
     return stack(store.read())
 
 
+def archive_daily_refresh(
+    spark: SparkSession, data_dir: str, runs: Sequence[date] = RUNS_WEEKS_APART
+) -> DataFrame:
+    """Both serving tables after each of several runs from the archive, which share only storage."""
+    tables, archive_dir = Tables(spark, data_dir), scratch_folder(spark, "archive")
+    path, states = trial_store(spark, tables.serving).path, {}
+    for as_of in runs:
+        store = ServingStore(spark, path)
+        daily.refresh_from_archive(store, archive_dir, tables.logs, tables.active, as_of)
+        states[str(as_of)] = stack(store.read())
+    return stack(states, "as_of").withColumn("as_of", F.col("as_of").cast("date"))
+
+
 def raw_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's lines, counted by what is wrong with them."""
     return ingest.validate(Tables(spark, data_dir).deliveries)

@@ -76,6 +76,25 @@ SELECT model, advertiser_id, date,
     product_id, coalesce(ctr, count) AS score
 FROM ({_rankings_sql("events")})"""
 
+
+def _run_from_archive_sql(before: str, as_of: str) -> str:
+    landed = f"(FROM events WHERE landed_at <= TIMESTAMP '{as_of} 16:00:00')"
+    return f"""SELECT * FROM (
+        FROM {before} UNION ALL
+        FROM ({_rankings_sql(landed)}) ranked WHERE date < DATE '{as_of}' AND date > (
+            SELECT coalesce(max(date), DATE '2024-04-01') FROM {before} WHERE model = ranked.model))
+        WHERE date >= DATE '{as_of}' - 7"""
+
+
+ARCHIVE_DAILY_REFRESH = f"""{WITH_STORED},
+events AS (SELECT * FROM listed_ads UNION ALL SELECT * FROM listed_views),
+first_run AS ({_run_from_archive_sql("stored", "2024-05-02")}),
+second_run AS ({_run_from_archive_sql("first_run", "2024-05-30")}),
+third_run AS ({_run_from_archive_sql("second_run", "2024-05-31")})
+SELECT DATE '2024-05-02' AS as_of, * FROM first_run
+UNION ALL SELECT DATE '2024-05-30', * FROM second_run
+UNION ALL SELECT DATE '2024-05-31', * FROM third_run"""
+
 EVENT_LOG_ARCHIVE = f"""{WITH_EVENTS}
 SELECT feed, date, count(*) AS row_count, count(DISTINCT advertiser_id) AS advertisers,
     min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at

@@ -1,6 +1,7 @@
 """Declared schemas and key columns. No reader in this package infers a type."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, DATE, LONG, DOUBLE = StringType(), DateType(), LongType(), DoubleType()
-INT, CLOCK = IntegerType(), TimestampNTZType()
+INT, CLOCK, FLAG = IntegerType(), TimestampNTZType(), BooleanType()
 
 
 def schema_of(*bases: StructType, **columns: DataType) -> StructType:

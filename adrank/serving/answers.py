@@ -12,7 +12,7 @@ from adrank.operators.active import keep_active
 from adrank.operators.ordering import top_k
 from adrank.operators.periods import in_days_before, newest_date, on_newest_date
 from adrank.policy import HISTORY_DAYS, LIST_LENGTH
-from adrank.schemas import PRODUCT_DAY_KEY, PRODUCT_KEY
+from adrank.schemas import LIST_KEY, PRODUCT_DAY_KEY, PRODUCT_KEY
 
 
 def current_rows(lists: ModelFrames) -> DataFrame:
@@ -32,6 +32,22 @@ def recommendations(lists: ModelFrames) -> DataFrame:
     )
 
 
+def ranked_rows(lists: ModelFrames) -> DataFrame:
+    """All stored rows with their measures, numbered best first within each list.
+
+    NaN, then null, come last. Copies of a product go by their measures.
+    """
+
+    def ranked(name: str) -> DataFrame:
+        rows, score = lists[name], model_named(name).score
+        measures = [column for column in rows.columns if column not in PRODUCT_DAY_KEY]
+        order = F.col(score).isNull(), F.isnan(score), *best_first(score), *measures
+        rank = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy(*order))
+        return rows.select(*LIST_KEY, rank.alias("rank"), "product_id", *measures)
+
+    return stack({name: ranked(name) for name in lists})
+
+
 def packed(scored: DataFrame) -> DataFrame:
     """Each stored list as the one row that is sent: (model, advertiser_id, date, products)."""
     products = F.sort_array(F.collect_list(best_first_key()))["product_id"]

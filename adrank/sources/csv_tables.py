@@ -18,39 +18,55 @@ DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding ``schema`` by column name.
 
     Only an empty field is null: ``NA``, ``null`` and ``007301`` stay ids. Doubles may be spelt
     ``inf`` or ``Infinity``. A missing column raises ``ValueError`` at once; a malformed line or
-    an unreadable value fails the job that meets it.
+    an unreadable value fails the job, even in a row that a later step would drop.
 
-    With ``multiline`` a quoted value may hold line breaks, but each file is one task. Turn it off
-    for large single files, so that Spark can split them.
+    A large file is read by many tasks. That is only right if each line is a record, so a quick scan
+    first finds the files for which it is not, and those get one task each. ``multiline`` saves the
+    scan by reading every file that way. The rows are the same in all cases.
     """
-    options = {**DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
-    text = spark.read.options(**options).csv(path)
-    missing = [name for name in schema.names if name not in text.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
-    return text.select(*[_typed(field).alias(field.name) for field in schema])
+
+    def read(whole_files: bool, chosen: Column) -> DataFrame:
+        options = {**DIALECT, "multiLine": whole_files, "enforceSchema": False, "mode": "FAILFAST"}
+        text = spark.read.options(**options).csv(path)
+        missing = [name for name in schema.names if name not in text.columns]
+        if missing:
+            raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+        return text.where(chosen).select(*[_typed(field).alias(field.name) for field in schema])
+
+    unsplittable = [] if multiline else _unsplittable_files(spark, path)
+    if not unsplittable:
+        return read(multiline, F.lit(True))
+    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+    return read(False, ~is_unsplittable).union(read(True, is_unsplittable))
+
+
+def _unsplittable_files(spark: SparkSession, path: str) -> list[str]:
+    """The files with a line break inside quotes, or with a blank value that fills a line."""
+    line = F.col("value")
+    open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    blank = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
+    files = spark.read.text(path).where(open_quote | blank).select("_metadata.file_path")
+    return [row[0] for row in files.distinct().collect()]
 
 
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == TEXT:
         return text
+    # Naming the file also keeps the planner from filtering or joining before the value is checked.
+    source = F.lit(" in "), F.input_file_name()
     if field.dataType == DATE:
-        return parse_day(text)
-    failure = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
+        return parse_day(text, *source)
+    failure = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text, *source))
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), failure))
 
 
-def write_csv(frame: DataFrame, path: str, replace: bool = False, rows_per_file: int = 0) -> None:
-    """Write a frame as a folder of CSV files. An existing one is an error, unless ``replace``.
-
-    Each task writes one file, or several of at most ``rows_per_file`` rows if that is not 0.
-    """
-    writer = frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite" if replace else "errorifexists").csv(path)
+def write_csv(frame: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a frame as a folder of CSV files. An existing one is an error, unless ``replace``."""
+    frame.write.options(**DIALECT).mode("overwrite" if replace else "errorifexists").csv(path)

@@ -1,9 +1,11 @@
 """A serving table in a relational database, reached through JDBC.
 
-The SQL here is understood by PostgreSQL and by Derby, which ships with Spark. Derby cannot store
-an infinite double, so it can hold the view ranking but not the click-through ranking.
+The SQL here is understood by PostgreSQL and by Derby, which ships with Spark. Only PostgreSQL can
+store every double. Elsewhere a double column ``x`` has a companion ``x_text``, which spells out the
+values that do not fit, such as the infinite rate of a product with clicks only.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,10 +13,11 @@ from datetime import date, timedelta
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adrank.schemas import DOUBLE, TEXT, schema_of
 from adrank.sources.dated_table import ConcurrentWriteError
 from adrank.sources.scratch import materialize
 
@@ -38,6 +41,10 @@ class Database:
     # The most connections that one read or write opens.
     connections: int = 8
 
+    @property
+    def is_postgresql(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
 
 class DatabaseTable:
     """The table ``name``, which has the columns of ``schema`` in any order."""
@@ -45,13 +52,16 @@ class DatabaseTable:
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
         self.spark, self.database, self.name, self.schema = spark, database, name, schema
         self._table = _quoted(name)
+        doubles = [column.name for column in schema if column.dataType == DOUBLE]
+        self._companions = {} if database.is_postgresql else {c: f"{c}_text" for c in doubles}
+        self._layout = schema_of(schema, **dict.fromkeys(self._companions.values(), TEXT))
 
     def create_if_missing(self) -> None:
         with self._transaction() as statement:
             connection = statement.getConnection()
             catalog = connection.getMetaData()
             if not catalog.getTables(None, connection.getSchema(), self.name, None).next():
-                statement.execute(_create_table(self._table, self.schema))
+                statement.execute(_create_table(self._table, self._layout))
 
     def read(self) -> DataFrame:
         """All rows, fetched over several connections that each take a range of days."""
@@ -66,8 +76,10 @@ class DatabaseTable:
                 numPartitions=min(self.database.connections, (newest - oldest).days + 1),
             )
         # Other databases may ignore trailing spaces or case when they compare ids.
-        compares_exactly = self.database.url.startswith("jdbc:postgresql:")
+        compares_exactly = self.database.is_postgresql
         rows = reader.options(pushDownPredicate=compares_exactly, fetchsize=10_000).load()
+        for name, companion in self._companions.items():
+            rows = rows.withColumn(name, F.coalesce(name, F.col(companion).try_cast(DOUBLE)))
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
     def newest_date(self) -> date | None:
@@ -103,13 +115,19 @@ class DatabaseTable:
         Spark commits each task's rows on their own. A task that is lost just after its commit runs
         again and doubles them, so a side table with the wrong count is emptied and filled anew.
         """
-        rows = materialize(rows.to(self.schema), "staging")
+        rows = rows.to(self.schema)
+        for name, companion in self._companions.items():
+            value, fits = F.col(name), _fits_any_database(F.col(name))
+            # Spark cannot hand Derby a null text.
+            spelt_out = F.when(~fits, value.cast(TEXT)).otherwise("")
+            rows = rows.withColumns({name: F.when(fits, value), companion: spelt_out})
+        rows = materialize(rows, "staging")
         expected, staging = rows.count(), _quoted(f"staging_{uuid4().hex}")
-        self._execute(_create_table(staging, self.schema))
+        self._execute(_create_table(staging, self._layout))
         try:
             if not any(self._fill(staging, rows) == expected for _ in range(STAGING_ATTEMPTS)):
                 raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
-            columns = ", ".join(map(_quoted, self.schema.names))
+            columns = ", ".join(map(_quoted, self._layout.names))
             yield f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
         finally:
             self._execute(f"DROP TABLE {staging}")
@@ -167,6 +185,12 @@ class DatabaseTable:
         return java.sql.DriverManager.getConnection(self.database.url, properties)
 
 
+def _fits_any_database(value: Column) -> Column:
+    """False for infinities, NaN, negative zero and subnormal numbers."""
+    normal = F.abs(value).between(sys.float_info.min, sys.float_info.max)
+    return normal | (value.cast(TEXT) == "0.0")
+
+
 def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 

@@ -4,99 +4,206 @@ An inbox has one folder per feed, ``<inbox>/<feed>/``, with files at any depth b
 name is its path below that folder.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from __future__ import annotations
+
+import re
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from adrank.functions.dates import try_parse_day
 from adrank.functions.text import csv_fields
 from adrank.operators.joins import join_lookup
 from adrank.schemas import ADS_FEED, EVENTS
 from adrank.sources.location import Location
+from adrank.sources.scratch import materialize
+
+FILE = ["file_name", "feed"]
 
 # What can be said of a data line, in the order in which it is checked.
 OUTCOMES = ("bad_header", "malformed", "missing_value", "bad_date", "accepted")
 
+# Why a whole file can be set aside.
+HIDDEN_NAME, UNREADABLE = "hidden_name", "unreadable"
+
+# Hadoop keeps these names for unfinished uploads and bookkeeping, and Spark never reads them.
+HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
+
+COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 EVENT_COLUMNS = EVENTS[ADS_FEED].names
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Files up to this many bytes are parsed by one task; larger ones are split.
-WHOLE_FILE_LIMIT = 32 * 1024 * 1024
-
-
-def inbox_text(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, inbox: str
-) -> DataFrame:
-    """Text from an inbox as (file_name, feed, file_size, split_start, value)."""
-    depth = str(Location(spark, inbox)).rstrip("/").count("/") + 1
-    text = reader.option("recursiveFileLookup", True).format("text").load(inbox)
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    steps = F.split(F.regexp_replace(path, r"\A(\w+):///", "$1:/"), "/", depth + 2)
-    return text.select(
-        F.get(steps, depth + 1).alias("file_name"),
-        F.get(steps, depth).alias("feed"),
+
+@dataclass(frozen=True)
+class Inbox:
+    """One reading of an inbox. ``files`` has each file_name and feed, with its ``problem`` if any.
+
+    Files of every size are read by lines, in as many tasks as they need. The lines are stored once,
+    so that finding the headers, comparing files and parsing all see the very same lines.
+    """
+
+    files: DataFrame
+    _text: DataFrame
+    _splits: DataFrame
+
+    def lines(self) -> DataFrame:
+        """As ``checked_lines``, plus a row without a line for each file that has a problem."""
+        data = self._numbered().where(F.col("number") > F.col("header_number"))
+        lines = data.withColumn("line", _without_return(F.col("value"))).where(F.col("line") != "")
+        set_aside = self.files.dropna(subset="problem").withColumnRenamed("problem", "outcome")
+        return _check(lines).unionByName(set_aside, allowMissingColumns=True)
+
+    def digests(self) -> DataFrame:
+        """A ``digest`` of the content of each file that has any. Only sums are shuffled."""
+        hashes = [F.xxhash64(F.lit(seed), "number", "value") for seed in range(2)]
+        # Lines do not show a byte order mark or a missing last line feed, but the size does.
+        beyond_lines = F.max("plain_size") - F.sum(F.octet_length("value") + 1)
+        digest = F.concat_ws(" ", *map(F.bit_xor, hashes), F.zeroifnull(beyond_lines))
+        return self._numbered().groupBy(FILE).agg(digest.alias("digest"))
+
+    def only(self, files: DataFrame) -> Inbox:
+        kept, splits = (rows.join(files, FILE, "left_semi") for rows in (self.files, self._splits))
+        return replace(self, files=kept, _splits=splits)
+
+    def _numbered(self) -> DataFrame:
+        lines = join_lookup(self._text, self._splits, ["uri", "split_start"])
+        return lines.withColumn("number", F.col("place") + F.col("shift"))
+
+
+def open_inbox(spark: SparkSession, inbox: str, uris: Collection[str] | None = None) -> Inbox:
+    """Read all files of an inbox, or only those with the given ``_metadata.file_path``."""
+    root = Location(spark, inbox)
+    depth = urlsplit(str(root), allow_fragments=False).path.rstrip("/").count("/") + 1
+    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).format("text").load(inbox)
+    listed = {_below(uri, depth) for uri in text.inputFiles()}
+    visible = {path for path in listed if not re.search(HIDDEN, path)}
+    problems = dict.fromkeys(_hidden_paths(root, "", visible), HIDDEN_NAME)
+    if uris is not None:
+        text = text.where(F.col("_metadata.file_path").isin(*uris))
+        visible &= {_below(uri, depth) for uri in uris}
+    if any(re.search(COMPRESSED, path) for path in visible):
+        text, unreadable = _without_unreadable(text, depth)
+        problems |= dict.fromkeys(unreadable, UNREADABLE)
+
+    lines = text.select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
         "value",
     )
-
-
-def read_inbox(
-    spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT
-) -> DataFrame:
-    """The checked data lines of all files in an inbox; see ``checked_lines``."""
-    small = F.col("file_size") <= whole_file_limit
-    whole = inbox_text(spark, spark.read.option("wholetext", True), inbox).where(small)
-    split = inbox_text(spark, spark.read.option("lineSep", "\n"), inbox).where(~small)
-    lines = _lines_of_bodies(whole.withColumnRenamed("value", "body"))
-    return _check(lines.unionByName(_lines_of_splits(split)))
+    lines = materialize(lines, "inbox")
+    return Inbox(_file_list(spark, dict.fromkeys(visible) | problems), lines, _splits(lines, depth))
+
+
+def _below(uri: str, depth: int) -> str:
+    """A file's path below the inbox, which lies ``depth`` slashes deep."""
+    return unquote(urlsplit(uri).path).split("/", depth)[-1]
+
+
+def _column_below(uri: Column, depth: int) -> Column:
+    # In a URI a plus sign stands for itself.
+    path = F.replace(F.regexp_replace(uri, r"\A\w+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    return F.get(F.split(F.url_decode(path), "/", depth + 1), depth)
+
+
+def _hidden_paths(folder: Location, prefix: str, visible: Collection[str]) -> Iterator[str]:
+    for name in folder.names():
+        if re.search(HIDDEN, name):
+            yield prefix + name
+        elif prefix + name not in visible:
+            yield from _hidden_paths(folder / name, f"{prefix}{name}/", visible)
+
+
+def _without_unreadable(text: DataFrame, depth: int) -> tuple[DataFrame, list[str]]:
+    """Try the compressed files to their ends, leaving out one that fails until none does."""
+    unreadable = []
+    while True:
+        try:
+            text.where(F.col("_metadata.file_name").rlike(COMPRESSED)).count()
+            return text, unreadable
+        except Py4JJavaError as error:
+            culprit = re.search(r"FAILED_READ_FILE.* reading file (\S+)\.\s", str(error))
+            if not culprit or (path := _below(culprit[1], depth)) in unreadable:
+                raise
+        unreadable.append(path)
+        text = text.where(_column_below(F.col("_metadata.file_path"), depth) != path)
+
+
+def _file_list(spark: SparkSession, problems: dict[str, str | None]) -> DataFrame:
+    steps = ((*path.partition("/"), problem) for path, problem in problems.items())
+    files = [
+        {"file_name": name, "feed": feed, "problem": problem}
+        for feed, _, name, problem in steps
+        if feed in EVENTS and name
+    ]
+    layout = pa.schema(dict.fromkeys([*FILE, "problem"], pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(files, layout))
+
+
+def _splits(lines: DataFrame, depth: int) -> DataFrame:
+    """Per split its file, that file's header, and the ``shift`` from a place to a line's number."""
+    filled = F.when(~F.col("value").isin("", "\r"), F.struct("place", "value"))
+    file, path = Window.partitionBy("uri"), _column_below(F.col("uri"), depth)
+    lines_before = F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")
+    opening = F.struct((F.col("filled.place") + F.col("shift")).alias("number"), "filled.value")
+    steps = F.split(path, "/", 2)
+    splits = (
+        lines.groupBy("uri", "file_size", "split_start")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("place").alias("first"),
+            F.min(filled).alias("filled"),
+        )
+        .withColumn("shift", lines_before - F.col("first"))
+        .withColumn("header", F.min(F.when(F.col("filled").isNotNull(), opening)).over(file))
+        .where(F.get(steps, 0).isin(*EVENTS) & ~path.rlike(HIDDEN))
+        .select(
+            "uri",
+            "split_start",
+            "shift",
+            F.get(steps, 1).alias("file_name"),
+            F.get(steps, 0).alias("feed"),
+            F.when(~path.rlike(COMPRESSED), F.col("file_size")).alias("plain_size"),
+            F.col("header.number").alias("header_number"),
+            _layout(_without_return(F.col("header.value"))).alias("layout"),
+        )
+    )
+    return materialize(splits, "inbox-splits")
 
 
 def checked_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per data line of (file_name, feed, body) rows, in a batch or a stream.
+    """One row per data line of (file_name, feed, body) rows.
 
-    Lines end in LF or CRLF; empty ones and a leading byte order mark are skipped. The first line
-    names the columns. The result has file_name, feed, line, one of ``OUTCOMES`` and the event's
-    columns, which mean something only if the line is accepted. Nothing is shuffled.
+    Lines end in LF or CRLF, or in the CR at which a file was cut off. Empty ones and a leading byte
+    order mark are skipped. The first line names the columns. The result has file_name, feed, line,
+    one of ``OUTCOMES`` and the event's columns, which mean something only if the line is accepted.
+    Nothing is shuffled.
     """
-    return _check(_lines_of_bodies(deliveries))
-
-
-def _lines_of_bodies(deliveries: DataFrame) -> DataFrame:
     body = F.col("body")
     text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    ended = F.concat(text, F.lit("\n"))
+    lines = F.array_remove(F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     # For a plain explode Spark would add an emptiness filter, which splits every body again.
     each_line = F.posexplode_outer("lines").alias("place", "line")
-    return (
+    return _check(
         deliveries.where(F.col("feed").isin(*EVENTS))
-        .select("file_name", "feed", lines.alias("lines"))
+        .select(*FILE, lines.alias("lines"))
         .withColumn("layout", _layout(F.get("lines", 0)))
-        .select("file_name", "feed", "layout", each_line)
+        .select(*FILE, "layout", each_line)
         .where(F.col("place") > 0)
-        .drop("place")
     )
 
 
-def _lines_of_splits(text: DataFrame) -> DataFrame:
-    """Lines of files that several tasks read: find each file's first line, then join it back."""
-    lines = (
-        text.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
-        .where(F.col("feed").isin(*EVENTS) & (F.col("line") != ""))
-        .withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
-    )
-    headers = (
-        lines.groupBy("file_name", "feed")
-        .agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("header"))
-        .select("file_name", "feed", "header_place", _layout(F.col("header")).alias("layout"))
-    )
-    return (
-        join_lookup(lines["file_name", "feed", "place", "line"], headers, ["file_name", "feed"])
-        .where(F.col("place") != F.col("header_place"))
-        .select("file_name", "feed", "layout", "line")
-    )
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _layout(header: Column) -> Column:

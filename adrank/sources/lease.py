@@ -6,39 +6,60 @@ as long as the newest claim's folder has a time that lies ahead, so a killed run
 for one term at most.
 """
 
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
 
+from py4j.protocol import Py4JError
+
 from adrank.sources.location import Location, OwnFolder
 
+log = logging.getLogger(__name__)
+
 TERM_SECONDS = 180
-RENEWALS_PER_TERM = 3
+RENEWALS_PER_TERM, RETRIES_PER_TERM = 3, 20
 
 
 class AlreadyRunningError(RuntimeError):
     """Another run holds the lease."""
 
 
+class LeaseLostError(RuntimeError):
+    """The lease lapsed while its run was at work, so another run may have been let in."""
+
+
 @contextmanager
 def lease(folder: Location, term: float = TERM_SECONDS) -> Iterator[None]:
-    """Hold the lease in ``folder`` for the length of a ``with`` block."""
-    own, ended = OwnFolder(folder, "run-"), Event()
+    """Hold the lease in ``folder`` for the length of a ``with`` block.
 
-    def renew() -> None:
-        (own / str(time.time() + term)).publish_text("")
+    A failed renewal is tried again. If the lease lapses all the same, it is not revived, and the
+    block ends in ``LeaseLostError``.
+    """
+    own, ended, held_until = OwnFolder(folder, "run-"), Event(), time.time() + term
 
     def keep_renewing() -> None:
-        while not ended.wait(term / RENEWALS_PER_TERM):
-            renew()
+        nonlocal held_until
+        pause = term / RENEWALS_PER_TERM
+        while not ended.wait(pause) and (now := time.time()) < held_until:
+            try:
+                (own / str(now + term)).publish_text("")
+            except (OSError, Py4JError):
+                log.warning("could not renew the lease in %s", folder, exc_info=True)
+                pause = term / RETRIES_PER_TERM
+            else:
+                if time.time() < held_until:
+                    held_until, pause = now + term, term / RENEWALS_PER_TERM
 
-    renew()
+    (own / str(held_until)).publish_text("")
     heartbeat = Thread(target=keep_renewing, daemon=True)
     heartbeat.start()
     try:
         _claim(folder, own.name)
         yield
+        if time.time() >= held_until:
+            raise LeaseLostError(f"the lease in {folder} could not be renewed in time")
     finally:
         ended.set()
         heartbeat.join()

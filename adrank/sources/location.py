@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# No path can hold this.
+SEPARATOR = "\0"
+
 
 class Location:
     """A file or folder on a Hadoop file system. ``str()`` gives its full URI."""
@@ -30,7 +33,14 @@ class Location:
         """The names in this folder, sorted; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Joined in the JVM, since fetching a large folder's entries one by one takes seconds.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString(SEPARATOR)
+        return sorted(path.rpartition("/")[2] for path in joined.split(SEPARATOR) if path)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -76,5 +86,5 @@ class OwnFolder(Location):
 
     def delete_on_exit(self) -> None:
         """Create the folder and have it deleted when the application ends."""
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)

@@ -1,18 +1,23 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank.sources.location import Location, OwnFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="adrank-")
     if context.getCheckpointDir() is None:
@@ -21,12 +26,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder that lasts until the application ends."""
+    """A new empty folder that lasts until its ``scratch_scope``, or else the application, ends."""
     folder = OwnFolder(Location(spark, shared_folder(spark)), f"adrank-{label}-")
-    folder.delete_on_exit()
+    if scope := _scope.get():
+        folder.make_folder()
+        scope.callback(folder.delete)
+    else:
+        folder.delete_on_exit()
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes in a ``with`` block, when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 

@@ -40,6 +40,19 @@ class ServingStore:
         """Each model's stored rows."""
         return {name: table.read() for name, table in self.tables.items()}
 
+    def snapshot(self) -> tuple[str | None, dict[str, DataFrame]]:
+        """``read``, after a label that changes whenever the rows do. A database has none."""
+        if self.database is not None:
+            return None, self.read()
+        versions = {name: table.latest() for name, table in self.tables.items()}
+        label = "-".join(str(version.number) for version in versions.values())
+        return label, {name: version.read() for name, version in versions.items()}
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs wrote and no table uses any more, for the store's owner to delete."""
+        in_files = [table for table in self.tables.values() if isinstance(table, DatedTable)]
+        return [folder for table in in_files for folder in table.unused_folders()]
+
     def import_rows(self, dump: ModelFrames) -> None:
         """Fill the tables that are still empty with the rows of a dump, exactly as they are."""
         empty = [name for name in dump if self.tables[name].newest_date() is None]

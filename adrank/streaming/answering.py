@@ -5,37 +5,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from adrank.models import stack_scores
+from adrank.models import ModelFrames, stack_scores
 from adrank.schemas import DATE, INT, REQUESTS, TEXT, schema_of
-from adrank.serving.answers import packed
-from adrank.serving.requests import answer_history, answer_recommendations
+from adrank.serving.answers import overlap_stats, packed
+from adrank.serving.requests import NOT_FOUND, OK, answer_history, answer_recommendations
 from adrank.sources.dated_table import DatedTable
 from adrank.sources.serving_store import ServingStore
 from adrank.streaming.runtime import Batch, Change, start_updating
 
-ANSWERS = schema_of(REQUESTS, status=INT, date=DATE, products=ArrayType(TEXT), asked_on=DATE)
+ANSWERS = schema_of(
+    REQUESTS, status=INT, date=DATE, products=ArrayType(TEXT), stats=TEXT, asked_on=DATE
+)
+STATS = schema_of(advertiser_id=TEXT, date=DATE, coincidence_pctg=TEXT)
 
 
 def answers_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, f"{path}/answers", ANSWERS, by="asked_on")
 
 
+def stats_table(spark: SparkSession, path: str, name: str) -> DatedTable:
+    """The statistics that an answer names in its column ``stats``."""
+    return DatedTable(spark, f"{path}/stats/{name}", STATS)
+
+
 def start_answering(
     requests: DataFrame, store: ServingStore, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the answer to each recommendation and history request to ``answers_table``, once.
+    """Append the answer to each request to ``answers_table``, once.
 
     Every batch reads each model's table at one published version. A day that is being loaded is
-    therefore absent until it is whole, and the daily job never has to wait for readers. Calls for
-    the statistics all share one answer, ``overlap_stats``, which is not repeated here.
+    therefore absent until it is whole, and the daily job never has to wait for readers. The
+    statistics are written once per pair of versions, and their callers are pointed to that
+    ``stats_table``. A call to an unknown endpoint is refused.
     """
 
     def answer(batch: Batch) -> Change:
-        calls, lists = batch.cached(batch.rows), store.read()
+        calls, (versions, lists) = batch.cached(batch.rows), store.snapshot()
         current = answer_recommendations(calls, lists).drop("outcome")
         answers = current.unionByName(answer_history(calls, packed(stack_scores(lists))))
+        name = f"versions-{versions}" if versions else f"batch-{batch.id}"
+        others = _answer_others(calls, lists, path, name)
+        answers = answers.unionByName(others, allowMissingColumns=True)
         products, asked_on = F.coalesce("products", F.array()), F.col("requested_at").cast("date")
         return Change(answers.withColumns({"products": products, "asked_on": asked_on}))
 
     table = answers_table(requests.sparkSession, path)
     return start_updating(requests.dropDuplicates(["request_id"]), table, answer, path, every)
+
+
+def _answer_others(calls: DataFrame, lists: ModelFrames, path: str, name: str) -> DataFrame:
+    """The calls that ask for no list. Those for statistics succeed if the models ever agree."""
+    endpoint = F.coalesce("endpoint", F.lit(""))
+    stats = stats_table(calls.sparkSession, path, name).latest()
+    if not stats.notes and not calls.where(endpoint == "stats").isEmpty():
+        stats = stats.commit(overlap_stats(lists), complete=True)
+    served = (endpoint == "stats") & F.lit(bool(stats.dates))
+    return calls.where(~endpoint.isin("recommendations", "history")).withColumns(
+        {"status": F.when(served, OK).otherwise(NOT_FOUND), "stats": F.when(served, name)}
+    )

@@ -8,32 +8,66 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adrank.models import stack
 from adrank.operators.active import repeat_per_listing
-from adrank.plans.ingest import body_digest, route, routed_folder
-from adrank.schemas import LANDED_EVENTS
-from adrank.sources.deliveries import inbox_text, checked_lines
-from adrank.streaming.runtime import file_stream, start
+from adrank.plans.ingest import route, routed_folder
+from adrank.schemas import DATE, LANDED_EVENTS, TEXT, schema_of
+from adrank.sources.dated_table import DatedTable
+from adrank.sources.deliveries import Inbox, open_inbox
+from adrank.sources.location import Location, OwnFolder
+from adrank.sources.scratch import scratch_scope
+from adrank.streaming.runtime import file_stream, has_applied, start
 
-# Copies of a file meet in one task, so the size of a batch also bounds that task's input.
-BYTES_PER_BATCH = 32 * 1024**3
+TAKEN_FILES = schema_of(file_name=TEXT, feed=TEXT, digest=TEXT, date=DATE)
+
+FILES_PER_BATCH = 10_000
+
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_ingest(
-    spark: SparkSession,
-    inbox: str,
-    path: str,
-    every: str | None = None,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    spark: SparkSession, inbox: str, path: str, every: str | None = None
 ) -> StreamingQuery:
     """Ingest CSV files as they land in an inbox, skipping any whose content came before.
 
     The readers in ``adrank.plans.ingest`` open the events and the rejected lines under ``path``.
-    The state is one digest per distinct file.
+    The stream carries only file names. Copies are told by digests, so no content is shuffled and a
+    file may have any size. A file that is set aside whole is reported once.
     """
-    reader = file_stream(spark).options(wholetext=True, maxBytesPerTrigger=bytes_per_batch)
-    files = inbox_text(spark, reader, inbox).withColumnRenamed("value", "body")
-    originals = files.withColumn("digest", body_digest()).dropDuplicates(["feed", "digest"])
-    writer = route(checked_lines(originals)).writeStream.format("parquet").partitionBy("table")
-    return start(writer.option("path", routed_folder(path)), path, every)
+    taken, ingested = DatedTable(spark, f"{path}/files", TAKEN_FILES), routed_folder(path)
+    Location(spark, ingested).make_folder()
+
+    def apply(names: DataFrame, batch_id: int) -> None:
+        version, target = taken.latest(), Location(spark, f"{ingested}/batch={batch_id}")
+        if has_applied(version, batch_id) and target.exists():
+            return
+        with scratch_scope():
+            arrived = open_inbox(spark, inbox, [row[0] for row in names.collect()])
+            if not has_applied(version, batch_id):
+                version = version.commit(_new_files(arrived, version.read()), batch=batch_id)
+            draft = OwnFolder(Location(spark, path), "draft-")
+            try:
+                routed = route(arrived.only(version.read_added()).lines())
+                routed.write.partitionBy("table").parquet(str(draft))
+                draft.move_to(target)
+            finally:
+                draft.delete()
+
+    reader = file_stream(spark).format("binaryFile").schema(BINARY_FILE)
+    files = reader.load(inbox, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    return start(files.select("_metadata.file_path").writeStream.foreachBatch(apply), path, every)
+
+
+def _new_files(arrived: Inbox, taken: DataFrame) -> DataFrame:
+    """One file for each content, and for each problem with a name, that was not taken before."""
+    set_aside = arrived.files.dropna(subset="problem")
+    set_aside = set_aside.withColumn("digest", F.concat_ws(" ", "problem", "file_name"))
+    return (
+        arrived.digests()
+        .unionByName(set_aside.drop("problem"))
+        .groupBy("feed", "digest")
+        .agg(F.min("file_name").alias("file_name"))
+        .join(taken, ["feed", "digest"], "left_anti")
+        .withColumn("date", F.current_date())
+    )
 
 
 def ingest_summary(events: DataFrame) -> DataFrame:

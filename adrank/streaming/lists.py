@@ -21,6 +21,7 @@ from adrank.sources.dated_table import DatedTable, Version
 from adrank.streaming.runtime import (
     Batch,
     Change,
+    RevisedLists,
     RunningCounts,
     Update,
     has_applied,
@@ -33,8 +34,8 @@ OVERLAP = schema_of(advertiser_id=TEXT, date=DATE, shared=INT, coincidence_pctg=
 LATE_VIEWS = schema_of(LANDED_EVENTS[VIEWS_FEED], landed_date=DATE)
 
 
-def ctr_lists_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, f"{path}/lists", TOP_CTR.schema)
+def ctr_lists_table(spark: SparkSession, path: str) -> RevisedLists:
+    return RevisedLists(spark, f"{path}/lists", TOP_CTR.schema)
 
 
 def start_top_ctr(
@@ -50,12 +51,12 @@ def start_top_ctr(
         lists = cut_lists(TOP_CTR, products.withColumn("ctr", ctr()), k).drop("rank")
         return scale_per_listing(lists, active, AD_MEASURES)
 
-    update = _revising(counts, ad_counts, rank)
-    return start_updating(ads, ctr_lists_table(ads.sparkSession, path), update, path, every)
+    table = ctr_lists_table(ads.sparkSession, path)
+    return start_updating(ads, table, _revising(table, counts, ad_counts, rank), path, every)
 
 
-def overlap_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, f"{path}/overlap", OVERLAP)
+def overlap_table(spark: SparkSession, path: str) -> RevisedLists:
+    return RevisedLists(spark, f"{path}/overlap", OVERLAP)
 
 
 def start_model_overlap(
@@ -84,8 +85,8 @@ def start_model_overlap(
         )
         return keep_active(shared, active)
 
-    update = _revising(counts, counts.summed, agreement)
     table = overlap_table(ads.sparkSession, path)
+    update = _revising(table, counts, counts.summed, agreement)
     return start_updating(traffic(ads, views), table, update, path, every)
 
 
@@ -101,6 +102,7 @@ def _candidates(products: DataFrame) -> DataFrame:
 
 
 def _revising(
+    table: RevisedLists,
     counts: RunningCounts,
     count: Callable[[DataFrame], DataFrame],
     derive: Callable[[DataFrame], DataFrame],
@@ -109,11 +111,9 @@ def _revising(
 
     def update(batch: Batch) -> Change:
         counted = counts.add(count(batch.rows), batch.id)
-        days = counted.added_dates
         touched = counted.read_added().select(*LIST_KEY).distinct()
-        products = counts.summed(join_skewed(counted.read(days), touched, LIST_KEY, "left_semi"))
-        others = batch.stored.read(days).join(touched, list(LIST_KEY), "left_anti")
-        return Change(others.unionByName(derive(products)), days)
+        pieces = join_skewed(counts.around_added(counted), touched, LIST_KEY, "left_semi")
+        return table.revise(batch, touched, derive(counts.summed(pieces)))
 
     return update
 

@@ -6,17 +6,22 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from adrank.operators.counts import totals
-from adrank.schemas import LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, schema_of
+from adrank.schemas import FLAG, INT, LIST_KEY, LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, schema_of
 from adrank.sources.dated_table import DatedTable, Version
 
-# A day's counts are summed into one piece once batches have added this many.
+# A day's pieces are merged into one once batches have added this many.
 MOST_PIECES_PER_DAY = 16
 
+ADVERTISER_BUCKETS = 1024
+
+REVISION = schema_of(revision=LONG, marker=FLAG)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -109,28 +114,87 @@ def start_updating(
     return start(stream.writeStream.outputMode("update").foreachBatch(apply), path, every)
 
 
+def _crowded_days(version: Version) -> list[date]:
+    return [day for day in version.dates if len(version.writes[day]) >= MOST_PIECES_PER_DAY]
+
+
 class RunningCounts:
     """Counts per day and product that grow batch by batch.
 
     A batch appends its own counts and readers sum the pieces, so one late event does not rewrite
-    the whole of its day. Days with many pieces are compacted.
+    the whole of its day. Days with many pieces are compacted. Files are sorted by a hash bucket of
+    the advertiser, so that looking up a few lists skips nearly all of their pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, measures: Sequence[str]):
         self.measures = measures
-        schema = schema_of(PRODUCT_DAY, **dict.fromkeys(measures, LONG))
-        self.table = DatedTable(spark, path, schema)
+        schema = schema_of(PRODUCT_DAY, **dict.fromkeys(measures, LONG), bucket=INT)
+        self.table = DatedTable(spark, path, schema, sorted_by=["bucket"])
 
     def add(self, counts: DataFrame, batch_id: int, **notes: Any) -> Version:
         """Append a batch's counts, unless already done. Returns the version that added them."""
         version = self.table.latest()
         if has_applied(version, batch_id):
             return version
-        crowded = [day for day in version.dates if len(version.writes[day]) >= MOST_PIECES_PER_DAY]
-        if crowded:
-            version = version.commit(self.summed(version.read(crowded)), drop=crowded)
+        if crowded := _crowded_days(version):
+            version = version.commit(_bucketed(self.summed(version.read(crowded))), drop=crowded)
             self.table.purge()
-        return version.commit(counts, batch=batch_id, **notes)
+        return version.commit(_bucketed(counts), batch=batch_id, **notes)
+
+    def around_added(self, version: Version) -> DataFrame:
+        """The pieces in the days and buckets to which a version added counts."""
+        days = version.added_dates
+        if all(version.writes[day] == [version.added] for day in days):
+            return version.read(days)
+        touched = version.read_added().groupBy("date").agg(F.collect_set("bucket")).collect()
+        # Skipping pages pays only on days that are touched here and there, as late events do.
+        sparse = {day: buckets for day, buckets in touched if 2 * len(buckets) < ADVERTISER_BUCKETS}
+        pieces = version.read(set(days) - sparse.keys())
+        if sparse:
+            wanted = F.col("bucket").isin(set().union(*sparse.values()))
+            pieces = pieces.union(version.read(sparse).where(wanted))
+        return pieces
 
     def summed(self, pieces: DataFrame) -> DataFrame:
         return pieces.groupBy(*PRODUCT_DAY_KEY).agg(*totals(*self.measures))
+
+
+def _bucketed(counts: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("advertiser_id"), F.lit(ADVERTISER_BUCKETS))
+    return counts.withColumn("bucket", bucket.cast(INT))
+
+
+class RevisedLists(DatedTable):
+    """Rows per date and advertiser, where replacing one such list writes that list alone.
+
+    A batch appends its lists under a new ``revision``, and readers take each list's newest. A
+    ``marker`` row outdates a list that has become empty. Days with many pieces are compacted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema_of(schema, REVISION))
+
+    def read(self) -> DataFrame:
+        return current_lists(super().read())
+
+    def revise(self, batch: Batch, touched: DataFrame, lists: DataFrame) -> Change:
+        """The change after which the ``touched`` lists have exactly the rows of ``lists``."""
+        markers = touched.where(F.col("date").isin(batch.stored.dates))
+        rows = lists.withColumn("marker", F.lit(False))
+        rows = rows.unionByName(markers.withColumn("marker", F.lit(True)), allowMissingColumns=True)
+        rows = rows.withColumn("revision", F.lit(batch.id).cast(LONG))
+        if crowded := _crowded_days(batch.stored):
+            rows = rows.unionByName(_newest_revisions(batch.stored.read(crowded)))
+        return Change(rows, crowded)
+
+
+def current_lists(rows: DataFrame) -> DataFrame:
+    """What the stored rows of ``RevisedLists`` amount to. Rows of other tables stay as they are."""
+    revised = set(REVISION.names) <= set(rows.columns)
+    return _newest_revisions(rows).drop(*REVISION.names) if revised else rows
+
+
+def _newest_revisions(rows: DataFrame) -> DataFrame:
+    newest = F.max("revision").over(Window.partitionBy(*LIST_KEY))
+    current = (F.col("revision") == F.col("newest")) & ~F.col("marker")
+    return rows.withColumn("newest", newest).where(current).drop("newest")

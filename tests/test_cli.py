@@ -40,6 +40,9 @@ def test_from_invented_logs_to_answers(adrank):
     assert len(adrank(f"history {asking} --as-of 2024-05-20")) == 2 * 7 * 20
     assert adrank("recommendations --store ~/store --advertiser X --model top_ctr", status=1) == []
 
+    assert adrank("sync-logs --raw ~/raw --out ~/logs")
+    assert adrank("sync-logs --raw ~/raw --out ~/logs") == []
+
     adrank("filter-stage --raw ~/raw --work ~/work")
     adrank("rank-stage --work ~/work")
     adrank("load-stage --store ~/store --work ~/work --as-of 2024-05-21")
@@ -52,7 +55,7 @@ def test_looking_after_a_store(adrank):
     imported = adrank(f"import-lists {both}")
     assert sum(row["row_count"] for row in imported) == 1200
     assert adrank("sweep --store ~/store --as-of 2024-05-01")
-    adrank("archive-logs --data DATA --out ~/archive")
+    adrank("archive-logs --data DATA --out ~/archive --until 2024-05-01T00:00")
     adrank(f"refresh {both} --archived ~/archive --as-of 2024-05-02")
     adrank(f"replay {both} --runs 2024-05-03T16:00")
     assert adrank(f"audit-lists {both}")
@@ -67,23 +70,30 @@ def test_looking_after_a_store(adrank):
 
 
 def test_from_deliveries_into_a_database(adrank, derby, tmp_path):
+    ads = ["null,hover", "finite,click", "finite,impression", "infinite,click"]
     deliveries = {
         "product_views": "advertiser_id,product_id,date\nA,p,2024-05-01\nA,,2024-05-01\n",
-        "ads_views": "advertiser_id,product_id,type,date\nA,q,hover,2024-05-01\n",
+        "ads_views": "advertiser_id,product_id,type,date\n"
+        + "".join(f"A,{event},2024-05-01\n" for event in ads),
     }
     for feed, body in deliveries.items():
         (tmp_path / "inbox" / feed).mkdir(parents=True)
         (tmp_path / "inbox" / feed / "one.csv").write_text(body)
+    (tmp_path / "inbox" / "ads_views" / "empty.csv").touch()
+    (tmp_path / "inbox" / "ads_views" / "header.csv").write_text("advertiser_id\n")
     (tmp_path / "database.json").write_text(json.dumps({"url": derby.url}))
     store = "--store ~/store --database ~/database.json"
 
-    assert sum(row["accepted"] for row in adrank("validate-inbox --inbox ~/inbox")) == 2
+    report = adrank("validate-inbox --inbox ~/inbox")
+    files = [(row["file_name"], row["accepted"]) for row in report]
+    assert sorted(files) == [("empty.csv", 0), ("header.csv", 0), ("one.csv", 1), ("one.csv", 4)]
     rejected = adrank("ingest-inbox --inbox ~/inbox --out ~/events")
     assert rejected == [{"feed": "product_views", "reason": "missing_value", "count": 1}]
     adrank(f"refresh {store} --data DATA --ingested ~/events --as-of 2024-05-02")
-    for model, product in {"top_ctr": "q", "top_product": "p"}.items():
+    expected = {"top_ctr": ["infinite", "finite", "null"], "top_product": ["p"]}
+    for model, products in expected.items():
         answer = adrank(f"recommendations {store} --advertiser A --model {model}")
-        assert answer == [{"product_id": product}]
+        assert answer == [{"product_id": product} for product in products]
     adrank(f"repair {store}", status=1)
 
 

@@ -16,7 +16,7 @@ from adrank.plans.spells import SpellHistory
 from adrank.schemas import ADS_FEED, DELIVERIES, VIEWS_FEED
 from adrank.serving.answers import current_answers
 from adrank.serving.audit import audit_lists
-from adrank.sources.dated_table import DatedTable
+from adrank.sources.dated_table import DatedTable, open_table
 from adrank.sources.deliveries import checked_lines
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.tables import Tables
@@ -108,23 +108,44 @@ def test_batches_count_once_in_any_order(spark, tables, tmp_path):
     assert (0, 2) in bag(table.read(), "first_batch", "last_batch")
 
 
-def test_the_archive_holds_exactly_the_input(spark, tables, tmp_path):
-    for _ in range(2):
-        archive.archive_logs(spark, tables.logs, str(tmp_path))
+@pytest.mark.parametrize("parts", [[(0, 9), (0, 9)], [(0, 0), (3, 9), (3, 9), (1, 1), (1, 3)]])
+def test_the_archive_holds_exactly_the_input(spark, tables, tmp_path, parts):
+    week = F.weekofyear("landed_at") - 17
+    for weeks in parts:
+        part = {feed: log.where(week.between(*weeks)) for feed, log in tables.logs.items()}
+        archive.archive_logs(spark, part, str(tmp_path))
     dated = archive.read_archive(spark, str(tmp_path))
-    undated = archive.read_archive(spark, str(tmp_path), archive.UNDATED)
+    undated = archive.read_quarantine(spark, str(tmp_path))
     for feed, log in tables.logs.items():
         assert bag(dated[feed]) == bag(log.where("date IS NOT NULL"))
         assert bag(undated[feed]) == bag(log.where("date IS NULL"))
 
 
 def test_one_archived_date_can_be_replaced_alone(spark, tmp_path):
-    for views in (view("old", may(1)) + view("old", may(2)), view("new", may(2))):
-        archive.archive_logs(spark, logs_of(spark, [], views), str(tmp_path))
+    old = view("old", may(1)) + view("old", may(2))
+    archive.archive_logs(spark, logs_of(spark, [], old), str(tmp_path))
+    archive.replace_dates(spark, logs_of(spark, [], view("new", may(2))), str(tmp_path))
     stored = archive.read_archive(spark, str(tmp_path))[VIEWS_FEED]
     assert set(bag(stored, "date", "product_id")) == {(may(1), "old"), (may(2), "new")}
 
 
+def test_a_log_delivered_again_whole_adds_only_its_new_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "COPIES_PER_LOT", 2)
+
+    def deliver(views):
+        (tmp_path / "ads_views.csv").write_text("advertiser_id,product_id,type,date\n")
+        (tmp_path / "product_views.csv").write_text(f"date,product_id,advertiser_id\n{views}")
+        gains = archive.sync_whole_logs(spark, str(tmp_path), f"{tmp_path}/logs")
+        return set(bag(gains, "product_id", "date", "stored_before", "added"))
+
+    first, second = "2024-05-01,p,A\n" * 2 + ",,A\n", "2024-5-1,p,A\n" * 5 + ',"",A\n' * 2
+    assert deliver(first) == {("p", may(1), 0, 2), (None, None, 0, 1)}
+    assert deliver(second) == {("p", may(1), 2, 3), (None, None, 1, 1)}
+    assert deliver(first) == deliver(second) == set()
+    stored = open_table(spark, f"{tmp_path}/logs/{VIEWS_FEED}").read()
+    assert bag(stored, "product_id", "undated") == {("p", False): 5, (None, True): 2}
+
+
 def test_ingest_sets_every_bad_line_aside(spark, tmp_path):
     # Deliberately damaged deliveries, made up for the test.
     sound = "date,product_id,advertiser_id\n2024-5-1,p,A\n"

@@ -10,7 +10,8 @@ from adrank.commands import QUERIES
 from adrank.operators.active import repeat_per_listing
 from adrank.operators.joins import MOST_HOT_KEYS
 from adrank.operators.rankings import top_ctr, top_product
-from adrank.plans import archive
+from adrank.plans import archive, daily, maintenance
+from adrank.plans.queries import trial_store
 from adrank.schemas import PRODUCT_KEY, VIEWS_FEED
 from adrank.serving import queries as serving
 from adrank.serving.answers import history_for, recommendations_for
@@ -77,6 +78,23 @@ def test_a_days_ranking_reads_only_that_day_of_the_archive(spark, tables, tmp_pa
     assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ > 2024-05-29", plan)
 
 
+def test_a_load_scans_only_the_days_that_each_table_lacks(spark, tables, without_broadcast):
+    due = daily.due_rankings(trial_store(spark, tables.serving), tables.logs, tables.active, may(4))
+    for name, mark in {"top_ctr": "2024-04-30", "top_product": "2024-04-29"}.items():
+        (scan,) = [line for line in plan_of(due[name]).splitlines() if "_views.parquet" in line]
+        assert f"GreaterThan(date,{mark})" in scan and "LessThanOrEqual(date,2024-05-03)" in scan
+
+
+def test_a_backfill_counts_only_the_events_of_affected_lists(spark, tables, without_broadcast):
+    affected = active_frame(spark, "A").withColumn("date", F.lit(may(3)))
+    stored = tables.read("serving_ctr")
+    changes = maintenance.list_changes(stored, tables.ads, tables.active, affected)
+    _, _, below_the_count = plan_of(changes).partition("partial_sum(click")
+    above_the_scan, _, scan = below_the_count.partition("FileScan")
+    assert "LeftSemi" in above_the_scan and "EqualTo(date,2024-05-03)" in scan.splitlines()[0]
+    assert plan_of(changes).count("ads_views.parquet") == 1
+
+
 def test_one_advertisers_id_reaches_the_scan(tables):
     lists = tables.serving
     for answer in (recommendations_for(lists, "A", "top_ctr"), history_for(lists, "A", may(1))):

@@ -1,5 +1,6 @@
 """Files and databases: what is written comes back, and changes are all or nothing."""
 
+import gzip
 import re
 import shutil
 import time
@@ -11,19 +12,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from adrank.schemas import CTR_LISTS, EVENTS, VIEW_LISTS, VIEWS_FEED
-from adrank.sources import queries
+from adrank.schemas import ADVERTISER_IDS, CTR_LISTS, DELIVERIES, EVENTS, VIEW_LISTS, VIEWS_FEED
 from adrank.sources.csv_tables import read_csv, write_csv
 from adrank.sources.database import DatabaseTable
 from adrank.sources.dated_table import ConcurrentWriteError, DatedTable
-from adrank.sources.deliveries import checked_lines, read_inbox
-from adrank.sources.lease import AlreadyRunningError, lease
+from adrank.sources.deliveries import checked_lines, open_inbox
+from adrank.sources.lease import AlreadyRunningError, LeaseLostError, lease
 from adrank.sources.location import Location
-from adrank.sources.scratch import scratch_folder, shared_folder
+from adrank.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from adrank.sources.synthetic import Workload
 from adrank.sources.tables import Tables
 from tests.hostile import ODD_PRODUCTS
-from tests.support import INF, bag, data_dir, frame, may, settings
+from tests.support import INF, at, bag, frame, may, plan_of, settings
 
 VIEW_EVENTS = EVENTS[VIEWS_FEED]
 
@@ -74,16 +74,75 @@ def test_csv_files_with_different_headers_are_never_misread(spark, tmp_path):
         read_csv(spark, str(tmp_path), VIEW_EVENTS).collect()
 
 
-@pytest.mark.parametrize("whole_file_limit", [10**9, 5000, 0])
-def test_an_inbox_reads_like_its_deliveries(spark, hostile_dir, tmp_path, whole_file_limit):
-    deliveries, inbox = Tables(spark, hostile_dir).deliveries, tmp_path / "the inbox"
-    for file in deliveries.collect():
-        path = inbox / file.feed / file.file_name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file.body.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        lines = bag(read_inbox(spark, str(inbox), whole_file_limit))
-    assert lines == bag(checked_lines(deliveries))
+def test_a_large_csv_file_is_split_while_one_with_line_breaks_is_not(spark, tmp_path):
+    header = "advertiser_id,product_id,date\n"
+    (tmp_path / "large.csv").write_text(header + 'A,"p ""q""",2024-05-01\n' * 2000)
+    (tmp_path / "breaks.csv").write_text(header + 'B,"two\nlines",2024-05-01\n' * 2000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_csv(spark, str(tmp_path), VIEW_EVENTS)
+        assert bag(rows, "product_id") == {('p "q"',): 2000, ("two\nlines",): 2000}
+        tasks = bag(rows.select("advertiser_id", F.spark_partition_id().alias("task")))
+    assert Counter(advertiser for advertiser, _ in tasks) == {"A": 5, "B": 1}
+
+
+def test_an_id_of_only_spaces_survives_a_one_column_csv(spark, tmp_path):
+    ids = [("A",), ("  ",), ("\t",)]
+    write_csv(frame(spark, ids, ADVERTISER_IDS), str(tmp_path / "ids"))
+    assert bag(read_csv(spark, str(tmp_path / "ids"), ADVERTISER_IDS)) == Counter(ids)
+
+
+def deliver(inbox, files, feed=VIEWS_FEED):
+    for name, content in files.items():
+        (inbox / feed / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / feed / name).write_bytes(content)
+
+
+@pytest.mark.parametrize("split_bytes", ["100", "3000", "1g"])
+def test_an_inbox_reads_like_its_deliveries(spark, hostile_dir, tmp_path, split_bytes):
+    # Made up for the test: a file that is cut off between its last CR and LF.
+    cut_off = ("cut.csv", VIEWS_FEED, at(1), "date,advertiser_id,product_id\r\n2024-06-01,A,p\r")
+    files, inbox = [*Tables(spark, hostile_dir).deliveries.collect(), cut_off], tmp_path / "in box"
+    if split_bytes == "100":
+        files = [*[file for file in files if len(file[3]) < 4000][:3], *files[-7:-2], cut_off]
+    for name, feed, _, body in files:
+        deliver(inbox, {name: body.encode()}, feed)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        delivered = open_inbox(spark, str(inbox))
+    lines = delivered.lines()
+    assert bag(lines) == bag(checked_lines(frame(spark, files, DELIVERIES)))
+    assert bag(lines, "file_name", "outcome", "product_id")["cut.csv", "accepted", "p"] == 1
+    assert bag(delivered.files) == Counter((*file[:2], None) for file in files if file[1] in EVENTS)
+
+
+def test_hidden_and_unreadable_files_are_reported_and_stop_no_others(spark, tmp_path):
+    body = b"advertiser_id,product_id,date\nA,p,2024-05-01\n"
+    long = gzip.compress(body + b"".join(b"A,%d,2024-05-01\n" % n for n in range(50_000)))
+    hidden = ["_a.csv", ".a.csv", "deep/_b=1.csv", "c.csv._COPYING_"]
+    # Two deliberately damaged archives.
+    damaged = {"not zipped.csv.gz": body, "cut off.csv.gz": long[: len(long) // 2]}
+    sound = {"a.csv": body, "deep/a.csv.gz": gzip.compress(body)}
+    deliver(tmp_path, dict.fromkeys([*hidden, "_tmp/a.csv"], body) | damaged | sound)
+    assert bag(open_inbox(spark, str(tmp_path)).lines(), "file_name", "outcome") == Counter(
+        [(name, "hidden_name") for name in [*hidden, "_tmp"]]
+        + [(name, "unreadable") for name in damaged]
+        + [(name, "accepted") for name in sound]
+    )
+
+
+def test_digests_tell_contents_apart_however_files_are_split(spark, tmp_path):
+    one, two = b"A,p,2024-05-01\n", b"A,q,2024-05-01\n"
+    body = b"advertiser_id,product_id,date\n" + (one + two + two + one) * 20
+    same = {"a.csv": body, "copy.csv": body, "packed.csv.gz": gzip.compress(body)}
+    reordered = body[: -4 * len(one)] + two + one + one + two
+    deliver(tmp_path, same | {"b.csv": body[:-1], "c.csv": body + b"\n", "d.csv": reordered})
+    digests = open_inbox(spark, str(tmp_path)).digests()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        in_pieces = open_inbox(spark, str(tmp_path))
+    assert bag(in_pieces.digests()) == bag(digests)
+    assert sorted(bag(digests, "digest").values()) == [1, 1, 1, len(same)]
+    shuffled = re.findall(r"Exchange hashpart.*\n(.*)", plan_of(digests))
+    assert shuffled and all("partial_bit_xor" in source for source in shuffled)
+    assert "Exchange hashpart" not in plan_of(in_pieces.lines())
 
 
 def lists_on(spark, *days, product="p"):
@@ -136,6 +195,15 @@ def test_an_emptied_table_keeps_its_schema(spark, table):
     assert table.read().schema.simpleString() == VIEW_LISTS.simpleString()
 
 
+def test_every_rate_comes_back_from_a_database_that_cannot_store_it(spark, derby):
+    rates = [INF, -INF, float("nan"), None, 0.0, -0.0, 5e-324, 1 / 3, 1.7e308]
+    table = DatabaseTable(spark, derby, "top_ctr", CTR_LISTS)
+    table.create_if_missing()
+    table.append(frame(spark, [(may(1), "A", "p", 1, 3, rate) for rate in rates], CTR_LISTS))
+    assert table.read().columns == CTR_LISTS.names
+    assert sorted(repr(row.ctr) for row in table.read().collect()) == sorted(map(repr, rates))
+
+
 def test_the_database_refusing_one_row_refuses_all(spark, derby):
     connection = spark._jvm.java.sql.DriverManager.getConnection(derby.url)
     connection.createStatement().execute(
@@ -226,6 +294,29 @@ def test_the_lease_of_a_killed_run_lapses(spark, tmp_path):
         pass
 
 
+def test_a_lease_outlives_a_failed_renewal_but_not_its_term(spark, tmp_path, monkeypatch):
+    folder, outage = Location(spark, str(tmp_path)), Mock(side_effect=OSError("made to fail"))
+    with lease(folder, term=3):
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "publish_text", outage)
+            time.sleep(1.5)
+        time.sleep(2)
+        with pytest.raises(AlreadyRunningError), lease(folder):
+            pass
+    assert outage.called
+    with pytest.raises(LeaseLostError), lease(folder, term=1):
+        monkeypatch.setattr(Location, "publish_text", outage)
+        time.sleep(1.5)
+
+
+def test_a_scratch_scope_frees_only_its_own_folders(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    folders = before, inside, scratch_folder(spark, "test")
+    assert [Location(spark, folder).exists() for folder in folders] == [True, False, True]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = str(Location(spark, shared_folder(spark)))
     folders = {scratch_folder(spark, "test") for _ in range(2)}
@@ -263,12 +354,3 @@ def test_invented_traffic_depends_only_on_the_seed(spark):
     views = bag(workload.product_views(advertisers.coalesce(1)))
     assert views == bag(workload.product_views(advertisers.repartition(4)))
     assert views != bag(other.product_views(advertisers))
-
-
-def test_load_test_data_is_sized_like_the_data_folder(spark, empty_dir):
-    folder = data_dir("sf0.001")
-    tables = Tables(spark, folder)
-    assert 0 <= tables.ads.count() - queries.load_test_ads(spark, folder).count() < 50
-    assert 0 <= tables.views.count() - queries.load_test_views(spark, folder).count() < 50
-    assert set(bag(queries.load_test_catalog(spark, folder), "advertiser_id").values()) == {100}
-    assert queries.load_test_ads(spark, empty_dir).isEmpty()

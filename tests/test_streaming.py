@@ -6,17 +6,34 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adrank.models import TOP_PRODUCT
+from adrank.operators.active import flag_active
+from adrank.operators.counts import AD_MEASURES
+from adrank.operators.joins import SALT_BUCKETS
 from adrank.operators.rankings import top_ctr
 from adrank.plans.ingest import read_ingested, read_quarantine
 from adrank.schemas import ADS_FEED, VIEW_LISTS, VIEWS_FEED
+from adrank.serving.answers import overlap_stats
 from adrank.sources.dated_table import DatedTable
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.tables import TABLE_SCHEMAS, Tables
 from adrank.streaming import answering, intake, lists, monitors, runtime
 from adrank.streaming.runtime import await_all, read_stream
-from tests.support import INF, active_frame, ad, at, bag, frame, may, view, write_parquet
+from tests.support import (
+    INF,
+    active_frame,
+    ad,
+    at,
+    bag,
+    frame,
+    may,
+    plan_of,
+    settings,
+    view,
+    write_parquet,
+)
 
 LONG_AGO = 1_700_000_000
 
@@ -109,6 +126,29 @@ def test_batches_in_any_order_equal_the_daily_lists(spark, ads, hostile_dir, pat
     assert bag(lists.ctr_lists_table(spark, path).read()) == bag(top_ctr(tables.ads, tables.active))
 
 
+def test_one_late_event_costs_one_list_and_not_its_day(spark, ads, path):
+    advertisers = [f"A{number}" for number in range(300)]
+    ads.land([row for advertiser in advertisers for row in ad("p", advertiser=advertiser)])
+    ads.land(ad("late", advertiser="A7"))
+    await_all(lists.start_top_ctr(ads.stream(), active_frame(spark, *advertisers), path))
+    table = lists.ctr_lists_table(spark, path)
+    assert table.read().count() == 301
+    assert set(bag(table.latest().read_added(), "advertiser_id")) == {("A7",)}
+    counts = runtime.RunningCounts(spark, f"{path}/counts", AD_MEASURES)
+    looked_up = counts.around_added(counts.table.latest())
+    assert looked_up.count() < 10 and "EqualTo(bucket," in plan_of(looked_up)
+
+
+def test_a_hot_advertiser_spreads_over_all_partitions(spark, requests, path, without_broadcast):
+    requests.land([(number, at(1), "history", "A", None) for number in range(2000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        flagged = flag_active(requests.stream(), active_frame(spark, "A"))
+        calls = flagged.withColumn("task", F.spark_partition_id()).dropDuplicates(["request_id"])
+        writer = calls.select("task").writeStream.format("parquet")
+        await_all(runtime.start(writer.option("path", f"{path}/tasks"), path, None))
+    assert len(bag(spark.read.parquet(f"{path}/tasks"))) > 2 * SALT_BUCKETS
+
+
 def test_a_lost_checkpoint_is_noticed(spark, ads, active, path):
     lists.ctr_lists_table(spark, path).latest().commit(batch=7)
     ads.land(ad("p"))
@@ -210,6 +250,38 @@ def test_answers_never_show_a_day_that_is_being_loaded(spark, requests, path, tm
     assert sorted(answers.collect()) == [(1, ["old"]), (2, ["old"]), (3, ["q", "p"])]
 
 
+def test_statistics_are_written_once_per_state_of_the_store(spark, requests, path, hostile_dir):
+    store = ServingStore(spark, f"{path}-serving")
+
+    def ask(*numbers):
+        requests.land([(number, at(3), "stats", None, None) for number in numbers])
+        await_all(answering.start_answering(requests.stream(), store, path))
+
+    requests.land([(0, at(3), "no such endpoint", "A", None)])
+    ask(1)
+    store.import_rows(Tables(spark, hostile_dir).serving)
+    ask(2, 3)
+    ask(4)
+    answers = sorted(answering.answers_table(spark, path).read().collect())
+    assert [answer.status for answer in answers] == [404, 404, 200, 200, 200]
+    (name,) = {answer.stats for answer in answers[2:]}
+    stats = answering.stats_table(spark, path, name)
+    assert stats.latest().number == 1 and bag(stats.read()) == bag(overlap_stats(store.read()))
+
+
+def test_a_streamed_inbox_reports_each_bad_file_once(spark, path, tmp_path, run):
+    feed, body = tmp_path / "inbox" / VIEWS_FEED, "advertiser_id,product_id,date\nA,p,2024-05-01\n"
+    feed.mkdir(parents=True)
+    # The archive is deliberately not one.
+    for files in ({"_a.csv": body, "bad.csv.gz": body, "a.csv": body}, {"b.csv": body + "\n"}):
+        for name, text in files.items():
+            (feed / name).write_text(text)
+        run(lambda: intake.start_ingest(spark, str(feed.parent), path))
+    assert bag(read_ingested(spark, path), "file_name") == {("a.csv",): 1, ("b.csv",): 1}
+    set_aside = bag(read_quarantine(spark, path), "file_name", "reason")
+    assert set_aside == {("_a.csv", "hidden_name"): 1, ("bad.csv.gz", "unreadable"): 1}
+
+
 def test_a_redelivered_file_is_skipped_after_a_restart(spark, path, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / VIEWS_FEED).mkdir(parents=True)
