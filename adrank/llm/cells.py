@@ -8,6 +8,8 @@ both. A task compares the probes of a cell with its targets.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrank.llm.frames import join_summary
+
 CELL = ("group", "cell")
 CELL_MEMBERS = 256
 CELL_BYTES = 16 << 20
@@ -35,7 +37,7 @@ def in_blocks(members: DataFrame) -> DataFrame:
     leads = F.col("item") == F.col("leader")
     cells = F.when(leads, everywhere).otherwise(F.array(_dealt_over("blocks")))
     roles = {"probe": F.lit(True), "target": F.lit(True)}
-    seats = members.join(groups, "group").withColumn("cell", F.explode(cells))
+    seats = join_summary(members, groups, "group").withColumn("cell", F.explode(cells))
     return seats.withColumns(roles).drop("leader")
 
 
@@ -58,7 +60,7 @@ def in_tiles(members: DataFrame, is_open: Column) -> DataFrame:
     across = F.sequence(row * columns, (row + 1) * columns - 1)
     cells = F.when(F.col("open"), F.array_union(down, across)).otherwise(down)
     return (
-        members.join(grids.where(rows > 0), "group")
+        join_summary(members, grids.where(rows > 0), "group")
         .withColumn("cell", F.explode(cells))
         .withColumn("probe", F.col("open") & (cell - cell % columns == row * columns))
         .withColumn("target", cell % columns == column)

@@ -50,6 +50,16 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MOST_BROADCAST_ROWS else keys
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key``, in a way that lets adaptive execution split a hot key.
+
+    It cannot while the join shares a stage with the aggregation. Joining on the key's hash as well
+    gives the summary a shuffle of its own.
+    """
+    left, right = (side.withColumn("key_hash", F.hash(key)) for side in (rows, summary))
+    return left.join(right, ["key_hash", key], how).drop("key_hash")
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array, made from one literal however long it is. It must not be empty."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

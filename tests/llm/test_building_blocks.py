@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm import cells
 from adrank.llm.components import components
-from adrank.llm.frames import interval_of
+from adrank.llm.frames import interval_of, join_summary
 from adrank.llm.tasks import map_groups, rows_of
 from adrank.llm.words import Words
 from tests import support
@@ -39,6 +39,21 @@ def test_bisection_finds_the_last_start_reached(spark):
     assert support.column(found, "at") == [0, 0, 0, 2, 3, 3, 3, 3, 3, 4, 4, 4]
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, without_broadcast):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=8).select(key, "id")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with support.settings(spark, scaled_down):
+        joined = join_summary(rows, rows.groupBy("key").count(), "key")
+        tasks = support.column(joined.withColumn("task", F.spark_partition_id()), "task")
+    assert len(tasks) == 60_000 and max(Counter(tasks).values()) < 4000
+
+
 def test_a_group_that_spans_batches_arrives_whole_and_in_order(spark):
     rows = spark.range(50).select((F.col("id") % 3).alias("key"), (-F.col("id")).alias("value"))
 
