@@ -29,6 +29,9 @@ POSTING = np.dtype(
 # A task sends its postings off whenever it has about this many.
 POSTINGS_PER_SEND = 1_000_000
 
+# A token with more postings than this is left to many tasks, even if no sender found it crowded.
+POSTINGS_PER_TOKEN = 100_000
+
 # The ``size`` of a posting whose token is too crowded for one task.
 CROWDED = 0
 
@@ -166,25 +169,34 @@ def find_candidates(bucket: Batches, threshold: Fraction) -> Iterator[tuple[int,
     """Groups of lines, as (group, line), such that each pair that passes the filters shares one.
 
     A group is named after its least line, so a pair that is found under many tokens is one group.
-    All lines of a crowded token form a group as they are.
+    All lines of a crowded token form a group as they are, and are passed on without being held.
     """
-    content = b"".join(packed for batch in bucket for packed in batch["postings"].to_pylist())
-    postings = np.frombuffer(content, POSTING)
+    postings, crowded = np.empty(0, POSTING), np.empty(0, np.uint32)
+    for batch in bucket:
+        arrived = np.frombuffer(b"".join(batch["postings"].to_pylist()), POSTING)
+        postings = np.concatenate([postings, arrived])
+        crowded = np.union1d(crowded, _crowded_tokens(postings))
+        if (passing := np.isin(postings["token"], crowded)).any():
+            yield from set(postings[["token", "line"]][passing].tolist())
+            postings = postings[~passing]
+
     by_size = postings["token"].astype(np.int64) << 24 | postings["size"]
     order = np.argsort(by_size << 7 | postings["line"] & 127)
-    postings, by_size = postings[order], by_size[order]
-
-    crowded = np.isin(postings["token"], postings["token"][postings["size"] == CROWDED])
-    found = set(zip(postings["token"][crowded].tolist(), postings["line"][crowded].tolist()))
-    distinct = differs_from_previous(by_size) | differs_from_previous(postings["line"])
-    postings, by_size = postings[distinct & ~crowded], by_size[distinct & ~crowded]
+    fresh = differs_from_previous(by_size[order]) | differs_from_previous(postings["line"][order])
+    postings, by_size = postings[order[fresh]], by_size[order[fresh]]
 
     roots = _link_similar(postings, by_size, threshold).roots()
     linked = np.bincount(roots)[roots] > 1
     roots, lines = roots[linked], postings["line"][linked]
     least = postings["line"].copy()
     np.minimum.at(least, roots, lines)
-    yield from found.union(zip(least[roots].tolist(), lines.tolist()))
+    yield from set(zip(least[roots].tolist(), lines.tolist()))
+
+
+def _crowded_tokens(postings: np.ndarray) -> np.ndarray:
+    tokens, counts = np.unique(postings["token"], return_counts=True)
+    marked = postings["token"][postings["size"] == CROWDED]
+    return np.concatenate([marked, tokens[counts > POSTINGS_PER_TOKEN]])
 
 
 def _link_similar(postings: np.ndarray, by_size: np.ndarray, threshold: Fraction) -> Forest:
