@@ -14,7 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.frames import carried, interval_of, long_array, named, shuffle_partitions
+from adrank.llm.frames import (
+    carried,
+    interval_of,
+    join_summary,
+    long_array,
+    named,
+    shuffle_partitions,
+)
 from adrank.operators.ordering import with_position
 
 RING_START = -(2**63)
@@ -49,7 +56,10 @@ class Ring:
         return [each + (shard < left_over) for shard in range(self.shards)]
 
     def fill(self, arc_rows: Mapping[int, int], slack: float) -> list[Stretch]:
-        """Offer every arc to its home, then move all that did not fit one node on, and so forth."""
+        """Offer every arc to its home, then move all that did not fit one node on, and so forth.
+
+        Arcs may be numbered on into further laps of the ring. Earlier laps are served first.
+        """
         room = self.capacities(sum(arc_rows.values()), slack)
         arcs = sorted(arc_rows)
         starts = accumulate((arc_rows[arc] for arc in arcs), initial=1)
@@ -87,10 +97,13 @@ def assign_shards(
     most one apart. Rows that find their home full go clockwise to the next node with room. One more
     shard moves its own share of the rows, plus a few percent whose overflow changes.
 
-    Rows with equal keys lie side by side, in order of id, and part only where a shard fills up. So
-    a key with more rows than a shard can take is fine. Null is a key and an id like any other, and
-    a repeated row gets a slot of its own. Input columns with the added names are replaced, and no
-    rows give no rows. All columns go through one sort, so leave out those that are not needed.
+    Rows with equal keys lie side by side, in order of id. Unless the key is the id, such groups are
+    placed before single rows, so they part only if groups alone overfill a shard. A key with more
+    rows than a shard can take is fine.
+
+    Null is a key and an id like any other, and a repeated row gets a slot of its own. Input columns
+    with the added names are replaced, and no rows give no rows. All columns are shuffled, so leave
+    out those that are not needed.
     """
     if slack < 0:
         raise ValueError(f"slack cannot be negative: {slack}")
@@ -100,9 +113,15 @@ def assign_shards(
         named(id_column).alias("id"),
         carried(rows, "shard", "slot", "home_shard"),
     )
-    ordered = with_position(keyed, [F.col("point"), F.col("id")], shuffle_partitions(rows))
+    lap = F.lit(0)
+    if key_column != id_column:
+        groups = keyed.groupBy("point").count().where(F.col("count") > 1)
+        keyed, lap = join_summary(keyed, groups, "point", "left"), F.isnull("count").cast("int")
+    order = [F.col("lap"), F.col("point"), F.col("id")]
+    ordered = with_position(keyed.withColumn("lap", lap), order, shuffle_partitions(rows))
     on_ring = ordered.withColumn("arc", interval_of(F.col("point"), ring.arc_starts))
-    arc_rows = dict(on_ring.groupBy("arc").count().collect())
+    arc_on_lap = F.col("lap") * len(ring.homes) + F.col("arc")
+    arc_rows = dict(on_ring.groupBy(arc_on_lap).count().collect())
     stretches = ring.fill(arc_rows, slack) or [Stretch(1, 0, 0)]
 
     filled, shifts = [0] * shards, []

@@ -68,6 +68,13 @@ def test_odd_rows_and_a_key_with_a_third_of_them(spark):
     assert bag(again, "doc_id", "shard", "slot") == bag(assigned, "doc_id", "shard", "slot")
 
 
+def test_groups_stay_whole_while_single_rows_even_out_the_shards(spark):
+    rows = [(number, f"text {number // 8 if number < 1600 else number}") for number in range(4000)]
+    assigned = assign_shards(documents(spark, rows), 16, key_column="text")
+    assert loads(assigned, 16) == [250] * 16
+    assert len(bag(assigned, "text", "shard")) == len(bag(assigned, "text"))
+
+
 def test_written_shards_hold_their_rows(spark, tmp_path):
     assigned = assign_shards(ids(spark, 100), 4)
     write_shards(assigned, str(tmp_path / "shards"))
