@@ -18,8 +18,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.frames import named, shuffle_partitions, store
-from adrank.llm.tasks import Batches, map_groups, rows_of
+from adrank.llm.frames import carried, named, shuffle_partitions, store
+from adrank.llm.tasks import Batches, in_batches, map_batches, map_groups, rows_of
 from adrank.operators.joins import MOST_HOT_KEYS, join_lookup
 
 # What a table spends on a text besides its bytes, and on each further copy.
@@ -28,6 +28,9 @@ ENTRY_BYTES, COPY_BYTES = 256, 8
 # With this many buckets to a partition, the partitions come out about equal.
 BUCKETS_PER_PARTITION = 16
 
+RECORD = ["id", "share", "hash", "content", "salt", "copies"]
+
+# A settled record has ``kept``. One that a full table turned away has its ``RECORD`` instead.
 OUTCOME = (
     "id long, keep_id long, group_size long, kept boolean, text_sha256 string, share string, "
     "hash long, content binary, salt long, copies long"
@@ -46,27 +49,27 @@ def find_copies(
 
     Returns for every row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
     A task holds one table of at most ``table_bytes``, or one text if that is longer. A text with
-    very many copies is salted into shares, which are settled apart and then merged.
+    very many copies is never shuffled: each task settles its own share, and the shares are merged.
 
     A null text is empty. A null id ranks below all others, and of rows that tie exactly one is
     kept. Other columns are ignored, and no rows give no rows.
     """
-    content = F.coalesce(named(text_column).cast("string"), F.lit("")).cast("binary")
+    content = _content(text_column)
     records = docs.select(
         named(id_column).cast("long").alias("id"),
         content_hash(content).cast("long").alias("hash"),
         content.alias("content"),
     )
-    salted, load = _salt_hot_contents(records, table_bytes)
+    salted, load, any_hot = _salt_hot_contents(records, table_bytes)
     alone = {"copies": F.lit(1).cast("long"), "share": F.lit(None).cast("string")}
-    settled = _settle(salted.withColumns(alone), load, table_bytes)
+    settled = _settle(salted.withColumns(alone), load, table_bytes, any_hot)
 
     result = ["keep_id", "group_size", "kept", "text_sha256"]
     whole = settled.where(F.col("share").isNull()).select("id", *result)
     shared = settled.where(F.col("share").isNotNull())
     heads = shared.where("kept").withColumn("salt", F.lit(None).cast("long"))
-    if load := _load(heads):
-        merged = _settle(heads, load, table_bytes).select("share", *result)
+    if any_hot:
+        merged = _settle(heads, _load(heads), table_bytes).select("share", *result)
         members = shared.select("id", "share", F.col("kept").alias("head"))
         members = join_lookup(members, merged, ["share"])
         members = members.withColumn("kept", F.col("head") & F.col("kept"))
@@ -74,20 +77,39 @@ def find_copies(
     return whole.withColumnRenamed("id", "doc_id")
 
 
-def _salt_hot_contents(records: DataFrame, table_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``salt``, null unless a content would crowd a bucket, and give the bytes of all rows."""
+def drop_copies(
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, that ``find_copies`` keeps: exactly one for each text."""
+    found = find_copies(docs, id_column=id_column, text_column=text_column)
+    staying = found.where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
+    key = F.struct(
+        named(id_column).cast("long").alias("doc_id"),
+        F.sha2(_content(text_column), 256).alias("text_sha256"),
+    )
+    rows = docs.select(key.alias("key"), carried(docs)).dropDuplicates(["key"])
+    return rows.join(staying, "key", "left_semi").select("row.*")
+
+
+def _content(text_column: str) -> Column:
+    return F.coalesce(named(text_column).cast("string"), F.lit("")).cast("binary")
+
+
+def _salt_hot_contents(records: DataFrame, table_bytes: int) -> tuple[DataFrame, int, bool]:
+    """Add ``salt``, null unless copies would crowd a bucket. Also: all bytes, and if any would."""
     loads = records.groupBy("hash").agg(_total_bytes().alias("load"), F.count("*").alias("rows"))
     loads = store(loads, "content-loads")
-    load = loads.agg(F.sum("load")).first()[0] or 0
+    copied = F.when(F.col("rows") > 1, F.col("load"))
+    load, heaviest = loads.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max(copied))).first()
     fair = max(1, min(table_bytes, load // shuffle_partitions(records)))
     hot = (
-        loads.select("hash", F.least(F.ceil(F.col("load") / fair), "rows").alias("salts"))
-        .where(F.col("salts") > 1)
+        loads.where(copied > fair)
+        .select("hash", F.ceil(F.col("load") / fair).alias("salts"))
         .orderBy(F.desc("salts"), "hash")
         .limit(MOST_HOT_KEYS)
     )
     salted = records.join(F.broadcast(hot), "hash", "left")
-    return salted.withColumn("salt", F.pmod(F.xxhash64("id"), "salts")), load
+    return salted.withColumn("salt", F.pmod(F.xxhash64("id"), "salts")), load, heaviest > fair
 
 
 def _total_bytes() -> Column:
@@ -98,18 +120,23 @@ def _load(records: DataFrame) -> int:
     return records.agg(_total_bytes()).first()[0] or 0
 
 
-def _settle(records: DataFrame, load: int, table_bytes: int) -> DataFrame:
-    """Partition, fill the tables and spill the overflow, level by level."""
-    levels = []
+def _settle(records: DataFrame, load: int, table_bytes: int, any_hot: bool = False) -> DataFrame:
+    """Partition, fill the tables and spill the overflow, level by level.
+
+    Hot contents first meet a table in the task that reads them. Their salt spreads any overflow.
+    """
+    fill, levels = partial(_fill_table, table_bytes=table_bytes), []
     while load or not levels:
         least = BUCKETS_PER_PARTITION * shuffle_partitions(records)
         buckets = max(least, math.ceil(2 * load / table_bytes))
         bucket = F.pmod(F.xxhash64(F.lit(len(levels)), "hash", "salt"), F.lit(buckets))
-        dealt = records.select(
-            bucket.alias("bucket"), "id", "share", "hash", "content", "salt", "copies"
-        )
-        fill = partial(_fill_table, table_bytes=table_bytes)
-        outcome = store(map_groups(dealt, ["bucket"], fill, OUTCOME), "grace-spill")
+        in_place = F.col("salt").isNotNull() & F.lit(any_hot and not levels)
+        dealt = records.where(~in_place).select(bucket.alias("bucket"), *RECORD)
+        outcome = map_groups(dealt, ["bucket"], fill, OUTCOME)
+        if any_hot and not levels:
+            hot = records.where(in_place).select(RECORD)
+            outcome = outcome.union(map_batches(hot, lambda own: in_batches(fill(own)), OUTCOME))
+        outcome = store(outcome, "grace-spill")
         levels.append(outcome.where(F.col("kept").isNotNull()))
         records = outcome.where(F.col("kept").isNull())
         load = _load(records)

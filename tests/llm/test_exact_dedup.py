@@ -4,7 +4,7 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from adrank.llm import queries, sql
-from adrank.llm.exact_dedup import ENTRY_BYTES, ContentTable, find_copies
+from adrank.llm.exact_dedup import ENTRY_BYTES, ContentTable, drop_copies, find_copies
 from tests.llm.corpus import assert_matches_document_sql, documents, with_clashes
 from tests.support import bag
 
@@ -36,6 +36,9 @@ def test_odd_rows(spark):
     rows += [(-9, long), (-10, long), (11, long + "!")]
     docs = with_clashes(documents(spark, rows), "kept", "keep_id")
     assert bag(find_copies(docs)) == by_hand(rows)
+    staying = drop_copies(docs)
+    assert staying.columns == docs.columns
+    assert bag(staying, "doc_id") == Counter(row[:1] for row in by_hand(rows) if row[3])
 
 
 def test_colliding_hashes_overflow_into_further_levels(spark):
