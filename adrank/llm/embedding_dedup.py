@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm import cells
 from adrank.llm.components import Forest, components
-from adrank.llm.frames import named, store
+from adrank.llm.frames import join_summary, named, store
 from adrank.llm.quantisation import Quantiser, fit_quantiser, unit_vectors
 from adrank.llm.tasks import Batches, map_batches, map_groups
 
@@ -73,7 +73,7 @@ def find_similar_vectors(
     )
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = rows.where(linkable).join(placed.join(names, "component"), "vector")
+    linked = rows.where(linkable).join(join_summary(placed, names, "component"), "vector")
     alone = rows.where(~linkable).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
     result = linked.select("vec_id", n_links, "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
