@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
-from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adrank.sources.location import Location
-from adrank.sources.scratch import scratch_folder
+from adrank.sources.location import Location, OwnFolder
+from adrank.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -41,7 +40,10 @@ def prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, scratch_folder(spark, "code")) / f"{package.name}-{uuid4().hex}.zip"
+    # Executors that join later fetch it too, so it must outlast any scratch scope.
+    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{package.name}-")
+    folder.delete_on_exit()
+    target = folder / f"{folder.name}.zip"
     target.publish_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(target))
     _shipped_to.add(spark.sparkContext)

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import corpus_pipeline
 from adrank.llm import queries
+from adrank.llm.__main__ import main
 from adrank.llm.frames import store
 from tests.llm import corpus
 from tests.support import bag, data_dir
@@ -33,7 +34,7 @@ def assert_round_trip(mixed, encoded):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    folder = data_dir("sf0.001")
+    folder = data_dir("sf0.01")
     # Made up for the test: the same words with other line breaks, which only shingles can match.
     words = corpus.prose(random.Random(14), 60)
     rewrapped = [" ".join(words), " ".join(words[:30]) + "\n" + " ".join(words[30:])]
@@ -43,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     _, clean, trimmed, distinct, mixed, encoded = stage_results(spark, docs, folder)
 
     rejected = bag(queries.toxicity_scores(spark, folder).where("predicted = 1"), "doc_id")
-    assert bag(docs, "doc_id") - bag(clean, "doc_id") == rejected
+    assert rejected and bag(docs, "doc_id") - bag(clean, "doc_id") == rejected
 
     cleaned = corpus.without_matched_lines(texts(clean), 0.8).items()
     staying = Counter((doc_id, text, len(text)) for doc_id, (text, _) in cleaned if text.strip())
@@ -78,3 +79,9 @@ def test_a_whole_run_drops_most_toxic_documents_and_keeps_most_clean_ones(spark,
     labels = corpus.sample_rows(sample, "labels", "doc_id", "toxic")
     outcomes = Counter((toxic, (doc_id,) in staying) for doc_id, toxic in labels)
     assert outcomes[1, False] > outcomes[1, True] and outcomes[0, True] > 2 * outcomes[0, False]
+
+
+def test_an_operator_runs_from_the_command_line(spark, tmp_path):
+    main(["exact_dedup", "--data", data_dir("sf0.001"), "--out", str(tmp_path / "out")])
+    expected = queries.exact_dedup(spark, data_dir("sf0.001"))
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag(expected)
