@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.frames import store
+from adrank.llm.frames import join_summary, store
 from adrank.llm.tasks import Batches, map_batches
 
 # A graph that has shrunk to this many links, 4 MB of them, is finished by one task.
@@ -17,21 +17,21 @@ LINKS_PER_TASK = 250_000
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between ids ``a`` and ``b``: each linked ``node`` and the least id it can reach.
 
-    In a round every node joins the neighbour of least random priority, and the clusters so formed
-    are the next round's nodes (Łącki, Mirrokni and Włodarczyk, 2018). The graph shrinks by a
+    On each level every node joins the neighbour of least random priority, and the clusters so
+    formed are the next level's nodes (Łącki, Mirrokni and Włodarczyk, 2018). The graph shrinks by a
     constant factor each time, even if it is a chain, and no node's links are ever gathered.
     """
-    rounds = []
+    levels = []
     links = _simplified(links)
     while links.count() > links_per_task:
-        clusters = store(_clusters(links, seed=len(rounds)), "clusters")
-        rounds.append(clusters)
+        clusters = store(_clusters(links, seed=len(levels)), "clusters")
+        levels.append(clusters)
         for end in ("a", "b"):
             links = links.join(clusters.toDF(end, "moved"), end).withColumn(end, F.col("moved"))
             links = links.drop("moved")
         links = _simplified(links)
     found = store(map_batches(links.coalesce(1), _label, "node long, component long"), "components")
-    for clusters in reversed(rounds):
+    for clusters in reversed(levels):
         merged = clusters.join(found.toDF("cluster", "component"), "cluster", "left")
         component = F.coalesce("component", "cluster").alias("component")
         found = store(merged.select("node", component), "components")
@@ -57,7 +57,7 @@ def _clusters(links: DataFrame, seed: int) -> DataFrame:
         .agg(F.min(F.xxhash64(F.lit(seed), "hub")).alias("hub"))
     )
     names = choices.groupBy("hub").agg(F.min("node").alias("cluster"))
-    return choices.join(names, "hub").select("node", "cluster")
+    return join_summary(choices, names, "hub").select("node", "cluster")
 
 
 def _label(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm import cells, set_sketch
 from adrank.llm.components import components
-from adrank.llm.frames import broadcast_if_few, carried, named, store
+from adrank.llm.frames import broadcast_if_few, carried, join_summary, named, store
 from adrank.llm.tasks import Batches, map_batches, map_groups, rows_of
 
 # The chance that two documents right at the threshold share no band.
@@ -54,7 +54,8 @@ def find_near_copies(
     sketched = store(map_batches(texts, partial(_sketch, width=shingle_words), schema), "sketches")
     linkable = F.col("id").isNotNull() & (F.col("size") > 0)
     firsts = sketched.where(linkable).groupBy("digest").agg(F.min("id").alias("node"))
-    folded = store(sketched.where(linkable).join(firsts, "digest").drop("digest"), "folded")
+    folded = join_summary(sketched.where(linkable), firsts, "digest")
+    folded = store(folded.drop("digest"), "folded")
     distinct = folded.where(F.col("id") == F.col("node"))
 
     linked = _linked(distinct, texts, threshold, shingle_words, cell_members)
@@ -108,7 +109,7 @@ def _band_groups(sketches: DataFrame, threshold: float) -> DataFrame:
         .agg(F.min("item").alias("group"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return banded.join(shared, "band").select("group", "item").distinct()
+    return join_summary(banded, shared, "band").select("group", "item").distinct()
 
 
 def _linked(
@@ -145,7 +146,8 @@ def _linked(
         .groupBy("group")
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
-    rest = cells.in_tiles(split.join(largest, "group"), F.col("component") != F.col("largest"))
+    split = join_summary(split, largest, "group")
+    rest = cells.in_tiles(split, F.col("component") != F.col("largest"))
     return components(linked.toDF("a", "b").union(verify(rest)))
 
 
