@@ -59,18 +59,20 @@ class Mix:
             "source",
         )
 
-    def documents(self) -> DataFrame:
-        """The input rows in the order of the mix, once for each epoch that takes them.
+    def documents(self, total_order: bool = False) -> DataFrame:
+        """The input rows, once for each epoch that takes them.
 
-        Texts stay whole: the one document at which a source meets its target is there if at least
-        half of it is taken.
+        Each partition is a random share of the mix in the order of the schedule. ``total_order``
+        also orders the partitions, for a second shuffle of all texts. Texts stay whole: the one
+        document at which a source meets its target is there if at least half of it is taken.
         """
         uses = self._pieces.where((F.col("first_word") == 0) & (2 * F.col("used") >= F.col("size")))
         key = F.struct("doc_id", "source", "version").alias("key")
         rows = self._docs.select(*self._identity, carried(self._docs)).select(key, "row")
         # Equal rows were planned one by one, so a single one of them must stand for all.
         placed = uses.select(key, "slot", "offset").join(rows.dropDuplicates(["key"]), "key")
-        return placed.orderBy("slot", "offset").select("row.*")
+        sort = placed.orderBy if total_order else placed.sortWithinPartitions
+        return sort("slot", "offset").select("row.*")
 
 
 def mix_sources(

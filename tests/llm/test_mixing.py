@@ -3,11 +3,12 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from adrank.llm import queries
 from adrank.llm.mixing import golden_stride, mix_sources, share_out
 from tests.llm.corpus import sample_rows, table, with_clashes, words_of
-from tests.support import bag, column
+from tests.support import bag, column, settings
 
 SCHEMA = "doc_id long, text string, source string"
 WEIGHTS = {"web": 1, "books": 2, "code": 1}
@@ -59,13 +60,20 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark):
     assert bag(mix_sources(docs, WEIGHTS, seed=1).schedule()) != first
 
 
-def test_documents_follow_the_schedule(spark):
+def test_documents_follow_the_schedule(spark, without_broadcast):
     mix = mix_sources(three_sources(spark), WEIGHTS, block_words=50)
     times = {row.doc_id: int(row.taken / row.size + 0.5) for row in mix.usage().collect()}
     assert set(times.values()) == {0, 1, 2}
     starts = mix.schedule().where("first_word = 0").orderBy("slot", "offset").collect()
     expected = [piece.doc_id for piece in starts if piece.epoch < times[piece.doc_id]]
-    assert column(mix.documents(), "doc_id") == expected
+    assert column(mix.documents(total_order=True), "doc_id") == expected
+
+    shares = defaultdict(list)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for doc_id, share in mix.documents().select("doc_id", F.spark_partition_id()).collect():
+            shares[share].append(doc_id)
+    assert len(shares) > 1 and sum(map(len, shares.values())) == len(expected)
+    assert all(own == [doc_id for doc_id in expected if doc_id in own] for own in shares.values())
 
 
 def test_odd_rows(spark):
