@@ -10,7 +10,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm import cells, prefix_join
@@ -169,11 +169,16 @@ def _line_contents(members: DataFrame, texts: DataFrame) -> DataFrame:
     )
     return (
         texts.join(broadcast_if_few(wanted, members.count()), DOCUMENT)
-        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        .withColumn("lines", _split_once(F.col("text")))
         .select(F.inline(lines))
     )
 
 
+def _split_once(text: Column) -> Column:
+    """A text's lines, through a generator so that the planner cannot split it again per line."""
+    return F.explode(F.array(F.split(text, "\n")))
+
+
 def _verify_cell(seats: Batches, threshold: Fraction) -> Iterator[tuple]:
     """Go through a cell in corpus order. A probe is done at its first match."""
     above, below = threshold.numerator, threshold.denominator
@@ -197,7 +202,7 @@ def _without_lines(docs: DataFrame) -> DataFrame:
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rewritten = F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n")
     return (
-        docs.withColumn("lines", F.when(~untouched, F.split("text", "\n")))
+        docs.withColumn("lines", _split_once(F.when(~untouched, F.col("text"))))
         .withColumn("text", F.when(untouched, F.col("text")).otherwise(rewritten))
         .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     )

@@ -12,7 +12,7 @@ from adrank.llm.line_dedup import dedup_lines
 from adrank.llm.words import Words
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, without_matched_lines
-from tests.support import bag, by_key
+from tests.support import bag, by_key, plan_of
 
 
 def cleaned(result):
@@ -46,9 +46,10 @@ def candidate_groups(lines, threshold, crowd):
     return [groups.get(fingerprint, set()) for fingerprint in fingerprints], buckets
 
 
-@pytest.mark.parametrize("crowd", [3, 1000])
+@pytest.mark.parametrize("crowd, per_token", [(3, 1000), (1000, 3), (1000, 1000)])
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.93])
-def test_the_filters_lose_no_similar_pair(threshold, crowd):
+def test_the_filters_lose_no_similar_pair(threshold, crowd, per_token, monkeypatch):
+    monkeypatch.setattr(prefix_join, "POSTINGS_PER_TOKEN", per_token)
     lengths = [*range(2, 30), 60, 75, 82, 90, 100, 165, 190, 330, 700]
     lines = list(filter(None, lines_around_the_threshold(random.Random(2), lengths, 14)))
     groups, _ = candidate_groups(lines, threshold, crowd)
@@ -115,6 +116,12 @@ def test_odd_rows(spark):
     assert bag(result, "doc_id", "text", "`a.b`") == Counter((*row, "extra") for row in expected)
 
 
+def test_a_filter_on_the_result_does_not_split_texts_again(spark):
+    result = dedup_lines(documents(spark, [(1, "a\nb"), (2, "a\nc")])).where("text = 'c'")
+    assert plan_of(result).count("split(") == 1
+    assert bag(result, "doc_id") == {(2,): 1}
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
