@@ -43,7 +43,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it. Wordless ones go."""
+    """Each document as often as the mix takes it, each file in its order. Wordless ones go."""
     return queries.standard_mix(docs).documents()
 
 
