@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm.frames import named, store, text_of
+from adrank.llm.set_sketch import shingle_sets
 from adrank.llm.tasks import Batches, column_function, map_batches
 from adrank.llm.words import NOT_ALPHANUMERIC, Words, places_in, starts_of
 from adrank.operators.ordering import top_k
@@ -29,6 +30,9 @@ PADDING_CODES = 4
 
 FOLDS = 5
 
+# The length of the shingles by which near copies among the examples are recognised.
+FAMILY_WORDS = 5
+
 # A word enters a dictionary if it is this many times as frequent in its class as in the other, and
 # the log-likelihood ratio against equal frequencies is at least this.
 LEAST_CONTRAST, LEAST_EVIDENCE = 20, 8.0
@@ -36,6 +40,9 @@ LEAST_CONTRAST, LEAST_EVIDENCE = 20, 8.0
 # Calibration picks how many bytes a window must save to count for a class.
 MARGINS = (1, 2, 3, 4, 6, 8, 12)
 
+# A constant, and for each class: whether it wins a window, how many, and out of how many.
+EVIDENCE_TERMS = 7
+
 RIDGE = 0.1
 
 # The contents of the ordinary dictionary and of the toxic one.
@@ -67,11 +74,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``most_examples`` labelled ids, picked by hash.
 
-    The margin and the weights are calibrated on texts that the dictionaries have not seen, by
-    cross-validation that keeps copies in one fold. Only word codes and a few numbers per example
-    are collected. Null ids and labels are passed over, and an id with both labels is toxic. With
-    nothing to tell the classes apart, every text scores about the share of toxic examples, or 0.5
-    without any example.
+    Near copies count as one example, or all words of a much-copied insult would look toxic. The
+    margin and the weights are calibrated by cross-validation, on texts that the dictionaries have
+    not seen. Only word codes and a few numbers per example are collected.
+
+    Null ids and labels are passed over. An id with both labels is toxic, and one with several texts
+    gives the greatest. With nothing to tell the classes apart, every text scores about the share of
+    toxic examples, or 0.5 without any example.
     """
     marked = labels.select(named(id_column).alias("id"), named(label_column).alias("label"))
     picked = (
@@ -82,8 +91,16 @@ def fit_toxicity(
         .limit(most_examples)
     )
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
-    examples = texts.join(F.broadcast(picked), "id").select("text", "toxic", fold).distinct()
+    family = column_function(docs.sparkSession, _families, "long")
+    examples = (
+        texts.join(F.broadcast(picked), "id")
+        .groupBy("id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .withColumn("family", family("text"))
+        .groupBy("family", "toxic")
+        .agg(F.max("text").alias("text"))
+        .withColumn("fold", F.pmod("family", F.lit(FOLDS)).cast("int"))
+    )
     examples = store(examples, "toxicity-examples")
 
     *without_fold, final = _train_dictionaries(examples, dictionary_words)
@@ -119,6 +136,12 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
     return column_function(docs.sparkSession, model.scores, "double")(text_of(text_column))
 
 
+def _families(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle hash, which most of its near copies share."""
+    least = [int(own[0]) >> 1 if len(own) else 0 for own in shingle_sets(texts, FAMILY_WORDS)]
+    return pa.array(least, pa.int64())
+
+
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all words, without case and punctuation, and how many each text has."""
     words = Words.of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
@@ -207,10 +230,6 @@ def window_savings(texts: pa.Array, dictionaries: Dictionaries) -> tuple[np.ndar
     return ordinary - toxic, np.repeat(np.arange(len(texts)), per_text)
 
 
-# A constant, and for each class: whether it wins a window, how many, and out of how many.
-EVIDENCE_TERMS = 7
-
-
 def _evidence(texts: pa.Array, dictionaries: Dictionaries, margins: Sequence[int]) -> np.ndarray:
     savings, owner = window_savings(texts, dictionaries)
     length = np.log1p(np.bincount(owner, minlength=len(texts)))

@@ -60,8 +60,18 @@ def test_odd_rows_and_the_very_end_of_a_long_text(spark, model):
     docs = with_clashes(documents(spark, rows), "score")
     scored = score_toxicity(docs, model)
     assert scored.columns == docs.columns == drop_toxic(docs, model, 0.7).columns
-    verdicts = bag(scored.select("doc_id", (F.col("score") >= 0.7).alias("toxic")))
-    assert verdicts == Counter((doc_id, doc_id in (4, 5)) for doc_id, _ in rows)
+    flagged = bag(scored.select("doc_id", (F.col("score") >= 0.7).alias("toxic")))
+    assert flagged == Counter((doc_id, doc_id in (4, 5)) for doc_id, _ in rows)
+
+
+def test_the_harmless_words_of_a_much_copied_insult_stay_harmless(spark, training):
+    docs, labels = training
+    harmless = " ".join(f"rare{number}" for number in range(300))
+    copies = [(1000 + number, f"{harmless} oaf {number}") for number in range(60)]
+    marks = table(spark, [(doc_id, 1) for doc_id, _ in copies], LABELS)
+    docs = docs.select("doc_id", "text").union(documents(spark, copies))
+    model = fit_toxicity(docs, labels.union(marks))
+    assert model.scores(pa.array([harmless]))[0].as_py() < 0.1
 
 
 def test_the_model_does_not_depend_on_partitioning(training, model):
