@@ -27,7 +27,7 @@ POSTING = np.dtype(
 )
 
 # A task sends its postings off whenever it has about this many.
-POSTINGS_PER_SEND = 1_000_000
+POSTINGS_PER_SEND = 400_000
 
 # A token with more postings than this is left to many tasks, even if no sender found it crowded.
 POSTINGS_PER_TOKEN = 100_000

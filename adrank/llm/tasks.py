@@ -70,6 +70,9 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, layout)]
             yield pa.record_batch(arrays, schema=layout)
+        # A worker outlives its task, and would otherwise keep the memory of its largest one.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return frame.mapInArrow(apply, schema)
 
