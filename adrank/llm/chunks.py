@@ -9,7 +9,7 @@ from typing import Generic, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm.frames import carried, text_of
+from adrank.llm.frames import carried, join_summary, text_of
 from adrank.llm.tasks import map_rows
 from adrank.sources.location import Location
 
@@ -27,7 +27,9 @@ class TokenizerFile(Generic[Loaded]):
 
     def __init__(self, spark: SparkSession, path: str, parse: Callable[[str], Loaded]):
         if "/" not in path:
-            path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{path}"
+            if not (folder := os.environ.get("TOKENIZER_DIR")):
+                raise ValueError(f"give the full path of {path}, or set TOKENIZER_DIR")
+            path = f"{folder if '://' in folder else 'file://' + os.path.abspath(folder)}/{path}"
         content = Location(spark, path).read_text()
         self._content = spark.sparkContext.broadcast(content)
         self._digest = sha256(content.encode()).digest()
@@ -59,8 +61,8 @@ def by_length(
     short = texts.where(~is_long).select("row", in_one_piece(F.col("text")).alias(name))
     long = texts.where(is_long).withColumn("key", F.sha2("text", 256))
     results = in_chunks(long.select("key", "text"))
-    joined = long.select("key", "row").join(results.hint("merge"), "key").select("row", name)
-    return short.unionByName(joined).select("row.*", name)
+    joined = join_summary(long.select("key", "row"), results.hint("merge"), "key")
+    return short.unionByName(joined.select("row", name)).select("row.*", name)
 
 
 def cut_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
