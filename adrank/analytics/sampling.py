@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adrank.functions.draws import draw_key, uniform
 from adrank.operators.counts import ad_counts, complete
 from adrank.schemas import PRODUCT_DAY_KEY
+from adrank.sources.editions import new_edition
 
 KEEP_ONE_IN = 10
 
@@ -32,13 +33,13 @@ def downsample(
 def write_sample(
     ads: DataFrame, out_dir: str, one_in: int = KEEP_ONE_IN, seed: int = 0
 ) -> DataFrame:
-    """Downsample a Parquet ad log to ``<out_dir>/ads_sample``, replacing an earlier sample.
+    """Downsample a Parquet ad log to the next edition of ``<out_dir>/ads_sample``.
 
     Returns per advertiser the true counts next to what the written sample estimates.
     """
-    path = f"{out_dir}/ads_sample"
     sample = downsample(ads, place_in_files(), one_in, seed)
-    sample.write.mode("overwrite").parquet(path)
+    with new_edition(ads.sparkSession, f"{out_dir}/ads_sample") as path:
+        sample.write.parquet(path)
     written = (
         ads.sparkSession.read.schema(sample.schema)
         .parquet(path)

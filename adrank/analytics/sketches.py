@@ -9,8 +9,10 @@ from pyspark.sql.types import BinaryType
 
 from adrank.operators.active import keep_active
 from adrank.operators.counts import click_rates, complete
-from adrank.operators.periods import spread_over_windows
+from adrank.operators.periods import distinct_dates, spread_over_windows
 from adrank.schemas import DATE, LIST_KEY, TEXT, schema_of
+from adrank.sources.dated_table import DatedTable
+from adrank.sources.scratch import materialize, scratch_scope
 
 # Sketches have 2**13 entries, for a relative standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -34,15 +36,16 @@ def _lane() -> Column:
 def write_product_sketches(ads: DataFrame, path: str) -> None:
     """Store a HyperLogLog sketch of each advertiser-day's products, replacing just those days."""
     sketch = F.hll_sketch_agg("product_id", SKETCH_BITS).alias("sketch")
-    sketches = complete(ads).groupBy(*LIST_KEY).agg(sketch).hint("rebalance", "date")
-    writer = sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("date").parquet(path)
+    stored = DatedTable(ads.sparkSession, path, DAILY_SKETCHES).latest()
+    with scratch_scope():
+        sketches = materialize(complete(ads).groupBy(*LIST_KEY).agg(sketch), "sketches")
+        stored.commit(sketches, drop=distinct_dates(sketches))
 
 
 def weekly_distinct_products(spark: SparkSession, path: str) -> DataFrame:
     """From the stored sketches alone, each advertiser-day's distinct products of the last week."""
     return (
-        spread_over_windows(spark.read.schema(DAILY_SKETCHES).parquet(path), 7)
+        spread_over_windows(DatedTable(spark, path, DAILY_SKETCHES).read(), 7)
         .groupBy(*LIST_KEY)
         .agg(F.hll_union_agg("sketch").alias("sketch"), F.min("age").alias("youngest"))
         .where(F.col("youngest") == 0)

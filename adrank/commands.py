@@ -22,6 +22,7 @@ from adrank.serving import answers, audit
 from adrank.serving import queries as serving_queries
 from adrank.sources.dated_table import open_table
 from adrank.sources.deliveries import open_inbox
+from adrank.sources.editions import current_edition, replaced_editions
 from adrank.sources.serving_store import ServingStore
 from adrank.sources.synthetic import Workload
 from adrank.sources.tables import TABLE_SCHEMAS, Tables
@@ -171,8 +172,12 @@ def show(spark: SparkSession, table: str) -> DataFrame:
 
 @command
 def leftovers(spark: SparkSession, table: str) -> None:
-    """Print the folders that a table no longer uses, one per line."""
-    for folder in open_table(spark, table).unused_folders():
+    """Print the folders that a table, a stage's output or an export no longer uses."""
+    if current_edition(spark, table):
+        folders = replaced_editions(spark, table)
+    else:
+        folders = open_table(spark, table).unused_folders()
+    for folder in folders:
         print(folder)
 
 

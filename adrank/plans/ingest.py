@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adrank.operators.joins import join_lookup
 from adrank.schemas import ADS_FEED, EVENTS, TEXT, schema_of
 from adrank.sources.deliveries import EVENT_COLUMNS, FILE, OUTCOMES, checked_lines
+from adrank.sources.editions import current_edition, new_edition
 
 QUARANTINE = "quarantine"
 
@@ -29,7 +30,7 @@ def route(lines: DataFrame) -> DataFrame:
 
 
 def routed_folder(out_dir: str) -> str:
-    """Where the three tables of an ingest lie, as ``table=<name>``."""
+    """Where the editions of an ingest, or the batches of a stream, hold ``table=<name>``."""
     return f"{out_dir}/ingested"
 
 
@@ -38,12 +39,13 @@ def ingest(lines: DataFrame, out_dir: str) -> None:
 
     The three tables are partitions of one write, so every line is parsed once.
     """
-    writer = route(lines).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(routed_folder(out_dir))
+    with new_edition(lines.sparkSession, routed_folder(out_dir)) as folder:
+        route(lines).write.partitionBy("table").parquet(folder)
 
 
 def _read_tables(spark: SparkSession, out_dir: str, *names: str) -> DataFrame:
-    routed = spark.read.schema(ROUTED).parquet(routed_folder(out_dir))
+    folder = routed_folder(out_dir)
+    routed = spark.read.schema(ROUTED).parquet(current_edition(spark, folder) or folder)
     return routed.where(F.col("table").isin(*names))
 
 

@@ -1,11 +1,12 @@
 """Headered CSV tables whose values survive a write and a read unchanged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adrank.functions.dates import parse_day
 from adrank.schemas import DATE, TEXT
+from adrank.sources.editions import current_edition, new_edition
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults treat a backslash as an escape and strip
 # outer spaces on writing, either of which would change ids.
@@ -16,6 +17,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file of this many events, about 100 MB, is a fair load for one task.
+ROWS_PER_FILE = 2_000_000
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multiline: bool = False
@@ -32,8 +36,7 @@ def read_csv(
     """
 
     def read(whole_files: bool, chosen: Column) -> DataFrame:
-        options = {**DIALECT, "multiLine": whole_files, "enforceSchema": False, "mode": "FAILFAST"}
-        text = spark.read.options(**options).csv(path)
+        text = _reader(spark, whole_files).csv(path)
         missing = [name for name in schema.names if name not in text.columns]
         if missing:
             raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
@@ -46,6 +49,11 @@ def read_csv(
     return read(False, ~is_unsplittable).union(read(True, is_unsplittable))
 
 
+def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**DIALECT, **strict, multiLine=whole_files)
+
+
 def _unsplittable_files(spark: SparkSession, path: str) -> list[str]:
     """The files with a line break inside quotes, or with a blank value that fills a line."""
     line = F.col("value")
@@ -67,6 +75,25 @@ def _typed(field: StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), failure))
 
 
-def write_csv(frame: DataFrame, path: str, replace: bool = False) -> None:
-    """Write a frame as a folder of CSV files. An existing one is an error, unless ``replace``."""
-    frame.write.options(**DIALECT).mode("overwrite" if replace else "errorifexists").csv(path)
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a frame as a new folder of CSV files. An existing one is an error."""
+    frame.write.options(**DIALECT).csv(path)
+
+
+def replace_csv(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a frame as the next edition of a CSV output, in files that need no splitting."""
+    with new_edition(frame.sparkSession, path) as folder:
+        frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+
+
+def read_current_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of ``schema`` that ``replace_csv`` last wrote, or else the plain CSV at ``path``.
+
+    An edition's files are small and their header is known, so they are not scanned beforehand.
+    """
+    edition = current_edition(spark, path)
+    if edition is None:
+        return read_csv(spark, path, schema)
+    header = StructType([StructField(name, TEXT) for name in schema.names])
+    text = _reader(spark, whole_files=True).schema(header).csv(edition)
+    return text.select(*[_typed(field).alias(field.name) for field in schema])

@@ -48,6 +48,8 @@ def test_from_invented_logs_to_answers(adrank):
     adrank("load-stage --store ~/store --work ~/work --as-of 2024-05-21")
     (expired,) = adrank("leftovers --table ~/store/top_ctr")
     assert expired.endswith("date=2024-05-13")
+    (replaced,) = adrank("leftovers --table ~/work/filtered_ads_views")
+    assert "/edition-00000001-" in replaced
 
 
 def test_looking_after_a_store(adrank):

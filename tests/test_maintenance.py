@@ -163,12 +163,17 @@ def test_ingest_sets_every_bad_line_aside(spark, tmp_path):
     ]
 
 
+def newest_edition(output):
+    """The folder that a reader without Spark would take."""
+    return max(output.glob("edition-*/_COMPLETE")).parent
+
+
 def test_exported_answers_parse_back_to_the_ids(tables, tmp_path):
     for _ in range(2):
         exports.export_answers(tables.serving, str(tmp_path))
     exported = [
         (path.parent.name, answer["advertiser_id"], json.loads(answer["body"]))
-        for path in tmp_path.glob("answers/model=*/*.json")
+        for path in newest_edition(tmp_path / "answers").glob("model=*/*.json")
         for answer in map(json.loads, path.read_bytes().splitlines())
     ]
     expected = [
@@ -181,7 +186,7 @@ def test_exported_answers_parse_back_to_the_ids(tables, tmp_path):
 def test_export_files_hold_one_order_by_name(tables, tmp_path):
     for files in (12, 5):
         exports.export_view_counts(tables.views, tables.active, str(tmp_path), files)
-    paths, written = sorted(tmp_path.glob("view_counts/*.csv")), []
+    paths, written = sorted(newest_edition(tmp_path / "view_counts").glob("*.csv")), []
     for path in paths:
         with path.open(newline="", encoding="utf-8") as file:
             written += list(csv.reader(file))[1:]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adrank.analytics import queries, sampling, sketches
 from adrank.operators.sql import TYPE_COUNTS, WITH_EVENTS, ctr_scores_sql
 from adrank.schemas import ADS_FEED, LANDED_EVENTS
+from adrank.sources.dated_table import open_table
 from tests.support import active_frame, ad, bag, by_key, may, settings, sql_by_key, write_parquet
 
 
@@ -42,11 +43,13 @@ def test_weekly_distinct_products(spark, any_data):
 def test_weekly_distinct_products_of_a_huge_catalogue(spark, tmp_path):
     later = numbered_events(spark, 200_000, 500_000).withColumn("date", F.lit(may(7)))
     sketches.write_product_sketches(numbered_events(spark, 0, 300_000), str(tmp_path))
+    mistaken = numbered_events(spark, 600_000, 700_000).withColumn("date", F.lit(may(7)))
+    sketches.write_product_sketches(mistaken, str(tmp_path))
     sketches.write_product_sketches(later, str(tmp_path))
     estimated = by_key(sketches.weekly_distinct_products(spark, str(tmp_path)).collect(), 2)
     assert math.isclose(estimated[may(1), "A"][0], 300_000, rel_tol=0.05)
     assert math.isclose(estimated[may(7), "A"][0], 500_000, rel_tol=0.05)
-    assert all(len(row.sketch) < 10_000 for row in spark.read.parquet(str(tmp_path)).collect())
+    assert all(len(row.sketch) < 10_000 for row in open_table(spark, tmp_path).read().collect())
 
 
 def test_heavy_products(spark, any_data):

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adrank.schemas import ADVERTISER_IDS, CTR_LISTS, DELIVERIES, EVENTS, VIEW_LISTS, VIEWS_FEED
-from adrank.sources.csv_tables import read_csv, write_csv
+from adrank.sources.csv_tables import read_csv, read_current_csv, replace_csv, write_csv
 from adrank.sources.database import DatabaseTable
 from adrank.sources.dated_table import ConcurrentWriteError, DatedTable
 from adrank.sources.deliveries import checked_lines, open_inbox
+from adrank.sources.editions import current_edition, new_edition, replaced_editions
 from adrank.sources.lease import AlreadyRunningError, LeaseLostError, lease
 from adrank.sources.location import Location
 from adrank.sources.scratch import scratch_folder, scratch_scope, shared_folder
@@ -31,12 +32,62 @@ VIEW_EVENTS = EVENTS[VIEWS_FEED]
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     products = [*ODD_PRODUCTS, "\r", '""', "a,b", "\0", "y" * 100_000]
     rows = [(may(1), "A", p, 1, 3, ctr) for p in products for ctr in (INF, None, 1 / 3)]
-    path = str(tmp_path / "lists")
-    write_csv(frame(spark, rows[:1], CTR_LISTS), path)
+    plain, replaced = str(tmp_path / "plain"), str(tmp_path / "replaced")
+    write_csv(frame(spark, rows, CTR_LISTS), plain)
     with pytest.raises(Exception, match="already exists"):
-        write_csv(frame(spark, rows, CTR_LISTS), path)
-    write_csv(frame(spark, rows, CTR_LISTS), path, replace=True)
-    assert bag(read_csv(spark, path, CTR_LISTS)) == Counter(rows)
+        write_csv(frame(spark, rows[:1], CTR_LISTS), plain)
+    assert bag(read_csv(spark, plain, CTR_LISTS)) == Counter(rows)
+    replace_csv(frame(spark, rows[:1], CTR_LISTS), replaced)
+    replace_csv(frame(spark, rows, CTR_LISTS), replaced)
+    for path in (plain, replaced):
+        assert bag(read_current_csv(spark, path, CTR_LISTS)) == Counter(rows)
+
+
+def test_one_task_s_csv_output_is_read_back_by_many(spark, tmp_path):
+    events = frame(spark, [("A", "two\nlines", may(1))] * 30, VIEW_EVENTS).coalesce(1)
+    replace_csv(events, str(tmp_path), rows_per_file=10)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        rows = read_current_csv(spark, str(tmp_path), VIEW_EVENTS)
+        tasks = bag(rows.select("product_id", F.spark_partition_id().alias("task")))
+    assert tasks == {("two\nlines", task): 10 for task in range(3)}
+
+
+def test_an_edition_with_another_header_is_never_misread(spark, tmp_path):
+    events = frame(spark, [("A", "p", may(1))], VIEW_EVENTS)
+    replace_csv(events.select("product_id", "advertiser_id", "date"), str(tmp_path))
+    with pytest.raises(Exception, match="(?i)header"):
+        read_current_csv(spark, str(tmp_path), VIEW_EVENTS).collect()
+
+
+def write_edition(spark, path, text):
+    with new_edition(spark, str(path)) as folder:
+        (Location(spark, folder) / "rows").publish_text(text)
+    return folder
+
+
+def test_a_rerun_replaces_an_output_and_deletes_nothing(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    first, second = (write_edition(spark, tmp_path, text) for text in ("first", "second"))
+    assert current_edition(spark, str(tmp_path)) == second
+    assert replaced_editions(spark, str(tmp_path)) == [first]
+    assert (Location(spark, first) / "rows").read_text() == "first"
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
+def test_a_failed_or_killed_rerun_leaves_the_earlier_edition_in_force(spark, tmp_path):
+    path = str(tmp_path / "output")
+    assert current_edition(spark, path) is None and replaced_editions(spark, path) == []
+    first = write_edition(spark, path, "first")
+    with pytest.raises(OSError), new_edition(spark, path) as failed:
+        (Location(spark, failed) / "rows").publish_text("half")
+        raise OSError("disk full")
+    assert not Location(spark, failed).exists()
+    killed = Location(spark, path) / "edition-00000002-0"
+    (killed / "rows").publish_text("half")
+    assert current_edition(spark, path) == first and replaced_editions(spark, path) == []
+
+    assert write_edition(spark, path, "third") == current_edition(spark, path)
+    assert replaced_editions(spark, path) == [first, str(killed)]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
