@@ -2,7 +2,8 @@
 
 Equal vectors are folded first. Only codes go through the tables, and a vector follows them only to
 the buckets in which it has a candidate. A pair belongs to the first table in which it collides, so
-links are counted where they are found and never listed.
+links are counted where they are found and never listed. Pairs inside one of the tight ``crowds``
+never meet at all, so a crowd of near copies costs no more than as many scattered vectors.
 """
 
 from collections.abc import Iterator
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from adrank.llm import cells
 from adrank.llm.components import Forest, components
+from adrank.llm.crowds import Crowds, find_crowds
 from adrank.llm.frames import join_summary, named, store
 from adrank.llm.quantisation import Quantiser, fit_quantiser, unit_vectors
 from adrank.llm.tasks import Batches, map_batches, map_groups
+from adrank.operators.joins import join_lookup
 
-FINDINGS = "a long, b long, links long"
+# The vector ``item`` has ``links`` more links, and its crowd ``a`` is connected to the crowd ``b``.
+# A vector outside all crowds is a crowd of its own.
+FINDINGS = "item long, links long, a long, b long"
 
 
 def find_similar_vectors(
@@ -38,7 +43,8 @@ def find_similar_vectors(
     Returns for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the least id that links reach) and ``kept`` (whether that is its own). No link is below the
     threshold. Of those right at it about ``recall`` are found, and more of the closer ones. The
-    codes are learned from ``sample_size`` distinct vectors picked by hash; all are indexed.
+    codes and the crowds' centres are learned from ``sample_size`` distinct vectors picked by hash;
+    all vectors are indexed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. So is a row with a null id, which is kept and has a null component. Vectors of
@@ -55,21 +61,24 @@ def find_similar_vectors(
     folded = folded.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     nodes = store(folded.withColumn("item", F.monotonically_increasing_id()), "distinct-vectors")
 
-    findings = [nodes.sparkSession.range(0).selectExpr("id AS a", "id AS b", "id AS links")]
+    findings = [nodes.limit(0).selectExpr("item", "0L AS links", "item AS a", "item AS b")]
     for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = nodes.where(F.size("vector") == length)
         sample = alike.select("vector").orderBy(F.xxhash64("vector")).limit(sample_size).toArrow()
         units = _units(sample["vector"].combine_chunks())
         quantiser = fit_quantiser(units, count, threshold, recall)
-        weight = cells.weight_of(F.lit(8 * length), cell_members)
-        findings.append(_search(alike, quantiser, threshold, weight))
+        coded = store(_encode(alike, quantiser, find_crowds(units, threshold)), "vector-codes")
+        seats = _seats(coded, cells.weight_of(F.lit(8 * length), cell_members))
+        findings.append(_inside_crowds(coded))
+        findings.append(_across_crowds(seats, coded, alike, quantiser.radius, threshold))
     found = store(reduce(DataFrame.union, findings), "vector-links")
 
-    degrees = found.groupBy(F.col("a").alias("item")).agg(F.sum("links").alias("links"))
+    degrees = found.groupBy("item").agg(F.sum("links").alias("links"), F.min("a").alias("crowd"))
     placed = (
         nodes.join(degrees, "item", "left")
-        .join(components(found).toDF("item", "component"), "item", "left")
-        .withColumn("component", F.coalesce("component", "item"))
+        .withColumn("crowd", F.coalesce("crowd", "item"))
+        .join(components(found).toDF("crowd", "component"), "crowd", "left")
+        .withColumn("component", F.coalesce("component", "crowd"))
     )
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -95,32 +104,57 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return unit_vectors(_matrix(vectors))
 
 
-def _search(nodes: DataFrame, quantiser: Quantiser, threshold: float, weight: Column) -> DataFrame:
-    """Rows that say: node ``a`` has ``links`` more links, and is connected to node ``b``."""
-
+def _encode(nodes: DataFrame, quantiser: Quantiser, crowds: Crowds) -> DataFrame:
     def encode(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            yield batch["item"], list(quantiser.keys(_units(batch["vector"])))
+            units, items = _units(batch["vector"]), batch["item"].to_numpy()
+            yield items, batch["copies"], crowds.names(units, items), list(quantiser.keys(units))
 
-    coded = store(map_batches(nodes, encode, "item long, keys array<int>"), "vector-codes")
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key"), weight)
+    return map_batches(nodes, encode, "item long, copies long, crowd long, keys array<int>")
+
+
+def _inside_crowds(coded: DataFrame) -> DataFrame:
+    """The ``FINDINGS`` that link each member of a crowd with all the others."""
+    members = coded.where(F.col("crowd") < 0)
+    sizes = members.groupBy("crowd").agg(F.sum("copies").alias("size"))
+    sized = join_summary(members, sizes, "crowd")
+    return sized.selectExpr("item", "size - copies AS links", "crowd AS a", "crowd AS b")
+
+
+def _seats(coded: DataFrame, weight: Column) -> DataFrame:
+    """Every code in its bucket of every table. A bucket's largest crowd is only probed."""
     bucket = F.shiftleft(F.col("table").cast("long"), 32) + F.col("key")
-    seats = cells.in_tiles(entries.withColumn("group", bucket), F.lit(True))
+    entries = coded.select("*", F.posexplode("keys").alias("table", "key"), weight)
+    entries = entries.withColumn("group", bucket)
+    sizes = entries.where(F.col("crowd") < 0).groupBy("group", "crowd").count()
+    largest = F.max(F.struct("count", "crowd"))["crowd"].alias("largest")
+    crowded = store(sizes.groupBy("group").agg(largest), "crowded-buckets")
+    passive = F.col("crowd").eqNullSafe(F.col("largest"))
+    entries = join_lookup(entries, crowded, ["group"], "left").withColumn("passive", passive)
+    return cells.in_tiles(entries, ~F.col("passive"))
+
 
+def _across_crowds(
+    seats: DataFrame, coded: DataFrame, nodes: DataFrame, radius: int, threshold: float
+) -> DataFrame:
+    """The other ``FINDINGS``: candidates by Hamming distance, then their exact cosines."""
     seat = F.struct(*cells.CELL).alias("seat")
-    columns = ["item", "keys", "table", "probe", "target"]
-    retrieve = partial(_retrieve, radius=quantiser.radius)
-    schema = "group long, cell long, table int, item long, probe boolean, target boolean"
+    columns = ["item", "crowd", "keys", "table", "passive", "probe", "target"]
+    schema = (
+        "group long, cell long, table int, item long, "
+        "passive boolean, probe boolean, target boolean"
+    )
+    retrieve = partial(_retrieve, radius=radius)
     wanted = map_groups(seats.select(*cells.CELL, seat, *columns), cells.CELL, retrieve, schema)
-    seated = wanted.join(coded, "item").join(nodes, "item")
-    rerank = partial(_rerank, radius=quantiser.radius, threshold=threshold)
+    seated = wanted.join(coded, "item").join(nodes.select("item", "vector"), "item")
+    rerank = partial(_rerank, radius=radius, threshold=threshold)
     seated = seated.select(*cells.CELL, *columns, "vector", "copies")
     return map_groups(seated, cells.CELL, rerank, FINDINGS)
 
 
 @dataclass(frozen=True)
 class _Cell:
-    """The seats of a cell, and the pairs among them that are candidates first in its table."""
+    """The seats of a cell, and its pairs across crowds that are candidates first in its table."""
 
     seats: pa.RecordBatch
     probes: np.ndarray
@@ -130,11 +164,13 @@ class _Cell:
     def of(cls, batches: Batches, radius: int) -> "_Cell":
         seats = pa.concat_batches(list(batches))
         keys, table = _matrix(seats["keys"]), seats["table"][0].as_py()
+        crowd = seats["crowd"].to_numpy()
         rows, columns = (np.flatnonzero(seats[role]) for role in ("probe", "target"))
         distance = np.zeros((len(rows), len(columns)), np.uint16)
         for own, other in zip(keys[rows].T, keys[columns].T.copy()):
             distance += np.bitwise_count(own[:, None] ^ other)
-        near_rows, near_columns = np.nonzero((distance <= radius) & (rows[:, None] != columns))
+        strangers = crowd[rows, None] != crowd[columns]
+        near_rows, near_columns = np.nonzero((distance <= radius) & strangers)
         probes, targets = rows[near_rows], columns[near_columns]
         for earlier in keys.T[: table if len(probes) else 0]:
             apart = earlier[probes] != earlier[targets]
@@ -148,19 +184,22 @@ def _retrieve(batches: Batches, radius: int) -> Iterator[tuple]:
     probes, targets = set(np.unique(cell.probes).tolist()), set(np.unique(cell.targets).tolist())
     place = *cell.seats["seat"][0].as_py().values(), cell.seats["table"][0].as_py()
     for seat in probes | targets:
-        yield *place, cell.seats["item"][seat].as_py(), seat in probes, seat in targets
+        item, passive = (cell.seats[name][seat].as_py() for name in ("item", "passive"))
+        yield *place, item, passive, seat in probes, seat in targets
 
 
 def _rerank(batches: Batches, radius: int, threshold: float) -> Iterator[tuple]:
     cell = _Cell.of(batches, radius)
     units = _units(cell.seats["vector"])
-    items, copies = (cell.seats[name].to_numpy() for name in ("item", "copies"))
+    items, copies, crowd = (cell.seats[name].to_numpy() for name in ("item", "copies", "crowd"))
     linked = (units @ units.T)[cell.probes, cell.targets] >= threshold
     probes, targets = cell.probes[linked], cell.targets[linked]
     links = np.zeros(len(items), np.int64)
     np.add.at(links, probes, copies[targets])
+    one_way = np.asarray(cell.seats["passive"])[targets]
+    np.add.at(links, targets[one_way], copies[probes[one_way]])
     forest = Forest(len(items))
     forest.unite(probes, targets)
     touched = np.union1d(probes, targets)
-    roots = forest.roots(touched)
-    yield from zip(items[touched].tolist(), items[roots].tolist(), links[touched].tolist())
+    findings = items[touched], links[touched], crowd[touched], crowd[forest.roots(touched)]
+    yield from zip(*(column.tolist() for column in findings))

@@ -3,7 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from adrank.llm import queries
+from adrank.llm import cells, queries
+from adrank.llm.crowds import find_crowds
 from adrank.llm.embedding_dedup import find_similar_vectors
 from adrank.llm.quantisation import fit_quantiser, learn_rotation, unit_vectors
 from tests.llm.corpus import least_reachable, sample_rows, table, with_clashes
@@ -67,6 +68,49 @@ def test_crowds_of_near_copies_are_counted_exactly(spark, without_broadcast, cel
     assert search(spark, vectors, cell_members=cell_members) == by_brute_force(vectors)
 
 
+def around(centre, cosines, random):
+    return turned(np.tile(centre, (len(cosines), 1)), np.asarray(cosines), random)
+
+
+@pytest.mark.parametrize("length", [2, 3, 64])
+def test_all_pairs_of_a_crowd_reach_the_threshold(length):
+    random = np.random.default_rng(5)
+    units = around(random.standard_normal(length), random.uniform(0.9, 1, 1000), random)
+    names = find_crowds(units[:200], 0.9).names(units, np.arange(1000))
+    assert (names < 0).sum() > 100
+    assert (units @ units.T)[names[:, None] == names].min() >= 0.9
+
+
+@pytest.mark.parametrize("cell_members", [8, 512])
+def test_crowds_link_with_their_fringe_and_with_each_other(spark, cell_members):
+    # So few distinct vectors all share one bucket, and no link is left to chance.
+    random = np.random.default_rng(6)
+    centre = random.standard_normal(16)
+    (neighbour,) = around(centre, [0.88], random)
+    crowds = [around(middle, np.full(20, 0.99), random) for middle in (centre, neighbour)]
+    distinct = np.concatenate([*crowds, around(centre, random.uniform(0.85, 0.96, 20), random)])
+    assert {-1, -2} <= set(find_crowds(distinct, 0.9).names(distinct, np.arange(60)))
+    vectors = random.permutation(np.concatenate([distinct, distinct[::3]]))
+    assert search(spark, vectors, cell_members=cell_members) == by_brute_force(vectors)
+
+
+def test_a_huge_crowd_is_counted_without_meeting_itself(spark, monkeypatch):
+    seated, in_tiles = [], cells.in_tiles
+
+    def watched(*arguments):
+        seated.append(in_tiles(*arguments))
+        return seated[-1]
+
+    monkeypatch.setattr(cells, "in_tiles", watched)
+    random = np.random.default_rng(7)
+    crowd = around(random.standard_normal(64), np.full(5000, 0.999), random)
+    found = search(spark, np.concatenate([crowd, random.standard_normal((500, 64))]))
+    assert found[:5000] == [(vec_id, 4999, 0, vec_id == 0) for vec_id in range(5000)]
+    assert found[5000:] == [(vec_id, 0, vec_id, True) for vec_id in range(5000, 5500)]
+    seats_per_table = seated[0].where("crowd < 0").groupBy("item", "table").count()
+    assert set(bag(seats_per_table.select("count").distinct())) == {(1,)}
+
+
 def test_odd_rows(spark):
     unlinkable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, INF], [-INF, 1]] * 2
     rows = [*enumerate(unlinkable), (None, [1, 0]), (20, [1, 0]), (20, [1, 0]), (21, [3e38, 1e37])]
