@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are folded first, so only one of them is banded. Documents that
 share a band form a group, and ``cells`` deals the groups out for comparison. Links inside a cell
-are thinned to a spanning forest, so a crowd of near copies never turns into all its pairs.
+are thinned to a spanning forest, so a crowd of near copies never turns into all its pairs. A large
+group that mostly fails to link is not compared in full either, but regrouped by ``rare_shingles``.
 """
 
 from collections.abc import Iterator
@@ -12,17 +13,24 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm import cells, set_sketch
 from adrank.llm.components import components
 from adrank.llm.frames import broadcast_if_few, carried, join_summary, named, store
+from adrank.llm.rare_shingles import rare_shingle_groups
 from adrank.llm.tasks import Batches, map_batches, map_groups, rows_of
 
 # The chance that two documents right at the threshold share no band.
 MISS_CHANCE = 1e-5
 
+# A group is regrouped if more than this many cells of it lie outside its largest component.
+MOST_OPEN_CELLS = 4
+
+# In a band that is larger than that, one member in this many probes its cell at first.
+MEMBERS_PER_SCOUT = 16
+
 
 def find_near_copies(
     docs: DataFrame,
@@ -132,23 +140,53 @@ def _linked(
         work = partial(_link_cell, threshold=threshold, width=width)
         return map_groups(seated, cells.CELL, work, "a long, b long")
 
-    seats = store(cells.in_blocks(members.join(weights, "item")), "band-seats")
-    linked = components(verify(seats.withColumn("component", F.col("item"))))
-    split = cells.unfinished(seats)
+    def verify_in_blocks(groups: DataFrame, probe: Column) -> tuple[DataFrame, DataFrame]:
+        seats = store(cells.in_blocks(groups.join(weights, "item")), "band-seats")
+        links = verify(seats.withColumns({"component": F.col("item"), "probe": probe}))
+        return links, cells.unfinished(seats)
+
+    links, split = verify_in_blocks(members, _is_scout())
+    linked = components(links)
     if split.isEmpty():
         return linked
+    split = _with_components(split, linked)
+    diffuse = split.where("diffuse")
+    if not diffuse.isEmpty():
+        held = contents.join(diffuse, "item", "left_semi")
+        regrouped = rare_shingle_groups(held, _exact(threshold), width)
+        links, resplit = verify_in_blocks(regrouped, F.lit(True))
+        linked = components(linked.toDF("a", "b").union(links))
+        compact = split.where(~F.col("diffuse")).select(resplit.columns)
+        split = _with_components(compact.union(resplit).distinct(), linked)
     # Pairs inside a group's largest component need no link. All other pairs still have to meet.
+    rest = cells.in_tiles(split, F.col("component") != F.col("largest"))
+    return components(linked.toDF("a", "b").union(verify(rest)))
+
+
+def _is_scout() -> Column:
+    """Enough seats to link a crowd of near copies, and few to waste on a group that is none."""
+    drawn = F.pmod(F.hash("group", "item"), F.lit(MEMBERS_PER_SCOUT)) == 0
+    return (F.col("blocks") <= MOST_OPEN_CELLS) | (F.col("item") == F.col("group")) | drawn
+
+
+def _with_components(split: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add a member's ``component``, its group's ``largest``, and if the group is ``diffuse``."""
     split = split.join(linked.toDF("item", "component"), "item", "left")
     split = store(split.withColumn("component", F.coalesce("component", "item")), "split-groups")
-    largest = (
+    groups = (
         split.groupBy("group", "component")
-        .count()
+        .agg(F.sum("weight").alias("cells"))
         .groupBy("group")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        .agg(
+            F.max(F.struct("cells", "component"))["component"].alias("largest"),
+            (F.sum("cells") - F.max("cells") > MOST_OPEN_CELLS).alias("diffuse"),
+        )
     )
-    split = join_summary(split, largest, "group")
-    rest = cells.in_tiles(split, F.col("component") != F.col("largest"))
-    return components(linked.toDF("a", "b").union(verify(rest)))
+    return join_summary(split, groups, "group")
+
+
+def _exact(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10_000)
 
 
 def _link_cell(seats: Batches, threshold: float, width: int) -> Iterator[tuple[int, int]]:
@@ -156,7 +194,7 @@ def _link_cell(seats: Batches, threshold: float, width: int) -> Iterator[tuple[i
     items, known, probes, targets, sizes, registers, texts = zip(*rows_of(seats))
     known, targets, sizes = np.array(known), np.array(targets), np.array(sizes)
     registers = np.frombuffer(b"".join(registers), np.uint8).reshape(len(items), -1)
-    above, below = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+    above, below = _exact(threshold).as_integer_ratio()
 
     @cache
     def shingles(seat: int) -> np.ndarray:

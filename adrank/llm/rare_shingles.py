@@ -1,0 +1,62 @@
+"""Regrouping documents that share bands only because they share a template.
+
+Pages that are mostly the same boilerplate fall into one band by the million, yet few of them are
+near copies. With shingles ordered by how many of these documents hold them, two similar documents
+must share one of their rarest (Xiao, Wang, Lin and Yu, 2008), and the template's are never those.
+"""
+
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adrank.llm.frames import join_summary, store
+from adrank.llm.set_sketch import shingle_sets
+from adrank.llm.tasks import Batches, map_batches
+
+
+def rare_shingle_groups(contents: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Rows of ``group`` and ``item``, such that any two similar documents are together in a group.
+
+    ``contents`` has ``item``, the bytes of its ``text`` and the ``size`` of its set. The work is
+    linear in the texts, and a document that has too many shingles of its own is in no group.
+    """
+    texts = contents.select("item", F.xxhash64("text").alias("version"), "size", "text")
+    schema = "item long, version long, size long, shingles array<long>"
+    sets = map_batches(texts, partial(_list_shingles, width=width), schema)
+    held = sets.select("item", "version", "size", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("item", "version").orderBy(F.desc("count"), "shingle")
+    # The smaller of two similar sets shares even more of itself, so it anchors their group.
+    anchors = _ranks_past(2 * threshold / (1 + threshold)).alias("anchors")
+    rarest = (
+        join_summary(held, shared, "shingle")
+        .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+        .where(_ranks_past(threshold))
+        .select("item", "shingle", anchors)
+    )
+    rarest = store(rarest, "rare-shingles")
+    groups = (
+        rarest.groupBy("shingle")
+        .agg(
+            F.min("item").alias("group"),
+            ((F.count("*") > 1) & F.bool_or("anchors")).alias("needed"),
+        )
+        .where("needed")
+    )
+    return join_summary(rarest, groups, "shingle").select("group", "item").distinct()
+
+
+def _ranks_past(share: Fraction) -> Column:
+    """Whether a shingle can be the rarest of an overlap that is this share of its set."""
+    return F.col("rank") * share.denominator >= F.col("size") * share.numerator
+
+
+def _list_shingles(batches: Batches, width: int) -> Iterator[tuple]:
+    for batch in batches:
+        sets = shingle_sets(batch["text"].view(pa.string()), width)
+        yield batch["item"], batch["version"], batch["size"], [own.view(np.int64) for own in sets]

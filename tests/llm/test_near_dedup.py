@@ -1,11 +1,14 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from adrank.llm import queries, set_sketch, sql
 from adrank.llm.near_dedup import drop_near_copies, find_near_copies
+from adrank.llm.rare_shingles import rare_shingle_groups
 from adrank.llm.words import mix
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose
@@ -56,6 +59,47 @@ def test_against_brute_force(spark, without_broadcast, cell_members):
     assert bag(found, "doc_id", "component_id") == Counter(expected.items())
 
 
+def templated_pages(chance, own_words):
+    """Made-up pages that share 200 words of boilerplate. The first 20 also have an edited copy."""
+    template = prose(chance, 200)
+    pages = [template + prose(chance, count) for count in own_words]
+    pages += [edited(chance, page, chance.randrange(1, 8)) for page in pages[:20]]
+    return [(doc_id, " ".join(page)) for doc_id, page in enumerate(pages)]
+
+
+def regrouped(spark, rows):
+    sized = [(doc_id, text.encode(), len(corpus.shingles_of(text))) for doc_id, text in rows]
+    contents = corpus.table(spark, sized, "item long, text binary, size long")
+    groups = defaultdict(set)
+    for group, item in rare_shingle_groups(contents, Fraction(4, 5), 5).collect():
+        groups[item].add(group)
+    return groups
+
+
+def test_a_template_alone_brings_no_pages_together(spark):
+    groups = regrouped(spark, templated_pages(random.Random(8), [60] * 20 + [30] * 80))
+    assert groups and set(groups) <= {*range(20), *range(100, 120)}
+
+
+def test_regrouping_parts_no_similar_pair(spark):
+    chance = random.Random(9)
+    rows = templated_pages(chance, [chance.randrange(80) for _ in range(100)])
+    rows += [(200 + size, " ".join(f"x{at}" for at in range(size + 4))) for size in (16, 20, 25)]
+    groups, sets = regrouped(spark, rows), {key: corpus.shingles_of(text) for key, text in rows}
+    pairs = [pair for pair in combinations(sets, 2) if corpus.is_similar(*map(sets.get, pair), 0.8)]
+    assert {(216, 220), (220, 225)} <= set(pairs)
+    assert all(groups[one] & groups[other] for one, other in pairs)
+
+
+def test_near_copies_among_templated_pages(spark, without_broadcast):
+    chance = random.Random(10)
+    rows = templated_pages(chance, [chance.randrange(15, 70) for _ in range(200)])
+    found = find_near_copies(documents(spark, rows), cell_members=4)
+    expected = corpus.near_copy_groups(rows, 0.8)
+    assert 100 < len(set(expected.values())) < 180
+    assert bag(found, "doc_id", "component_id") == Counter(expected.items())
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(7), 200_000, 10**6)
     rows = [
