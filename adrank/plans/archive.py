@@ -6,6 +6,7 @@ landed or, in logs that are delivered again whole, by counting.
 
 from collections.abc import Mapping
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from pyspark.sql.types import StructType
 from adrank.functions.dates import clock_time
 from adrank.models import stack
 from adrank.operators.periods import distinct_dates
-from adrank.schemas import EVENTS, FLAG, LANDED_EVENTS, schema_of
+from adrank.operators.subtotals import aggregate_in_ranges, in_ranges
+from adrank.schemas import EVENTS, FLAG, LANDED_EVENTS, LONG, PRODUCT_KEY, schema_of
 from adrank.session import side_by_side
 from adrank.sources.csv_tables import read_csv
 from adrank.sources.dated_table import DatedTable
-from adrank.sources.scratch import materialize
+from adrank.sources.scratch import scratch_folder, scratch_scope
 
 # Events without a date are flagged and filed under this day, so one commit covers them too.
 QUARANTINE_DAY = date.min
@@ -27,8 +29,10 @@ QUARANTINE_DAY = date.min
 COPIES_PER_LOT = 100_000
 
 
-def _open(spark: SparkSession, path: str, feed: str, schema: StructType) -> DatedTable:
-    return DatedTable(spark, f"{path}/{feed}", schema_of(schema, undated=FLAG))
+def _open(
+    spark: SparkSession, path: str, feed: str, schema: StructType, **layout: Any
+) -> DatedTable:
+    return DatedTable(spark, f"{path}/{feed}", schema_of(schema, undated=FLAG), **layout)
 
 
 def _filed(events: DataFrame) -> DataFrame:
@@ -107,27 +111,42 @@ def sync_whole_logs(spark: SparkSession, raw_dir: str, path: str) -> DataFrame:
     """
 
     def sync(feed: str) -> DataFrame:
-        version = _open(spark, path, feed, EVENTS[feed]).latest()
+        table = _open(spark, path, feed, EVENTS[feed], sorted_by=PRODUCT_KEY, rebalance=False)
+        version, found = table.latest(), f"{scratch_folder(spark, 'new-events')}/rows"
         delivered = _filed(read_csv(spark, f"{raw_dir}/{feed}.csv", EVENTS[feed]))
-        stored, offered = (F.count_if(F.col("side") == side) for side in ("stored", "delivered"))
-        gains = (
-            stack({"stored": version.read(), "delivered": delivered}, "side")
-            .groupBy(*delivered.columns)
-            .agg(stored.alias("stored_before"), (offered - stored).alias("added"))
-        )
-        gains = materialize(gains.where(F.col("added") > 0), "new-events")
-        version.commit(_copies(gains).select(*delivered.columns))
+        key = ["date", *delivered.drop("date").columns]
+        with scratch_scope():
+            gains = _gains(version.read(), delivered, key)
+            gains.write.parquet(found, compression="zstd")
+        gains = spark.read.schema(gains.schema).parquet(found)
+        version.commit(_copies(gains, key))
         return _unfiled(gains)
 
     return stack(dict(zip(EVENTS, side_by_side(spark, sync, EVENTS))), "feed")
 
 
-def _copies(gains: DataFrame) -> DataFrame:
-    """Each row as often as its ``added`` says."""
+def _gains(stored: DataFrame, delivered: DataFrame, key: list[str]) -> DataFrame:
+    """The events that are delivered more often than they are stored."""
+    is_stored = (F.col("side") == "stored").cast(LONG)
+    counts = {"stored_before": is_stored, "added": 1 - 2 * is_stored}
+    both = stack({"stored": stored, "delivered": delivered}, "side").withColumns(counts)
+    events = aggregate_in_ranges(both, key, dict.fromkeys(counts, "sum"))
+    return events.where(F.col("added") > 0).select(*delivered.columns, *counts)
+
+
+def _copies(gains: DataFrame, key: list[str]) -> DataFrame:
+    """Each event as often as its ``added`` says, in ranges of ``key``."""
     lots = F.sequence(F.lit(0), F.col("added") - 1, F.lit(COPIES_PER_LOT))
     size = F.least(F.col("added") - F.col("lot"), F.lit(COPIES_PER_LOT))
-    dealt = gains.withColumn("lot", F.explode(lots)).repartition(*gains.columns, "lot")
-    return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
+    large = F.col("added") > COPIES_PER_LOT
+    loads = dict(gains.groupBy(large).agg(F.sum("added")).collect())
+    in_lots = gains.withColumn("lot", F.explode(lots))
+    # Ranges hold equally many lots, so the full ones get ranges of their own.
+    rare, frequent = (
+        in_ranges(in_lots.where(large == kind), [*key, "lot"], loads.get(kind, 0))
+        for kind in (False, True)
+    )
+    return rare.union(frequent).withColumn("copy", F.explode(F.sequence(F.lit(1), size)))[key]
 
 
 def manifest(logs: Mapping[str, DataFrame]) -> DataFrame:

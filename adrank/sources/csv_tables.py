@@ -1,6 +1,6 @@
 """Headered CSV tables whose values survive a write and a read unchanged."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,6 +20,9 @@ DIALECT = {
 # A file of this many events, about 100 MB, is a fair load for one task.
 ROWS_PER_FILE = 2_000_000
 
+# The fastest level already takes events to well under half their size.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multiline: bool = False
@@ -80,10 +83,19 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**DIALECT).csv(path)
 
 
-def replace_csv(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def csv_writer(
+    frame: DataFrame, rows_per_file: int = ROWS_PER_FILE, gzip: bool = False
+) -> DataFrameWriter:
+    """A writer of CSV files that are small enough to need no splitting."""
+    return frame.write.options(**DIALECT, **(GZIP if gzip else {}), maxRecordsPerFile=rows_per_file)
+
+
+def replace_csv(
+    frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, gzip: bool = False
+) -> None:
     """Write a frame as the next edition of a CSV output, in files that need no splitting."""
     with new_edition(frame.sparkSession, path) as folder:
-        frame.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+        csv_writer(frame, rows_per_file, gzip).csv(folder)
 
 
 def read_current_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

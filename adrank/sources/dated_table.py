@@ -92,7 +92,8 @@ class DatedTable:
     """The table at ``path``, partitioned by the date column ``by``, which must not be null.
 
     Files are sorted by ``sorted_by``, so that a filter on it skips most of their row groups. A
-    missing or emptied table reads as empty, with its schema.
+    missing or emptied table reads as empty, with its schema. A job whose rows come in partitions
+    of few days each saves a shuffle with ``rebalance=False``.
     """
 
     def __init__(
@@ -102,9 +103,10 @@ class DatedTable:
         schema: StructType,
         by: str = "date",
         sorted_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.by, self.sorted_by = by, sorted_by
+        self.by, self.sorted_by, self.rebalance = by, sorted_by, rebalance
         self._root = Location(spark, path)
         self._data = self._root / "data"
         self._seen = Version(self)
@@ -197,10 +199,11 @@ class DatedTable:
         folder = OwnFolder(self._data, WRITE_PREFIX)
         days: list[date] = []
         try:
+            typed = rows.to(self.schema)
             # Rebalancing gives each day few files, and splits a large day over many tasks.
-            balanced = rows.to(self.schema).hint("rebalance", self.by)
+            balanced = typed.hint("rebalance", self.by) if self.rebalance else typed
             arranged = balanced.sortWithinPartitions(self.by, *self.sorted_by)
-            arranged.write.partitionBy(self.by).parquet(str(folder))
+            arranged.write.partitionBy(self.by).parquet(str(folder), compression="zstd")
             days = self._days_in(folder)
         finally:
             self._own[folder] = set(days)
