@@ -13,6 +13,7 @@ from adrank.operators.counts import ad_counts, complete, totals, view_counts
 from adrank.operators.ordering import top_k
 from adrank.operators.periods import in_days_before, previous_days, spread_over_windows
 from adrank.operators.rankings import ranked_lists
+from adrank.operators.slices import best_of_slices, frequent_keys, in_slices, partitions_for
 from adrank.policy import LIST_LENGTH
 from adrank.schemas import LIST_KEY, PRODUCT_DAY_KEY, PRODUCT_KEY
 
@@ -23,21 +24,25 @@ def trailing_top_ctr(
     """Daily lists by click-through rate over the last ``days``, as one day has too few clicks.
 
     There is a list for every day on which the advertiser has an ad event. Daily counts are brought
-    together by product before they are spread over the windows, so the copies are never shuffled.
+    together by advertiser before they are spread over the windows, so the copies are never
+    shuffled, and of the windows only those that can make a list.
     """
-    daily = ad_counts(skip_inactive_if_cheap(ads, active))
+    daily, partitions = ad_counts(skip_inactive_if_cheap(ads, active)), partitions_for(ads)
+    hot = frequent_keys(ads, ["advertiser_id"])
     windows = (
-        spread_over_windows(daily.repartition(*PRODUCT_KEY), days)
-        .groupBy(*PRODUCT_DAY_KEY)
+        spread_over_windows(in_slices(daily, ["advertiser_id"], 2 * partitions, hot), days)
+        .groupBy(*PRODUCT_DAY_KEY, "slice")
         .agg(*totals("click", "impression"))
         .withColumn("ctr", ctr())
     )
     due = keep_active(complete(ads).select(*LIST_KEY).distinct(), active)
-    return (
-        top_k(windows, LIST_KEY, best_first("ctr"), k)
-        .join(due, list(LIST_KEY))
-        .select(*LIST_KEY, "rank", "product_id", "click", "impression", "ctr")
+    candidates = (
+        best_of_slices(windows, LIST_KEY, best_first("ctr"), k)
+        .repartition(partitions, *LIST_KEY)
+        .join(due.repartition(partitions, *LIST_KEY), list(LIST_KEY))
     )
+    lists = top_k(candidates, LIST_KEY, best_first("ctr"), k)
+    return lists.select(*LIST_KEY, "rank", "product_id", "click", "impression", "ctr")
 
 
 def decayed_top_product(
