@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.counts import totals, trial_counts
-from adrank.operators.joins import join_lookup
+from adrank.operators.joins import fits_broadcast, join_skewed
+from adrank.operators.slices import frequent_keys, in_slices, partitions_for
 from adrank.schemas import PRODUCT_KEY
 from adrank.sources.scratch import materialize
 
@@ -20,10 +21,14 @@ def click_rate_effects(ads: DataFrame, iterations: int = 10) -> DataFrame:
     The log is read once, into one row per product that carries its counts per day. A product's
     factor follows from that row and the other factors, so it is never stored: an iteration reads
     the products once and writes one row per advertiser. The date factors are a short array.
+    An advertiser's products are stored together, so they are summed before anything is shuffled.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    products = materialize(_pack_days(trial_counts(ads), *PRODUCT_KEY), "effects")
+    hot = frequent_keys(ads, ["advertiser_id"])
+    counts = in_slices(trial_counts(ads), ["advertiser_id"], partitions_for(ads), hot)
+    packed = _pack_days(counts, *PRODUCT_KEY, "slice").drop("slice")
+    products = materialize(packed.sortWithinPartitions("advertiser_id"), "effects")
     daily = products.select(F.inline("per_day")).groupBy("date").agg(*totals("click", "trials"))
     days = sorted(daily.collect())
     day_clicks = np.array([day.click for day in days], dtype=float)
@@ -78,5 +83,8 @@ def _weighted_trials(advertisers: DataFrame) -> np.ndarray:
 
 def _fit_products(products: DataFrame, advertisers: DataFrame, expected: Column) -> DataFrame:
     factors = advertisers.select("advertiser_id", "advertiser_factor")
-    joined = join_lookup(products, factors, ["advertiser_id"])
+    if not fits_broadcast(factors):
+        # The planner overrates their size while they share files with the advertisers' days.
+        factors = materialize(factors, "effects")
+    joined = join_skewed(products, factors, ["advertiser_id"])
     return joined.withColumn("product_factor", _factor(F.col("advertiser_factor") * expected))
