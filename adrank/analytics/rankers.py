@@ -112,7 +112,7 @@ def blended_lists(
     # An advertiser-day has at most 2k rows here, so one shuffle serves the sum and the cut.
     candidates = (
         ranked_lists(logs, active, k)
-        .repartition(*LIST_KEY)
+        .repartition(partitions_for(*logs.values()), *LIST_KEY)
         .groupBy(*PRODUCT_DAY_KEY)
         .agg(
             F.sum(k + 1 - F.col("rank")).cast("int").alias("points"),
