@@ -40,10 +40,14 @@ def type_counts(ads: DataFrame) -> DataFrame:
     return complete(ads).groupBy(*PRODUCT_DAY_KEY, "type").count()
 
 
+def marked_ads(ads: DataFrame) -> DataFrame:
+    """The ad events that count, each with 0 or 1 for ``click`` and for ``impression``."""
+    return complete(ads).select("*", *_type_indicators())
+
+
 def ad_counts(ads: DataFrame, by: Grouping = PRODUCT_DAY_KEY) -> DataFrame:
     """``click`` and ``impression`` per group. A group with only other types has 0 of both."""
-    marked = complete(ads).select("*", *_type_indicators())
-    return marked.groupBy(*by).agg(*totals(*AD_MEASURES))
+    return marked_ads(ads).groupBy(*by).agg(*totals(*AD_MEASURES))
 
 
 def click_rates(ads: DataFrame, by: Grouping = PRODUCT_DAY_KEY) -> DataFrame:

@@ -11,10 +11,10 @@ from adrank.functions.dates import landed_late
 from adrank.functions.scores import best_first, ctr, slot_share_text
 from adrank.models import TOP_CTR, TOP_PRODUCT, Model
 from adrank.operators.active import keep_active, scale_per_listing
-from adrank.operators.counts import AD_MEASURES, TRAFFIC, ad_counts, traffic, view_counts
-from adrank.operators.joins import join_skewed
+from adrank.operators.counts import AD_MEASURES, TRAFFIC, complete, marked_ads, traffic
 from adrank.operators.ordering import top_k
 from adrank.operators.rankings import MODEL_LIST_KEY, cut_lists
+from adrank.operators.slices import best_of_slices, frequent_keys, in_slices, partitions_for
 from adrank.policy import LIST_LENGTH, RUN_HOUR
 from adrank.schemas import DATE, INT, LANDED_EVENTS, LIST_KEY, TEXT, VIEWS_FEED, schema_of
 from adrank.sources.dated_table import DatedTable, Version
@@ -47,12 +47,13 @@ def start_top_ctr(
     """
     counts = RunningCounts(ads.sparkSession, f"{path}/counts", AD_MEASURES)
 
-    def rank(products: DataFrame) -> DataFrame:
-        lists = cut_lists(TOP_CTR, products.withColumn("ctr", ctr()), k).drop("rank")
+    def rank(products: DataFrame, partitions: int) -> DataFrame:
+        best = best_of_slices(products.withColumn("ctr", ctr()), LIST_KEY, best_first("ctr"), k)
+        lists = cut_lists(TOP_CTR, best.repartition(partitions, *LIST_KEY), k).drop("rank")
         return scale_per_listing(lists, active, AD_MEASURES)
 
     table = ctr_lists_table(ads.sparkSession, path)
-    return start_updating(ads, table, _revising(table, counts, ad_counts, rank), path, every)
+    return start_updating(marked_ads(ads), table, _revising(table, counts, rank), path, every)
 
 
 def overlap_table(spark: SparkSession, path: str) -> RevisedLists:
@@ -74,10 +75,11 @@ def start_model_overlap(
     """
     counts = RunningCounts(ads.sparkSession, f"{path}/counts", TRAFFIC)
 
-    def agreement(products: DataFrame) -> DataFrame:
+    def agreement(products: DataFrame, partitions: int) -> DataFrame:
+        best = best_of_slices(_candidates(products), MODEL_LIST_KEY, best_first(), k)
         listed = F.collect_list("product_id")
         shared = (
-            top_k(_candidates(products), MODEL_LIST_KEY, best_first(), k)
+            top_k(best.repartition(partitions, *LIST_KEY), MODEL_LIST_KEY, best_first(), k)
             .groupBy(*LIST_KEY)
             .agg((F.size(listed) - F.size(F.array_distinct(listed))).alias("shared"))
             .where(F.col("shared") > 0)
@@ -86,7 +88,7 @@ def start_model_overlap(
         return keep_active(shared, active)
 
     table = overlap_table(ads.sparkSession, path)
-    update = _revising(table, counts, counts.summed, agreement)
+    update = _revising(table, counts, agreement)
     return start_updating(traffic(ads, views), table, update, path, every)
 
 
@@ -102,18 +104,20 @@ def _candidates(products: DataFrame) -> DataFrame:
 
 
 def _revising(
-    table: RevisedLists,
-    counts: RunningCounts,
-    count: Callable[[DataFrame], DataFrame],
-    derive: Callable[[DataFrame], DataFrame],
+    table: RevisedLists, counts: RunningCounts, derive: Callable[[DataFrame, int], DataFrame]
 ) -> Update:
-    """An update that counts a batch and derives anew the rows of the advertiser-days it touched."""
+    """An update that counts a batch and derives anew the rows of the advertiser-days it touched.
+
+    ``derive`` gets their products' full counts ``in_slices``, and the number of partitions.
+    """
 
     def update(batch: Batch) -> Change:
-        counted = counts.add(count(batch.rows), batch.id)
+        counted = counts.add(batch.rows, batch.id)
         touched = counted.read_added().select(*LIST_KEY).distinct()
-        pieces = join_skewed(counts.around_added(counted), touched, LIST_KEY, "left_semi")
-        return table.revise(batch, touched, derive(counts.summed(pieces)))
+        nearby = counts.around_added(counted)
+        partitions = 2 * partitions_for(nearby)
+        pieces = in_slices(nearby, LIST_KEY, partitions, frequent_keys(nearby, LIST_KEY), only=touched)
+        return table.revise(batch, touched, derive(counts.summed(pieces, "slice"), partitions))
 
     return update
 
@@ -151,7 +155,8 @@ def start_closed_day_top_product(
             set_aside.commit(rows, batch=batch_id)
         clock = batch.agg(F.max("landed_at")).first()[0]
         closed = max(closed_through, _last_closed_day(clock)) if clock else closed_through
-        return counts.add(view_counts(batch.where(~late)), batch_id, closed_through=str(closed))
+        on_time = complete(batch.where(~late)).withColumn("count", F.lit(1).cast("long"))
+        return counts.add(on_time, batch_id, closed_through=str(closed))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counted = counts.table.latest()

@@ -12,8 +12,19 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from adrank.operators.counts import totals
-from adrank.schemas import FLAG, INT, LIST_KEY, LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, schema_of
+from adrank.operators.subtotals import aggregate_in_ranges
+from adrank.schemas import (
+    FLAG,
+    INT,
+    LIST_KEY,
+    LONG,
+    PRODUCT_DAY,
+    PRODUCT_DAY_KEY,
+    PRODUCT_KEY,
+    schema_of,
+)
 from adrank.sources.dated_table import DatedTable, Version
+from adrank.sources.scratch import scratch_scope
 
 # A day's pieces are merged into one once batches have added this many.
 MOST_PIECES_PER_DAY = 16
@@ -129,17 +140,23 @@ class RunningCounts:
     def __init__(self, spark: SparkSession, path: str, measures: Sequence[str]):
         self.measures = measures
         schema = schema_of(PRODUCT_DAY, **dict.fromkeys(measures, LONG), bucket=INT)
-        self.table = DatedTable(spark, path, schema, sorted_by=["bucket"])
+        order = ["bucket", *PRODUCT_KEY]
+        self.table = DatedTable(spark, path, schema, sorted_by=order, rebalance=False)
 
     def add(self, counts: DataFrame, batch_id: int, **notes: Any) -> Version:
-        """Append a batch's counts, unless already done. Returns the version that added them."""
+        """Sum and append a batch's counts, unless done. Returns the version that added them."""
         version = self.table.latest()
         if has_applied(version, batch_id):
             return version
         if crowded := _crowded_days(version):
-            version = version.commit(_bucketed(self.summed(version.read(crowded))), drop=crowded)
+            version = self._commit(version, version.read(crowded), drop=crowded)
             self.table.purge()
-        return version.commit(_bucketed(counts), batch=batch_id, **notes)
+        return self._commit(version, counts, batch=batch_id, **notes)
+
+    def _commit(self, version: Version, counts: DataFrame, **change: Any) -> Version:
+        key, sums = ["date", *self.table.sorted_by], dict.fromkeys(self.measures, "sum")
+        with scratch_scope():
+            return version.commit(aggregate_in_ranges(_bucketed(counts), key, sums), **change)
 
     def around_added(self, version: Version) -> DataFrame:
         """The pieces in the days and buckets to which a version added counts."""
@@ -155,8 +172,8 @@ class RunningCounts:
             pieces = pieces.union(version.read(sparse).where(wanted))
         return pieces
 
-    def summed(self, pieces: DataFrame) -> DataFrame:
-        return pieces.groupBy(*PRODUCT_DAY_KEY).agg(*totals(*self.measures))
+    def summed(self, pieces: DataFrame, *also_by: str) -> DataFrame:
+        return pieces.groupBy(*PRODUCT_DAY_KEY, *also_by).agg(*totals(*self.measures))
 
 
 def _bucketed(counts: DataFrame) -> DataFrame:
