@@ -20,7 +20,7 @@ from adrank.functions.dates import try_parse_day
 from adrank.functions.text import csv_fields
 from adrank.operators.joins import join_lookup
 from adrank.schemas import ADS_FEED, EVENTS
-from adrank.sources.location import Location
+from adrank.sources.location import Location, fetch_paths
 from adrank.sources.scratch import materialize
 
 FILE = ["file_name", "feed"]
@@ -77,17 +77,26 @@ class Inbox:
         return lines.withColumn("number", F.col("place") + F.col("shift"))
 
 
-def open_inbox(spark: SparkSession, inbox: str, uris: Collection[str] | None = None) -> Inbox:
-    """Read all files of an inbox, or only those with the given ``_metadata.file_path``."""
+def open_inbox(
+    spark: SparkSession, inbox: str, uris: Collection[str] | None = None, find_hidden: bool = True
+) -> Inbox:
+    """Read all files of an inbox, or only those with the given ``_metadata.file_path``.
+
+    Finding the hidden names takes a listing of the whole inbox, which given files do not need.
+    """
     root = Location(spark, inbox)
     depth = urlsplit(str(root), allow_fragments=False).path.rstrip("/").count("/") + 1
-    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).format("text").load(inbox)
-    listed = {_below(uri, depth) for uri in text.inputFiles()}
-    visible = {path for path in listed if not re.search(HIDDEN, path)}
-    problems = dict.fromkeys(_hidden_paths(root, "", visible), HIDDEN_NAME)
-    if uris is not None:
-        text = text.where(F.col("_metadata.file_path").isin(*uris))
-        visible &= {_below(uri, depth) for uri in uris}
+
+    def load(paths: list[str]) -> tuple[DataFrame, set[str]]:
+        text = spark.read.options(lineSep="\n", recursiveFileLookup=True).format("text").load(paths)
+        listed = {_below(uri, depth) for uri in fetch_paths(spark, text._jdf.inputFiles())}
+        return text, {path for path in listed if not re.search(HIDDEN, path)}
+
+    text, visible = load([inbox] if uris is None else [_literal_path(uri) for uri in uris])
+    problems = {}
+    if find_hidden:
+        all_visible = visible if uris is None else load([inbox])[1]
+        problems = dict.fromkeys(_hidden_paths(root, "", all_visible), HIDDEN_NAME)
     if any(re.search(COMPRESSED, path) for path in visible):
         text, unreadable = _without_unreadable(text, depth)
         problems |= dict.fromkeys(unreadable, UNREADABLE)
@@ -103,6 +112,11 @@ def open_inbox(spark: SparkSession, inbox: str, uris: Collection[str] | None = N
     return Inbox(_file_list(spark, dict.fromkeys(visible) | problems), lines, _splits(lines, depth))
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _below(uri: str, depth: int) -> str:
     """A file's path below the inbox, which lies ``depth`` slashes deep."""
     return unquote(urlsplit(uri).path).split("/", depth)[-1]

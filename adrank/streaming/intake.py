@@ -31,18 +31,24 @@ def start_ingest(
     The readers in ``adrank.plans.ingest`` open the events and the rejected lines under ``path``.
     The stream carries only file names. Copies are told by digests, so no content is shuffled and a
     file may have any size. A file that is set aside whole is reported once.
+
+    A batch opens only its own files. A run that just handles what has arrived searches the inbox
+    for hidden names once, however many batches it takes.
     """
+    spark, find_hidden = _session_for_small_files(spark), True
     taken, ingested = DatedTable(spark, f"{path}/files", TAKEN_FILES), routed_folder(path)
     Location(spark, ingested).make_folder()
 
     def apply(names: DataFrame, batch_id: int) -> None:
+        nonlocal find_hidden
         version, target = taken.latest(), Location(spark, f"{ingested}/batch={batch_id}")
         if has_applied(version, batch_id) and target.exists():
             return
         with scratch_scope():
-            arrived = open_inbox(spark, inbox, [row[0] for row in names.collect()])
+            arrived = open_inbox(spark, inbox, [row[0] for row in names.collect()], find_hidden)
             if not has_applied(version, batch_id):
                 version = version.commit(_new_files(arrived, version.read()), batch=batch_id)
+                find_hidden = bool(every)
             draft = OwnFolder(Location(spark, path), "draft-")
             try:
                 routed = route(arrived.only(version.read_added()).lines())
@@ -56,6 +62,15 @@ def start_ingest(
     return start(files.select("_metadata.file_path").writeStream.foreachBatch(apply), path, every)
 
 
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of a session. By default, Spark starts a task for each file only to learn its size."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    session.conf.set("spark.sql.files.openCostInBytes", "128k")
+    return session
+
+
 def _new_files(arrived: Inbox, taken: DataFrame) -> DataFrame:
     """One file for each content, and for each problem with a name, that was not taken before."""
     set_aside = arrived.files.dropna(subset="problem")
