@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.operators.counts import totals, traffic
+from adrank.operators.counts import traffic
 from adrank.operators.periods import distinct_dates
-from adrank.schemas import INT, LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, schema_of
+from adrank.operators.subtotals import aggregate_in_ranges
+from adrank.schemas import INT, LONG, PRODUCT_DAY, PRODUCT_DAY_KEY, PRODUCT_KEY, schema_of
 from adrank.sources.dated_table import DatedTable
+from adrank.sources.scratch import scratch_scope
 
 DAILY_COUNTS = schema_of(
     PRODUCT_DAY, click=LONG, impression=LONG, views=LONG, first_batch=INT, last_batch=INT
@@ -14,7 +16,7 @@ DAILY_COUNTS = schema_of(
 
 
 def open_daily_counts(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, DAILY_COUNTS)
+    return DatedTable(spark, path, DAILY_COUNTS, sorted_by=PRODUCT_KEY, rebalance=False)
 
 
 def merge_batch(table: DatedTable, batch: int, ads: DataFrame, views: DataFrame) -> None:
@@ -30,15 +32,9 @@ def merge_batch(table: DatedTable, batch: int, ads: DataFrame, views: DataFrame)
     days = distinct_dates(ads.select("date").union(views.select("date")))
     numbers = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
     numbered = traffic(ads, views).withColumns(numbers)
-    merged = (
-        version.read(days)
-        .unionByName(numbered.select(*DAILY_COUNTS.names))
-        .groupBy(*PRODUCT_DAY_KEY)
-        .agg(
-            *totals("click", "impression", "views"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )
-    version.commit(merged, drop=days, batches=[*applied, batch])
+    rows = version.read(days).unionByName(numbered.select(*DAILY_COUNTS.names))
+    how = dict(click="sum", impression="sum", views="sum", first_batch="min", last_batch="max")
+    with scratch_scope():
+        merged = aggregate_in_ranges(rows, PRODUCT_DAY_KEY, how)
+        version.commit(merged, drop=days, batches=[*applied, batch])
     table.purge(spare=1)
