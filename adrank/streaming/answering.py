@@ -10,6 +10,7 @@ from adrank.schemas import DATE, INT, REQUESTS, TEXT, schema_of
 from adrank.serving.answers import overlap_stats, packed
 from adrank.serving.requests import NOT_FOUND, OK, answer_history, answer_recommendations
 from adrank.sources.dated_table import DatedTable
+from adrank.sources.scratch import materialize, scratch_scope
 from adrank.sources.serving_store import ServingStore
 from adrank.streaming.runtime import Batch, Change, start_updating
 
@@ -40,7 +41,10 @@ def start_answering(
     """
 
     def answer(batch: Batch) -> Change:
-        calls, (versions, lists) = batch.cached(batch.rows), store.snapshot()
+        batch.cleanup.enter_context(scratch_scope())
+        # A stream with state turns adaptive execution off, so the joins run in the store's session.
+        calls = materialize(batch.rows, "calls", spark=store.spark)
+        versions, lists = store.snapshot()
         current = answer_recommendations(calls, lists).drop("outcome")
         answers = current.unionByName(answer_history(calls, packed(stack_scores(lists))))
         name = f"versions-{versions}" if versions else f"batch-{batch.id}"
