@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import landed_late
-from adrank.functions.scores import ctr
+from adrank.functions.scores import best_first, ctr
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT, Model, stack
-from adrank.operators.active import flag_active, keep_active, scale_per_listing
-from adrank.operators.counts import AD_MEASURES, complete
-from adrank.operators.joins import join_lookup
+from adrank.operators.active import (
+    flag_active,
+    keep_active,
+    scale_per_listing,
+    skip_inactive_if_cheap,
+)
+from adrank.operators.counts import AD_MEASURES, click_rates, complete
 from adrank.operators.periods import distinct_dates
 from adrank.operators.rankings import cut_lists, rank_events
+from adrank.operators.slices import best_of_slices, frequent_keys, in_slices, partitions_for
+from adrank.policy import LIST_LENGTH
 from adrank.schemas import LIST_KEY, PRODUCT_DAY_KEY
 from adrank.session import side_by_side
 from adrank.sources.dated_table import DatedTable
@@ -49,14 +55,22 @@ def backfill_late_events(table: DatedTable, ads: DataFrame, active: DataFrame) -
 def list_changes(
     stored: DataFrame, ads: DataFrame, active: DataFrame, affected: DataFrame
 ) -> DataFrame:
-    """How the ``affected`` lists differ from a recount. No other events are counted."""
+    """How the ``affected`` lists differ from a recount. No other events are counted.
+
+    The affected lists grow with the log, so they are neither broadcast nor copied. One shuffle of
+    the events serves to select, count and cut them.
+    """
     on_affected_day = F.col("date").isin(distinct_dates(affected))
-    old, events = (
-        join_lookup(rows.where(on_affected_day), affected, LIST_KEY, "left_semi")
-        for rows in (stored, ads.drop("landed_at"))
-    )
-    new = scale_per_listing(rank_events(TOP_CTR, events), active, AD_MEASURES)
-    return _differences(old, new)
+    nearby, partitions = ads.drop("landed_at").where(on_affected_day), partitions_for(ads)
+    hot = materialize(frequent_keys(nearby, LIST_KEY), "hot-lists")
+    events = in_slices(skip_inactive_if_cheap(nearby, active), LIST_KEY, partitions, hot, affected)
+    rates = click_rates(events, [*PRODUCT_DAY_KEY, "slice"])
+    best = best_of_slices(rates, LIST_KEY, best_first("ctr"), LIST_LENGTH)
+    lists = cut_lists(TOP_CTR, best.repartition(partitions, *LIST_KEY))
+    # Stored lists are short, so no key is frequent among their rows.
+    wanted = affected.repartition(partitions, *LIST_KEY).hint("shuffle_hash")
+    old = stored.where(on_affected_day).join(wanted, list(LIST_KEY), "left_semi")
+    return _differences(old, scale_per_listing(lists, active, AD_MEASURES))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
