@@ -116,7 +116,9 @@ def _revising(
         touched = counted.read_added().select(*LIST_KEY).distinct()
         nearby = counts.around_added(counted)
         partitions = 2 * partitions_for(nearby)
-        pieces = in_slices(nearby, LIST_KEY, partitions, frequent_keys(nearby, LIST_KEY), only=touched)
+        pieces = in_slices(
+            nearby, LIST_KEY, partitions, frequent_keys(nearby, LIST_KEY), only=touched
+        )
         return table.revise(batch, touched, derive(counts.summed(pieces, "slice"), partitions))
 
     return update

@@ -5,7 +5,9 @@ from tests.scaling.work import impressions, work_done
 from tests.support import active_frame, bag
 
 
-def test_a_product_is_shuffled_once_per_log_and_once_to_be_ranked(spark, tmp_path, without_broadcast):
+def test_a_product_is_shuffled_once_per_log_and_once_to_be_ranked(
+    spark, tmp_path, without_broadcast
+):
     ads, path, streams = impressions(spark, 1, 5000), f"{tmp_path}/job", []
     for name, log in {"ads": ads, "views": ads.drop("type")}.items():
         log.write.parquet(f"{tmp_path}/{name}")
