@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +26,21 @@ def impressions(spark: SparkSession, advertisers: int, products: int, days: int
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, ``shuffled`` holds the number of rows that its stages shuffled."""
+    """After the block, ``shuffled`` holds the number of rows that its stages shuffled.
+
+    A long session forgets stages: the skipped ones first, however new, and then the oldest. So
+    while a stage that ran before the block is known, every unknown stage of the block was skipped.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
+    spark.range(1).collect()
     first = context.dagScheduler().nextStageId()
     yield work
     context.listenerBus().waitUntilEmpty()
     for stage in range(first, context.dagScheduler().nextStageId()):
-        work["shuffled"] += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        try:
+            work["shuffled"] += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    earlier = spark.sparkContext.statusTracker().getStageInfo(first - 1)
+    assert earlier is not None, "stages that ran may be missing from the count"
