@@ -44,12 +44,14 @@ def in_slices(
     partitions: int,
     hot: DataFrame,
     only: DataFrame | None = None,
+    besides: Column | None = None,
 ) -> DataFrame:
     """Partition rows by ``key`` and a new column ``slice``, which never parts a product's rows.
 
     Most keys have one slice. Those in ``hot``, which comes from ``frequent_keys``, get more. Any
     grouping that includes the key and the slice then needs no shuffle. With ``only``, the same
-    shuffle serves to keep just the keys in that frame.
+    shuffle serves to keep just the keys that this frame lists, once each, and any rows for which
+    ``besides`` holds.
     """
     slices = F.coalesce("buckets", F.lit(1))
 
@@ -62,7 +64,11 @@ def in_slices(
     if only is None:
         return sliced
     wanted = dealt(only, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(wanted.hint("shuffle_hash"), [*key, "slice"], "left_semi")
+    if besides is None:
+        return sliced.join(wanted.hint("shuffle_hash"), [*key, "slice"], "left_semi")
+    flags = wanted.withColumn("wanted", F.lit(True)).hint("shuffle_hash")
+    flagged = sliced.join(flags, [*key, "slice"], "left")
+    return flagged.where(F.col("wanted") | besides).drop("wanted")
 
 
 def best_of_slices(

@@ -25,6 +25,7 @@ from adrank.streaming.runtime import (
     RunningCounts,
     Update,
     has_applied,
+    reopened_days,
     start,
     start_updating,
 )
@@ -113,13 +114,13 @@ def _revising(
 
     def update(batch: Batch) -> Change:
         counted = counts.add(batch.rows, batch.id)
-        touched = counted.read_added().select(*LIST_KEY).distinct()
+        # A new day's lists are all touched and replace nothing, so they need not be looked up.
+        on_new_day = ~F.col("date").isin([str(day) for day in reopened_days(counted)])
+        outdated = counts.added_to_reopened(counted).select(*LIST_KEY).distinct()
         nearby = counts.around_added(counted)
-        partitions = 2 * partitions_for(nearby)
-        pieces = in_slices(
-            nearby, LIST_KEY, partitions, frequent_keys(nearby, LIST_KEY), only=touched
-        )
-        return table.revise(batch, touched, derive(counts.summed(pieces, "slice"), partitions))
+        partitions, hot = 2 * partitions_for(nearby), frequent_keys(nearby, LIST_KEY)
+        pieces = in_slices(nearby, LIST_KEY, partitions, hot, only=outdated, besides=on_new_day)
+        return table.revise(batch, outdated, derive(counts.summed(pieces, "slice"), partitions))
 
     return update
 

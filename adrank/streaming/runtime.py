@@ -129,6 +129,11 @@ def _crowded_days(version: Version) -> list[date]:
     return [day for day in version.dates if len(version.writes[day]) >= MOST_PIECES_PER_DAY]
 
 
+def reopened_days(version: Version) -> list[date]:
+    """The days to which a version added rows, and which had some before."""
+    return [day for day in version.added_dates if version.writes[day] != [version.added]]
+
+
 class RunningCounts:
     """Counts per day and product that grow batch by batch.
 
@@ -158,12 +163,17 @@ class RunningCounts:
         with scratch_scope():
             return version.commit(aggregate_in_ranges(_bucketed(counts), key, sums), **change)
 
+    def added_to_reopened(self, version: Version) -> DataFrame:
+        """The counts that a version added to its ``reopened_days``."""
+        return self.table.scan((version.added, day) for day in reopened_days(version))
+
     def around_added(self, version: Version) -> DataFrame:
         """The pieces in the days and buckets to which a version added counts."""
         days = version.added_dates
-        if all(version.writes[day] == [version.added] for day in days):
+        if not reopened_days(version):
             return version.read(days)
-        touched = version.read_added().groupBy("date").agg(F.collect_set("bucket")).collect()
+        added = self.added_to_reopened(version)
+        touched = added.groupBy("date").agg(F.collect_set("bucket")).collect()
         # Skipping pages pays only on days that are touched here and there, as late events do.
         sparse = {day: buckets for day, buckets in touched if 2 * len(buckets) < ADVERTISER_BUCKETS}
         pieces = version.read(set(days) - sparse.keys())

@@ -2,7 +2,7 @@ from adrank.operators.counts import AD_MEASURES
 from adrank.streaming import lists
 from adrank.streaming.runtime import RunningCounts, await_all, read_stream
 from tests.scaling.work import impressions, work_done
-from tests.support import active_frame, bag
+from tests.support import active_frame, bag, may
 
 
 def test_a_product_is_shuffled_once_per_log_and_once_to_be_ranked(
@@ -17,3 +17,23 @@ def test_a_product_is_shuffled_once_per_log_and_once_to_be_ranked(
     assert bag(lists.overlap_table(spark, path).read(), "shared") == {(20,): 1}
     assert RunningCounts(spark, f"{path}/counts", AD_MEASURES).table.read().count() == 5000
     assert work["shuffled"] < 3 * 5000 + 500
+
+
+def test_a_new_day_is_not_read_to_find_the_touched_lists(spark, tmp_path):
+    log, path = impressions(spark, 1, 5000, days=2), f"{tmp_path}/job"
+
+    def arrive(ads):
+        streams = []
+        for name, rows in {"ads": ads, "views": ads.drop("type")}.items():
+            rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+            streams.append(read_stream(spark, f"{tmp_path}/{name}", rows.schema))
+        with work_done(spark) as work:
+            await_all(lists.start_model_overlap(*streams, active_frame(spark, "A0"), path))
+        return work
+
+    arrive(log.where("date = '2024-05-01' AND product_id = 'p0'"))
+    work = arrive(log.where("date = '2024-05-02' OR product_id = 'p1'"))
+    overlap = lists.overlap_table(spark, path).read()
+    assert bag(overlap, "date", "shared") == {(may(1), 2): 1, (may(2), 20): 1}
+    # Both logs and their subtotals once, and the counts twice: to size the lists and to rank them.
+    assert work["read"] < 6 * 5000 + 100

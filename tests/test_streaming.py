@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adrank.models import TOP_PRODUCT
+from adrank.operators import slices
 from adrank.operators.active import flag_active
 from adrank.operators.counts import AD_MEASURES
 from adrank.operators.joins import SALT_BUCKETS
@@ -167,6 +168,32 @@ def test_an_overlap_that_falls_to_zero_is_deleted(spark, ads, views, active, pat
     assert after(views, view("q", times=2)) == []
 
 
+def test_one_batch_opens_a_day_and_revises_another(spark, ads, views, path, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", 2)
+    active = active_frame(spark, "A", "A", "B", "C", "", None)
+
+    def after(ad_rows, view_rows):
+        ads.land(ad_rows)
+        views.land(view_rows)
+        await_all(lists.start_model_overlap(ads.stream(), views.stream(), active, path, k=2))
+        return bag(lists.overlap_table(spark, path).read(), "advertiser_id", "date", "shared")
+
+    def first(event):
+        others = [row for name in ("B", "C", "a", "", None) for row in event("p", advertiser=name)]
+        return event("p") + event("q") + event("r") + event(None) + event("p", day=None) + others
+
+    def second(event):
+        unlisted = event("p", day=may(2), advertiser="a")
+        return event("s") + event("p", day=may(2), times=2) + event("", day=may(2)) + unlisted
+
+    lasting = {("A", may(1), 2): 1, ("C", may(1), 1): 1}
+    assert after(first(ad), first(view)) == {**lasting, ("B", may(1), 1): 1}
+    ousting = view("x", advertiser="B", times=2) + view("y", advertiser="B", times=2)
+    assert after(second(ad), second(view) + ousting) == {**lasting, ("A", may(2), 1): 1}
+    rewritten = lists.overlap_table(spark, path).latest().read_added()
+    assert set(bag(rewritten, "advertiser_id")) == {("A",), ("B",)}
+
+
 def test_a_day_is_published_once_when_it_closes(spark, views, active, path, run):
     def after(rows):
         views.land(rows)
