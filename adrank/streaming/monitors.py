Find suspects once per batch in stream_click_burst_alerts

Symptom: stream_click_burst_alerts read 75.8 million rows and shuffled 615 MB to raise 854 alerts.
Evidence: The few hundred product-days with enough clicks were computed anew for each of two joins, rereading 5.6 million rows. Their size was unknown, so those joins shuffled the whole batch and the earlier counts, about 340 MB.
Fix: Store these suspects in scratch space for the length of the batch. Both joins read them there and broadcast them if they fit the session's threshold; otherwise they are salted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1882 -> 1416 s, shuffle 6.44 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.35 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 370 -> 369 MB; at 6 GB of input CPU 7798 -> 5248 s, shuffle 39.75 -> 17.94 GB, spill 0.00 -> 0.00 GB, read 38.47 -> 36.07 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1751 -> 1441 s, shuffle 5.80 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.89 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 370 -> 369 MB.

@@ -26,6 +26,7 @@ from adrank.schemas import (
 )
 from adrank.serving.requests import names_known_model
 from adrank.sources.dated_table import DatedTable
+from adrank.sources.scratch import materialize, scratch_scope
 from adrank.streaming.runtime import Batch, Change, RunningCounts, start_updating
 
 WINDOW_COUNTS = schema_of(
@@ -96,6 +97,9 @@ def start_click_burst_alerts(
             .join(batch.stored.read(days), list(PRODUCT_DAY_KEY), "left_anti")
             .select(*PRODUCT_DAY_KEY)
         )
+        # Storing them saves finding them twice, and shows if they are few enough to broadcast.
+        batch.cleanup.enter_context(scratch_scope())
+        suspects = materialize(suspects, "suspects", compression="zstd")
         earlier = counts.table.version(counted.number - 1).read(days)
         opening = counts.summed(join_lookup(earlier, suspects, PRODUCT_DAY_KEY))
         arrived = join_lookup(batch.rows, suspects, PRODUCT_DAY_KEY)

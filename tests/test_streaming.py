@@ -228,6 +228,26 @@ def test_an_alert_fires_once_at_the_first_moment(spark, ads, path, run):
     }
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_alerts_count_repeats_and_skip_incomplete_events(spark, ads, path, broadcast_limit):
+    def clicks(product, hour, times=5, **fields):
+        return ad(product, "click", landed=at(1, hour), times=times, **fields)
+
+    incomplete = clicks(None, 1) + clicks("", 1) + clicks("p", 1, day=None)
+    incomplete += clicks("p", 1, advertiser=None) + clicks("p", 1, advertiser="")
+    other_types = [row for kind in (None, "", "Click") for row in ad("p", kind, landed=at(1, 1))]
+    untimed = [("A", "q", "click", may(1), None)] * 5
+    ads.land(incomplete + other_types + untimed + clicks("p", 1, 4) + clicks("p ", 1, 4))
+    ads.land([])
+    ads.land(clicks("p", 2, 2) + ad("q", "hover", landed=at(1, 3)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        await_all(monitors.start_click_burst_alerts(ads.stream(), path))
+    assert bag(monitors.alerts_table(spark, path).read()) == {
+        (may(1), "A", "p", at(1, 2), 6, 0): 1,
+        (may(1), "A", "q", at(1, 3), 5, 0): 1,
+    }
+
+
 def test_a_late_event_joins_two_runs(spark, ads, active, path, run):
     def after(*days):
         ads.land([row for day in days for row in ad("p", day=may(day))])
